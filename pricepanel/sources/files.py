@@ -1,0 +1,77 @@
+"""Listings and small files, on any file system that Spark is set up to reach."""
+
+import json
+import re
+from collections.abc import Iterator
+from contextlib import closing
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    path: str
+    size: int
+    is_folder: bool
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which would otherwise take it as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Files:
+    """The file system that holds ``root``. Table data never passes through this class."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._io = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._path(path))
+
+    def entries(self, folder: str) -> list[Entry]:
+        """What a folder holds, by name, without the ``.`` and ``_`` names Spark hides."""
+        return sorted(self._visible_entries(folder))
+
+    def _visible_entries(self, folder: str) -> Iterator[Entry]:
+        for status in self._system.listStatus(self._path(folder)):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            if not name.startswith((".", "_")):
+                yield Entry(name, path, status.getLen(), status.isDirectory())
+
+    def uri(self, path: str) -> str:
+        """A listed path as Spark spells it in ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
+
+    def first_lines(self, path: str, count: int, encoding: str) -> list[str]:
+        """The first lines of a file; those it lacks are empty."""
+        with closing(self._io.lineIterator(self._system.open(self._path(path)), encoding)) as lines:
+            return [lines.nextLine() if lines.hasNext() else "" for _ in range(count)]
+
+    def read_json(self, path: str) -> Any:
+        """Parse a small JSON file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return json.loads(bytes(self._io.toByteArray(stream)))
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Create a small JSON file, which appears whole or not at all."""
+        pending = f"{path}.pending"
+        with closing(self._system.create(self._path(pending), False)) as stream:
+            stream.write(json.dumps(value).encode())
+        self.rename(pending, path)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents."""
+        self._system.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a name that is free."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")

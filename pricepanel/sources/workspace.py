@@ -1,0 +1,43 @@
+"""Working space in the folder that all machines share, named by ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricepanel.sources.files import literal_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The shared folder, made ready for checkpoints.
+
+    Only a session that runs on one machine may leave the setting out; it gets a temporary
+    folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pricepanel-"))
+    return (folder or context.getCheckpointDir()).rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once, into a table in the shared folder, and read it from there.
+
+    This cuts the lineage in a way that survives the loss of executors. Later steps read only
+    the columns they need, and the planner knows the table's true size. The result belongs to
+    ``spark``, if that is given.
+    """
+    spark = spark or rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(literal_path(folder))
