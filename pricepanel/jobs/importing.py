@@ -1,7 +1,7 @@
 """Loading raw releases and corrections into stored tables."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pricepanel.operators.parsing import (
 )
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
 from pricepanel.operators.ranking import number_rows
-from pricepanel.schema import SERIES
+from pricepanel.schema import QUOTATIONS, SERIES, ZONE_SNAPSHOTS, column_names
 from pricepanel.session import side_by_side
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.releases import Release, list_releases, release_files, release_lines
@@ -30,9 +30,10 @@ _PARSERS = {"quotes": parse_quotes, "zones": parse_zones}
 _FIELDS = {"quotes": QUOTE_FIELDS, "zones": ZONE_FIELDS}
 
 
-def scan_releases(spark: SparkSession, releases: Collection[Release], kind: str) -> DataFrame:
+def scan_releases(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
     """Parse the dated files of one kind, numbering each file's rows from 1 as ``row_no``."""
-    numbered = number_rows(_parse(spark, releases, kind), ["file_id"], ["line_id"], "row_no", "block")
+    rows = _parse(spark, releases, kind)
+    numbered = number_rows(rows, ["file_id"], ["line_id"], name="row_no", sliced_by="block")
     return numbered.select("file_id", "row_no", *DATE_COLUMNS, *_FIELDS[kind])
 
 
@@ -54,18 +55,13 @@ def import_deliveries(spark: SparkSession, folders: Mapping[int, str], panel_dir
         log.warning("refused delivery %s in %s: %s", delivery_id, folders[delivery_id], status)
     accepted = [release for release in releases if release.delivery_id not in refused]
 
-    def load_quotes() -> None:
-        quotes = _parse(spark, accepted, "quotes").withColumnRenamed("line_id", "src_row")
-        panel.replace_quotations(quotes.select("src_row", *DATE_COLUMNS, *QUOTE_FIELDS))
-
-    def load_zones() -> None:
-        zones = _parse(spark, accepted, "zones")
-        panel.zone_snapshots.replace(zones.select(*DATE_COLUMNS, *ZONE_FIELDS))
-
-    def save_report() -> None:
-        panel.deliveries.replace(small_frame(spark, verdicts, report.schema).coalesce(1))
-
-    side_by_side(spark, load_quotes, load_zones, save_report)
+    quotes, zones, _ = side_by_side(
+        spark,
+        lambda: _parse(spark, accepted, "quotes").withColumnRenamed("line_id", "src_row"),
+        lambda: _parse(spark, accepted, "zones"),
+        lambda: panel.deliveries.replace(small_frame(spark, verdicts, report.schema)),
+    )
+    panel.replace(quotes[column_names(QUOTATIONS)], zones[column_names(ZONE_SNAPSHOTS)])
     return panel
 
 
@@ -83,5 +79,5 @@ def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
     return table.replace_partitions(keep_last_per_period(rows).hint("rebalance", "period"), periods)
 
 
-def _parse(spark: SparkSession, releases: Collection[Release], kind: str) -> DataFrame:
+def _parse(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
     return _PARSERS[kind](release_files(spark, releases), release_lines(spark, releases, kind))

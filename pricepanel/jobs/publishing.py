@@ -9,29 +9,31 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.catalog import zone_directory
 from pricepanel.operators.estimates import estimate_table
 from pricepanel.operators.serving import next_period_features
-from pricepanel.schema import ZONE_DIRECTORY
+from pricepanel.schema import ZONE_SNAPSHOTS
+from pricepanel.session import side_by_side
 from pricepanel.sources.edition import Edition, publish_edition
 from pricepanel.sources.tables import small_frame
 
 
-def forecast(quotes: DataFrame, model: QuantileModel, calendar: Calendar | None = None) -> DataFrame:
+def forecast(quotes: DataFrame, calendar: Calendar, model: QuantileModel) -> DataFrame:
     """Next semester's price range for every recently quoted series."""
-    calendar = (calendar or Calendar.of(quotes)).require_trend()
-    return estimate_table(model.transform(next_period_features(quotes, calendar, model.max_lag_gap)))
+    features = next_period_features(quotes, calendar.require_trend(), model.max_lag_gap)
+    return estimate_table(model.transform(features))
 
 
 def publish_forecast(
     quotes: DataFrame,
     snapshots: DataFrame | None,
+    calendar: Calendar,
     model: QuantileModel,
     folder: str,
     build_date: date | None = None,
 ) -> Edition:
     """Replace the edition in ``folder``. Without ``snapshots`` its zone directory is empty."""
-    calendar = Calendar.of(quotes)
-    estimates = forecast(quotes, model, calendar)
+    spark = quotes.sparkSession
     if snapshots is None:
-        directory = small_frame(quotes.sparkSession, [], ZONE_DIRECTORY)
-    else:
-        directory = zone_directory(snapshots)
+        snapshots = small_frame(spark, [], ZONE_SNAPSHOTS)
+    estimates, directory = side_by_side(
+        spark, lambda: forecast(quotes, calendar, model), lambda: zone_directory(snapshots)
+    )
     return publish_edition(estimates, directory, calendar, folder, build_date)

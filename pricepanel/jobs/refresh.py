@@ -11,8 +11,9 @@ from pricepanel.jobs.publishing import publish_forecast
 from pricepanel.jobs.training import quantile_backtest, train_quantile_model
 from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import SETTINGS, QuantileModel
-from pricepanel.operators.calendar import Calendar, TooFewPeriods
+from pricepanel.operators.calendar import TooFewPeriods
 from pricepanel.operators.features import training_features
+from pricepanel.session import side_by_side
 from pricepanel.sources.edition import Edition
 from pricepanel.sources.stored import StoredTable
 from pricepanel.sources.workspace import materialize
@@ -36,13 +37,13 @@ def refresh(
     """
     panel = import_deliveries(spark, deliveries, f"{folder}/panel")
     try:
-        Calendar.of(panel.splits.read()).require_trend()
+        calendar = panel.calendar().require_trend()
     except TooFewPeriods as reason:
         log.warning("nothing is published: %s", reason)
         return None
-    quotes = panel.quotations.read()
+    quotes, snapshots = side_by_side(spark, panel.quotations.read, panel.zone_snapshots.read)
     model = model or retrain(quotes, folder, settings)
-    return publish_forecast(quotes, panel.zone_snapshots.read(), model, f"{folder}/edition", build_date)
+    return publish_forecast(quotes, snapshots, calendar, model, f"{folder}/edition", build_date)
 
 
 def retrain(quotes: DataFrame, folder: str, settings: Settings = SETTINGS) -> QuantileModel:

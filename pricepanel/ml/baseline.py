@@ -71,7 +71,7 @@ class RangeRegressor(Estimator):
     def _fit(self, dataset: DataFrame) -> RangeModel:
         train = fill_categories(valid_quotes(dataset))
         encoding = TargetEncoding.of(materialize(fit_target_encoding(train)))
-        objectives = [Objective(name, f"ln({bound})", SquaredLoss()) for name, bound in BOUNDS.items()]
+        objectives = [Objective(name, f"ln({BOUNDS[name]})", SquaredLoss()) for name in BOUNDS]
         features = apply_target_encoding(train, encoding)
         fit = boost(features, CATEGORIES, NUMBERS, objectives, self.settings, self.progress_dir)
         return RangeModel(fit.ensembles, encoding, training=fit)

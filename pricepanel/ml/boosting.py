@@ -84,7 +84,7 @@ def boost(
     losses = {objective.name: objective.loss for objective in objectives}
     targets = (f"double({objective.target}) AS {objective.name}" for objective in objectives)
     rows = materialize(rows.selectExpr(*categories, *numbers, *targets))
-    run = _describe(rows, [*numbers, *losses], objectives, settings)
+    run = _describe(rows, categories, objectives, settings)
 
     saved = StoredTable(spark, progress_dir) if progress_dir else None
     if saved and _is_same_run(saved.notes().get("run"), run):
@@ -137,22 +137,21 @@ class _Booster:
             progress.depths.append(0)
 
     def _note_loss(self, progress: Progress, tally: Tally) -> None:
-        means = [tally[model, "loss"].item() / self.n_rows for model in range(len(self.losses))]
-        progress.losses[progress.round_no :] = [means]
+        progress.losses[progress.round_no :] = [(tally["losses"] / self.n_rows).tolist()]
 
     def _finish_round(self, progress: Progress, tally: Tally) -> None:
         trees = progress.growing.pop(0)
         progress.depths.pop(0)
         for model, (tree, loss) in enumerate(zip(trees, self.losses)):
-            best = loss.leaf_values(tally[model, "leaves"])
+            best = loss.leaf_values(tally[f"leaves {model}"])
             tree.values = (self.settings.learning_rate * best).tolist()
         progress.finished.append(trees)
 
     def _grow(self, progress: Progress, tally: Tally) -> None:
-        for model, trees in enumerate(zip(*progress.growing)):
-            counts, gradients = tally[model, "counts"], tally[model, "gradients"]
-            grow_level(trees, counts, gradients, self.settings.min_leaf_rows)
-        progress.depths = [depth + 1 for depth in progress.depths]
+        if progress.growing:
+            trees = [tree for own in zip(*progress.growing) for tree in own]
+            grow_level(trees, tally["counts"], tally["gradients"], self.settings.min_leaf_rows)
+            progress.depths = [depth + 1 for depth in progress.depths]
 
 
 def _start(
@@ -191,8 +190,10 @@ def best_constants(rows: DataFrame, losses: dict[str, Loss]) -> dict[str, float]
 
 
 def _describe(
-    rows: DataFrame, measured: list[str], objectives: Sequence[Objective], settings: Settings
+    rows: DataFrame, categories: Sequence[str], objectives: Sequence[Objective], settings: Settings
 ) -> dict[str, Any]:
+    """The settings of a run and a fingerprint of its rows."""
+    measured = (F.hash(column) if column in categories else column for column in rows.columns)
     n_rows, *means = rows.agg(F.count("*"), *map(F.avg, measured)).first()
     return {
         "settings": asdict(settings),

@@ -68,7 +68,7 @@ class Ensembles:
     def packed(self) -> dict[str, tuple[Binning, Forest]]:
         """Each model as the binning and forest that a task needs to score it."""
         trees = {name: list(model.values()) for name, model in self.models.items()}
-        return {name: (own[0].binning, Forest(own)) for name, own in trees.items()}
+        return {name: (own[0].binning, Forest.of(own)) for name, own in trees.items()}
 
     def vocabulary(self, feature: str) -> list[str]:
         """The categories that the models know; any other is scored as missing."""

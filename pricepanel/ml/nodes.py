@@ -46,7 +46,9 @@ def collect_nodes(table: DataFrame) -> list[Node]:
     return list(map(Node, *fetched.to_pydict().values()))
 
 
-def binning_for(nodes: Iterable[Node], categories: Sequence[str], numbers: Sequence[str]) -> Binning:
+def binning_for(
+    nodes: Iterable[Node], categories: Sequence[str], numbers: Sequence[str]
+) -> Binning:
     """The binning that tells apart exactly the values that these nodes tell apart."""
     vocabularies = {feature: set() for feature in categories}
     edges = {feature: set() for feature in numbers}
@@ -97,12 +99,12 @@ def trees_from_nodes(nodes: Sequence[Node], binning: Binning) -> dict[int, Tree]
 
 def nodes_from_trees(models: dict[str, dict[int, Tree]]) -> list[Node]:
     """The rows for some trees of each model. A tree's ids depend on its model and number alone."""
-    return [
-        node
-        for place, (name, trees) in enumerate(models.items())
-        for tree_no, tree in trees.items()
-        for node in _tree_nodes(tree, name, tree_no, (tree_no * len(models) + place) * 2 * MAX_LEAVES)
-    ]
+    nodes = []
+    for place, (name, trees) in enumerate(models.items()):
+        for tree_no, tree in trees.items():
+            root_id = (tree_no * len(models) + place) * 2 * MAX_LEAVES
+            nodes += _tree_nodes(tree, name, tree_no, root_id)
+    return nodes
 
 
 def _tree_nodes(tree: Tree, model_name: str, tree_no: int, root_id: int) -> Iterable[Node]:

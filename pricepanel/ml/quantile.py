@@ -114,9 +114,8 @@ class QuantileRegressor(Estimator):
 
     def _fit(self, dataset: DataFrame) -> QuantileModel:
         objectives = [Objective(t.name, t.change, PinballLoss(t.quantile)) for t in TARGETS]
-        fit = boost(
-            dataset, CATEGORIES, NUMBERS, objectives, self.settings, self.progress_dir, self.stop_after
-        )
+        options = self.settings, self.progress_dir, self.stop_after
+        fit = boost(dataset, CATEGORIES, NUMBERS, objectives, *options)
         return QuantileModel(fit.ensembles, self.max_lag_gap, training=fit)
 
 
@@ -134,5 +133,6 @@ def price_estimates(changes: DataFrame, targets: Sequence[Target] = TARGETS) ->
 
 def constant_changes(train: DataFrame) -> dict[str, float | None]:
     """The three models before their first tree: each target's exact quantile on ``train``."""
-    constants = best_constants(true_changes(train), {t.name: PinballLoss(t.quantile) for t in TARGETS})
+    losses = {target.name: PinballLoss(target.quantile) for target in TARGETS}
+    constants = best_constants(true_changes(train), losses)
     return {target.name: constants.get(target.name) for target in TARGETS}

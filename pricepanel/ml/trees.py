@@ -8,6 +8,7 @@ branches and handles hundreds of trees at once. The idea follows Lucchese et al.
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -79,30 +80,36 @@ class Tree:
         return right
 
 
-class Forest:
+class Forest(NamedTuple):
     """Trees that share a binning, packed into the arrays that are sent to the tasks."""
 
-    def __init__(self, trees: Sequence[Tree]):
-        self.n_leaves = [tree.n_leaves for tree in trees]
-        self._masks = np.stack([tree.masks for tree in trees], axis=1)
-        self._values = np.zeros((len(trees), MAX_LEAVES))
-        for values, tree in zip(self._values, trees):
-            values[: len(tree.values)] = tree.values
+    masks: np.ndarray
+    values: np.ndarray
+    n_leaves: list[int]
+
+    @classmethod
+    def of(cls, trees: Sequence[Tree]) -> "Forest":
+        """Pack one or more trees. The leaves of unfinished ones are worth 0."""
+        values = np.zeros((len(trees), MAX_LEAVES))
+        for own, tree in zip(values, trees):
+            own[: len(tree.values)] = tree.values
+        masks = np.stack([tree.masks for tree in trees], axis=1)
+        return cls(masks, values, [tree.n_leaves for tree in trees])
 
     def leaves(self, bins: np.ndarray) -> Iterator[np.ndarray]:
         """The leaf each row reaches in each tree, as successive runs of rows by trees."""
         step = max(_PAIRS_PER_RUN // len(self.n_leaves), 1)
         for start in range(0, max(bins.shape[1], 1), step):
             first, *others = bins[:, start : start + step]
-            allowed = self._masks.take(first, axis=0)
+            allowed = self.masks.take(first, axis=0)
             for feature_bins in others:
-                allowed &= self._masks.take(feature_bins, axis=0)
+                allowed &= self.masks.take(feature_bins, axis=0)
             yield np.bitwise_count(allowed - 1)
 
     def outputs(self, bins: np.ndarray) -> Iterator[np.ndarray]:
         """The values of :meth:`leaves`."""
         first_leaf = np.arange(len(self.n_leaves)) * MAX_LEAVES
-        return (self._values.take(leaves + first_leaf) for leaves in self.leaves(bins))
+        return (self.values.take(leaves + first_leaf) for leaves in self.leaves(bins))
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The sum over all trees, per row."""

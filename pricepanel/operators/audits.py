@@ -62,7 +62,9 @@ def repeated_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def series_coverage(quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP) -> DataFrame:
+def series_coverage(
+    quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
+) -> DataFrame:
     """Each series' span, longest pause and age. Its set of periods is bounded by the calendar."""
     gaps = "transform(steps, (step, place) -> step - get(steps, place - 1))"
     return (
@@ -92,13 +94,14 @@ def zone_reconciliation(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
     Counting both tables in one aggregate replaces a full outer join and two look-ups.
     """
     zone = Window.partitionBy("zone_id")
+    in_both = (F.max("n_quoted").over(zone) > 0) & (F.max("n_listed").over(zone) > 0)
     return (
         quotes.selectExpr("period", "zone_id", "true AS quoted")
         .union(snapshots.selectExpr("period", "zone_id", "false"))
         .where("zone_id IS NOT NULL")
         .groupBy("period", "zone_id")
         .agg(F.expr("count_if(quoted) AS n_quoted"), F.expr("count_if(NOT quoted) AS n_listed"))
-        .withColumn("in_both", F.least(F.max("n_quoted").over(zone), F.max("n_listed").over(zone)) > 0)
+        .withColumn("in_both", in_both)
         .where("n_quoted = 0 OR n_listed = 0")
         .selectExpr(
             "period",
@@ -111,10 +114,16 @@ def zone_reconciliation(quotes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def ambiguous_zone_lookups(quotes: DataFrame) -> DataFrame:
-    """The town and zone codes that stand for several zones, and the one that valuation picks."""
-    spellings = with_place(quotes).groupBy(*PLACE, "zone_id", "town_code").agg(latest("zone_id").alias("last"))
+    """The town and zone codes that stand for several zones, and the one that valuation picks.
+
+    Each zone id and town code is counted once, in the period in which it was last quoted. The
+    counts are added up in stages, so no task has to hold all ids of one code.
+    """
     return (
-        spellings.selectExpr(*PLACE, "last", "stack(2, true, zone_id, false, town_code) AS (is_zone, id)")
+        with_place(quotes)
+        .groupBy(*PLACE, "zone_id", "town_code")
+        .agg(latest("zone_id").alias("last"))
+        .selectExpr(*PLACE, "last", "stack(2, true, zone_id, false, town_code) AS (is_zone, id)")
         .groupBy(*PLACE, "is_zone", "id")
         .agg(F.max("last").alias("last"))
         .groupBy(*PLACE, "last.period")

@@ -171,11 +171,12 @@ def forecast_calendar(counts: DataFrame, max_lag_gap: int = MAX_LAG_GAP) -> Data
         "period", "n_valid > 0 AS usable", "row_number() OVER (ORDER BY period DESC) AS age"
     )
     target = observed.where("age = 1").select(next_period("period"), F.lit(False), F.lit(0))
+    usable_so_far = "int(count_if(usable) OVER (ORDER BY period))"
     return observed.union(target).select(
         "period",
         period_label("period").alias("label"),
         F.expr("row_number() OVER (ORDER BY period) - 1 AS period_idx"),
-        F.expr("if(usable, int(count_if(usable) OVER (ORDER BY period)) - 1, NULL) AS training_idx"),
+        F.expr(f"if(usable, {usable_so_far} - 1, NULL) AS training_idx"),
         F.expr("elt(least(age, 3) + 1, 'target', 'last', 'previous', 'history') AS kind"),
         F.expr(f"age BETWEEN 1 AND {max_lag_gap + 1} AS is_recent"),
     )

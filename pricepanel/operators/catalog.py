@@ -51,20 +51,20 @@ def _latest_town_zones(snapshots: DataFrame) -> DataFrame:
 def zone_types(quotes: DataFrame) -> DataFrame:
     """The property types, with their conditions, quoted in each zone's own latest period.
 
-    The first aggregate leaves a zone one row per type and condition, which keeps the windows
-    after it small.
+    The first aggregate leaves a zone one row per type, name and condition, which keeps the
+    windows after it small.
     """
     zone = Window.partitionBy("zone_id")
-    conditions = "array_join(sort_array(collect_list(cond)), ',')"
+    conditions = "array_join(sort_array(collect_set(cond)), ',')"
     return (
         quotes.where("zone_id IS NOT NULL")
-        .groupBy("zone_id", "type_code", "cond")
-        .agg(F.expr("max(struct(period, type_name)) AS last"))
-        .withColumn("period", F.max("last.period").over(zone))
-        .where("last.period = period")
+        .groupBy("zone_id", "type_code", "type_name", "cond")
+        .agg(F.max("period").alias("last_quoted"))
+        .withColumn("period", F.max("last_quoted").over(zone))
+        .where("last_quoted = period")
         .groupBy("zone_id", "period", "type_code")
         .agg(
-            F.max("last.type_name").alias("type_name"),
+            F.max("type_name").alias("type_name"),
             F.expr(f"if(count(cond) > 0, {conditions}, NULL) AS conds"),
         )
         .withColumn("position", F.row_number().over(zone.orderBy("type_name", "type_code")))

@@ -83,6 +83,6 @@ def encode_categories(training: DataFrame, forecast: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(trains) AS n_training"), F.expr("count_if(NOT trains) AS n_forecast"))
         .withColumn("known", F.expr("n_training > 0"))
     )
-    return number_rows(counts, ["feature", "known"], ["category"]).selectExpr(
-        "feature", "category", "if(known, int(position) - 1, NULL) AS code", "n_training", "n_forecast"
-    )
+    numbered = number_rows(counts, ["feature", "known"], ["category"])
+    code = "if(known, int(position) - 1, NULL) AS code"
+    return numbered.selectExpr("feature", "category", code, "n_training", "n_forecast")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pricepanel.functions.periods import period_semester
 from pricepanel.operators import joins
 from pricepanel.operators.calendar import SPLITS, Calendar, Timeline, attach_split, select_split
-from pricepanel.operators.quotes import log_measures, series_quotes
-from pricepanel.schema import MAX_LAG_GAP, OBSERVATION, SERIES
+from pricepanel.operators.quotes import by_series, log_measures, series_quotes
+from pricepanel.schema import MAX_LAG_GAP, OBSERVATION
 
 LEVELS = ("log_min", "log_mid", "log_max")
 LAGS = ("lag1_log_min", "lag1_log_mid", "lag1_log_max", "lag1_log_width")
@@ -32,7 +32,7 @@ def collapse_duplicates(quotes: DataFrame) -> DataFrame:
 
 def lag_features(observations: DataFrame) -> DataFrame:
     """Add the series' previous observation, however old, and the midpoint before that."""
-    series = Window.partitionBy(*SERIES).orderBy("period", "province", "band")
+    series = by_series().orderBy("period", "province", "band")
     return observations.withColumns(
         {
             **{lag: F.lag(lag.removeprefix("lag1_")).over(series) for lag in LAGS},

@@ -83,6 +83,17 @@ def parse_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     return quote_files.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
+def raw_fields(files: DataFrame, lines: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """The ``raw`` text of some fields of the dated quote files: a row per line and ``field``."""
+    layouts = dated_files(files, "quotes").select("file_id", _places(list(fields.values())))
+    return (
+        lines.join(broadcast_if_small(layouts), "file_id")
+        .withColumn("fields", split_fields("line_text"))
+        .select("line_id", *(_field(index).alias(column) for index, column in enumerate(fields)))
+        .unpivot("line_id", list(fields), "field", "raw")
+    )
+
+
 def header_columns(files: DataFrame) -> DataFrame:
     """Every ``column_name`` in the dated quote files, and in how many of them it occurs."""
     names = F.explode(F.array_distinct(F.array_remove(_header_names(), "")))
@@ -112,7 +123,7 @@ def stacked_names(columns: DataFrame) -> dict[str, str]:
 
 def union_releases(files: DataFrame, lines: DataFrame, names: dict[str, str]) -> DataFrame:
     """Stack the dated quote files by header name, as text, with all of :func:`stacked_names`."""
-    return _parse(dated_files(files, "quotes"), lines.select("file_id", "line_id", "line_text"), names)
+    return _parse(dated_files(files, "quotes"), lines, names)
 
 
 def profile_columns(stacked: DataFrame, columns: DataFrame, names: dict[str, str]) -> DataFrame:

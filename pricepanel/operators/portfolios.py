@@ -1,12 +1,12 @@
 """Reports over many valuations: by portfolio, over time, and against what was published."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
 from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.joins import hot_keys, lookup
-from pricepanel.operators.quotes import fill_categories, valid_quotes
+from pricepanel.operators.quotes import requestable_quotes
 from pricepanel.operators.valuation import distinct_requests, pose_questions
 from pricepanel.schema import MAX_LAG_GAP, SERIES
 from pricepanel.sources.workspace import materialize
@@ -45,26 +45,29 @@ def portfolio_holdings(resolved_requests: DataFrame) -> DataFrame:
     )
 
 
-def carried_prices(quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP) -> DataFrame:
+def carried_prices(
+    quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
+) -> DataFrame:
     """Per series, an array of its ``prices``, each with the calendar steps over which it holds.
 
     A price holds until the next one, or until it turns stale. The array has at most one entry
     per period.
     """
-    known = valid_quotes(quotes).where("zone_id IS NOT NULL AND type_code IS NOT NULL")
-    next_step = F.lead("step", 1, len(calendar.periods)).over(Window.partitionBy(*SERIES).orderBy("step"))
+    ends = f"get(quoted, place + 1).step, quote.step + {max_lag_gap}, {len(calendar.periods)}"
+    span = f"struct(quote.step, least({ends}) - 1 AS last_step, quote.price)"
     return (
-        fill_categories(known, ["cond"])
-        .groupBy(*SERIES, "period")
+        requestable_quotes(quotes)
+        .groupBy(*SERIES, calendar.index().alias("step"))
         .agg(F.max_by(midpoint(), "src_row").alias("price"))
-        .withColumn("step", calendar.index())
-        .withColumn("last_step", F.least(next_step, F.col("step") + max_lag_gap) - 1)
         .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("step", "last_step", "price")).alias("prices"))
+        .agg(F.expr("sort_array(collect_list(struct(step, price))) AS quoted"))
+        .selectExpr(*SERIES, f"transform(quoted, (quote, place) -> {span}) AS prices")
     )
 
 
-def portfolio_value_history(holdings: DataFrame, prices: DataFrame, calendar: Calendar) -> DataFrame:
+def portfolio_value_history(
+    holdings: DataFrame, prices: DataFrame, calendar: Calendar
+) -> DataFrame:
     """Value each portfolio in every period at the :func:`carried_prices` of its holdings.
 
     Holdings meet their series' prices as one array and fan out only after the join, straight
@@ -101,8 +104,9 @@ def valuation_vs_published(valued_questions: DataFrame, estimates: DataFrame) ->
     """
     published = estimates.select(*SERIES, F.col("est_mid").alias("published_mid"))
     disagrees = f"abs(est_mid - published_mid) > {ROUNDING_ERROR}"
+    valued = valued_questions.where("status = 'ok'").withColumnRenamed("cond_used", "cond")
     return (
-        lookup(valued_questions.where("status = 'ok'").withColumnRenamed("cond_used", "cond"), published, SERIES)
+        lookup(valued, published, SERIES)
         .groupBy(*SERIES)
         .agg(
             F.sum("n_requests").alias("n_requests"),

@@ -78,8 +78,9 @@ def feature_drift(training: DataFrame, forecast: DataFrame) -> DataFrame:
     ranges = (
         values.where("frame = 'train'")
         .groupBy("feature")
-        .agg((F.min("value") - _TOLERANCE).alias("low"), (F.max("value") + _TOLERANCE).alias("high"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
     )
+    outside = f"value NOT BETWEEN low - {_TOLERANCE}D AND high + {_TOLERANCE}D"
     return (
         values.join(F.broadcast(ranges), "feature", "left")
         .groupBy("feature", "frame")
@@ -88,6 +89,6 @@ def feature_drift(training: DataFrame, forecast: DataFrame) -> DataFrame:
             F.expr("count_if(value IS NULL) AS n_missing"),
             F.avg("value").alias("mean_value"),
             F.stddev_pop("value").alias("std_value"),
-            F.expr("count_if(value NOT BETWEEN low AND high) AS n_outside"),
+            F.expr(f"count_if({outside}) AS n_outside"),
         )
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import is_valid_range, midpoint
@@ -26,6 +26,12 @@ def series_quotes(quotes: DataFrame) -> DataFrame:
     return fill_categories(valid_quotes(quotes).where("zone_id IS NOT NULL"))
 
 
+def requestable_quotes(quotes: DataFrame) -> DataFrame:
+    """The valid quotations that a request can resolve to. Only the condition is filled."""
+    known = valid_quotes(quotes).where("zone_id IS NOT NULL AND type_code IS NOT NULL")
+    return fill_categories(known, ["cond"])
+
+
 def log_measures(quotes: DataFrame) -> DataFrame:
     """Add the logs of a valid range's bounds and midpoint, and its width on that scale."""
     return quotes.withColumns(
@@ -38,6 +44,15 @@ def log_measures(quotes: DataFrame) -> DataFrame:
     )
 
 
+def by_series() -> WindowSpec:
+    """A window over each series.
+
+    Zone ids share long prefixes, which makes them slow to sort. The digest in front lets the
+    sort tell series apart by comparing numbers.
+    """
+    return Window.partitionBy(F.xxhash64(*SERIES), *SERIES)
+
+
 def latest(*columns: str) -> Column:
     """Aggregate a group to its newest row: a struct of ``period``, ``src_row`` and ``columns``."""
     return F.max(F.struct("period", "src_row", *columns))

@@ -18,7 +18,9 @@ from pricepanel.schema import MAX_LAG_GAP, SERIES
 _DESCRIPTION = ("province", "band", "town", "zone_code", "type_name")
 
 
-def recent_quotes(quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP) -> DataFrame:
+def recent_quotes(
+    quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
+) -> DataFrame:
     """The series quotations of the periods that count as fresh, and of the one before."""
     return series_quotes(quotes.where(calendar.among_latest(max_lag_gap + 1)))
 
@@ -107,7 +109,9 @@ def anchor_features(rows: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def fresh_series(quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP) -> DataFrame:
+def fresh_series(
+    quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
+) -> DataFrame:
     """The series that can be estimated, with their last two ranges and their lags."""
     anchored = anchor_features(last_two_quotes(quotes, calendar, max_lag_gap), calendar)
     return fresh_rows(anchored, max_lag_gap)

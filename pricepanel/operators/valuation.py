@@ -17,7 +17,7 @@ from pricepanel.functions.periods import period_label
 from pricepanel.functions.prices import property_value
 from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.joins import broadcast_if_small, hot_keys, lookup
-from pricepanel.operators.quotes import fill_categories, latest, valid_quotes
+from pricepanel.operators.quotes import latest, requestable_quotes
 from pricepanel.operators.serving import (
     anchor_features,
     attach_current_trend,
@@ -59,7 +59,8 @@ def zone_lookup(quotes: DataFrame) -> DataFrame:
         with_place(quotes)
         .groupBy(*PLACE)
         .agg(newest)
-        .selectExpr(*PLACE, "zone.period AS zone_period", "zone.zone_id", "zone.province", "zone.band")
+        .select(*PLACE, "zone.period", "zone.zone_id", "zone.province", "zone.band")
+        .withColumnRenamed("period", "zone_period")
     )
 
 
@@ -80,13 +81,13 @@ def recent_history(quotes: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
 
     Spark applies the limit before the shuffle too, so no task receives a whole series.
     """
-    known = valid_quotes(quotes).where("zone_id IS NOT NULL AND type_code IS NOT NULL")
+    as_stored = ("src_row", "period", "province", "band", "sale_min", "sale_max")
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("period"), F.desc("src_row"))
     return (
-        fill_categories(known, ["cond"])
+        requestable_quotes(quotes)
         .withColumn("position", F.row_number().over(newest_first))
         .where(f"position <= {depth}")
-        .select(*SERIES, "position", "src_row", "period", "province", "band", "sale_min", "sale_max")
+        .select(*SERIES, "position", *as_stored)
     )
 
 
@@ -148,7 +149,8 @@ def per_request(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -
     asked = pose_questions(requests)
     answers = answer(asked.select("question").distinct())
     hot = hot_keys(asked, ["question"])
-    return lookup(distinct_requests(asked), answers, ["question"], spread_by=["request_id"], hot=hot)
+    once = distinct_requests(asked)
+    return lookup(once, answers, ["question"], spread_by=["request_id"], hot=hot)
 
 
 def resolve_zone(questions: DataFrame, zones: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return diagnostics.describe_models(model, features)
 
 
-def _model_and_features(spark: SparkSession, data_dir: str, splits: Sequence[str]) -> list:
+def _model_and_features(
+    spark: SparkSession, data_dir: str, splits: Sequence[str]
+) -> tuple[QuantileModel, DataFrame]:
     return side_by_side(
         spark,
         lambda: stored_model(spark, data_dir),

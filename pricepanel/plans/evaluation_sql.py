@@ -12,8 +12,8 @@ inputs AS MATERIALIZED (
     UNION ALL
     SELECT row_id, feature, NULL, number
     FROM (SELECT * REPLACE (semester::DOUBLE AS semester, lag_gap::DOUBLE AS lag_gap) FROM numbered)
-    UNPIVOT INCLUDE NULLS (
-        number FOR feature IN (semester, lag1_log_mid, lag1_log_width, delta1, lag_gap, delta_prov))),
+    UNPIVOT INCLUDE NULLS (number FOR feature IN (
+        semester, lag1_log_mid, lag1_log_width, delta1, lag_gap, delta_prov))),
 walk AS (
     SELECT row_id, unnest((SELECT list(node_id) FROM model_nodes WHERE is_root)) AS node_id
     FROM numbered

@@ -57,7 +57,8 @@ def current_province_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_two_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recently quoted series' latest price range and the one before it."""
     quotes = quotations(spark, data_dir)
-    return serving.last_two_quotes(quotes, Calendar.of(quotes)).drop("town", "zone_code", "type_name")
+    series = serving.last_two_quotes(quotes, Calendar.of(quotes))
+    return series.drop("town", "zone_code", "type_name")
 
 
 def next_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,19 +69,33 @@ def next_period_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fit_target_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_target_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Learn and store the mean log price of every town and zone in the train periods."""
     quotes = quotations(spark, data_dir)
     return _stored_encoding(quotes, Timeline.of(quotes), out_dir).categories()
 
 
+def apply_target_encoding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every quotation's town and zone encodings, and whether training saw its zone at all."""
+    quotes = quotations(spark, data_dir)
+    fitted = _stored_encoding(quotes, Timeline.of(quotes), out_dir)
+    return encoding.apply_target_encoding(quotes, fitted).select(
+        "src_row", "town_code", "zone_id", "te_town", "te_zone", "zone_seen"
+    )
+
+
 def baseline_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The frame that the baseline is trained and measured on, encoded from train alone."""
     quotes = quotations(spark, data_dir)
     timeline = Timeline.of(quotes)
     usable = attach_split(fill_categories(valid_quotes(quotes)), timeline)
     encoded = encoding.apply_target_encoding(usable, _stored_encoding(quotes, timeline, out_dir))
-    return encoded.select("src_row", "split", *CATEGORIES, *baseline.NUMBERS, "sale_min", "sale_max")
+    inputs = (*CATEGORIES, *baseline.NUMBERS)
+    return encoded.select("src_row", "split", *inputs, "sale_min", "sale_max")
 
 
 def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,7 +116,7 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approx_change_quantiles(true_changes(train, "province"), quantiles)
 
 
-def _both_frames(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _both_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return side_by_side(
         spark,
         lambda: training_features(spark, data_dir),

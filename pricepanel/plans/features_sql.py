@@ -80,7 +80,8 @@ FROM winners
 WINDOW series AS (PARTITION BY zone_id, type_code, cond ORDER BY period DESC)
 QUALIFY row_number() OVER series = 1"""
 
-LAST_TWO_QUOTES = f"SELECT * EXCLUDE (town, zone_code, type_name, age) FROM ({LATEST_RECENT_QUOTES})"
+LAST_TWO_QUOTES = f"""
+SELECT * EXCLUDE (town, zone_code, type_name, age) FROM ({LATEST_RECENT_QUOTES})"""
 
 ANCHOR_COLUMNS = """
     ln(last_min) AS lag1_log_min, ln((last_min + last_max) / 2) AS lag1_log_mid,
@@ -100,16 +101,20 @@ SELECT feature, category, count(*) AS n_rows, avg(log_mid) AS mean_log_mid,
     (SELECT avg(log_mid) FROM train) AS default_log_mid
 FROM train UNPIVOT (category FOR feature IN (town_code, zone_id)) GROUP BY feature, category"""
 
-BASELINE_FEATURES = f"""
-WITH usable AS ({VALID_QUOTES}),
-train AS (SELECT * FROM usable WHERE split = 'train'),
+ENCODED_QUOTES = f"""
+WITH train AS (SELECT * FROM ({VALID_QUOTES}) WHERE split = 'train'),
 towns AS (SELECT town_code, avg(log_mid) AS town_mean FROM train GROUP BY town_code),
 zones AS (SELECT zone_id, avg(log_mid) AS zone_mean FROM train GROUP BY zone_id)
-SELECT src_row, split, province, band, type_code, cond,
+SELECT src_row, town_code, zone_id,
     coalesce(town_mean, (SELECT avg(log_mid) FROM train)) AS te_town,
     coalesce(zone_mean, (SELECT avg(log_mid) FROM train)) AS te_zone,
+    zone_mean IS NOT NULL AS zone_seen
+FROM quotations LEFT JOIN towns USING (town_code) LEFT JOIN zones USING (zone_id)"""
+
+BASELINE_FEATURES = f"""
+SELECT src_row, split, province, band, type_code, cond, te_town, te_zone,
     period // 10 AS year, period % 10 AS semester, sale_min, sale_max
-FROM usable LEFT JOIN towns USING (town_code) LEFT JOIN zones USING (zone_id)"""
+FROM ({VALID_QUOTES}) JOIN ({ENCODED_QUOTES}) USING (src_row)"""
 
 ALL_FRAMES = f"""
 SELECT split AS frame, * FROM ({TRAINING_FEATURES})

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.jobs.publishing import publish_forecast
+from pricepanel.jobs.publishing import forecast, publish_forecast
 from pricepanel.jobs.refresh import refresh
 from pricepanel.ml import diagnostics
 from pricepanel.ml.quantile import QuantileModel, constant_changes, price_estimates
@@ -15,7 +15,13 @@ from pricepanel.operators.catalog import zone_directory
 from pricepanel.operators.features import training_features
 from pricepanel.operators.serving import fresh_series
 from pricepanel.plans.features import next_period_features
-from pricepanel.plans.inputs import delivery_folders, quotations, stored_model, zone_snapshots
+from pricepanel.plans.inputs import (
+    calendar_and_model,
+    delivery_folders,
+    quotations,
+    stored_model,
+    zone_snapshots,
+)
 from pricepanel.schema import ESTIMATE_COLUMNS, ESTIMATES, SERIES
 from pricepanel.session import side_by_side
 from pricepanel.sources.edition import Edition, load_edition
@@ -28,6 +34,21 @@ def forecast_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _publish(spark, data_dir, out_dir or new_folder(spark, "edition")).estimates
 
 
+def estimate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of :func:`forecast_all`: the same estimates, with nothing published."""
+    return forecast(quotations(spark, data_dir), *calendar_and_model(spark, data_dir))
+
+
+def export_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish an edition, and count per town the estimates and the listed zones in its files."""
+    return _publish(spark, data_dir, out_dir or new_folder(spark, "edition")).contents_by_town()
+
+
+def export_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish an edition, and return its manifest as written."""
+    return _publish(spark, data_dir, out_dir or new_folder(spark, "edition")).manifest
+
+
 def load_published(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, build_date: date | None = None
 ) -> DataFrame:
@@ -40,7 +61,8 @@ def load_published(
 def lookup_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the estimates, and answer every selection made in the app from those files."""
     folder = out_dir or new_folder(spark, "edition")
-    edition = publish_forecast(quotations(spark, data_dir), None, stored_model(spark, data_dir), folder)
+    calendar, model = calendar_and_model(spark, data_dir)
+    edition = publish_forecast(quotations(spark, data_dir), None, calendar, model, folder)
     selections = read_table(spark, data_dir, "app_selections")
     return estimates.lookup_estimates(selections, edition.estimates)
 
@@ -98,9 +120,11 @@ def refresh_with_retraining(
     return _refreshed(spark, delivery_folders(spark, data_dir), None, out_dir)
 
 
-def _publish(spark: SparkSession, data_dir: str, folder: str, build_date: date | None = None) -> Edition:
-    quotes, snapshots = quotations(spark, data_dir), zone_snapshots(spark, data_dir)
-    return publish_forecast(quotes, snapshots, stored_model(spark, data_dir), folder, build_date)
+def _publish(
+    spark: SparkSession, data_dir: str, folder: str, build_date: date | None = None
+) -> Edition:
+    tables = quotations(spark, data_dir), zone_snapshots(spark, data_dir)
+    return publish_forecast(*tables, *calendar_and_model(spark, data_dir), folder, build_date)
 
 
 def _estimated_series(spark: SparkSession, data_dir: str) -> DataFrame:

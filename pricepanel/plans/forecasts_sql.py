@@ -34,6 +34,13 @@ SELECT (({TARGET_PERIOD}) // 10) || '/' || (({TARGET_PERIOD}) % 10) AS target_pe
     sum(est_mid) AS sum_est_mid, (SELECT count(*) FROM ({ZONE_DIRECTORY})) AS n_directory_rows
 FROM ({ESTIMATES})"""
 
+MANIFEST = f"SELECT target_period, last_period, build_date, n_estimates FROM ({EDITION_SUMMARY})"
+
+EDITION_CONTENTS = f"""
+SELECT town, count(est_mid) AS n_estimates, count(*) - count(est_mid) AS n_directory_rows
+FROM (SELECT town, est_mid FROM ({ESTIMATES}) UNION ALL SELECT town, NULL FROM ({ZONE_DIRECTORY}))
+GROUP BY town"""
+
 SELECTED_ESTIMATES = f"""
 SELECT selection_id, zone_id IS NOT NULL AS found, zone_id, type_code, est_min, est_mid, est_max,
     last_period, last_min, last_max,

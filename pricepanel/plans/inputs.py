@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.ml.quantile import QuantileModel
+from pricepanel.operators.calendar import Calendar
+from pricepanel.operators.valuation import Market
+from pricepanel.session import side_by_side
 from pricepanel.sources.archive import restore_deliveries
 from pricepanel.sources.tables import read_table
 from pricepanel.sources.workspace import new_folder
@@ -28,9 +31,22 @@ def stored_model(spark: SparkSession, data_dir: str) -> QuantileModel:
     return QuantileModel.from_nodes(read_table(spark, data_dir, "model_nodes"))
 
 
+def calendar_and_model(spark: SparkSession, data_dir: str) -> tuple[Calendar, QuantileModel]:
+    """What forecasting needs before it can be planned."""
+    quotes = quotations(spark, data_dir)
+    return side_by_side(spark, lambda: Calendar.of(quotes), lambda: stored_model(spark, data_dir))
+
+
+def market_and_model(spark: SparkSession, data_dir: str) -> tuple[Market, QuantileModel]:
+    """What valuation needs before it can be planned."""
+    quotes = quotations(spark, data_dir)
+    return side_by_side(spark, lambda: Market.of(quotes), lambda: stored_model(spark, data_dir))
+
+
 def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The archived release files and their lines."""
-    return read_table(spark, data_dir, "release_files"), read_table(spark, data_dir, "release_lines")
+    files = read_table(spark, data_dir, "release_files")
+    return files, read_table(spark, data_dir, "release_lines")
 
 
 def delivery_folders(spark: SparkSession, data_dir: str) -> dict[int, str]:

@@ -34,7 +34,8 @@ def valid_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the unusable quotations with their reason, and count them by period and province."""
     rows = quotations(spark, data_dir)
-    StoredTable(spark, out_dir or new_folder(spark, "rejected")).replace(audits.rejected_quotes(rows))
+    side_table = StoredTable(spark, out_dir or new_folder(spark, "rejected"))
+    side_table.replace(audits.rejected_quotes(rows))
     return audits.quote_quality(rows)
 
 

@@ -41,8 +41,8 @@ SELECT delivery_id,
     CASE WHEN count(*) FILTER (kind = 'quotes') = 0 THEN 'no_quote_files'
         WHEN bool_or(kind = 'quotes' AND period IS NULL) THEN 'bad_banner'
         WHEN delivery_id IN (SELECT delivery_id FROM ({MISSING_PERIODS})) THEN 'missing_period'
-        WHEN count(period) FILTER (kind = 'quotes') > count(DISTINCT period) FILTER (kind = 'quotes')
-            THEN 'duplicate_period'
+        WHEN count(period) FILTER (kind = 'quotes')
+            > count(DISTINCT period) FILTER (kind = 'quotes') THEN 'duplicate_period'
         WHEN bool_or(kind = 'zones' AND period IS NULL) THEN 'bad_zone_banner'
         ELSE 'ok' END AS status,
     count(*) FILTER (kind = 'quotes') AS n_quote_files,
@@ -65,17 +65,18 @@ raw_fields AS (
     FROM split_lines),
 fields AS MATERIALIZED (
     SELECT file_id, line_id, place,
-        nullif(regexp_replace(
-            CASE WHEN starts_with(raw, '"')
-                THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"?(.*)', 1), '""', '"')
-                    || regexp_extract(raw, '^"((?:[^"]|"")*)"?(.*)', 2)
-                ELSE raw END, {OUTER_SPACE}, '', 'g'), '') AS text
+        CASE WHEN starts_with(raw, '"')
+            THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"?(.*)', 1), '""', '"')
+                || regexp_extract(raw, '^"((?:[^"]|"")*)"?(.*)', 2)
+            ELSE raw END AS unquoted,
+        nullif(regexp_replace(unquoted, {OUTER_SPACE}, '', 'g'), '') AS text
     FROM raw_fields),
 header AS (
     SELECT file_id, text AS name, min(place) AS place, max(place) AS last_place
     FROM fields WHERE line_id IS NULL AND text IS NOT NULL GROUP BY file_id, text),
 cells AS (
-    SELECT file_id, line_id, place, name, text, replace(replace(text, '.', ''), ',', '.') AS plain,
+    SELECT file_id, line_id, place, name, unquoted, text,
+        replace(replace(text, '.', ''), ',', '.') AS plain,
         CASE WHEN regexp_full_match(plain, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
             AND isfinite(try_cast(plain AS DOUBLE)) THEN try_cast(plain AS DOUBLE) END AS price
     FROM fields LEFT JOIN header USING (file_id, place) WHERE line_id IS NOT NULL)"""

@@ -6,9 +6,8 @@ Run again with the same ``out_dir``, they process only the files that have arriv
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.valuation import Market
-from pricepanel.plans.inputs import quotations, stored_model
+from pricepanel.plans.inputs import market_and_model, quotations
 from pricepanel.schema import ESTIMATE_COLUMNS
-from pricepanel.session import side_by_side
 from pricepanel.sources.tables import read_table, stream_table
 from pricepanel.sources.workspace import new_folder
 from pricepanel.streaming.registers import ProvinceTrend, SeriesState, ZoneRegister
@@ -16,7 +15,9 @@ from pricepanel.streaming.releases import ReleaseIngest
 from pricepanel.streaming.requests import DailyOutcomes, RequestValuations
 
 
-def stream_release_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_release_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load arriving quote lines exactly once, and report what each delivery and period holds."""
     ingest = ReleaseIngest(spark, out_dir or new_folder(spark, "release-ingest"))
     files = read_table(spark, data_dir, "release_files")
@@ -25,14 +26,18 @@ def stream_release_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ingest.summary()
 
 
-def stream_series_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_series_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every series' last two quotations, kept current as new, corrected and late ones arrive."""
     state = SeriesState(spark, out_dir or new_folder(spark, "series-state"))
     state.start(stream_table(spark, data_dir, "quotations")).awaitTermination()
     return state.read()
 
 
-def stream_province_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_province_trend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each province's mean log price and its half-yearly change, kept current."""
     trend = ProvinceTrend(spark, out_dir or new_folder(spark, "province-trend"))
     trend.start(stream_table(spark, data_dir, "quotations")).awaitTermination()
@@ -46,18 +51,21 @@ def stream_zone_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return register.read()
 
 
-def stream_value_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_value_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Arriving requests, each valued once against the stored quotations and models."""
     valuations = RequestValuations(spark, out_dir or new_folder(spark, "valuations"))
-    market, model = side_by_side(
-        spark, lambda: Market.of(quotations(spark, data_dir)), lambda: stored_model(spark, data_dir)
-    )
+    market, model = market_and_model(spark, data_dir)
     requests = stream_table(spark, data_dir, "valuation_requests")
     valuations.start(requests, market, model).awaitTermination()
-    return valuations.read().select("request_id", "status", "cond_used", *ESTIMATE_COLUMNS, "value_mid")
+    answer = ("status", "cond_used", *ESTIMATE_COLUMNS, "value_mid")
+    return valuations.read().select("request_id", *answer)
 
 
-def stream_daily_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_outcomes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Per day, how many arriving requests can be valued, fall back, or fail, and why."""
     outcomes = DailyOutcomes(spark, out_dir or new_folder(spark, "daily-outcomes"))
     requests = stream_table(spark, data_dir, "valuation_requests")

@@ -23,7 +23,7 @@ QUALIFY row_number() OVER series = 1"""
 
 RUNNING_PROVINCE_TREND = """
 WITH means AS (
-    SELECT province, period, year * 2 + semester AS ordinal, count(*) AS n_rows,
+    SELECT province, period, period // 10 * 2 + period % 10 AS ordinal, count(*) AS n_rows,
         avg(ln((sale_min + sale_max) / 2)) AS mean_log_mid
     FROM quotations WHERE province IS NOT NULL AND sale_min > 0 AND (sale_min + sale_max) / 2 > 0
     GROUP BY ALL)

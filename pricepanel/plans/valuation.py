@@ -8,14 +8,14 @@ from pricepanel.jobs.publishing import forecast
 from pricepanel.operators import portfolios, valuation
 from pricepanel.operators.features import HISTORY_FEATURES
 from pricepanel.operators.valuation import Market, per_request
-from pricepanel.plans.inputs import quotations, stored_model, valuation_requests
+from pricepanel.plans.inputs import market_and_model, quotations, valuation_requests
 from pricepanel.schema import CATEGORIES
-from pricepanel.session import side_by_side
 
 
 def resolve_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's town and zone code, in any case, mapped to the most recently quoted zone."""
-    resolve = partial(valuation.resolve_zone, zones=valuation.zone_lookup(quotations(spark, data_dir)))
+    zones = valuation.zone_lookup(quotations(spark, data_dir))
+    resolve = partial(valuation.resolve_zone, zones=zones)
     return per_request(valuation_requests(spark, data_dir), resolve).selectExpr(
         "request_id",
         "zone_period IS NOT NULL AS found",
@@ -75,19 +75,13 @@ def portfolio_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested series, how far its valuations are from its published estimate."""
-    market, model = _market_and_model(spark, data_dir)
+    market, model = market_and_model(spark, data_dir)
     questions = portfolios.count_questions(valuation_requests(spark, data_dir))
-    published = forecast(quotations(spark, data_dir), model, market.calendar)
+    published = forecast(quotations(spark, data_dir), market.calendar, model)
     valued = valuation.value_questions(questions, market, model)
     return portfolios.valuation_vs_published(valued, published)
 
 
-def _market_and_model(spark: SparkSession, data_dir: str) -> list:
-    return side_by_side(
-        spark, lambda: Market.of(quotations(spark, data_dir)), lambda: stored_model(spark, data_dir)
-    )
-
-
 def _resolved_requests(spark: SparkSession, data_dir: str, market: Market) -> DataFrame:
     resolve = partial(valuation.condition_fallback, market=market)
     return per_request(valuation_requests(spark, data_dir), resolve)
@@ -95,4 +89,4 @@ def _resolved_requests(spark: SparkSession, data_dir: str, market: Market) -> Da
 
 def _valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = valuation_requests(spark, data_dir)
-    return valuation.value_properties(requests, *_market_and_model(spark, data_dir))
+    return valuation.value_properties(requests, *market_and_model(spark, data_dir))

@@ -27,7 +27,8 @@ SELECT request_id,
     type_code, type_name
 FROM ({REQUESTS}) LEFT JOIN newest ON type_code = type_query OR upper(type_name) = upper(type_query)
 QUALIFY row_number() OVER (
-    PARTITION BY request_id ORDER BY matched_by, period DESC, src_row DESC) = 1"""
+    PARTITION BY request_id
+    ORDER BY type_code IS DISTINCT FROM type_query, period DESC, src_row DESC) = 1"""
 
 WHOLE_HISTORY = f"""
 SELECT zone_id, type_code, coalesce(cond, 'NA') AS cond, row_number() OVER series::INT AS position,
@@ -53,9 +54,11 @@ chosen AS (
         AND usual.cond = 'NORMALE')
 SELECT request_id,
     CASE WHEN NOT found THEN 'zone_not_found' WHEN matched_by IS NULL THEN 'type_not_found'
-        WHEN cond_used IS NULL THEN 'no_history' WHEN age > 4 THEN 'stale' ELSE 'ok' END AS status,
+        WHEN cond_used IS NULL THEN 'no_history'
+        WHEN last_period < (SELECT min(period) FROM ({PERIOD_AGES}) WHERE age <= 4) THEN 'stale'
+        ELSE 'ok' END AS status,
     zone_id, type_code, cond_requested, cond_used, last_period
-FROM chosen LEFT JOIN ({PERIOD_AGES}) ON period = last_period"""
+FROM chosen"""
 
 VALUABLE_REQUESTS = f"""
 WITH history AS ({RECENT_HISTORY}),

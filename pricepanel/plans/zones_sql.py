@@ -51,15 +51,10 @@ QUALIFY row_number() OVER (
         zone_name DESC NULLS LAST) = 1"""
 
 ZONE_HISTORY = f"""
-WITH states AS MATERIALIZED (SELECT *, year * 2 + semester AS ordinal FROM ({ZONE_STATES})),
-marked AS (
-    SELECT s.*, earlier.zone_id IS NULL
-        OR [s.town, s.zone_code, s.band, s.zone_name] IS DISTINCT FROM
-            [earlier.town, earlier.zone_code, earlier.band, earlier.zone_name] AS starts_run
-    FROM states s
-    LEFT JOIN states earlier ON earlier.zone_id = s.zone_id AND earlier.ordinal = s.ordinal - 1),
-runs AS (
-    SELECT *, sum(starts_run::INT) OVER (PARTITION BY zone_id ORDER BY period) AS run FROM marked)
+WITH runs AS (
+    SELECT *, period // 10 * 2 + period % 10 - row_number() OVER same_state AS run
+    FROM ({ZONE_STATES})
+    WINDOW same_state AS (PARTITION BY zone_id, town, zone_code, band, zone_name ORDER BY period))
 SELECT zone_id, min(period) AS valid_from, max(period) AS valid_to, town, zone_code, band,
     zone_name, max(period) = (SELECT max(period) FROM zone_snapshots) AS is_current
 FROM runs GROUP BY zone_id, run, town, zone_code, band, zone_name"""

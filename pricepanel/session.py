@@ -7,11 +7,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only save time.
+# No result depends on these settings; they only save time and space.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs hundreds of short tasks, which TCP's delayed acknowledgements hold up.
@@ -23,15 +24,15 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("pricepanel").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("pricepanel").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time and return their results in order.
 
     The actions keep the caller's job group and tags, so cancelling the caller cancels them.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)

@@ -1,19 +1,24 @@
 """Restoring deliveries from the archive, which keeps them as a table of files and one of lines."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import broadcast_if_small, shuffle_width
-from pricepanel.sources.files import Files
+from pricepanel.sources.files import CONCURRENT_REQUESTS, Files
 from pricepanel.sources.releases import ENCODING
 
 # A release with more lines than this is written by several tasks, as a folder of parts.
 MAX_FILE_LINES = 2_000_000
 
+MAX_FILES = 1_000_000
 _MAX_NAME_LENGTH = 200
 
+# Parts are named by a task number of five digits, and must sort by name.
+_MAX_TASKS = 100_000
+
 
 def restore_deliveries(
     files: DataFrame, lines: DataFrame, folder: str, max_file_lines: int = MAX_FILE_LINES
@@ -23,19 +28,26 @@ def restore_deliveries(
     Returns the deliveries' folders by id. File names get their ``file_id`` in front and lose
     the characters that are unsafe in a path.
     """
+    listing = files.select("file_id", "delivery_id", "file_name").limit(MAX_FILES + 1).collect()
+    if len(listing) > MAX_FILES:
+        raise ValueError(f"restore at most {MAX_FILES} files at a time")
     staging = f"{folder}/_staging"
     _write_parts(files, lines, staging, max_file_lines)
 
-    system, deliveries = Files(files.sparkSession, folder), {}
-    for file_id, delivery_id, name in files.select("file_id", "delivery_id", "file_name").toLocalIterator():
-        if delivery_id not in deliveries:
-            deliveries[delivery_id] = f"{folder}/{delivery_id}"
-            system.make_folder(deliveries[delivery_id])
-        staged = f"{staging}/file_id={file_id}"
+    system = Files(files.sparkSession, folder)
+    deliveries = {file.delivery_id: f"{folder}/{file.delivery_id}" for file in listing}
+    for path in deliveries.values():
+        system.make_folder(path)
+
+    def put_in_place(file: Row) -> None:
+        staged = f"{staging}/file_id={file.file_id}"
         parts = system.entries(staged)
-        safe_name = re.sub(r"[^A-Za-z0-9_.]", "-", name)[-_MAX_NAME_LENGTH:]
-        target = f"{deliveries[delivery_id]}/{file_id}~{safe_name}"
+        safe_name = re.sub(r"[^A-Za-z0-9_.]", "-", file.file_name)[-_MAX_NAME_LENGTH:]
+        target = f"{deliveries[file.delivery_id]}/{file.file_id}~{safe_name}"
         system.rename(parts[0].path if len(parts) == 1 else staged, target)
+
+    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        list(pool.map(put_in_place, listing))
     return deliveries
 
 
@@ -47,10 +59,11 @@ def archived_file_id(restored_name: str) -> int:
 def _write_parts(files: DataFrame, lines: DataFrame, staging: str, max_file_lines: int) -> None:
     large = lines.groupBy("file_id").count().where(f"count > {max_file_lines}")
     heads = files.selectExpr("file_id", "concat(banner_line, '\\n', header_line) AS line_text")
+    place_if_large = F.expr("if(count IS NOT NULL, line_id, NULL)")
     (
         heads.unionByName(lines, allowMissingColumns=True)
         .join(broadcast_if_small(large), "file_id", "left")
-        .repartitionByRange(shuffle_width(lines), "file_id", F.expr("nvl2(count, line_id, NULL)"))
+        .repartitionByRange(min(shuffle_width(lines), _MAX_TASKS), "file_id", place_if_large)
         .sortWithinPartitions("file_id", "line_id")
         # The text sink writes a string's bytes as they are.
         .selectExpr("file_id", f"string(encode(line_text, '{ENCODING}')) AS value")

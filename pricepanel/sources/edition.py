@@ -34,6 +34,15 @@ class Edition:
         parts = self.manifest.unionByName(estimates, True).unionByName(directory, True)
         return parts.agg(*(F.max(column).alias(column) for column in parts.columns))
 
+    def contents_by_town(self) -> DataFrame:
+        """How many estimates and how many rows of the directory each town has."""
+        estimates = self.estimates.selectExpr("town", "true AS is_estimate")
+        rows = estimates.union(self.directory.selectExpr("town", "false"))
+        return rows.groupBy("town").agg(
+            F.expr("count_if(is_estimate) AS n_estimates"),
+            F.expr("count_if(NOT is_estimate) AS n_directory_rows"),
+        )
+
 
 def publish_edition(
     estimates: DataFrame,

@@ -6,8 +6,14 @@ from collections.abc import Iterator
 from contextlib import closing
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How many listings or renames to have under way at once; on object stores they mostly wait.
+CONCURRENT_REQUESTS = 8
+
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -23,13 +29,19 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for the file system that holds a path, and for the path."""
+    located = getattr(spark._jvm, _PATH_CLASS)(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 class Files:
     """The file system that holds ``root``. Table data never passes through this class."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, _PATH_CLASS)
         self._io = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, _ = hadoop_path(spark, root)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.calendar import Calendar, period_counts, temporal_split
+from pricepanel.session import side_by_side
 from pricepanel.sources.stored import StoredTable
 
 
@@ -17,6 +18,14 @@ class Panel:
         self.splits = StoredTable(spark, f"{folder}/splits")
         self.deliveries = StoredTable(spark, f"{folder}/deliveries")
 
+    def replace(self, quotes: DataFrame, snapshots: DataFrame) -> None:
+        """Make these the stored quotations and zone snapshots."""
+        side_by_side(
+            quotes.sparkSession,
+            lambda: self.replace_quotations(quotes),
+            lambda: self.zone_snapshots.replace(snapshots),
+        )
+
     def replace_quotations(self, quotes: DataFrame) -> None:
         """Make ``quotes`` the stored quotations, and label their periods."""
         stored = self.quotations.replace(quotes).read()
@@ -35,6 +44,10 @@ class Panel:
             counts = counts.union(self.splits.read().where(~is_loaded).select(*counts.columns))
         self.splits.replace(temporal_split(counts))
 
+    def calendar(self) -> Calendar:
+        """The stored periods, found without reading the quotations."""
+        return Calendar.of(self.splits.read())
+
     def labelled_quotations(self) -> DataFrame:
         """The stored quotations with their ``split``. The label table has one row per period."""
         labels = self.splits.read().select("period", "split")

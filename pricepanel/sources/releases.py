@@ -6,7 +6,8 @@ source, which splits large files across tasks. A release too large to hand over
 may be a folder of that name, whose parts make up the file in name order.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.operators import joins
 from pricepanel.operators.deliveries import SUFFIXES
+from pricepanel.operators.joins import BROADCAST_ROWS
 from pricepanel.schema import RELEASE_FILES, RELEASE_LINES
-from pricepanel.sources.files import Files, literal_path
+from pricepanel.sources.files import CONCURRENT_REQUESTS, Entry, Files, literal_path
 from pricepanel.sources.tables import small_frame
 
 ENCODING = "ISO-8859-1"
@@ -25,11 +26,11 @@ _HEAD_LINES = 2
 
 
 class Part(NamedTuple):
-    """A physical file. ``offset`` is where it would start if all were laid end to end."""
+    """A physical file."""
 
     path: str
     uri: str
-    offset: int
+    size: int
 
 
 class Release(NamedTuple):
@@ -44,76 +45,81 @@ class Release(NamedTuple):
 
 
 def list_releases(spark: SparkSession, folders: Mapping[int, str]) -> list[Release]:
-    """Find the quote and zone files in the folders, which are given by delivery id."""
-    releases, offset = [], 0
+    """Find the quote and zone files in the folders, in the order of delivery id and name."""
+    found = []
     for delivery_id, folder in sorted(folders.items()):
         files = Files(spark, folder)
-        for entry in files.entries(folder):
-            if not entry.name.endswith(tuple(SUFFIXES.values())):
-                continue
-            parts = []
-            for piece in files.entries(entry.path) if entry.is_folder else [entry]:
-                parts.append(Part(piece.path, files.uri(piece.path), offset))
-                offset += piece.size + _HEAD_LINES
-            head = files.first_lines(parts[0].path, _HEAD_LINES, ENCODING) if parts else ["", ""]
-            releases.append(Release(len(releases) + 1, delivery_id, entry.name, *head, parts))
-    return releases
-
-
-def release_files(spark: SparkSession, releases: Collection[Release]) -> DataFrame:
+        entries = (e for e in files.entries(folder) if e.name.endswith(tuple(SUFFIXES.values())))
+        found += [(delivery_id, files, entry) for entry in entries]
+
+    def describe(file_id: int, delivery_id: int, files: Files, entry: Entry) -> Release:
+        pieces = files.entries(entry.path) if entry.is_folder else [entry]
+        parts = [Part(p.path, files.uri(p.path), p.size) for p in pieces if p.size]
+        head = files.first_lines(parts[0].path, _HEAD_LINES, ENCODING) if parts else ["", ""]
+        return Release(file_id, delivery_id, entry.name, *head, parts)
+
+    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(describe, range(1, len(found) + 1), *zip(*found)))
+
+
+def release_files(spark: SparkSession, releases: Sequence[Release]) -> DataFrame:
     """The listed files as a table."""
     return small_frame(spark, [release[:-1] for release in releases], RELEASE_FILES)
 
 
-def release_lines(spark: SparkSession, releases: Collection[Release], kind: str) -> DataFrame:
+def release_lines(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
     """The body lines of the listed files of one kind, read in one pass and without a shuffle.
 
-    ``line_id`` is unique, and rises with the delivery, the file and the place in the file.
+    ``line_id`` is unique, and rises with the order of the files and the place in the file.
     ``block`` names the input split that a line came from, and rises likewise.
     """
-    wanted = [release for release in releases if release.file_name.endswith(SUFFIXES[kind])]
-    parts = [(release, part) for release in wanted for part in release.parts]
-    if not parts:
+    # A part's offset is where it would start if all parts were laid end to end.
+    paths, placed, offset = [], [], 0
+    for release in releases:
+        if release.file_name.endswith(SUFFIXES[kind]):
+            first_body_id = offset + _HEAD_LINES
+            for part in release.parts:
+                paths.append(literal_path(part.path))
+                placed.append((part.uri, release.file_id, offset, first_body_id))
+                offset += part.size + _HEAD_LINES
+    if not paths:
         return small_frame(spark, [], f"{RELEASE_LINES}, block bigint")
-    owners = small_frame(
-        spark,
-        [(part.uri, release.file_id, part.offset, release.parts[0].offset) for release, part in parts],
-        "file_path string, file_id bigint, part_offset bigint, file_offset bigint",
-    )
-    if len(parts) <= joins.BROADCAST_ROWS:
-        owners = F.broadcast(owners)
+    schema = "file_path string, file_id bigint, offset bigint, first_body_id bigint"
+    owners = small_frame(spark, placed, schema)
+
+    # A later split owns the lines that begin after its start, and a line takes at least one
+    # byte, so ids counted from there never reach those of the next split.
+    block = "offset + if(start > 0, start + 1, 0)"
+    unlisted = "raise_error(concat('read a file that was not listed: ', file_path))"
     return (
-        spark.read.text([literal_path(part.path) for _, part in parts])
-        .selectExpr(
-            f"decode(binary(value), '{ENCODING}') AS line_text",
-            "_metadata.file_path",
-            "_metadata.file_block_start AS start",
-        )
-        .join(owners, "file_path")
-        # A later split owns the lines that begin after its start, and a line takes at least a
-        # byte, so ids counted from there never reach those of the next split.
-        .withColumn("block", F.expr("part_offset + if(start > 0, start + 1, 0)"))
-        .withColumn("line_id", _count_from("block"))
-        .where(f"line_id >= file_offset + {_HEAD_LINES}")
-        .select("line_id", "file_id", "line_text", "block")
+        spark.read.text(paths)
+        .selectExpr("value", "_metadata.file_path", "_metadata.file_block_start AS start")
+        .withColumn("place", _place_in_run(F.xxhash64("file_path", "start")))
+        .join(F.broadcast(owners) if len(placed) <= BROADCAST_ROWS else owners, "file_path", "left")
+        .withColumn("block", F.expr(f"coalesce({block}, {unlisted})"))
+        .withColumn("line_id", F.expr("block + place"))
+        # Making the text depend on the id keeps later filters on it from running before the
+        # lines are counted.
+        .withColumn("body", F.expr("if(line_id >= first_body_id, binary(value), NULL)"))
+        .where("body IS NOT NULL")
+        .select("line_id", "file_id", F.decode("body", ENCODING).alias("line_text"), "block")
     )
 
 
-def _count_from(start: str) -> Column:
-    """Count up from a column's value along each run of rows in which it stays the same."""
+def _place_in_run(key: Column) -> Column:
+    """Count from 0 along each run of successive rows that have the same key."""
 
     @F.arrow_udf("bigint")
-    def count_from(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last_start = last_count = None
+    def place_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_place = None, 0
         for batch in filter(len, batches):
-            starts = batch.to_numpy()
-            places = np.arange(len(starts))
-            run_begins = np.where(np.diff(starts, prepend=starts[0]) != 0, places, 0)
-            run_begins = np.maximum.accumulate(run_begins)
-            counts = starts + places - run_begins
-            if starts[0] == last_start:
-                counts[run_begins == 0] += last_count + 1 - last_start
-            last_start, last_count = starts[-1], counts[-1]
-            yield pa.array(counts)
-
-    return count_from.asNondeterministic()(start)
+            keys = batch.to_numpy()
+            rows = np.arange(len(keys))
+            run_starts = np.maximum.accumulate(np.where(keys != np.roll(keys, 1), rows, 0))
+            places = rows - run_starts
+            if keys[0] == last_key:
+                places[run_starts == 0] += last_place + 1
+            last_key, last_place = keys[-1], places[-1]
+            yield pa.array(places)
+
+    return place_in_run.asNondeterministic()(key)

@@ -26,7 +26,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """Turn metadata held in memory into a frame, through Arrow so that no task has to run."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(struct)

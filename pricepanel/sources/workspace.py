@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.sources.files import literal_path
+from pricepanel.sources.files import hadoop_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,14 +30,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once, into a table in the shared folder, and read it from there.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only
-    the columns they need, and the planner knows the table's true size. The result belongs to
-    ``spark``, if that is given.
+    the columns they need, and the planner knows the table's true size. The table is removed
+    when the application ends.
     """
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return ScratchTable(rows, rows.sparkSession).read()
+
+
+class ScratchTable:
+    """A frame written to a new folder of its own. As a context, it is removed on leaving."""
+
+    def __init__(self, rows: DataFrame, spark: SparkSession):
+        self._reader = spark.read.schema(rows.schema)
+        self._folder = new_folder(spark, "scratch")
+        self._system, self._path = hadoop_path(spark, self._folder)
+        rows.write.parquet(self._folder)
+        self._system.deleteOnExit(self._path)
+
+    def read(self) -> DataFrame:
+        """The written rows."""
+        return self._reader.parquet(literal_path(self._folder))
+
+    def __enter__(self) -> DataFrame:
+        return self.read()
+
+    def __exit__(self, *exception) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

@@ -58,20 +58,24 @@ class DailyOutcomes:
         self._table = StoredTable(spark, f"{folder}/outcomes")
         self._checkpoint = f"{folder}/checkpoint"
 
-    def start(self, requests: DataFrame, market: Market, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, market: Market, every: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of requests, resolving them against a fixed market."""
         market = market.materialized()
 
         def add_counts(batch: DataFrame, batch_id: int) -> None:
-            asked = batch.groupBy(F.to_date("requested_at").alias("request_day"), "question").count()
+            asked = batch.groupBy(F.to_date("requested_at").alias("day"), "question").count()
             counts = condition_fallback(asked, market).selectExpr(
-                "request_day", "status", "count", "if(cond_used != cond_requested, count, 0)"
+                "day AS request_day",
+                "status",
+                "count AS n_requests",
+                "if(cond_used != cond_requested, count, 0) AS n_fallback",
             )
             totals = (
-                self._table.read()
-                .union(counts)
+                counts.unionByName(self._table.read())
                 .groupBy("request_day", "status")
-                .agg(F.sum("n_requests").alias("n_requests"), F.sum("n_fallback").alias("n_fallback"))
+                .agg(*(F.sum(count).alias(count) for count in ("n_requests", "n_fallback")))
             )
             self._table.replace(totals, batch_id=batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricepanel.operators.joins import shuffle_width
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import materialize
+from pricepanel.sources.workspace import ScratchTable
 
 BUCKET = "bucket"
 BatchWriter = Callable[[DataFrame, int], None]
@@ -30,9 +30,9 @@ def once(table: StoredTable, write: BatchWriter) -> BatchWriter:
     """
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, table.spark)
-        if table.notes().get("batch_id") != batch_id:
-            write(rows, batch_id)
+        with ScratchTable(batch, table.spark) as rows:
+            if table.notes().get("batch_id") != batch_id:
+                write(rows, batch_id)
 
     return guarded
 
