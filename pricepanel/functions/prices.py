@@ -5,19 +5,17 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricepanel.functions.text import strip
-
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def parse_price(text: Column | str) -> Column:
-    """Read a price written like ``1.650,5``; anything but a finite number becomes null.
+    """Read a stripped price such as ``1.650,5``; anything but a finite number becomes null.
 
     Every dot separates thousands, so ``12.5`` is 125. The pattern keeps out what a bare cast
     would accept, such as ``12d`` and ``nan``.
     """
-    plain = F.translate(strip(text), ",.", ".")
-    number = F.regexp_extract(plain, _DECIMAL, 0).try_cast("double")
+    plain = F.translate(text, ",.", ".")
+    number = F.when(plain.rlike(_DECIMAL), plain).cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 

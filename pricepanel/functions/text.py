@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+_LATIN1_WHITE_SPACE = "\t\n\v\f\r \x85\xa0"
+WHITE_SPACE = _LATIN1_WHITE_SPACE + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
@@ -41,12 +42,22 @@ def split_fields(line: Column | str) -> Column:
     """Split a release line at semicolons, honouring double quotes.
 
     Lines are ragged and every file has its own width, which rules out ``from_csv`` and its
-    fixed schema. Most lines hold no quote and take the plain split.
+    fixed schema.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
-    return F.when(F.contains(line, F.lit('"')), F.transform(fields, _unquote)).otherwise(
-        F.split(line, ";")
-    )
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1), _unquote)
+
+
+def stripped_fields(line: str) -> Column:
+    """The stripped :func:`split_fields` of the named column of Latin-1 lines.
+
+    Most lines have no quote and no padded field. They are recognised as a whole and simply
+    split, which is several times faster than cleaning each field.
+    """
+    signs = ['"', "; ", " ;", *(space for space in _LATIN1_WHITE_SPACE if space not in " \n\r")]
+    tests = [f"contains({line}, '{sign}')" for sign in signs]
+    needs_care = F.expr(" OR ".join([*tests, f"{line} != trim({line})"]))
+    cleaned = F.transform(split_fields(line), lambda field: strip(field))
+    return F.when(needs_care, cleaned).otherwise(F.split(line, ";"))
 
 
 def _unquote(field: Column) -> Column:

@@ -43,7 +43,10 @@ def collect_nodes(table: DataFrame) -> list[Node]:
     fetched = table.select(*Node._fields).limit(MAX_NODES + 1).toArrow()
     if fetched.num_rows > MAX_NODES:
         raise ValueError(f"the models have more than {MAX_NODES} nodes")
-    return list(map(Node, *fetched.to_pydict().values()))
+    columns = {name: fetched[name].to_numpy().tolist() for name in Node._fields}
+    for side in "left_values", "right_values":
+        columns[side] = [values.tolist() for values in columns[side]]
+    return list(map(Node, *columns.values()))
 
 
 def binning_for(

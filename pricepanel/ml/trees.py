@@ -16,7 +16,7 @@ MAX_LEAVES = 31
 MISSING_BIN = 0
 
 # Rows are scored in runs of about this many row-tree pairs, which fit the processor's cache.
-_PAIRS_PER_RUN = 2**16
+_PAIRS_PER_RUN = 2**15
 
 
 class Binning:

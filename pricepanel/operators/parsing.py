@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import parse_price
-from pricepanel.functions.text import clean_text, is_blank_line, split_fields, strip
+from pricepanel.functions.text import is_blank_line, split_fields, stripped_fields
 from pricepanel.operators.deliveries import dated_files, file_periods
 from pricepanel.operators.joins import broadcast_if_small
 
@@ -65,19 +65,19 @@ def parse_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.array_max(named_places), F.lit(0)).alias("width"),
         _places(list(PRICE_FIELDS.values())),
     )
-    surplus = F.expr("array_join(slice(fields, width + 1, size(fields)), '')")
+    surplus = "array_join(slice(fields, width + 1, size(fields)), '')"
     prices = [_field(index) for index in range(len(PRICE_FIELDS))]
-    is_lost = [F.isnotnull(clean_text(text)) & F.isnull(parse_price(text)) for text in prices]
+    is_lost = [(text != "") & F.isnull(parse_price(text)) for text in prices]
     counts = (
         lines.join(broadcast_if_small(layouts), "file_id")
-        .withColumns({"fields": split_fields("line_text"), "blank": is_blank_line("line_text")})
+        .withColumns({"fields": stripped_fields("line_text"), "blank": is_blank_line("line_text")})
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_lines"),
             F.count_if("blank").alias("n_blank"),
             F.expr("count_if(NOT blank AND size(fields) < width) AS n_short"),
-            F.count(clean_text(surplus)).alias("n_long"),
-            F.sum(sum(lost.cast("int") for lost in is_lost)).alias("n_bad_prices"),
+            F.expr(f"count_if({surplus} != '') AS n_long"),
+            sum(map(F.count_if, is_lost)).alias("n_bad_prices"),
         )
     )
     return quote_files.select("file_id").join(counts, "file_id", "left").fillna(0)
@@ -149,20 +149,20 @@ def _parse(
 ) -> DataFrame:
     layouts = files.select("file_id", "delivery_id", *DATE_COLUMNS, _places(list(fields.values())))
     values = [
-        (parse_price if column in prices else clean_text)(_field(index)).alias(column)
+        (parse_price(_field(index)) if column in prices else _text(index)).alias(column)
         for index, column in enumerate(fields)
     ]
     origin = [column for column in lines.columns if column != "line_text"]
     return (
         lines.where(~is_blank_line("line_text"))
         .join(broadcast_if_small(layouts), "file_id")
-        .withColumn("fields", split_fields("line_text"))
+        .withColumn("fields", stripped_fields("line_text"))
         .select("delivery_id", *origin, *DATE_COLUMNS, *values)
     )
 
 
 def _header_names() -> Column:
-    return F.transform(split_fields("header_line"), lambda name: strip(name))
+    return stripped_fields("header_line")
 
 
 def _places(headers: list[str]) -> Column:
@@ -174,3 +174,7 @@ def _places(headers: list[str]) -> Column:
 
 def _field(index: int) -> Column:
     return F.expr(f"get(fields, places[{index}])")
+
+
+def _text(index: int) -> Column:
+    return F.nullif(_field(index), F.lit(""))

@@ -26,7 +26,7 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way a price is written in quote files, how often, and the number it is read as."""
     found = parsing.raw_fields(*inputs.archive(spark, data_dir), parsing.PRICE_FIELDS)
     counted = found.dropna().groupBy("field", "raw").agg(F.count("*").alias("n_lines"))
-    return counted.withColumn("price", prices.parse_price("raw"))
+    return counted.withColumn("price", prices.parse_price(text.strip("raw")))
 
 
 def clean_zone_name(spark: SparkSession, data_dir: str) -> DataFrame:

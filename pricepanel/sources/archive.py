@@ -11,7 +11,7 @@ from pricepanel.sources.files import CONCURRENT_REQUESTS, Files
 from pricepanel.sources.releases import ENCODING
 
 # A release with more lines than this is written by several tasks, as a folder of parts.
-MAX_FILE_LINES = 2_000_000
+MAX_FILE_LINES = 250_000
 
 MAX_FILES = 1_000_000
 _MAX_NAME_LENGTH = 200

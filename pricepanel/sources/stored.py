@@ -8,6 +8,7 @@ and nothing is ever deleted. Each output must have one writer at a time.
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,14 @@ class Versions:
             raise FileNotFoundError(f"nothing complete has been written to {self.root}")
         return version
 
+    def superseded(self) -> list[str]:
+        """The paths of the older versions that the current one takes nothing from."""
+        current = self.current()
+        used = {folder.partition("/")[0] for folder in current.notes.get("folders", [])}
+        versions = map(self._version, sorted(self._numbers()))
+        older = takewhile(lambda version: version.name != current.name, versions)
+        return [version.path for version in older if version.name not in used]
+
     @contextmanager
     def adding(self) -> Iterator[Version]:
         """Give a new version to fill. It becomes current only if the block succeeds."""

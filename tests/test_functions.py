@@ -22,7 +22,7 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_prices_have_a_decimal_comma_and_dots_between_thousands(spark):
-    cases = {"1.234,5": 1234.5, "12.5": 125.0, " 7,25\xa0": 7.25, "-3": -3.0, "+,5e2": 50.0}
+    cases = {"1.234,5": 1234.5, "12.5": 125.0, "7,25": 7.25, "-3": -3.0, "+,5e2": 50.0}
     check(spark, prices.parse_price, cases)
 
 
@@ -46,6 +46,8 @@ def test_zone_names_lose_apostrophes_before_white_space(spark):
 def test_fields_split_as_in_the_csv_module(spark, lines):
     expected = [next(csv.reader([line], delimiter=";")) or [""] for line in lines]
     assert evaluate(spark, text.split_fields, lines) == expected
+    stripped = [[field.strip() for field in fields] for fields in expected]
+    assert evaluate(spark, text.stripped_fields, lines) == stripped
     blank = [not "".join(fields).strip() for fields in expected]
     assert evaluate(spark, text.is_blank_line, lines) == blank
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.jobs.importing import upsert_corrections
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.stored import StoredTable
+from pricepanel.sources.stored import StoredTable, Versions
 from pricepanel.sources.workspace import ScratchTable, materialize, shared_folder
 from tests.builders import quote, quotes, semester, values
 
@@ -20,6 +20,8 @@ def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
     table.replace(before.selectExpr("id + 10 AS id")).append(spark.range(1))
     assert values(table.read(), "id") == [0, 10, 11, 12]
     assert values(before, "id") == [0, 1, 2]
+    versions = Versions(spark, str(tmp_path / "a [table]"))
+    assert versions.superseded() == [f"{versions.root}/version=1"]
 
 
 def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
