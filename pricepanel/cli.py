@@ -68,8 +68,8 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _value(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Value a table of requests into a new Parquet folder."""
     model = QuantileModel.load(spark, args.model)
-    market = Market.of(Panel(spark, args.panel).quotations.read(), model.max_lag_gap)
     requests = spark.read.schema(VALUATION_REQUESTS).parquet(args.requests)
+    market = Market.around(requests, Panel(spark, args.panel).quotations.read(), model.max_lag_gap)
     value_properties(requests, market, model).write.parquet(args.out)
     return spark.read.parquet(args.out).groupBy("status").count()
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.quotes import latest, series_quotes
-from pricepanel.operators.valuation import PLACE, with_place
+from pricepanel.operators.quotes import series_quotes
+from pricepanel.operators.valuation import PLACE, quoted_places
 from pricepanel.schema import CATEGORIES, MAX_LAG_GAP, SERIES
 
 # Why a quotation cannot be used. The first reason that applies is given.
@@ -65,16 +65,27 @@ def repeated_quotes(quotes: DataFrame) -> DataFrame:
 def series_coverage(
     quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
 ) -> DataFrame:
-    """Each series' span, longest pause and age. Its set of periods is bounded by the calendar."""
+    """Each series' span, longest pause and age.
+
+    The periods in which a series is quoted are gathered as bits, one per step of the calendar.
+    """
+    words = ", ".join(
+        f"bit_or(if(step div 64 = {word}, shiftleft(1L, step % 64), 0L))"
+        for word in range(len(calendar.periods) // 64 + 1)
+    )
+    is_quoted = "getbit(bits[int(step div 64)], step % 64) = 1"
     gaps = "transform(steps, (step, place) -> step - get(steps, place - 1))"
     return (
         series_quotes(quotes)
+        .withColumn("step", calendar.index())
         .groupBy(*SERIES)
         .agg(
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
-            F.sort_array(F.collect_set(calendar.index())).alias("steps"),
+            F.expr("sequence(min(step), max(step)) AS span"),
+            F.expr(f"array({words}) AS bits"),
         )
+        .withColumn("steps", F.expr(f"filter(span, step -> {is_quoted})"))
         .withColumn("age", calendar.age("last_period"))
         .selectExpr(
             *SERIES,
@@ -120,9 +131,8 @@ def ambiguous_zone_lookups(quotes: DataFrame) -> DataFrame:
     counts are added up in stages, so no task has to hold all ids of one code.
     """
     return (
-        with_place(quotes)
-        .groupBy(*PLACE, "zone_id", "town_code")
-        .agg(latest("zone_id").alias("last"))
+        quoted_places(quotes, "zone_id", "town_code")
+        .withColumn("last", F.struct("period", "src_row", "zone_id"))
         .selectExpr(*PLACE, "last", "stack(2, true, zone_id, false, town_code) AS (is_zone, id)")
         .groupBy(*PLACE, "is_zone", "id")
         .agg(F.max("last").alias("last"))

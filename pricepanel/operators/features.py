@@ -85,28 +85,42 @@ def attach_lagged_trend(rows: DataFrame, trend: DataFrame, timeline: Timeline) -
     return joins.lookup(indexed, known, ["province", "period_idx"]).drop("period_idx")
 
 
-def training_features(
+def lagged_observations(
     quotes: DataFrame,
+    timeline: Timeline,
     splits: Sequence[str] = SPLITS,
     max_lag_gap: int = MAX_LAG_GAP,
-    timeline: Timeline | None = None,
+) -> DataFrame:
+    """The rows of :func:`training_features` for callers that do not need the province trend."""
+    return _fresh_lags(_history(quotes, timeline, splits), timeline, splits, max_lag_gap)
+
+
+def training_features(
+    quotes: DataFrame, splits: Sequence[str] = SPLITS, max_lag_gap: int = MAX_LAG_GAP
 ) -> DataFrame:
     """Targets, lags, momentum and province trend for the fresh observations of some splits.
 
     First and stale observations are dropped only at the end, so they still serve as history.
     """
-    timeline = timeline or Timeline.of(quotes)
-    history = quotes.where(f"period <= {max(timeline.periods_of(*splits), default=0)}")
+    timeline = Timeline.of(quotes)
     # The filter drops nothing. It stops the lags and the trend from being pruned to different
     # columns, so that both read one scan and one shuffle of the quotations.
-    observations = collapse_duplicates(history).dropna(subset=LEVELS)
+    observations = _history(quotes, timeline, splits).dropna(subset=LEVELS)
+    lagged = _fresh_lags(observations, timeline, splits, max_lag_gap)
+    rows = attach_lagged_trend(lagged, province_trend(province_index(observations)), timeline)
+    semester = period_semester("period").alias("semester")
+    labelled = attach_split(rows, timeline)
+    return labelled.select(*OBSERVATION, semester, "split", *LEVELS, *HISTORY_FEATURES)
+
+
+def _history(quotes: DataFrame, timeline: Timeline, splits: Sequence[str]) -> DataFrame:
+    """The observations up to the end of the splits. Lags only look back, so no later is read."""
+    last = max(timeline.periods_of(*splits), default=0)
+    return collapse_duplicates(quotes.where(f"period <= {last}"))
+
+
+def _fresh_lags(
+    observations: DataFrame, timeline: Timeline, splits: Sequence[str], max_lag_gap: int
+) -> DataFrame:
     lagged = momentum_and_gap(lag_features(observations), timeline.usable)
-    wanted = select_split(fresh_rows(lagged, max_lag_gap), timeline, *splits)
-    rows = attach_lagged_trend(wanted, province_trend(province_index(observations)), timeline)
-    return attach_split(rows, timeline).select(
-        *OBSERVATION,
-        period_semester("period").alias("semester"),
-        "split",
-        *LEVELS,
-        *HISTORY_FEATURES,
-    )
+    return select_split(fresh_rows(lagged, max_lag_gap), timeline, *splits)

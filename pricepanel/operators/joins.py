@@ -10,17 +10,20 @@ BROADCAST_BYTES = 32 * 2**20
 MAX_SALTS = 1000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a table that is expected to be small, and broadcast it if it is.
-
-    A table over the limits comes back as it was, and is joined by shuffle.
-    """
+def try_broadcast(table: DataFrame) -> DataFrame | None:
+    """Compute and measure a table, and give it ready to broadcast unless it is over the limits."""
     head = table.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return table
+        return None
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Broadcast a table that is expected to be small, or leave it to be joined by shuffle."""
+    small = try_broadcast(table)
+    return table if small is None else small
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,6 @@
 """Distributions of prices and features. The approximate ones use mergeable sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
@@ -47,19 +47,22 @@ def approx_change_quantiles(changes: DataFrame, quantiles: dict[str, float]) ->
 
 def category_cardinality(labelled_quotes: DataFrame) -> DataFrame:
     """About how many values each categorical column has, per split and in ``all``."""
+
+    def summary(column: str) -> Column:
+        # The sketch would skip empty texts, so it is given their digests.
+        sketch = f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})"
+        return F.expr(f"struct(count({column}) AS n_values, {sketch} AS sketch) AS {column}")
+
     return (
         fill_categories(valid_quotes(labelled_quotes))
-        .unpivot("split", list(CATEGORICAL_COLUMNS), "feature", "value")
-        .groupBy("feature", "split")
-        .agg(
-            F.count("value").alias("n_values"),
-            F.expr(f"hll_sketch_agg(nvl2(value, xxhash64(value), NULL), {SKETCH_BITS}) AS sketch"),
-        )
+        .groupBy("split")
+        .agg(*map(summary, CATEGORICAL_COLUMNS))
+        .unpivot("split", list(CATEGORICAL_COLUMNS), "feature", "summary")
         .withColumn("split", F.expr("explode(array(split, 'all'))"))
         .groupBy("feature", "split")
         .agg(
-            F.sum("n_values").alias("n_values"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS n_distinct"),
+            F.sum("summary.n_values").alias("n_values"),
+            F.expr("hll_sketch_estimate(hll_union_agg(summary.sketch)) AS n_distinct"),
         )
     )
 

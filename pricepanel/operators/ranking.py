@@ -3,6 +3,7 @@
 A plain window, like Spark's exact ``percentile``, puts a whole group into one task. Here the
 ordered rows are cut into slices of about equal size. Each slice is counted on its own and
 shifted by the totals of the slices before it, so a task never holds more than one slice.
+The slices are written down first, because their bounds differ from one evaluation to the next.
 """
 
 from collections.abc import Sequence
@@ -10,70 +11,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.operators.joins import broadcast_if_small
 from pricepanel.sources.workspace import materialize
 
 
-def running_total(
+def number_rows(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
-    weight: Column,
+    name: str = "position",
     sliced_by: str | None = None,
 ) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows, and ``weight_total``.
+    """Number each group's rows from 1, as a ``bigint``.
 
     ``order`` is ascending with nulls first, and must not tie within a group. ``sliced_by``
-    names a column that already cuts each group into ordered slices of bounded size, which
-    saves the range shuffle.
+    names a column that already cuts the groups into ordered slices, each lying within one
+    partition. Then no row is shuffled at all.
     """
-    if sliced_by:
-        rows = rows.withColumn("_slice", F.col(sliced_by))
-    else:
-        rows = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    # The slices are read twice, and their bounds would differ from one evaluation to the next.
-    sliced = materialize(rows).withColumn("_run", F.struct("_slice", *group))
-
-    whole_group = Window.partitionBy(*(f"_run.{column}" for column in group))
-    weight_so_far = F.sum("_weight").over(whole_group.orderBy("_run._slice"))
-    offsets = (
-        sliced.groupBy("_run")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            "_run",
-            (weight_so_far - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("weight_total"),
-        )
-    )
-    run = Window.partitionBy("_run").orderBy(*order)
-    within_run = F.sum(weight).over(run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = _with_runs(rows, group, order, sliced_by).sortWithinPartitions(*group, *order)
+    indexed = materialize(ordered.withColumn("_index", F.monotonically_increasing_id()))
+    runs = indexed.groupBy("_run").agg(F.count("*").alias("_size"), F.min("_index").alias("_first"))
+    shifts = _with_offsets(runs, group).selectExpr("_run", "_offset - _first + 1 AS _shift")
     return (
-        sliced.join(offsets, "_run")
-        .withColumn("weight_before", F.col("_offset") + within_run - weight)
-        .drop("_run", "_slice", "_offset")
+        indexed.join(broadcast_if_small(shifts), "_run")
+        .withColumn(name, F.expr("_index + _shift"))
+        .drop("_run", "_index", "_shift")
     )
 
 
-def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str = "position",
-    sliced_by: str | None = None,
-) -> DataFrame:
-    """Number each group's rows from 1, as a ``bigint``. See :func:`running_total`."""
-    counted = running_total(rows, group, order, F.lit(1), sliced_by)
-    numbered = counted.withColumn(name, F.expr("weight_before + 1"))
-    return numbered.drop("weight_before", "weight_total")
-
-
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null value: its ``weight`` and its running total.
+    """One row per group and distinct non-null value, with ``n_below`` it and the group's ``n``.
 
-    Counting equal values first matters here, since most prices do not change.
+    Equal values are counted before they are ordered, since most prices do not change.
     """
-    present = rows.where(f"{value} IS NOT NULL")
-    counts = present.groupBy(*group, value).agg(F.count("*").alias("weight"))
-    return running_total(counts, group, [value], F.col("weight"))
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).count()
+    sliced = materialize(_with_runs(counts, group, [value]))
+    runs = _with_offsets(sliced.groupBy("_run").agg(F.sum("count").alias("_size")), group)
+    up_to_here = F.sum("count").over(Window.partitionBy("_run").orderBy(value))
+    n_below = F.col("_offset") + up_to_here - F.col("count")
+    return sliced.join(runs, "_run").select(*group, value, n_below.alias("n_below"), "n")
 
 
 def exact_quantiles(
@@ -86,10 +62,10 @@ def exact_quantiles(
     """
 
     def value_at(position: str) -> str:
-        return f"max(if(weight_before <= {position}, {value}, NULL))"
+        return f"max(if(n_below <= {position}, {value}, NULL))"
 
     def quantile(q: float) -> Column:
-        position = f"{q!r}D * (weight_total - 1)"
+        position = f"{q!r}D * (n - 1)"
         low, high = value_at(f"floor({position})"), value_at(f"ceil({position})")
         return F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position}))")
 
@@ -97,7 +73,26 @@ def exact_quantiles(
         value_ranks(rows, group, value)
         .groupBy(*group)
         .agg(
-            F.max("weight_total").alias("n"),
+            F.max("n").alias("n"),
             *(quantile(q).alias(name) for name, q in quantiles.items()),
         )
     )
+
+
+def _with_runs(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], sliced_by: str | None = None
+) -> DataFrame:
+    """Add ``_run``, which names the part of a group that lies in one slice."""
+    if sliced_by:
+        return rows.withColumn("_run", F.struct(F.col(sliced_by).alias("_slice"), *group))
+    run = F.struct(F.spark_partition_id().alias("_slice"), *group)
+    return rows.repartitionByRange(*group, *order).withColumn("_run", run)
+
+
+def _with_offsets(runs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """From each run's ``_size``, add that of the runs before it and that of its whole group."""
+    whole_group = Window.partitionBy(*(f"_run.{column}" for column in group))
+    up_to_here = F.sum("_size").over(whole_group.orderBy("_run._slice"))
+    return runs.withColumns(
+        {"_offset": up_to_here - F.col("_size"), "n": F.sum("_size").over(whole_group)}
+    )

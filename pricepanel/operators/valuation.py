@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricepanel.functions.periods import period_label
 from pricepanel.functions.prices import property_value
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.joins import broadcast_if_small, hot_keys, lookup
+from pricepanel.operators.joins import broadcast_if_small, hot_keys, lookup, try_broadcast
 from pricepanel.operators.quotes import latest, requestable_quotes
 from pricepanel.operators.serving import (
     anchor_features,
@@ -46,21 +46,35 @@ _RESOLUTION = ("status", "zone_id", "band", "type_code", "type_name", "cond_requ
 _PRICING = ("last_period", "last_min", "last_max", *ESTIMATE_COLUMNS)
 
 
-def with_place(quotes: DataFrame) -> DataFrame:
-    """The quotations that a request can find, with the ``town_key`` and ``zone_key`` it needs."""
-    findable = quotes.where("town IS NOT NULL AND zone_code IS NOT NULL")
-    return findable.selectExpr("*", "upper(town) AS town_key", "zone_code AS zone_key")
+def quoted_places(quotes: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` quoted under each ``town_key`` and ``zone_key``, and their newest row.
+
+    ``period`` and ``src_row`` are packed into one number while the newest is sought. Unlike a
+    struct, that can be aggregated by hashing, so the quotations need not be sorted.
+    """
+    period_part = f"period * {10**20}BD"
+    return (
+        quotes.where("town IS NOT NULL AND zone_code IS NOT NULL")
+        .groupBy("town", "zone_code", *columns)
+        .agg(F.max("period").alias("period"), F.expr(f"max({period_part} + src_row) AS packed"))
+        .selectExpr(
+            "upper(town) AS town_key",
+            "zone_code AS zone_key",
+            *columns,
+            "period",
+            f"bigint(packed - {period_part}) AS src_row",
+        )
+    )
 
 
 def zone_lookup(quotes: DataFrame) -> DataFrame:
     """For each town and zone code, the zone that was quoted under it most recently."""
-    newest = latest("zone_id", "province", "band").alias("zone")
+    zone = ("zone_id", "province", "band")
     return (
-        with_place(quotes)
+        quoted_places(quotes, *zone)
         .groupBy(*PLACE)
-        .agg(newest)
-        .select(*PLACE, "zone.period", "zone.zone_id", "zone.province", "zone.band")
-        .withColumnRenamed("period", "zone_period")
+        .agg(latest(*zone).alias("last"))
+        .selectExpr(*PLACE, "last.period AS zone_period", *(f"last.{column}" for column in zone))
     )
 
 
@@ -122,6 +136,23 @@ class Market:
         )
         return cls(*dated, types, zone_lookup(quotes), history_lookup(quotes), max_lag_gap)
 
+    @classmethod
+    def around(
+        cls, requests: DataFrame, quotes: DataFrame, max_lag_gap: int = MAX_LAG_GAP
+    ) -> "Market":
+        """The part of the market that these requests need, for when there are few of them.
+
+        Only the history of the zones asked about is then shuffled. If those are too many to
+        broadcast, this is the whole market.
+        """
+        market = cls.of(quotes, max_lag_gap)
+        asked = pose_questions(requests).select(*(f"question.{key}" for key in PLACE)).distinct()
+        zones = try_broadcast(market.zones.join(asked, list(PLACE), "left_semi"))
+        if zones is None:
+            return market
+        histories = history_lookup(quotes.join(zones, "zone_id", "left_semi"))
+        return replace(market, zones=zones, histories=histories)
+
     def materialized(self) -> "Market":
         """Compute the large look-ups too, for a caller who values many batches."""
         zones, histories = side_by_side(

@@ -43,8 +43,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's span and share, and how many of its rows each kind of model can use."""
     quotes = quotations(spark, data_dir)
     timeline = Timeline.of(quotes)
-    lagged = features.lag_features(features.collapse_duplicates(quotes))
-    usable = features.fresh_rows(features.momentum_and_gap(lagged, timeline.usable))
+    usable = features.lagged_observations(quotes, timeline)
     return calendar.split_summary(timeline.table(spark), usable)
 
 
@@ -100,30 +99,31 @@ def baseline_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def encode_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the vocabularies of the categorical features, and find values that are new."""
-    table = StoredTable(spark, out_dir or new_folder(spark, "vocabularies"))
-    return table.replace(encoding.encode_categories(*_both_frames(spark, data_dir))).read()
+    quotes = quotations(spark, data_dir)
+    timeline = Timeline.of(quotes)
+    training = features.lagged_observations(quotes, timeline)
+    codes = encoding.encode_categories(training, serving.fresh_series(quotes, timeline.calendar))
+    return StoredTable(spark, out_dir or new_folder(spark, "vocabularies")).replace(codes).read()
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features compared across train, val, test and forecast time."""
-    return profiles.feature_drift(*_both_frames(spark, data_dir))
+    training, forecast = side_by_side(
+        spark,
+        lambda: training_features(spark, data_dir),
+        lambda: next_period_features(spark, data_dir),
+    )
+    return profiles.feature_drift(training, forecast)
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three modelled quantiles of the log change on train, per province and overall."""
-    train = features.training_features(quotations(spark, data_dir), ["train"])
+    quotes = quotations(spark, data_dir)
+    train = features.lagged_observations(quotes, Timeline.of(quotes), ["train"])
     quantiles = {target.name: target.quantile for target in TARGETS}
     return profiles.approx_change_quantiles(true_changes(train, "province"), quantiles)
 
 
-def _both_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return side_by_side(
-        spark,
-        lambda: training_features(spark, data_dir),
-        lambda: next_period_features(spark, data_dir),
-    )
-
-
 def _stored_encoding(quotes: DataFrame, timeline: Timeline, out_dir: str | None) -> TargetEncoding:
     spark = quotes.sparkSession
     fitted = encoding.fit_target_encoding(select_split(valid_quotes(quotes), timeline, "train"))

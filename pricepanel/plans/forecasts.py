@@ -12,7 +12,7 @@ from pricepanel.ml.quantile import QuantileModel, constant_changes, price_estima
 from pricepanel.operators import estimates
 from pricepanel.operators.calendar import Calendar, Timeline
 from pricepanel.operators.catalog import zone_directory
-from pricepanel.operators.features import training_features
+from pricepanel.operators.features import lagged_observations
 from pricepanel.operators.serving import fresh_series
 from pricepanel.plans.features import next_period_features
 from pricepanel.plans.inputs import (
@@ -91,7 +91,7 @@ def constant_quantile_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast with three constant changes learned on train: the yardstick for boosted models."""
     quotes = quotations(spark, data_dir)
     timeline = Timeline.of(quotes)
-    changes = constant_changes(training_features(quotes, ["train"], timeline=timeline))
+    changes = constant_changes(lagged_observations(quotes, timeline, ["train"]))
     constants = {name: F.lit(change).cast("double") for name, change in changes.items()}
     series = fresh_series(quotes, timeline.calendar).withColumns(constants)
     return price_estimates(series).select(*SERIES, *ESTIMATE_COLUMNS)

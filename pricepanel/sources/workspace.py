@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
+    folder, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if folder:
+        if not in_use or urlparse(folder).path not in in_use:
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pricepanel-"))
-    return (folder or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pricepanel-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,20 +1,19 @@
 """Answering and counting valuation requests as they arrive.
 
-A request may be sent again at any time, so the ids seen are kept in the state store for good;
-on a cluster, use its RocksDB provider. Each batch of new requests then goes through the same
-operators as a batch job.
+A request may be sent again at any time, so those seen are kept in the state store for good,
+which on a cluster should be RocksDB. Each batch of new requests then goes through the same
+operators as in a batch job.
 """
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from pricepanel.operators.valuation import (
     Market,
     condition_fallback,
-    distinct_requests,
     pose_questions,
     value_properties,
 )
@@ -25,6 +24,26 @@ from pricepanel.streaming.sinks import once, start
 DAILY_OUTCOMES = "request_day date, status string, n_requests bigint, n_fallback bigint"
 
 
+def first_arrivals(requests: DataFrame) -> DataStreamWriter:
+    """A writer of each request in the batch in which it first arrives, and in no later one.
+
+    ``dropDuplicates`` would send every copy of a request to the task that holds its state. An
+    aggregate combines the copies before the shuffle. The clock stands still during a batch, so
+    a request is new if all its arrivals have the same time.
+    """
+    return (
+        requests.withColumn("arrived", F.current_timestamp())
+        .groupBy("request_id")
+        .agg(
+            F.first(F.struct(*requests.columns)).alias("request"),
+            F.expr("min(arrived) = max(arrived) AS is_new"),
+        )
+        .where("is_new")
+        .select("request.*")
+        .writeStream.outputMode("update")
+    )
+
+
 class RequestValuations:
     """One valuation per request, appended to a stored table."""
 
@@ -43,7 +62,7 @@ class RequestValuations:
             self._table.append(value_properties(batch, market, model), batch_id=batch_id)
 
         self._table.create(StructType.fromDDL(VALUATIONS))
-        writer = distinct_requests(requests).writeStream.foreachBatch(once(self._table, answer))
+        writer = first_arrivals(requests).foreachBatch(once(self._table, answer))
         return start(writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -81,7 +100,7 @@ class DailyOutcomes:
 
         self._table.create(StructType.fromDDL(DAILY_OUTCOMES))
         dated = pose_questions(requests.where("requested_at IS NOT NULL"))
-        writer = distinct_requests(dated).writeStream.foreachBatch(once(self._table, add_counts))
+        writer = first_arrivals(dated).foreachBatch(once(self._table, add_counts))
         return start(writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:

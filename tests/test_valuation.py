@@ -6,11 +6,13 @@ import pytest
 from pytest import approx
 
 from pricepanel.ml.quantile import QuantileModel
-from pricepanel.operators import portfolios
+from pricepanel.operators import joins, portfolios
 from pricepanel.operators.calendar import Calendar, TooFewPeriods
 from pricepanel.operators.valuation import Market, value_properties
+from pricepanel.plans.inputs import quotations, valuation_requests
 from pricepanel.sources.tables import small_frame
 from tests.builders import constant_nodes, quote, quotes, request, requests, semester, values
+from tests.comparison import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +67,17 @@ def test_crossed_bounds_are_swapped_and_the_point_estimate_is_left_alone(spark,
     assert values(valued, "est_min", "est_mid", "est_max") == [approx((100, 300, 120))]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_the_market_around_some_requests_values_them_like_the_whole(
+    spark, awkward_dir, model, monkeypatch, broadcast_rows
+):
+    rows = quotations(spark, awkward_dir)
+    asked = valuation_requests(spark, awkward_dir).where("town = 'città'")
+    expected = rows_of(value_properties(asked, Market.of(rows), model))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    assert_same_rows(rows_of(value_properties(asked, Market.around(asked, rows), model)), expected)
+
+
 def test_a_single_period_is_refused(spark, model):
     with pytest.raises(TooFewPeriods):
         value_properties(requests(spark, request()), Market.of(quotes(spark, quote(20201))), model)
