@@ -51,9 +51,10 @@ def merge_into(
     """
     notes = table.notes()
     n_buckets = notes.get("n_buckets") or shuffle_width(rows)
+    # The shuffle in ``combine`` uses the same hash, so each bucket is written by one task.
     bucket = F.pmod(F.hash(*keys), F.lit(n_buckets))
     touched = []
     if notes.get("folders"):
-        touched = [number for number, in rows.select(bucket).distinct().collect()]
+        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
         rows = rows.unionByName(table.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET))
     table.replace_partitions(combine(rows).withColumn(BUCKET, bucket), touched, n_buckets=n_buckets)

@@ -1,4 +1,4 @@
-"""The training jobs at full size, judged by their loss and held-out accuracy."""
+"""The training jobs at full size, checked by their loss and held-out accuracy."""
 
 import pytest
 from pyspark.sql import functions as F
