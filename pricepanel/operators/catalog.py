@@ -39,7 +39,7 @@ def _latest_town_zones(snapshots: DataFrame) -> DataFrame:
     zones = listed.groupBy("town_key", *_MENU_ORDER).agg(
         F.expr("max(struct(period, zone_name)) AS last")
     )
-    towns = zones.groupBy("town_key").agg(F.max("last.period").alias("town_period"))
+    towns = listed.groupBy("town_key").agg(F.max("period").alias("town_period"))
     hot = hot_keys(listed, ["town_key"])
     return (
         lookup(zones, towns, ["town_key"], spread_by=_MENU_ORDER, hot=hot)

@@ -107,13 +107,15 @@ FROM (SELECT *, status = 'ok' AND area > 0 AS valued FROM ({VALUATIONS})) v
 JOIN ({REQUESTS}) USING (request_id) WHERE portfolio_id IS NOT NULL GROUP BY portfolio_id"""
 
 PORTFOLIO_VALUE_HISTORY = f"""
-WITH prices AS (
-    SELECT zone_id, type_code, cond AS cond_used, now.period, h.period < now.period AS carried,
-        (sale_min + sale_max) / 2 AS price
-    FROM ({WHOLE_HISTORY}) h JOIN ({PERIOD_AGES}) quoted USING (period)
-    JOIN ({PERIOD_AGES}) now ON quoted.age - now.age BETWEEN 0 AND 3
-    QUALIFY position = min(position) OVER (PARTITION BY zone_id, type_code, cond, now.period))
-SELECT portfolio_id, period, count(*) AS n_priced, count(*) FILTER (carried) AS n_carried,
+WITH reach AS MATERIALIZED (
+    SELECT zone_id, type_code, cond AS cond_used, position, period AS quoted,
+        (sale_min + sale_max) / 2 AS price, age - unnest([0, 1, 2, 3]) AS age
+    FROM ({WHOLE_HISTORY}) JOIN ({PERIOD_AGES}) USING (period)),
+prices AS MATERIALIZED (
+    SELECT * FROM reach JOIN ({PERIOD_AGES}) USING (age)
+    QUALIFY row_number() OVER (
+        PARTITION BY zone_id, type_code, cond_used, period ORDER BY position) = 1)
+SELECT portfolio_id, period, count(*) AS n_priced, count(*) FILTER (quoted < period) AS n_carried,
     sum(area) AS total_area, sum(price * area) AS total_value
 FROM ({REQUESTS}) JOIN ({CONDITION_FALLBACK}) USING (request_id)
 JOIN prices USING (zone_id, type_code, cond_used)

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 from pytest import approx
@@ -138,6 +139,19 @@ def test_losing_the_cached_rows_changes_nothing(rows, plain_fit, monkeypatch):
     assert_same_fit(fit(rows), plain_fit)
 
 
+def test_tasks_that_fail_and_are_retried_change_nothing(rows, plain_fit, monkeypatch):
+    tally_block = training_set.tally_block
+
+    def tally_unreliably(block, **options):
+        tally, task = tally_block(block, **options), TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() == 0 and task.stageId() % 6 == 0:
+            raise RuntimeError("a failure made up for the test")
+        return tally
+
+    monkeypatch.setattr(training_set, "tally_block", tally_unreliably)
+    assert_same_fit(fit(rows), plain_fit)
+
+
 def test_a_continued_run_equals_an_uninterrupted_one(rows, plain_fit, tmp_path):
     stopped = fit(rows, progress_dir=str(tmp_path), stop_after=13)
     assert len(stopped.ensembles.models["mean"]) == 14

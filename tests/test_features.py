@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from pricepanel.operators import encoding, features, serving
+from pricepanel.operators import audits, encoding, features, serving
 from pricepanel.operators.calendar import Calendar, Timeline, TooFewPeriods
 from pricepanel.operators.quotes import valid_quotes
 from pricepanel.plans.inputs import quotations
@@ -99,6 +99,13 @@ def test_the_current_trend_counts_inverted_ranges_and_rows_without_a_zone(spark)
     assert values(trend, "n_last", "n_previous", "delta_prov") == [(1, 1, approx(log(2)))]
 
 
+def test_coverage_handles_calendars_of_more_than_64_periods(spark):
+    rows = quotes(spark, *map(flat, (0, 63, 64, 64, 128)), *background(131))
+    coverage = audits.series_coverage(rows, Calendar.of(rows))
+    columns = ("n_periods", "longest_gap", "age", "is_fresh")
+    assert values(coverage, *columns) == [(4, 64, 3, True), (131, 1, 1, True)]
+
+
 def test_unseen_and_missing_zones_get_the_overall_mean(spark):
     prices = [("A", 100.0), ("A", 400.0), ("B", 1600.0), (None, 400.0)]
     train = quotes(spark, *(flat(0, price, zone_id=zone) for zone, price in prices))
