@@ -18,11 +18,11 @@ from pricepanel.operators.calendar import Timeline
 from pricepanel.operators.estimates import lookup_estimates
 from pricepanel.operators.features import training_features
 from pricepanel.operators.valuation import Market, value_properties
+from pricepanel.runtime.session import build_session
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import APP_SELECTIONS, VALUATION_REQUESTS
-from pricepanel.session import build_session
 from pricepanel.sources.edition import load_edition
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.workspace import materialize
 
 _REPORT_ROWS = 200
 
@@ -39,7 +39,8 @@ _OPTIONS = {
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate deliveries and rebuild the panel from the sound ones."""
-    return import_deliveries(spark, dict(enumerate(args.deliveries, 1)), args.panel).summary()
+    deliveries = dict(enumerate(args.deliveries, 1))
+    return import_deliveries(spark, deliveries, args.panel, args.add).summary()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -103,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         return own
 
-    command("import", _import, "deliveries", "panel")
+    load = command("import", _import, "deliveries", "panel")
+    load.add_argument("--add", action="store_true", help="replace only the delivered periods")
     train = command("train", _train, "panel", "model")
     train_baseline = command("train-baseline", _train_baseline, "panel", "model")
     forecast = command("forecast", _forecast, "panel", "model", "edition")

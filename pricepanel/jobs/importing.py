@@ -17,12 +17,11 @@ from pricepanel.operators.parsing import (
 )
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
 from pricepanel.operators.ranking import number_rows
+from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import QUOTATIONS, SERIES, ZONE_SNAPSHOTS, column_names
-from pricepanel.session import side_by_side
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.releases import Release, list_releases, release_files, release_lines
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +36,15 @@ def scan_releases(spark: SparkSession, releases: Sequence[Release], kind: str) -
     return numbered.select("file_id", "row_no", *DATE_COLUMNS, *_FIELDS[kind])
 
 
-def import_deliveries(spark: SparkSession, folders: Mapping[int, str], panel_dir: str) -> Panel:
+def import_deliveries(
+    spark: SparkSession, folders: Mapping[int, str], panel_dir: str, add: bool = False
+) -> Panel:
     """Rebuild the panel from the deliveries that pass validation.
 
     Every delivery's status goes to the panel's ``deliveries`` table, and refusals are logged.
     Where quotations repeat, those of the higher delivery id count as loaded later. A rerun,
-    also after a stop, replaces the tables and never adds to them.
+    also after a stop, replaces the tables and never doubles a row. With ``add``, only the
+    delivered periods are replaced, and the other stored ones are kept.
     """
     panel = Panel(spark, panel_dir)
     releases = list_releases(spark, folders)
@@ -61,7 +63,8 @@ def import_deliveries(spark: SparkSession, folders: Mapping[int, str], panel_dir
         lambda: _parse(spark, accepted, "zones"),
         lambda: panel.deliveries.replace(small_frame(spark, verdicts, report.schema)),
     )
-    panel.replace(quotes[column_names(QUOTATIONS)], zones[column_names(ZONE_SNAPSHOTS)])
+    store = panel.add if add else panel.replace
+    store(quotes[column_names(QUOTATIONS)], zones[column_names(ZONE_SNAPSHOTS)])
     return panel
 
 
@@ -73,10 +76,10 @@ def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
     """
     table = StoredTable(quotes.sparkSession, folder, partition_by="period")
     rows = series_quotes(quotes).select(*SERIES, "period", "src_row", "sale_min", "sale_max")
-    periods = Calendar.of(rows).periods
     if table.notes():
+        periods = Calendar.of(rows).periods
         rows = rows.unionByName(table.read().where(F.col("period").isin(*periods)))
-    return table.replace_partitions(keep_last_per_period(rows).hint("rebalance", "period"), periods)
+    return table.replace_partitions(keep_last_per_period(rows).hint("rebalance", "period"))
 
 
 def _parse(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.catalog import zone_directory
 from pricepanel.operators.estimates import estimate_table
 from pricepanel.operators.serving import next_period_features
+from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import ZONE_SNAPSHOTS
-from pricepanel.session import side_by_side
 from pricepanel.sources.edition import Edition, publish_edition
-from pricepanel.sources.tables import small_frame
 
 
 def forecast(quotes: DataFrame, calendar: Calendar, model: QuantileModel) -> DataFrame:

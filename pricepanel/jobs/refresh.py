@@ -13,10 +13,10 @@ from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import SETTINGS, QuantileModel
 from pricepanel.operators.calendar import TooFewPeriods
 from pricepanel.operators.features import training_features
-from pricepanel.session import side_by_side
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import materialize
 from pricepanel.sources.edition import Edition
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

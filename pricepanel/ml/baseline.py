@@ -13,10 +13,10 @@ from pricepanel.ml.ensembles import Ensembles
 from pricepanel.ml.losses import SquaredLoss
 from pricepanel.operators.encoding import TargetEncoding, apply_target_encoding, fit_target_encoding
 from pricepanel.operators.quotes import fill_categories, valid_quotes
+from pricepanel.runtime.files import literal_path
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import CATEGORIES
-from pricepanel.sources.files import literal_path
 from pricepanel.sources.stored import Versions
-from pricepanel.sources.workspace import materialize
 
 # Each model's name, and the bound whose log it predicts.
 BOUNDS = {"fitted_log_min": "sale_min", "fitted_log_max": "sale_max"}

@@ -27,9 +27,9 @@ from pricepanel.ml.splitting import grow_level
 from pricepanel.ml.training_set import TrainingSet, bin_edges, vocabularies
 from pricepanel.ml.trees import Binning, Tree
 from pricepanel.operators.ranking import exact_quantiles
-from pricepanel.session import side_by_side
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import materialize
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.ml.nodes import binning_for, collect_nodes, nodes_from_trees, trees_from_nodes
 from pricepanel.ml.trees import Binning, Forest, Tree
+from pricepanel.runtime.files import Files, literal_path
+from pricepanel.runtime.session import small_frame
 from pricepanel.schema import MODEL_NODES
-from pricepanel.sources.files import Files, literal_path
-from pricepanel.sources.tables import small_frame
 
 # A model's masks take four bytes per tree and bin, and go to every task.
 MAX_MASK_BYTES = 128 * 2**20

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from pricepanel.functions.periods import next_period, period_label
 from pricepanel.functions.prices import is_valid_range
+from pricepanel.runtime.session import small_frame
 from pricepanel.schema import MAX_LAG_GAP
-from pricepanel.sources.tables import small_frame
 
 # A period is train, or else val, while the share of rows before it is under these limits.
 TRAIN_LIMIT = 0.60

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pricepanel.operators.joins import hot_keys, lookup
 from pricepanel.operators.quotes import log_measures
 from pricepanel.operators.ranking import number_rows
+from pricepanel.runtime.session import side_by_side
 from pricepanel.schema import CATEGORIES
-from pricepanel.session import side_by_side
 
 # The columns with too many values for a tree to split on, and the features that replace them.
 ENCODED = {"town_code": "te_town", "zone_id": "te_zone"}

@@ -8,8 +8,8 @@ from pricepanel.functions.prices import property_value, whole_price
 from pricepanel.functions.text import strip
 from pricepanel.operators.joins import hot_keys, lookup
 from pricepanel.operators.ranking import number_rows
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import CONDITIONS, DEFAULT_CONDITION, ESTIMATE_COLUMNS
-from pricepanel.sources.workspace import materialize
 
 MENU_PATH = ("town", "zone_code", "type_name")
 

@@ -8,8 +8,8 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.joins import hot_keys, lookup
 from pricepanel.operators.quotes import requestable_quotes
 from pricepanel.operators.valuation import distinct_requests, pose_questions
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import MAX_LAG_GAP, SERIES
-from pricepanel.sources.workspace import materialize
 
 # Published estimates are whole numbers, so rounding explains a difference up to this.
 ROUNDING_ERROR = 0.5

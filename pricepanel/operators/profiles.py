@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
 from pricepanel.operators.quotes import fill_categories, valid_quotes
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import CATEGORIES
-from pricepanel.sources.workspace import materialize
 
 # A sketched quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 5000

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import broadcast_if_small
-from pricepanel.sources.workspace import materialize
+from pricepanel.runtime.workspace import materialize
 
 
 def number_rows(

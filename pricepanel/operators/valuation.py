@@ -24,6 +24,8 @@ from pricepanel.operators.serving import (
     quote_columns,
     trend_lookup,
 )
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import (
     DEFAULT_CONDITION,
     ESTIMATE_COLUMNS,
@@ -32,8 +34,6 @@ from pricepanel.schema import (
     VALUATIONS,
     column_names,
 )
-from pricepanel.session import side_by_side
-from pricepanel.sources.workspace import materialize
 
 HISTORY_DEPTH = 4
 PLACE = ("town_key", "zone_key")

@@ -11,9 +11,9 @@ from pricepanel.operators.calendar import HELD_OUT
 from pricepanel.operators.features import training_features
 from pricepanel.plans.features import next_period_features
 from pricepanel.plans.inputs import quotations, stored_model
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import ESTIMATE_COLUMNS, OBSERVATION
-from pricepanel.session import side_by_side
-from pricepanel.sources.workspace import new_folder
 
 
 def predict_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

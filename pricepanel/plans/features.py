@@ -9,10 +9,10 @@ from pricepanel.operators.calendar import Calendar, Timeline, attach_split, sele
 from pricepanel.operators.encoding import TargetEncoding
 from pricepanel.operators.quotes import fill_categories, valid_quotes
 from pricepanel.plans.inputs import quotations
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import CATEGORIES, OBSERVATION, SERIES
-from pricepanel.session import side_by_side
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import new_folder
 
 
 def collapse_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ from pricepanel.plans.inputs import (
     stored_model,
     zone_snapshots,
 )
+from pricepanel.runtime.session import side_by_side, small_frame
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import ESTIMATE_COLUMNS, ESTIMATES, SERIES
-from pricepanel.session import side_by_side
 from pricepanel.sources.edition import Edition, load_edition
-from pricepanel.sources.tables import read_table, small_frame
-from pricepanel.sources.workspace import new_folder
+from pricepanel.sources.tables import read_table
 
 
 def forecast_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

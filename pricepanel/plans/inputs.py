@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.ml.quantile import QuantileModel
 from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.valuation import Market
-from pricepanel.session import side_by_side
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.sources.archive import restore_deliveries
 from pricepanel.sources.tables import read_table
-from pricepanel.sources.workspace import new_folder
 
 
 def quotations(spark: SparkSession, data_dir: str) -> DataFrame:

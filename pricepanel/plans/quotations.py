@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.operators import audits, calendar, features, profiles, quotes
 from pricepanel.operators.calendar import Calendar, Timeline
 from pricepanel.plans.inputs import quotations
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import new_folder
 
 
 def temporal_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

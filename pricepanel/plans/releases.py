@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pricepanel.jobs.importing import import_deliveries, scan_releases
 from pricepanel.operators import deliveries, parsing
 from pricepanel.plans.inputs import archive, delivery_folders
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.sources.archive import archived_file_id
 from pricepanel.sources.releases import Release, list_releases
 from pricepanel.sources.stored import StoredTable
 from pricepanel.sources.tables import read_table
-from pricepanel.sources.workspace import new_folder
 
 
 def file_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pricepanel.operators import calendar, features, parsing, quotes, serving, v
 from pricepanel.operators.calendar import Calendar, Timeline
 from pricepanel.plans import inputs
 from pricepanel.plans.inputs import quotations, zone_snapshots
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import MAX_LAG_GAP, OBSERVATION, SERIES
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.workspace import new_folder
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

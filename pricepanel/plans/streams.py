@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators.valuation import Market
 from pricepanel.plans.inputs import market_and_model, quotations
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import ESTIMATE_COLUMNS
 from pricepanel.sources.tables import read_table, stream_table
-from pricepanel.sources.workspace import new_folder
 from pricepanel.streaming.registers import ProvinceTrend, SeriesState, ZoneRegister
 from pricepanel.streaming.releases import ReleaseIngest
 from pricepanel.streaming.requests import DailyOutcomes, RequestValuations

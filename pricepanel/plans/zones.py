@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.operators import audits, catalog
 from pricepanel.plans.inputs import quotations, valuation_requests, zone_snapshots
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import new_folder
 
 
 def town_zones(spark: SparkSession, data_dir: str) -> DataFrame:

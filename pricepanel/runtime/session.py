@@ -1,11 +1,14 @@
-"""A Spark session suited to the jobs, and a way to submit independent jobs side by side."""
+"""A Spark session suited to the jobs, and small helpers for working with one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # No result depends on these settings; they only save time and space.
 SETTINGS = {
@@ -39,3 +42,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return tuple(action.result() for action in running)
+
+
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
+    """Turn metadata held in memory into a frame, through Arrow so that no task has to run."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = list(zip(*rows)) or [()] * len(struct)
+    table = pa.table(dict(zip(struct.names, map(list, columns))), to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)

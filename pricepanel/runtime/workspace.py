@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.sources.files import hadoop_path, literal_path
+from pricepanel.runtime.files import hadoop_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

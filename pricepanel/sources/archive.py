@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pricepanel.operators.joins import broadcast_if_small, shuffle_width
-from pricepanel.sources.files import CONCURRENT_REQUESTS, Files
+from pricepanel.runtime.files import CONCURRENT_REQUESTS, Files
 from pricepanel.sources.releases import ENCODING
 
 # A release with more lines than this is written by several tasks, as a folder of parts.

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
+from pricepanel.runtime.files import literal_path
+from pricepanel.runtime.session import side_by_side
 from pricepanel.schema import ESTIMATES, MANIFEST, ZONE_DIRECTORY
-from pricepanel.session import side_by_side
-from pricepanel.sources.files import literal_path
 from pricepanel.sources.stored import Versions
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.calendar import Calendar, period_counts, temporal_split
-from pricepanel.session import side_by_side
+from pricepanel.runtime.session import side_by_side
 from pricepanel.sources.stored import StoredTable
 
 
@@ -26,6 +26,14 @@ class Panel:
             lambda: self.zone_snapshots.replace(snapshots),
         )
 
+    def add(self, quotes: DataFrame, snapshots: DataFrame) -> None:
+        """Put these rows in the place of whatever is stored for their periods."""
+        side_by_side(
+            quotes.sparkSession,
+            lambda: self.load_periods(quotes),
+            lambda: self.zone_snapshots.replace_partitions(snapshots),
+        )
+
     def replace_quotations(self, quotes: DataFrame) -> None:
         """Make ``quotes`` the stored quotations, and label their periods."""
         stored = self.quotations.replace(quotes).read()
@@ -36,9 +44,8 @@ class Panel:
 
         The other periods are neither rewritten nor read, since the split table has their counts.
         """
-        periods = Calendar.of(quotes).periods
-        is_loaded = F.col("period").isin(*periods)
-        stored = self.quotations.replace_partitions(quotes, periods).read()
+        is_loaded = F.col("period").isin(*Calendar.of(quotes).periods)
+        stored = self.quotations.replace_partitions(quotes).read()
         counts = period_counts(stored.where(is_loaded))
         if self.splits.notes():
             counts = counts.union(self.splits.read().where(~is_loaded).select(*counts.columns))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.deliveries import SUFFIXES
 from pricepanel.operators.joins import BROADCAST_ROWS
+from pricepanel.runtime.files import CONCURRENT_REQUESTS, Entry, Files, literal_path
+from pricepanel.runtime.session import small_frame
 from pricepanel.schema import RELEASE_FILES, RELEASE_LINES
-from pricepanel.sources.files import CONCURRENT_REQUESTS, Entry, Files, literal_path
-from pricepanel.sources.tables import small_frame
 
 ENCODING = "ISO-8859-1"
 _HEAD_LINES = 2

@@ -6,16 +6,17 @@ and nothing is ever deleted. Each output must have one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import takewhile
+from posixpath import basename
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricepanel.sources.files import Files, literal_path
-from pricepanel.sources.tables import small_frame
+from pricepanel.runtime.files import Files, literal_path
+from pricepanel.runtime.session import small_frame
 
 _MARKER = "_COMPLETE.json"
 _VERSION_NAME = re.compile(r"version=(\d+)")
@@ -119,20 +120,20 @@ class StoredTable:
         """Add ``rows`` to the table."""
         return self._write(rows, self.notes().get("folders", []), notes)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[int], **notes: Any
-    ) -> "StoredTable":
-        """Put ``rows`` in the place of the given partitions, and leave the others untouched."""
-        replaced = tuple(f"/{self._partition_by}={value}" for value in partitions)
-        folders = self.notes().get("folders", [])
-        return self._write(rows, [f for f in folders if not f.endswith(replaced)], notes)
+    def replace_partitions(self, rows: DataFrame, **notes: Any) -> "StoredTable":
+        """Replace the partitions that ``rows`` has, and leave the others untouched."""
+        return self._write(rows, self.notes().get("folders", []), notes, displace=True)
 
-    def _write(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> "StoredTable":
+    def _write(
+        self, rows: DataFrame, kept: list[str], notes: dict[str, Any], displace: bool = False
+    ) -> "StoredTable":
         with self._versions.adding() as version:
             rows.write.parquet(version.path, partitionBy=self._partition_by)
             written = [version.name]
             if self._partition_by:
-                partitions = self._versions.files.entries(version.path)
-                written = [f"{version.name}/{partition.name}" for partition in partitions]
+                partitions = {entry.name for entry in self._versions.files.entries(version.path)}
+                written = [f"{version.name}/{partition}" for partition in sorted(partitions)]
+                if displace:
+                    kept = [folder for folder in kept if basename(folder) not in partitions]
             version.notes.update(notes, schema=rows.schema.jsonValue(), folders=kept + written)
         return self

@@ -1,14 +1,9 @@
 """The input tables: one ``<name>.parquet`` file or folder each, in a data folder."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from pricepanel.runtime.files import literal_path
 from pricepanel.schema import INPUT_TABLES
-from pricepanel.sources.files import literal_path
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -24,13 +19,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
-
-
-def small_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
-) -> DataFrame:
-    """Turn metadata held in memory into a frame, through Arrow so that no task has to run."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = list(zip(*rows)) or [()] * len(struct)
-    table = pa.table(dict(zip(struct.names, map(list, columns))), to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.parsing import parse_quotes, undated_quote_lines
+from pricepanel.runtime.files import literal_path
 from pricepanel.schema import QUOTATIONS, RELEASE_LINES
-from pricepanel.sources.files import literal_path
 from pricepanel.streaming.sinks import start
 
 

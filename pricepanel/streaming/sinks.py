@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricepanel.operators.joins import shuffle_width
+from pricepanel.runtime.workspace import ScratchTable
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.workspace import ScratchTable
 
 BUCKET = "bucket"
 BatchWriter = Callable[[DataFrame, int], None]
@@ -53,8 +53,7 @@ def merge_into(
     n_buckets = notes.get("n_buckets") or shuffle_width(rows)
     # The shuffle in ``combine`` uses the same hash, so each bucket is written by one task.
     bucket = F.pmod(F.hash(*keys), F.lit(n_buckets))
-    touched = []
     if notes.get("folders"):
         touched = [row[0] for row in rows.select(bucket).distinct().collect()]
         rows = rows.unionByName(table.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET))
-    table.replace_partitions(combine(rows).withColumn(BUCKET, bucket), touched, n_buckets=n_buckets)
+    table.replace_partitions(combine(rows).withColumn(BUCKET, bucket), n_buckets=n_buckets)

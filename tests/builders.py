@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from pricepanel.runtime.session import small_frame
 from pricepanel.schema import (
     MODEL_NODES,
     QUOTATIONS,
@@ -9,7 +10,6 @@ from pricepanel.schema import (
     ZONE_SNAPSHOTS,
     column_names,
 )
-from pricepanel.sources.tables import small_frame
 
 PLACE = dict(province="AA", town_code="M1", town="ALTO", band="B", zone_code="B1", zone_id="Z1")
 QUOTE_HEADER = (

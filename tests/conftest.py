@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pricepanel.session import build_session
+from pricepanel.runtime.session import build_session
 from tests.awkward import write_awkward_tables, write_empty_tables
 
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricepanel.functions import periods, prices, text
-from pricepanel.sources.tables import small_frame
+from pricepanel.runtime.session import small_frame
 from tests.builders import values
 
 

@@ -10,7 +10,7 @@ from pricepanel.operators.profiles import CATEGORICAL_COLUMNS, PRICE_QUANTILES
 from pricepanel.plans import features, quotations
 from pricepanel.plans.features_sql import TRAINING_FEATURES
 from pricepanel.plans.quotations_sql import FILLED_QUOTES, TEMPORAL_SPLIT
-from pricepanel.sources.tables import small_frame
+from pricepanel.runtime.session import small_frame
 from tests.comparison import run_sql
 
 PREDICTIONS = "true_mid double, est_min double, est_mid double, est_max double"

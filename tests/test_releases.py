@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.jobs.importing import import_deliveries, scan_releases
+from pricepanel.runtime.session import small_frame
 from pricepanel.schema import RELEASE_FILES
 from pricepanel.sources import releases
 from pricepanel.sources.archive import restore_deliveries
 from pricepanel.sources.releases import list_releases
-from pricepanel.sources.tables import small_frame
 from tests.builders import QUOTE_HEADER, ZONE_HEADER, quote_line, values, write_release
 from tests.comparison import assert_same_rows, rows_of
 
@@ -108,6 +108,15 @@ def test_faulty_deliveries_are_reported_and_contribute_nothing(spark, tmp_path):
     assert_same_rows(rows_of(again.labelled_quotations()), first)
 
 
+def test_a_new_semester_can_be_added_without_the_earlier_releases(spark, tmp_path):
+    for period in 20041, 20042, 20042:
+        folder = write_release(tmp_path / str(period), "A_VALORI.csv", period, quote_line())
+        write_release(folder, "A_ZONE.csv", period, "T;B;B1;Z1;'N'", header=ZONE_HEADER)
+        panel = import_deliveries(spark, {1: folder}, str(tmp_path / "panel"), add=True)
+    stored = values(panel.summary(), "period", "n_quotes", "n_zones")
+    assert stored == [(20041, 1, 1), (20042, 1, 1)]
+
+
 def test_later_deliveries_and_lines_count_as_loaded_later(spark, tmp_path):
     folders = {
         delivery_id: write_release(

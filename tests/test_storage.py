@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.jobs.importing import upsert_corrections
+from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folder
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.stored import StoredTable, Versions
-from pricepanel.sources.workspace import ScratchTable, materialize, shared_folder
 from tests.builders import quote, quotes, semester, values
 
 

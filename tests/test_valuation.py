@@ -10,7 +10,7 @@ from pricepanel.operators import joins, portfolios
 from pricepanel.operators.calendar import Calendar, TooFewPeriods
 from pricepanel.operators.valuation import Market, value_properties
 from pricepanel.plans.inputs import quotations, valuation_requests
-from pricepanel.sources.tables import small_frame
+from pricepanel.runtime.session import small_frame
 from tests.builders import constant_nodes, quote, quotes, request, requests, semester, values
 from tests.comparison import assert_same_rows, rows_of
 
