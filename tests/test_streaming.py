@@ -9,8 +9,8 @@ import pytest
 
 from pricepanel.plans import streams, streams_sql
 from pricepanel.plans.releases_sql import DATED_FILES
+from pricepanel.sources import tables
 from pricepanel.sources.stored import StoredTable
-from pricepanel.sources.tables import stream_table
 from pricepanel.streaming.registers import SeriesState
 from pricepanel.streaming.releases import ReleaseIngest
 from tests.builders import quote, quotes, values
@@ -32,10 +32,14 @@ def forget_last_commit(out_dir):
         last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
+    return last
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_shuffled_batches_and_a_repeated_one_change_nothing(spark, awkward_dir, tmp_path, query):
+def test_shuffled_batches_restarts_and_a_repeated_batch_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, query
+):
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
     name, sql = STREAMS[query]
     data_dir, out_dir = tmp_path / "data", str(tmp_path / "out")
     shutil.copytree(awkward_dir, data_dir, ignore=shutil.ignore_patterns(f"{name}.*"))
@@ -44,12 +48,14 @@ def test_shuffled_batches_and_a_repeated_one_change_nothing(spark, awkward_dir,
     table = pq.read_table(f"{awkward_dir}/{name}.parquet")
     order = random.Random(1).sample(range(table.num_rows), table.num_rows)
 
-    for number, batch in enumerate([order[:5], order[5::2], order[6::2]]):
-        pq.write_table(table.take(batch), arrivals / f"{number}.parquet")
-        result = query(spark, str(data_dir), out_dir)
-        if number == 1:
-            forget_last_commit(out_dir)
-    assert_matches_sql(result, sql, awkward_dir)
+    def run_after_arrival_of(*batches):
+        for batch in batches:
+            pq.write_table(table.take(order[batch::4]), arrivals / f"{batch}.parquet")
+        return query(spark, str(data_dir), out_dir)
+
+    run_after_arrival_of(0, 1, 2)
+    assert forget_last_commit(out_dir) == 2
+    assert_matches_sql(run_after_arrival_of(3), sql, awkward_dir)
 
 
 def test_lines_of_undated_quote_files_are_set_aside(spark, small_dir, tmp_path):
@@ -67,7 +73,7 @@ def test_a_late_correction_rewrites_only_its_own_bucket(spark, tmp_path):
 
     def arrive(*rows):
         quotes(spark, *rows).write.parquet(str(tmp_path / "quotations.parquet"), mode="append")
-        state.start(stream_table(spark, str(tmp_path), "quotations")).awaitTermination()
+        state.start(tables.stream_table(spark, str(tmp_path), "quotations")).awaitTermination()
         return set(StoredTable(spark, str(tmp_path / "out" / "series")).read().inputFiles())
 
     before = arrive(*(quote(p, zone_id=f"Z{n}") for n in range(50) for p in (20202, 20211)))
