@@ -2,28 +2,15 @@
 
 import json
 import re
-from collections.abc import Iterator
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# How many listings or renames to have under way at once; on object stores they mostly wait.
-CONCURRENT_REQUESTS = 8
-
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
-class Entry(NamedTuple):
-    """A file or folder in a listing."""
-
-    name: str
-    path: str
-    size: int
-    is_folder: bool
-
-
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which would otherwise take it as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -47,25 +34,15 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name, without the ``.`` and ``_`` names Spark hides."""
-        return sorted(self._visible_entries(folder))
-
-    def _visible_entries(self, folder: str) -> Iterator[Entry]:
-        for status in self._system.listStatus(self._path(folder)):
-            path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            if not name.startswith((".", "_")):
-                yield Entry(name, path, status.getLen(), status.isDirectory())
+    def names(self, folder: str) -> list[str]:
+        """What a folder holds, in order, without the ``.`` and ``_`` names Spark hides."""
+        listing = self._system.listStatus(self._path(folder))
+        names = (status.getPath().getName() for status in listing)
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def uri(self, path: str) -> str:
-        """A listed path as Spark spells it in ``_metadata.file_path``."""
-        return self._path(path).toUri().toString()
-
-    def first_lines(self, path: str, count: int, encoding: str) -> list[str]:
-        """The first lines of a file; those it lacks are empty."""
-        with closing(self._io.lineIterator(self._system.open(self._path(path)), encoding)) as lines:
-            return [lines.nextLine() if lines.hasNext() else "" for _ in range(count)]
+        """A path in full, escaped as in Spark's listings."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
 
     def read_json(self, path: str) -> Any:
         """Parse a small JSON file."""
@@ -87,3 +64,7 @@ class Files:
         """Move a file or folder to a name that is free."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller has made."""
+        self._system.delete(self._path(path), True)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Lets training exempt the workers' imported libraries from garbage collection, for good.
+FREEZE_IMPORTS_SETTING = "spark.pricepanel.freezeWorkerImports"
+
 # No result depends on these settings; they only save time and space.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +26,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs hundreds of short tasks, which TCP's delayed acknowledgements hold up.
     "spark.python.unix.domain.socket.enabled": "true",
+    # They also suffer from collecting garbage, and from handing memory back, after each one.
+    FREEZE_IMPORTS_SETTING: "true",
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(24 * 2**20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(48 * 2**20),
 }
 
 

@@ -45,23 +45,46 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchTable(rows, rows.sparkSession).read()
 
 
-class ScratchTable:
-    """A frame written to a new folder of its own. As a context, it is removed on leaving."""
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether a frame only filters and projects stored files, and so is cheap to read again."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+class ScratchFolder:
+    """A new folder, which is removed when the application ends or its context is left."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = new_folder(spark, label)
+        self._system, self._located = hadoop_path(spark, self.path)
+        self._system.mkdirs(self._located)
+        self._system.deleteOnExit(self._located)
+
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._system.cancelDeleteOnExit(self._located)
+        self._system.delete(self._located, True)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *exception) -> None:
+        self.remove()
+
+
+class ScratchTable(ScratchFolder):
+    """A frame written to a scratch folder. As a context, it gives the written rows."""
 
     def __init__(self, rows: DataFrame, spark: SparkSession):
+        super().__init__(spark, "scratch")
         self._reader = spark.read.schema(rows.schema)
-        self._folder = new_folder(spark, "scratch")
-        self._system, self._path = hadoop_path(spark, self._folder)
-        rows.write.parquet(self._folder)
-        self._system.deleteOnExit(self._path)
+        rows.write.parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
         """The written rows."""
-        return self._reader.parquet(literal_path(self._folder))
+        return self._reader.parquet(literal_path(self.path))
 
     def __enter__(self) -> DataFrame:
         return self.read()
-
-    def __exit__(self, *exception) -> None:
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)

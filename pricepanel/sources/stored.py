@@ -1,11 +1,12 @@
 """Outputs that are replaced safely: write a new numbered folder, then mark it complete.
 
 Overwriting in place loses the old data when a job stops midway, shows readers half a table,
-and cannot be fed from the table it replaces. Here readers follow the newest complete version,
-and nothing is ever deleted. Each output must have one writer at a time.
+and cannot be fed from the table it replaces. Here readers follow the newest complete version.
+Each output must have one writer at a time.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import takewhile
@@ -29,13 +30,23 @@ class Version(NamedTuple):
     path: str
     notes: dict[str, Any]
 
+    def needs(self) -> set[str]:
+        """The names of this version and of those whose folders it points at."""
+        return {self.name, *(folder.partition("/")[0] for folder in self.notes.get("folders", []))}
+
 
 class Versions:
-    """The numbered versions under one folder."""
+    """The numbered versions under one folder.
+
+    With ``keep_versions``, this object removes the versions that it wrote itself once none of
+    its last so many needs them. Nothing else is ever deleted.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
+        self._written: list[Version] = []
+        self._needed: deque[set[str]] = deque(maxlen=keep_versions)
 
     def newest(self) -> Version | None:
         """The newest complete version, if there is one."""
@@ -56,7 +67,7 @@ class Versions:
     def superseded(self) -> list[str]:
         """The paths of the older versions that the current one takes nothing from."""
         current = self.current()
-        used = {folder.partition("/")[0] for folder in current.notes.get("folders", [])}
+        used = current.needs()
         versions = map(self._version, sorted(self._numbers()))
         older = takewhile(lambda version: version.name != current.name, versions)
         return [version.path for version in older if version.name not in used]
@@ -64,17 +75,32 @@ class Versions:
     @contextmanager
     def adding(self) -> Iterator[Version]:
         """Give a new version to fill. It becomes current only if the block succeeds."""
-        version = self._version(max(self._numbers(), default=0) + 1)
+        version = self.begin()
         yield version
+        self.complete(version)
+
+    def begin(self) -> Version:
+        """A new version, which readers ignore until it is completed."""
+        return self._version(max(self._numbers(), default=0) + 1)
+
+    def complete(self, version: Version) -> None:
+        """Mark a version from :meth:`begin` as whole."""
         self.files.write_json(f"{version.path}/{_MARKER}", version.notes)
+        if self._needed.maxlen:
+            self._written.append(version)
+            self._needed.append(version.needs())
+            needed = set().union(*self._needed)
+            for unused in [own for own in self._written if own.name not in needed]:
+                self.files.remove(unused.path)
+                self._written.remove(unused)
 
     def _version(self, number: int) -> Version:
         name = f"version={number}"
         return Version(name, f"{self.root}/{name}", {})
 
     def _numbers(self) -> list[int]:
-        entries = self.files.entries(self.root) if self.files.exists(self.root) else []
-        matches = (_VERSION_NAME.fullmatch(entry.name) for entry in entries)
+        names = self.files.names(self.root) if self.files.exists(self.root) else []
+        matches = map(_VERSION_NAME.fullmatch, names)
         return [int(match[1]) for match in matches if match]
 
 
@@ -85,9 +111,15 @@ class StoredTable:
     own rows and points at the earlier folders for the rest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        partition_by: str | None = None,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
-        self._versions = Versions(spark, root)
+        self._versions = Versions(spark, root, keep_versions)
         self._partition_by = partition_by
 
     def notes(self) -> dict[str, Any]:
@@ -98,9 +130,12 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         notes = self._versions.current().notes
-        schema = StructType.fromJson(notes["schema"])
+        return self._read_folders(notes["folders"], notes["schema"])
+
+    def _read_folders(self, folders: list[str], schema_json: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(schema_json)
         root = self._versions.root
-        paths = [literal_path(f"{root}/{folder}") for folder in notes["folders"]]
+        paths = [literal_path(f"{root}/{folder}") for folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", root)
@@ -131,7 +166,7 @@ class StoredTable:
             rows.write.parquet(version.path, partitionBy=self._partition_by)
             written = [version.name]
             if self._partition_by:
-                partitions = {entry.name for entry in self._versions.files.entries(version.path)}
+                partitions = set(self._versions.files.names(version.path))
                 written = [f"{version.name}/{partition}" for partition in sorted(partitions)]
                 if displace:
                     kept = [folder for folder in kept if basename(folder) not in partitions]

@@ -8,29 +8,29 @@ from pricepanel.functions.periods import period_ordinal
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
 from pricepanel.operators.serving import quote_columns, trend_quotes
 from pricepanel.schema import SERIES, ZONE_DESCRIPTION
+from pricepanel.sources.growing import KEEP_VERSIONS, GrowingTable
 from pricepanel.sources.stored import StoredTable
-from pricepanel.streaming.sinks import BUCKET, merge_into, start
+from pricepanel.streaming.sinks import start
 
 
 class SeriesState:
     """Every series' last two quotations. Corrections take effect, and older rows do not.
 
     The table is itself the state. A batch is reduced by ordinary aggregates, so a series that
-    floods a batch is combined on the map side and never lands in one task.
+    floods a batch is combined on the map side and never lands in one task. Only the reduced
+    batch is written, and a batch that comes twice changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/series", partition_by=BUCKET)
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS):
+        self._table = GrowingTable(spark, f"{folder}/series", self._newest_two, keep_versions)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of quotations."""
         quote = "struct(period, src_row, sale_min, sale_max)"
         rows = series_quotes(quotes).selectExpr(*SERIES, f"array({quote}) AS newest")
-        self._table.create(rows.withColumn(BUCKET, F.lit(0)).schema)
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, _: merge_into(self._table, batch, SERIES, self._newest_two)
-        )
+        self._table.create(rows.schema)
+        writer = rows.writeStream.foreachBatch(lambda batch, _: self._table.add(batch))
         return start(writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -53,8 +53,8 @@ class SeriesState:
 class ZoneRegister:
     """The latest description of every zone ever listed, and the span of its snapshots."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/zones", partition_by=BUCKET)
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS):
+        self._table = GrowingTable(spark, f"{folder}/zones", self._latest, keep_versions)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -62,15 +62,13 @@ class ZoneRegister:
         rows = snapshots.where("zone_id IS NOT NULL").selectExpr(
             "zone_id", "period AS first_period", "period AS last_period", *ZONE_DESCRIPTION
         )
-        self._table.create(rows.withColumn(BUCKET, F.lit(0)).schema)
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, _: merge_into(self._table, batch, ["zone_id"], self._latest)
-        )
+        self._table.create(rows.schema)
+        writer = rows.writeStream.foreachBatch(lambda batch, _: self._table.add(batch))
         return start(writer, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The current register, one row per zone."""
-        return self._table.read().drop(BUCKET)
+        return self._table.read()
 
     @staticmethod
     def _latest(rows: DataFrame) -> DataFrame:
@@ -91,8 +89,8 @@ class ProvinceTrend:
     following period too, so this small table is written whole after every batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/trend")
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS):
+        self._table = StoredTable(spark, f"{folder}/trend", keep_versions=keep_versions)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, quotes: DataFrame, every: str | None = None) -> StreamingQuery:

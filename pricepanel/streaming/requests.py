@@ -1,6 +1,6 @@
 """Answering and counting valuation requests as they arrive.
 
-A request may be sent again at any time, so those seen are kept in the state store for good,
+A request may be sent again at any time, so the ids seen are kept in the state store for good,
 which on a cluster should be RocksDB. Each batch of new requests then goes through the same
 operators as in a batch job.
 """
@@ -18,6 +18,7 @@ from pricepanel.operators.valuation import (
     value_properties,
 )
 from pricepanel.schema import VALUATIONS
+from pricepanel.sources.growing import KEEP_VERSIONS, GrowingTable
 from pricepanel.sources.stored import StoredTable
 from pricepanel.streaming.sinks import once, start
 
@@ -27,28 +28,23 @@ DAILY_OUTCOMES = "request_day date, status string, n_requests bigint, n_fallback
 def first_arrivals(requests: DataFrame) -> DataStreamWriter:
     """A writer of each request in the batch in which it first arrives, and in no later one.
 
-    ``dropDuplicates`` would send every copy of a request to the task that holds its state. An
-    aggregate combines the copies before the shuffle. The clock stands still during a batch, so
-    a request is new if all its arrivals have the same time.
+    The state holds ids alone. Copies are first dropped per input partition, so that a flood of
+    one request does not all go to the task that holds its id.
     """
     return (
-        requests.withColumn("arrived", F.current_timestamp())
-        .groupBy("request_id")
-        .agg(
-            F.first(F.struct(*requests.columns)).alias("request"),
-            F.expr("min(arrived) = max(arrived) AS is_new"),
-        )
-        .where("is_new")
-        .select("request.*")
-        .writeStream.outputMode("update")
+        requests.withColumn("read_by", F.spark_partition_id())
+        .dropDuplicates(["request_id", "read_by"])
+        .drop("read_by")
+        .dropDuplicates(["request_id"])
+        .writeStream
     )
 
 
 class RequestValuations:
     """One valuation per request, appended to a stored table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/valuations")
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS):
+        self._table = GrowingTable(spark, f"{folder}/valuations", keep_versions=keep_versions)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(
@@ -59,7 +55,7 @@ class RequestValuations:
         market = market.materialized()
 
         def answer(batch: DataFrame, batch_id: int) -> None:
-            self._table.append(value_properties(batch, market, model), batch_id=batch_id)
+            self._table.add(value_properties(batch, market, model), batch_id=batch_id)
 
         self._table.create(StructType.fromDDL(VALUATIONS))
         writer = first_arrivals(requests).foreachBatch(once(self._table, answer))
@@ -73,8 +69,8 @@ class RequestValuations:
 class DailyOutcomes:
     """Per day, how many requests could be valued, fell back, or failed for each reason."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/outcomes")
+    def __init__(self, spark: SparkSession, folder: str, keep_versions: int = KEEP_VERSIONS):
+        self._table = StoredTable(spark, f"{folder}/outcomes", keep_versions=keep_versions)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(

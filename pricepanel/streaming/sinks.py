@@ -1,16 +1,13 @@
-"""Starting streams, and merging their batches into stored tables."""
+"""Starting streams, and writing each of their batches once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricepanel.operators.joins import shuffle_width
 from pricepanel.runtime.workspace import ScratchTable
 from pricepanel.sources.stored import StoredTable
 
-BUCKET = "bucket"
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -35,25 +32,3 @@ def once(table: StoredTable, write: BatchWriter) -> BatchWriter:
                 write(rows, batch_id)
 
     return guarded
-
-
-def merge_into(
-    table: StoredTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Upsert ``rows`` into a table that is partitioned by ``BUCKET``, a hash of the ``keys``.
-
-    ``combine`` reduces stored and new rows to one per key. It must give the same result when a
-    row comes twice, which makes repeating a batch harmless. Only the buckets that the batch
-    touches are read and rewritten; their number is fixed when the table is first written.
-    """
-    notes = table.notes()
-    n_buckets = notes.get("n_buckets") or shuffle_width(rows)
-    # The shuffle in ``combine`` uses the same hash, so each bucket is written by one task.
-    bucket = F.pmod(F.hash(*keys), F.lit(n_buckets))
-    if notes.get("folders"):
-        touched = [row[0] for row in rows.select(bucket).distinct().collect()]
-        rows = rows.unionByName(table.read().where(F.col(BUCKET).isin(touched)).drop(BUCKET))
-    table.replace_partitions(combine(rows).withColumn(BUCKET, bucket), n_buckets=n_buckets)

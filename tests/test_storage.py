@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.jobs.importing import upsert_corrections
 from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folder
+from pricepanel.sources.growing import GrowingTable
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.stored import StoredTable, Versions
 from tests.builders import quote, quotes, semester, values
@@ -66,6 +67,33 @@ def test_corrections_give_the_same_table_in_any_order_and_twice(spark, tmp_path,
     assert values(table.read(), "period", "sale_min") == [(20201, 3), (20202, 2), (20211, 4)]
 
 
+def test_many_small_additions_cost_little_and_leave_little(spark, tmp_path, monkeypatch):
+    written, complete = [], Versions.complete
+
+    def noting(versions, version):
+        written.append(version.notes["sizes"][-1])
+        assert len(version.notes["folders"]) <= 12
+        complete(versions, version)
+
+    def newest(rows):
+        return rows.groupBy("key").agg(F.max("step").alias("step"))
+
+    start = spark.range(5000).selectExpr("id AS key", "0 AS step")
+    GrowingTable(spark, str(tmp_path)).create(start.schema)
+    table = GrowingTable(spark, str(tmp_path), newest, keep_versions=3)
+    table.add(start)
+    monkeypatch.setattr(Versions, "complete", noting)
+    expected = dict.fromkeys(range(5000), 0)
+    for step in range(1, 51):
+        table.add(spark.range(step % 40, 5000, 250, 1).selectExpr("id AS key", f"{step} AS step"))
+        expected |= dict.fromkeys(range(step % 40, 5000, 250), step)
+    assert dict(table.read().collect()) == expected
+    assert sum(written) <= 3 * 50 * 20
+    assert len(list(tmp_path.glob("version=*"))) <= 15
+    # That version is of no use any more, but it was written by someone else.
+    assert (tmp_path / "version=1").exists()
+
+
 def test_scratch_tables_lie_in_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     files = materialize(spark.range(3)).inputFiles()

@@ -13,6 +13,8 @@ from pricepanel.sources import tables
 from pricepanel.sources.stored import StoredTable
 from pricepanel.streaming.registers import SeriesState
 from pricepanel.streaming.releases import ReleaseIngest
+from pricepanel.streaming.requests import first_arrivals
+from pricepanel.streaming.sinks import start
 from tests.builders import quote, quotes, values
 from tests.comparison import assert_matches_sql
 
@@ -68,7 +70,7 @@ def test_lines_of_undated_quote_files_are_set_aside(spark, small_dir, tmp_path):
     assert_matches_sql(aside, sql, small_dir)
 
 
-def test_a_late_correction_rewrites_only_its_own_bucket(spark, tmp_path):
+def test_a_late_correction_writes_only_its_own_series(spark, tmp_path):
     state = SeriesState(spark, str(tmp_path / "out"))
 
     def arrive(*rows):
@@ -78,6 +80,14 @@ def test_a_late_correction_rewrites_only_its_own_bucket(spark, tmp_path):
 
     before = arrive(*(quote(p, zone_id=f"Z{n}") for n in range(50) for p in (20202, 20211)))
     after = arrive(quote(20202, 7.0, src_row=900), quote(20201, 8.0, src_row=901))
-    assert len(after - before) == len(before - after) == 1 < len(before)
+    assert before < after and spark.read.parquet(*after - before).count() == 1
     corrected = state.read().where("zone_id = 'Z1'")
     assert values(corrected, "last_period", "prev_period", "prev_min") == [(20211, 20202, 7.0)]
+
+
+def test_the_state_of_a_request_stream_holds_only_ids(spark, awkward_dir, tmp_path):
+    writer = first_arrivals(tables.stream_table(spark, awkward_dir, "valuation_requests"))
+    start(writer.format("noop"), str(tmp_path)).awaitTermination()
+    for operator in 0, 1:
+        state = spark.read.load(str(tmp_path), "statestore", operatorId=operator).first()
+        assert set(state.key.asDict()) <= {"request_id", "read_by"} and not any(state.value)
