@@ -3,7 +3,7 @@
 It is far less accurate than the quantile models, but it can price what was never quoted.
 """
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml.param import TypeConverters
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +11,12 @@ from pricepanel.functions.prices import midpoint, order_interval
 from pricepanel.ml.boosting import Fit, Objective, Settings, boost
 from pricepanel.ml.ensembles import Ensembles
 from pricepanel.ml.losses import SquaredLoss
+from pricepanel.ml.stages import BoostedEstimator, BoostedModel, parameter
 from pricepanel.operators.encoding import TargetEncoding, apply_target_encoding, fit_target_encoding
 from pricepanel.operators.quotes import fill_categories, valid_quotes
 from pricepanel.runtime.files import literal_path
 from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import CATEGORIES
-from pricepanel.sources.stored import Versions
 
 # Each model's name, and the bound whose log it predicts.
 BOUNDS = {"fitted_log_min": "sale_min", "fitted_log_max": "sale_max"}
@@ -27,46 +27,45 @@ NUMBERS = ("te_town", "te_zone", "year", "semester")
 SETTINGS = Settings(rounds=400)
 
 
-class RangeModel(Model):
+class RangeModel(BoostedModel):
     """Two models and their encodings.
 
-    ``transform`` takes quotations, whose own prices it ignores, and adds the encodings,
-    ``est_min``, ``est_max`` and their mean ``est_mid``.
+    ``transform`` takes any rows with a place, type, condition, year and semester. It adds the
+    encodings, ``est_min``, ``est_max`` and their mean ``est_mid``.
     """
 
+    outputPrefix = parameter("outputPrefix", "how the prices are named", TypeConverters.toString)
+
     def __init__(self, ensembles: Ensembles, encoding: TargetEncoding, training: Fit | None = None):
         super().__init__()
+        self._setDefault(outputPrefix="est")
         self.ensembles = ensembles
         self.encoding = encoding
         self.training = training
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "RangeModel":
-        """Read the model that was last saved to ``folder``."""
-        path = Versions(spark, folder).current().path
-        encodings = spark.read.parquet(literal_path(f"{path}/encodings"))
-        return cls(Ensembles.load(spark, path), TargetEncoding.of(encodings))
+    def _load_data(cls, spark: SparkSession, folder: str) -> "RangeModel":
+        encodings = spark.read.parquet(literal_path(f"{folder}/encodings"))
+        return cls(Ensembles.load(spark, folder), TargetEncoding.of(encodings))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def _save_data(self, spark: SparkSession, folder: str) -> None:
         """Write both models, and both encodings with their default."""
-        with Versions(spark, folder).adding() as version:
-            self.ensembles.save(spark, version.path)
-            self.encoding.table.write.parquet(f"{version.path}/encodings")
+        self.ensembles.save(spark, folder)
+        self.encoding.table.write.parquet(f"{folder}/encodings")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         features = apply_target_encoding(fill_categories(dataset), self.encoding)
-        low, high = order_interval(*map(F.exp, BOUNDS))
-        bounded = self.ensembles.predict(features).withColumns({"est_min": low, "est_max": high})
-        return bounded.withColumn("est_mid", midpoint("est_min", "est_max")).drop(*BOUNDS)
+        prefix = self.getOrDefault(self.outputPrefix)
+        bounds = dict(zip([f"{prefix}_min", f"{prefix}_max"], order_interval(*map(F.exp, BOUNDS))))
+        bounded = self.ensembles.predict(features).withColumns(bounds)
+        return bounded.withColumn(f"{prefix}_mid", midpoint(*bounds)).drop(*BOUNDS)
 
 
-class RangeRegressor(Estimator):
+class RangeRegressor(BoostedEstimator):
     """Fits the encodings and then the trees of a :class:`RangeModel` to valid quotations."""
 
     def __init__(self, settings: Settings = SETTINGS, progress_dir: str | None = None):
-        super().__init__()
-        self.settings = settings
-        self.progress_dir = progress_dir
+        super().__init__(settings, progress_dir)
 
     def _fit(self, dataset: DataFrame) -> RangeModel:
         train = fill_categories(valid_quotes(dataset))
@@ -74,4 +73,4 @@ class RangeRegressor(Estimator):
         objectives = [Objective(name, f"ln({BOUNDS[name]})", SquaredLoss()) for name in BOUNDS]
         features = apply_target_encoding(train, encoding)
         fit = boost(features, CATEGORIES, NUMBERS, objectives, self.settings, self.progress_dir)
-        return RangeModel(fit.ensembles, encoding, training=fit)
+        return self._copyValues(RangeModel(fit.ensembles, encoding, training=fit))

@@ -11,7 +11,6 @@ Nothing is sampled and there is no random step, so a fit needs no seed.
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
@@ -28,13 +27,16 @@ from pricepanel.ml.training_set import TrainingSet, bin_edges, vocabularies
 from pricepanel.ml.trees import Binning, Tree
 from pricepanel.operators.ranking import exact_quantiles
 from pricepanel.runtime.session import side_by_side
-from pricepanel.runtime.workspace import materialize
+from pricepanel.runtime.workspace import is_plain_scan, materialize
 from pricepanel.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 ROUNDS_PER_SAVE = 50
 
+# Rows are told apart to this many decimal places, which the order of a sum does not reach.
+_DIGEST_PLACES = 6
+
 
 class Objective(NamedTuple):
     """One model to fit: its name, the SQL expression it predicts, and its loss."""
@@ -76,18 +78,21 @@ def boost(
 ) -> Fit:
     """Fit one model per objective on all ``rows``. Features may be null; targets may not.
 
-    With ``progress_dir``, progress is saved there every few rounds and at the end, and a run
-    that finds progress of the same rows and settings continues from it. ``stop_after`` ends
-    the run early, after that round. Without any rows, each model predicts 0.
+    With ``progress_dir``, progress is saved there every few rounds, and a run that finds an
+    unfinished one of the same rows and settings continues from it. ``stop_after`` ends the run
+    early, after that round. Without any rows, each model predicts 0.
     """
     spark = rows.sparkSession
     losses = {objective.name: objective.loss for objective in objectives}
     targets = (f"double({objective.target}) AS {objective.name}" for objective in objectives)
-    rows = materialize(rows.selectExpr(*categories, *numbers, *targets))
+    rows = rows.selectExpr(*categories, *numbers, *targets)
+    rows = rows if is_plain_scan(rows) else materialize(rows)
     run = _describe(rows, categories, objectives, settings)
+    last_round = settings.rounds if stop_after is None else min(stop_after, settings.rounds)
 
     saved = StoredTable(spark, progress_dir) if progress_dir else None
-    if saved and _is_same_run(saved.notes().get("run"), run):
+    notes = saved.notes() if saved else {}
+    if notes.get("run") == run and notes["round_no"] <= min(last_round, settings.rounds - 1):
         progress = Progress.load(saved)
         resumed_after = progress.round_no
         log.info("continuing after boosting round %d", resumed_after)
@@ -95,7 +100,6 @@ def boost(
         progress, resumed_after = _start(rows, categories, numbers, losses, settings), None
 
     if run["n_rows"]:
-        last_round = settings.rounds if stop_after is None else min(stop_after, settings.rounds)
         with TrainingSet(rows, run["n_rows"], progress.binning, losses) as training_set:
             booster = _Booster(training_set, run["n_rows"], list(losses.values()), settings)
             while progress.round_no < last_round:
@@ -163,7 +167,7 @@ def _start(
 ) -> Progress:
     known, edges, constants = side_by_side(
         rows.sparkSession,
-        lambda: vocabularies(rows, categories),
+        lambda: vocabularies(rows, categories, settings.max_bins),
         lambda: bin_edges(rows, numbers, settings.max_bins),
         lambda: best_constants(rows, losses),
     )
@@ -192,19 +196,18 @@ def best_constants(rows: DataFrame, losses: dict[str, Loss]) -> dict[str, float]
 def _describe(
     rows: DataFrame, categories: Sequence[str], objectives: Sequence[Objective], settings: Settings
 ) -> dict[str, Any]:
-    """The settings of a run and a fingerprint of its rows."""
-    measured = (F.hash(column) if column in categories else column for column in rows.columns)
-    n_rows, *means = rows.agg(F.count("*"), *map(F.avg, measured)).first()
+    """The settings of a run, and a digest of its whole rows that ignores their order."""
+    values = (
+        F.concat(F.lit(column), column)
+        if column in categories
+        else F.coalesce(F.rint(F.col(column) * 10.0**_DIGEST_PLACES), F.lit(0.5))
+        for column in rows.columns
+    )
+    n_rows, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28)"))).first()
     return {
         "settings": asdict(settings),
         "columns": rows.columns,
         "quantiles": [objective.loss.quantile for objective in objectives],
         "n_rows": n_rows,
-        "means": [mean or 0.0 for mean in means],
+        "digest": str(digest),
     }
-
-
-def _is_same_run(saved: dict[str, Any] | None, run: dict[str, Any]) -> bool:
-    if not saved or {**saved, "means": None} != {**run, "means": None}:
-        return False
-    return all(math.isclose(a, b, abs_tol=1e-12) for a, b in zip(saved["means"], run["means"]))

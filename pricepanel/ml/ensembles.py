@@ -8,7 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.ml.nodes import binning_for, collect_nodes, nodes_from_trees, trees_from_nodes
+from pricepanel.ml.nodes import (
+    MAX_NODES,
+    binning_for,
+    collect_nodes,
+    nodes_from_trees,
+    trees_from_nodes,
+)
 from pricepanel.ml.trees import Binning, Forest, Tree
 from pricepanel.runtime.files import Files, literal_path
 from pricepanel.runtime.session import small_frame
@@ -28,15 +34,20 @@ class Ensembles:
 
     @classmethod
     def from_nodes(
-        cls, table: DataFrame, categories: Sequence[str], numbers: Sequence[str]
+        cls,
+        table: DataFrame,
+        categories: Sequence[str],
+        numbers: Sequence[str],
+        max_nodes: int = MAX_NODES,
+        max_mask_bytes: int = MAX_MASK_BYTES,
     ) -> "Ensembles":
-        """Read the models in a node table."""
-        nodes = collect_nodes(table)
+        """Read the models in a node table, refusing them if they are beyond either limit."""
+        nodes = collect_nodes(table, max_nodes)
         models = {}
         for name in sorted({node.model_name for node in nodes}):
             own = [node for node in nodes if node.model_name == name]
             binning = binning_for(own, categories, numbers)
-            if 4 * binning.n_bins * sum(node.is_root for node in own) > MAX_MASK_BYTES:
+            if 4 * binning.n_bins * sum(node.is_root for node in own) > max_mask_bytes:
                 raise ValueError(f"model {name} has too many trees and thresholds to broadcast")
             models[name] = trees_from_nodes(own, binning)
         return cls(categories, numbers, models)

@@ -38,11 +38,11 @@ class Node(NamedTuple):
     leaf_value: float
 
 
-def collect_nodes(table: DataFrame) -> list[Node]:
+def collect_nodes(table: DataFrame, max_nodes: int = MAX_NODES) -> list[Node]:
     """Fetch a node table, refusing one that is too large to send to every task."""
-    fetched = table.select(*Node._fields).limit(MAX_NODES + 1).toArrow()
-    if fetched.num_rows > MAX_NODES:
-        raise ValueError(f"the models have more than {MAX_NODES} nodes")
+    fetched = table.select(*Node._fields).limit(max_nodes + 1).toArrow()
+    if fetched.num_rows > max_nodes:
+        raise ValueError(f"the models have more than {max_nodes} nodes")
     columns = {name: fetched[name].to_numpy().tolist() for name in Node._fields}
     for side in "left_values", "right_values":
         columns[side] = [values.tolist() for values in columns[side]]

@@ -8,7 +8,7 @@ bound to a high quantile of the upper bound, and holds far more than 80% of midp
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +16,9 @@ from pricepanel.functions.prices import order_interval, restore_level
 from pricepanel.ml.boosting import Fit, Objective, Settings, best_constants, boost
 from pricepanel.ml.ensembles import Ensembles
 from pricepanel.ml.losses import PinballLoss
+from pricepanel.ml.stages import BoostedEstimator, BoostedModel, parameter
+from pricepanel.runtime.files import Files
 from pricepanel.schema import CATEGORIES, MAX_LAG_GAP
-from pricepanel.sources.stored import Versions
 
 
 class Target(NamedTuple):
@@ -47,7 +48,16 @@ NUMBERS = ("semester", "lag1_log_mid", "lag1_log_width", "delta1", "lag_gap", "d
 SETTINGS = Settings(rounds=300)
 
 
-class QuantileModel(Model):
+class _HasMaxLagGap(Params):
+    maxLagGap = parameter("maxLagGap", "periods for which a quotation supports an estimate")
+
+    @property
+    def max_lag_gap(self) -> int:
+        """The value of ``maxLagGap``."""
+        return self.getOrDefault(self.maxLagGap)
+
+
+class QuantileModel(BoostedModel, _HasMaxLagGap):
     """The bundle that forecasting and valuation score with.
 
     ``transform`` takes rows with the features and anchors, and adds each model's predicted
@@ -66,37 +76,34 @@ class QuantileModel(Model):
         if absent:
             raise ValueError(f"the bundle lacks the models {absent}")
         self.ensembles = ensembles
-        self.max_lag_gap = max_lag_gap
+        self.set(self.maxLagGap, max_lag_gap)
         self.targets = tuple(targets)
         self.training = training
 
     @classmethod
-    def from_nodes(cls, nodes: DataFrame, max_lag_gap: int = MAX_LAG_GAP) -> "QuantileModel":
-        """Take the three models from a node table."""
-        return cls(Ensembles.from_nodes(nodes, CATEGORIES, NUMBERS), max_lag_gap)
+    def from_nodes(
+        cls, nodes: DataFrame, max_lag_gap: int = MAX_LAG_GAP, **limits: int
+    ) -> "QuantileModel":
+        """Take the three models from a node table, within the limits of :class:`Ensembles`."""
+        return cls(Ensembles.from_nodes(nodes, CATEGORIES, NUMBERS, **limits), max_lag_gap)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "QuantileModel":
-        """Read the bundle that was last saved to ``folder``."""
-        versions = Versions(spark, folder)
-        path = versions.current().path
-        bundle = versions.files.read_json(f"{path}/bundle.json")
+    def _load_data(cls, spark: SparkSession, folder: str) -> "QuantileModel":
+        bundle = Files(spark, folder).read_json(f"{folder}/bundle.json")
         targets = [Target(**target) for target in bundle["targets"]]
-        return cls(Ensembles.load(spark, path), bundle["max_lag_gap"], targets)
+        return cls(Ensembles.load(spark, folder), bundle["max_lag_gap"], targets)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
+    def _save_data(self, spark: SparkSession, folder: str) -> None:
         """Write the trees, feature list, vocabularies, gap limit and anchors as one bundle."""
-        versions = Versions(spark, folder)
         bundle = {"max_lag_gap": self.max_lag_gap, "targets": [t._asdict() for t in self.targets]}
-        with versions.adding() as version:
-            self.ensembles.save(spark, version.path)
-            versions.files.write_json(f"{version.path}/bundle.json", bundle)
+        self.ensembles.save(spark, folder)
+        Files(spark, folder).write_json(f"{folder}/bundle.json", bundle)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return price_estimates(self.ensembles.predict(dataset), self.targets)
 
 
-class QuantileRegressor(Estimator):
+class QuantileRegressor(BoostedEstimator, _HasMaxLagGap):
     """Fits a :class:`QuantileModel` to training features. See :func:`boost` for the options."""
 
     def __init__(
@@ -106,17 +113,15 @@ class QuantileRegressor(Estimator):
         progress_dir: str | None = None,
         stop_after: int | None = None,
     ):
-        super().__init__()
-        self.settings = settings
-        self.max_lag_gap = max_lag_gap
-        self.progress_dir = progress_dir
+        super().__init__(settings, progress_dir)
+        self.set(self.maxLagGap, max_lag_gap)
         self.stop_after = stop_after
 
     def _fit(self, dataset: DataFrame) -> QuantileModel:
         objectives = [Objective(t.name, t.change, PinballLoss(t.quantile)) for t in TARGETS]
         options = self.settings, self.progress_dir, self.stop_after
         fit = boost(dataset, CATEGORIES, NUMBERS, objectives, *options)
-        return QuantileModel(fit.ensembles, self.max_lag_gap, training=fit)
+        return self._copyValues(QuantileModel(fit.ensembles, training=fit))
 
 
 def true_changes(features: DataFrame, *keep: str, targets: Sequence[Target] = TARGETS) -> DataFrame:

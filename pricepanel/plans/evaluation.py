@@ -62,8 +62,8 @@ def model_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folder = out_dir or new_folder(spark, "bundle")
 
     def saved_copy() -> QuantileModel:
-        stored_model(spark, data_dir).save(spark, folder)
-        return QuantileModel.load(spark, folder)
+        stored_model(spark, data_dir).save(folder)
+        return QuantileModel.load(folder)
 
     model, features = side_by_side(spark, saved_copy, lambda: next_period_features(spark, data_dir))
     return diagnostics.describe_models(model, features)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -18,8 +18,10 @@ from pricepanel.ml.nodes import nodes_from_trees
 from pricepanel.ml.quantile import QuantileRegressor
 from pricepanel.ml.training_set import TrainingSet, bin_edges
 from pricepanel.ml.trees import MAX_LEAVES
+from pricepanel.operators import joins
 from pricepanel.plans.features import next_period_features, training_features
 from pricepanel.plans.inputs import quotations
+from tests.builders import quote, quotes
 from tests.comparison import assert_same_rows, rows_of
 
 MEAN = Objective("mean", "y", SquaredLoss())
@@ -185,9 +187,37 @@ def test_bins_are_even_and_rare_values_keep_their_own(spark):
     assert len(sizes) <= 255 and sizes.max() < 1.2 * 20_000 / 255
 
 
-def test_too_many_categories_are_refused(rows):
-    with pytest.raises(ValueError, match="target-encode"):
-        fit(rows.withColumn("kind", F.col("y").cast("string")))
+def test_stray_categories_share_a_bin_and_all_rows_are_fitted(rows):
+    strays = rows.withColumn("kind", F.col("y").cast("string"))
+    fitted = fit(rows.union(strays), Settings(rounds=3))
+    vocabulary = fitted.ensembles.vocabulary("kind")
+    assert fitted.n_rows == 12_000 and len(vocabulary) == 254 and set("01234") < set(vocabulary)
+    assert fitted.ensembles.predict(strays).where("mean IS NULL").isEmpty()
+
+
+def test_swapped_targets_and_finished_runs_are_fitted_anew(spark, tmp_path):
+    def fit_to(target, **options):
+        table = spark.range(200).selectExpr("string(id % 2) AS kind", "0 AS x", "0 AS z", target)
+        return fit(table, Settings(rounds=3), progress_dir=str(tmp_path), **options)
+
+    fit_to("id % 2 AS y", stop_after=2)
+    for _ in range(2):
+        assert fit_to("1 - id % 2 AS y", stop_after=2).resumed_after is None
+        assert fit_to("1 - id % 2 AS y").resumed_after == 2
+    assert fit_to("1 - id % 2 AS y").resumed_after is None
+
+
+def test_stages_and_their_settings_survive_in_a_saved_pipeline(spark, small_dir, tmp_path):
+    regressor = QuantileRegressor(Settings(rounds=9, learning_rate=0.5), max_lag_gap=3)
+    Pipeline(stages=[regressor]).save(str(tmp_path / "unfitted"))
+    pipeline = Pipeline.load(str(tmp_path / "unfitted"))
+    fitted = pipeline.fit(training_features(spark, small_dir), {regressor.rounds: 2})
+    fitted.save(str(tmp_path / "fitted"))
+    loaded = PipelineModel.load(str(tmp_path / "fitted"))
+    (stage,) = loaded.stages
+    assert (stage.settings, stage.max_lag_gap) == (Settings(rounds=2, learning_rate=0.5), 3)
+    rows = next_period_features(spark, small_dir)
+    assert_same_rows(rows_of(loaded.transform(rows)), rows_of(fitted.transform(rows)))
 
 
 def test_without_training_rows_the_forecast_is_no_change(spark, small_dir):
@@ -197,14 +227,21 @@ def test_without_training_rows_the_forecast_is_no_change(spark, small_dir):
 
 
 def test_the_baseline_ignores_a_rows_own_prices_and_survives_saving(spark, awkward_dir, tmp_path):
-    quotes = quotations(spark, awkward_dir)
-    model = RangeRegressor(Settings(rounds=3)).fit(quotes.where("period < 20201"))
-    model.save(spark, str(tmp_path))
-    loaded = RangeModel.load(spark, str(tmp_path))
+    stored = quotations(spark, awkward_dir)
+    model = RangeRegressor(Settings(rounds=3)).fit(stored.where("period < 20201"))
+    model.save(str(tmp_path))
+    loaded = RangeModel.load(str(tmp_path))
 
     def estimates(own, rows):
         return rows_of(own.transform(rows).select("src_row", "est_min", "est_mid", "est_max"))
 
-    expected = estimates(model, quotes)
+    expected = estimates(model, stored)
     assert all(0 < low <= middle <= high for _, low, middle, high in expected)
-    assert_same_rows(estimates(loaded, quotes.drop("sale_min", "sale_max")), expected)
+    assert_same_rows(estimates(loaded, stored.drop("sale_min", "sale_max")), expected)
+
+
+def test_the_baseline_prices_what_was_never_quoted(spark, monkeypatch):
+    model = RangeRegressor(Settings(rounds=1)).fit(quotes(spark, quote(20201)))
+    unseen = quotes(spark, quote(20261, zone_id="NEW")).drop("src_row", "sale_min", "sale_max")
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert model.transform(unseen).select("zone_seen", "est_mid").first() == (False, approx(150))

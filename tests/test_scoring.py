@@ -16,6 +16,7 @@ from pricepanel.plans.inputs import stored_model
 from pricepanel.schema import CATEGORIES, MODEL_NODES
 from pricepanel.sources.tables import read_table
 from tests.builders import constant_nodes, frame, leaf
+from tests.comparison import assert_same_rows, rows_of
 
 FEATURES = ", ".join([*(f"{c} string" for c in CATEGORIES), *(f"{n} double" for n in NUMBERS)])
 
@@ -55,8 +56,8 @@ def test_scores_equal_a_walk_also_on_thresholds_and_after_saving(spark, small_di
     rows = frame(spark, drawn, FEATURES)
 
     model = stored_model(spark, small_dir)
-    model.save(spark, str(tmp_path))
-    loaded = QuantileModel.load(spark, str(tmp_path))
+    model.save(str(tmp_path))
+    loaded = QuantileModel.load(str(tmp_path))
     scored = model.ensembles.predict(rows).collect()
     assert scored == loaded.ensembles.predict(rows).collect()
     assert (loaded.targets, loaded.max_lag_gap) == (TARGETS, 4)
@@ -65,15 +66,14 @@ def test_scores_equal_a_walk_also_on_thresholds_and_after_saving(spark, small_di
         assert {t.name: row[t.name] for t in TARGETS} == approx(walk(by_id, row), abs=1e-12)
 
 
-def test_unusable_node_tables_are_refused(spark, monkeypatch):
+def test_unusable_node_tables_are_refused(spark):
     constants = constant_nodes(spark)
     with pytest.raises(ValueError, match="lacks"):
         QuantileModel.from_nodes(constants.where("node_id > 1"))
     with pytest.raises(ValueError, match="unknown feature"):
         QuantileModel.from_nodes(constants.union(frame(spark, stump("x", 0, 0, 0), MODEL_NODES)))
-    monkeypatch.setattr(nodes, "MAX_NODES", 2)
     with pytest.raises(ValueError, match="more than 2 nodes"):
-        QuantileModel.from_nodes(constants)
+        QuantileModel.from_nodes(constants, max_nodes=2)
 
 
 def test_importance_finds_the_one_feature_that_matters_in_sorted_rows(spark):
@@ -99,3 +99,11 @@ def test_importance_starts_from_the_final_validation_loss(spark, small_dir):
     assert sorted(row.position for row in found) == sorted([*range(1, 11)] * 3)
     expected = {row.model_name: (row.n, approx(row.val_loss)) for row in final}
     assert {row.model_name: (row.n, row.base_loss) for row in found} == expected
+
+
+def test_importance_does_not_depend_on_batches_or_partitions(spark, configure, small_dir):
+    expected = rows_of(evaluation.feature_importance(spark, small_dir))
+    configure(
+        {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.shuffle.partitions": "3"}
+    )
+    assert_same_rows(rows_of(evaluation.feature_importance(spark, small_dir)), expected)
