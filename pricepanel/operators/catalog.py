@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pricepanel.functions.periods import period_ordinal
 from pricepanel.functions.text import clean_zone_name, strip
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.joins import hot_keys, lookup
+from pricepanel.operators.joins import lookup, measured_lookup
 from pricepanel.operators.ranking import number_rows
+from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import ZONE_DESCRIPTION
 
 _MENU_ORDER = ("band", "zone_code", "zone_id")
@@ -36,13 +37,11 @@ def town_zones(snapshots: DataFrame) -> DataFrame:
 
 def _latest_town_zones(snapshots: DataFrame) -> DataFrame:
     listed = snapshots.where("town IS NOT NULL").withColumn("town_key", F.upper("town"))
-    zones = listed.groupBy("town_key", *_MENU_ORDER).agg(
-        F.expr("max(struct(period, zone_name)) AS last")
-    )
-    towns = listed.groupBy("town_key").agg(F.max("period").alias("town_period"))
-    hot = hot_keys(listed, ["town_key"])
+    last = F.expr("max(struct(period, zone_name)) AS last")
+    zones = materialize(listed.groupBy("town_key", *_MENU_ORDER).agg(last))
+    towns = zones.groupBy("town_key").agg(F.max("last.period").alias("town_period"))
     return (
-        lookup(zones, towns, ["town_key"], spread_by=_MENU_ORDER, hot=hot)
+        measured_lookup(zones, towns, ["town_key"], spread_by=_MENU_ORDER)
         .where("last.period = town_period")
         .select("town_key", *_MENU_ORDER, "last.*")
     )

@@ -5,16 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.joins import hot_keys, lookup
+from pricepanel.operators.joins import hot_keys_of_each, lookup, try_broadcast
 from pricepanel.operators.quotes import log_measures
 from pricepanel.operators.ranking import number_rows
-from pricepanel.runtime.session import side_by_side
 from pricepanel.schema import CATEGORIES
 
 # The columns with too many values for a tree to split on, and the features that replace them.
 ENCODED = {"town_code": "te_town", "zone_id": "te_zone"}
 _OVERALL = "overall"
 
+# Rows of one town or zone are spread by whichever of these they have.
+_SALTS = ("src_row", "zone_id", "year", "semester", *CATEGORIES)
+
 
 def fit_target_encoding(train: DataFrame) -> DataFrame:
     """The mean log midpoint of valid train quotations per town and zone, without smoothing.
@@ -56,15 +58,19 @@ class TargetEncoding:
 def apply_target_encoding(quotes: DataFrame, encoding: TargetEncoding) -> DataFrame:
     """Add ``te_town`` and ``te_zone``, and ``zone_seen`` to tell if the latter is no default.
 
-    The encodings grow with the number of zones and one city can dominate the quotations, so
-    the joins are salted.
+    The encodings grow with the number of zones. Once they are too large to broadcast the joins
+    are salted, since one city can dominate the quotations.
     """
-    searches = (lambda column=column: hot_keys(quotes, [column]) for column in ENCODED)
+    table = try_broadcast(encoding.table.drop("n_rows"))
+    hot, spread_by = [[] for _ in ENCODED], []
+    if table is None:
+        table, hot = encoding.table, hot_keys_of_each(quotes, [[column] for column in ENCODED])
+        spread_by = [column for column in _SALTS if column in quotes.columns]
     encoded = quotes
-    for column, hot in zip(ENCODED, side_by_side(quotes.sparkSession, *searches)):
-        own = encoding.table.where(F.col("feature") == column)
+    for column, own_hot in zip(ENCODED, hot):
+        own = table.where(F.col("feature") == column)
         means = own.selectExpr(f"category AS {column}", f"mean_log_mid AS {ENCODED[column]}")
-        encoded = lookup(encoded, means, [column], spread_by=["src_row"], hot=hot)
+        encoded = lookup(encoded, means, [column], spread_by=spread_by, hot=own_hot)
     filled = {feature: F.coalesce(feature, F.lit(encoding.default)) for feature in ENCODED.values()}
     return encoded.withColumn("zone_seen", F.isnotnull("te_zone")).withColumns(filled)
 

@@ -2,20 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricepanel.runtime.workspace import materialize
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 MAX_SALTS = 1000
 
 
 def try_broadcast(table: DataFrame) -> DataFrame | None:
-    """Compute and measure a table, and give it ready to broadcast unless it is over the limits."""
-    head = table.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+    """Compute and measure a table, and give it ready to broadcast unless it is over the limits.
+
+    A task measures the rows, as text, and sends them only if they fit.
+    """
+    together = Window.partitionBy(F.spark_partition_id())
+    size = F.sum(F.octet_length(F.col("row").cast("string"))).over(together)
+    fits = (F.count("*").over(together) <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)
+    schema = table.schema.toNullable()
+    head = table.select(F.struct("*").cast(schema).alias("row")).limit(BROADCAST_ROWS + 1)
+    rows = head.select(F.when(fits, F.col("row")).alias("row")).toArrow()
+    if rows["row"].null_count:
         return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    columns = rows.flatten().rename_columns(table.columns)
+    return F.broadcast(table.sparkSession.createDataFrame(columns, schema))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -24,6 +35,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table if small is None else small
 
 
+def computed_once(table: DataFrame) -> DataFrame:
+    """A table for several uses: ready to broadcast if it is small, and else written down."""
+    small = try_broadcast(table)
+    return materialize(table) if small is None else small
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,9 +52,23 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     One pass with a frequent-items sketch finds at most ``MAX_SALTS`` of them. It may name a
     key that is not hot, which costs a few copied rows and changes no result.
     """
+    return hot_keys_of_each(facts, [keys])[0]
+
+
+def hot_keys_of_each(facts: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[list[int]]:
+    """:func:`hot_keys` for several joins, in one pass."""
     share = 1 / min(2 * shuffle_width(facts), MAX_SALTS)
-    digests = facts.select(F.xxhash64(*keys).alias("digest"))
-    return sorted(digests.freqItems(["digest"], share).first()[0])
+    digests = facts.select(*(F.xxhash64(*keys).alias(f"by_{n}") for n, keys in enumerate(key_sets)))
+    return [sorted(found) for found in digests.freqItems(digests.columns, share).first()]
+
+
+def measured_lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """:func:`lookup` by broadcast if the table measures small, and else with hot keys salted."""
+    if (small := try_broadcast(table)) is not None:
+        return facts.join(small, list(keys), "left")
+    return lookup(facts, table, keys, spread_by=spread_by, hot=hot_keys(facts, keys))
 
 
 def lookup(

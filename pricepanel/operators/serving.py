@@ -4,7 +4,7 @@ This differs from training on purpose: of repeated quotations the last one count
 ends a few periods back, and the province trend is taken from the raw rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.periods import period_semester
@@ -61,23 +61,37 @@ def quote_columns(quote: str) -> list[str]:
     ]
 
 
+def trend_log_mid() -> Column:
+    """The log midpoint of a row behind the current trend, else null. Inverted ranges count here."""
+    counts = F.expr("province IS NOT NULL AND sale_min > 0") & (midpoint() > 0)
+    return F.when(counts, F.log(midpoint()))
+
+
 def trend_quotes(quotes: DataFrame) -> DataFrame:
-    """The rows behind the current trend, with their ``log_mid``. Inverted ranges count here."""
-    counted = quotes.where("province IS NOT NULL AND sale_min > 0").where(midpoint() > 0)
-    return counted.withColumn("log_mid", F.log(midpoint()))
+    """The rows behind the current trend, with their ``log_mid``."""
+    return quotes.withColumn("log_mid", trend_log_mid()).where("log_mid IS NOT NULL")
 
 
 def current_province_trend(quotes: DataFrame, calendar: Calendar) -> DataFrame:
     """Each province's change in mean log midpoint between the two newest periods, or 0."""
-    change = "avg(log_mid) FILTER (WHERE is_last) - avg(log_mid) FILTER (WHERE NOT is_last)"
+    each_row = trend_quotes(quotes).selectExpr("province", "period", "1L AS n", "log_mid AS total")
+    return trend_from_totals(each_row, calendar)
+
+
+def trend_from_totals(totals: DataFrame, calendar: Calendar) -> DataFrame:
+    """:func:`current_province_trend` from partial sums: ``n`` log midpoints and their ``total``."""
+    last, previous = (
+        f"sum(total) FILTER (WHERE {which}) / sum(n) FILTER (WHERE {which})"
+        for which in ("is_last", "NOT is_last")
+    )
     return (
-        trend_quotes(quotes.where(calendar.among_latest(2)))
+        totals.where(calendar.among_latest(2) & (F.col("n") > 0))
         .withColumn("is_last", calendar.among_latest(1))
         .groupBy("province")
         .agg(
-            F.expr("count_if(is_last) AS n_last"),
-            F.expr("count_if(NOT is_last) AS n_previous"),
-            F.expr(f"coalesce({change}, 0D) AS delta_prov"),
+            F.expr("sum(if(is_last, n, 0)) AS n_last"),
+            F.expr("sum(if(is_last, 0, n)) AS n_previous"),
+            F.expr(f"coalesce({last} - {previous}, 0D) AS delta_prov"),
         )
     )
 

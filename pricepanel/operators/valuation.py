@@ -13,16 +13,23 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.functions.periods import period_label
+from pricepanel.functions.periods import period_label, period_year
 from pricepanel.functions.prices import property_value
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.joins import broadcast_if_small, hot_keys, lookup, try_broadcast
+from pricepanel.operators.joins import (
+    broadcast_if_small,
+    computed_once,
+    hot_keys,
+    lookup,
+    try_broadcast,
+)
 from pricepanel.operators.quotes import latest, requestable_quotes
 from pricepanel.operators.serving import (
     anchor_features,
     attach_current_trend,
     quote_columns,
-    trend_lookup,
+    trend_from_totals,
+    trend_log_mid,
 )
 from pricepanel.runtime.session import side_by_side
 from pricepanel.runtime.workspace import materialize
@@ -67,9 +74,9 @@ def quoted_places(quotes: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def zone_lookup(quotes: DataFrame) -> DataFrame:
+def zone_lookup(quotes: DataFrame, *more: str) -> DataFrame:
     """For each town and zone code, the zone that was quoted under it most recently."""
-    zone = ("zone_id", "province", "band")
+    zone = ("zone_id", "province", "band", *more)
     return (
         quoted_places(quotes, *zone)
         .groupBy(*PLACE)
@@ -112,6 +119,19 @@ def history_lookup(quotes: DataFrame) -> DataFrame:
     return last_two.groupBy("zone_id", "type_code").agg(F.collect_list(quote).alias("history"))
 
 
+def _period_summary(quotes: DataFrame) -> DataFrame:
+    """Per period, each type's last ``src_row``, and in other rows each province's trend sums."""
+    by_type, by_province = ["period", "type_code", "type_name"], ["period", "province"]
+    last_row = F.max("src_row").alias("src_row")
+    return (
+        quotes.withColumn("log_mid", trend_log_mid())
+        .groupBy(*by_type, "province")
+        .agg(last_row, F.count("log_mid").alias("n"), F.sum("log_mid").alias("total"))
+        .groupingSets([by_type, by_province], *by_type, "province")
+        .agg(last_row, F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+
+
 @dataclass(frozen=True)
 class Market:
     """Everything that valuation looks up, derived from the quotations."""
@@ -125,14 +145,16 @@ class Market:
 
     @classmethod
     def of(cls, quotes: DataFrame, max_lag_gap: int = MAX_LAG_GAP) -> "Market":
-        """Compute the small look-ups, and declare the two that grow with the data."""
+        """Compute the small look-ups in one pass, and declare the two that grow with the data."""
+        summary = computed_once(_period_summary(quotes))
 
         def calendar_and_trend() -> tuple[Calendar, DataFrame]:
-            calendar = Calendar.of(quotes)
-            return calendar, trend_lookup(quotes, calendar)
+            calendar = Calendar.of(summary)
+            trend = trend_from_totals(summary.where("province IS NOT NULL"), calendar)
+            return calendar, broadcast_if_small(trend.select("province", "delta_prov"))
 
         dated, types = side_by_side(
-            quotes.sparkSession, calendar_and_trend, lambda: type_lookup(quotes)
+            quotes.sparkSession, calendar_and_trend, lambda: type_lookup(summary)
         )
         return cls(*dated, types, zone_lookup(quotes), history_lookup(quotes), max_lag_gap)
 
@@ -140,18 +162,20 @@ class Market:
     def around(
         cls, requests: DataFrame, quotes: DataFrame, max_lag_gap: int = MAX_LAG_GAP
     ) -> "Market":
-        """The part of the market that these requests need, for when there are few of them.
+        """The part of the market that these requests need.
 
-        Only the history of the zones asked about is then shuffled. If those are too many to
-        broadcast, this is the whole market.
+        Only the history of the zones asked about is shuffled, unless those are too many to
+        broadcast.
         """
-        market = cls.of(quotes, max_lag_gap)
         asked = pose_questions(requests).select(*(f"question.{key}" for key in PLACE)).distinct()
-        zones = try_broadcast(market.zones.join(asked, list(PLACE), "left_semi"))
-        if zones is None:
-            return market
-        histories = history_lookup(quotes.join(zones, "zone_id", "left_semi"))
-        return replace(market, zones=zones, histories=histories)
+        market, zones = side_by_side(
+            quotes.sparkSession,
+            lambda: cls.of(quotes, max_lag_gap),
+            lambda: materialize(zone_lookup(quotes).join(asked, list(PLACE), "left_semi")),
+        )
+        if (zone_ids := try_broadcast(zones.select("zone_id"))) is not None:
+            quotes = quotes.join(zone_ids, "zone_id", "left_semi")
+        return replace(market, zones=zones, histories=history_lookup(quotes))
 
     def materialized(self) -> "Market":
         """Compute the large look-ups too, for a caller who values many batches."""
@@ -263,3 +287,29 @@ def value_properties(requests: DataFrame, market: Market, model: Transformer) ->
     valued = per_request(requests, lambda questions: value_questions(questions, market, model))
     totals = valued.withColumns(property_value(F.expr("area != 0")))
     return totals.select(*column_names(VALUATIONS))
+
+
+def value_without_history(
+    requests: DataFrame, quotes: DataFrame, model: Transformer, baseline: Transformer
+) -> DataFrame:
+    """Price every request whose zone and type are known, also if its series was never quoted.
+
+    ``baseline`` gives ``base_min``, ``base_mid`` and ``base_max`` from the place, the type and
+    the condition asked for. The ordinary estimates stand beside them where there are any.
+    """
+    market = replace(Market.of(quotes), zones=zone_lookup(quotes, "town_code"))
+    market.calendar.require_trend()
+    prices = ("te_town", "te_zone", "base_min", "base_mid", "base_max")
+
+    def answer(questions: DataFrame) -> DataFrame:
+        estimated = model.transform(valuation_features(questions, market))
+        as_asked = {"cond": F.col("cond_requested"), "year": period_year("target_period")}
+        return baseline.transform(estimated.withColumns(as_asked)).selectExpr(
+            "question",
+            "status",
+            *prices,
+            *(f"if(status = 'ok', {column}, NULL) AS {column}" for column in ESTIMATE_COLUMNS),
+        )
+
+    located = per_request(requests, answer).where("status IN ('ok', 'stale', 'no_history')")
+    return located.select("request_id", "status", *prices, *ESTIMATE_COLUMNS)
