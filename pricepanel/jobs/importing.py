@@ -8,64 +8,110 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.deliveries import validate_deliveries
-from pricepanel.operators.parsing import (
-    DATE_COLUMNS,
-    QUOTE_FIELDS,
-    ZONE_FIELDS,
-    parse_quotes,
-    parse_zones,
-)
+from pricepanel.operators.joins import broadcast_if_small
+from pricepanel.operators.parsing import ORIGIN_COLUMNS, parse_quotes, parse_zones
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
-from pricepanel.operators.ranking import number_rows
 from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import QUOTATIONS, SERIES, ZONE_SNAPSHOTS, column_names
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.releases import Release, list_releases, release_files, release_lines
+from pricepanel.sources.releases import Releases
 from pricepanel.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 _PARSERS = {"quotes": parse_quotes, "zones": parse_zones}
-_FIELDS = {"quotes": QUOTE_FIELDS, "zones": ZONE_FIELDS}
 
 
-def scan_releases(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
+class NothingToImport(ValueError):
+    """No delivery passed validation, so the stored tables were left as they were."""
+
+
+def scan_releases(releases: Releases, kind: str) -> DataFrame:
     """Parse the dated files of one kind, numbering each file's rows from 1 as ``row_no``."""
-    rows = _parse(spark, releases, kind)
-    numbered = number_rows(rows, ["file_id"], ["line_id"], name="row_no", sliced_by="block")
-    return numbered.select("file_id", "row_no", *DATE_COLUMNS, *_FIELDS[kind])
+    rows = _PARSERS[kind](releases.files, releases.lines())
+    content = [column for column in rows.columns if column not in ORIGIN_COLUMNS]
+    named = rows.join(releases.files.select("file_id", "file_name", "first_line_id"), "file_id")
+    row_no = "line_id - first_line_id + 1 AS row_no"
+    return named.selectExpr("file_id", "file_name", row_no, *content)
 
 
 def import_deliveries(
-    spark: SparkSession, folders: Mapping[int, str], panel_dir: str, add: bool = False
+    spark: SparkSession,
+    folders: Mapping[int, str],
+    panel_dir: str,
+    add: bool = False,
+    names: Mapping[int, str] | None = None,
 ) -> Panel:
     """Rebuild the panel from the deliveries that pass validation.
 
     Every delivery's status goes to the panel's ``deliveries`` table, and refusals are logged.
-    Where quotations repeat, those of the higher delivery id count as loaded later. A rerun,
-    also after a stop, replaces the tables and never doubles a row. With ``add``, only the
-    delivered periods are replaced, and the other stored ones are kept.
+    If none passes, :class:`NothingToImport` is raised and the stored rows stay. Where quotations
+    repeat, those of the higher delivery id count as loaded later. A rerun, also after a stop,
+    replaces the tables and never doubles a row.
+
+    Rows are stored with the name of their ``delivery``, which is its folder unless ``names``
+    gives another. With ``add``, a delivery replaces only its own rows of the periods it brings,
+    and is refused if those would leave a gap beside the stored periods.
     """
     panel = Panel(spark, panel_dir)
-    releases = list_releases(spark, folders)
+    extends = add and panel.exists()
+    with Releases(spark, folders) as releases:
+        stored_periods = panel.calendar().periods if extends else ()
+        accepted = _admit(releases, folders, stored_periods, panel.deliveries)
+        files = releases.files.where(F.col("delivery_id").isin(accepted))
+        named = [(key, str((names or {}).get(key, folders[key]))) for key in accepted]
+        origins = broadcast_if_small(small_frame(spark, named, "delivery_id long, delivery string"))
+        src_row = F.col("line_id") + (panel.last_src_row() if extends else 0)
+
+        def parsed(kind: str, schema: str) -> DataFrame:
+            rows = _PARSERS[kind](files, releases.lines()).join(origins, "delivery_id")
+            return rows.withColumn("src_row", src_row).select(*column_names(schema), "delivery")
+
+        tables = side_by_side(
+            spark, lambda: parsed("quotes", QUOTATIONS), lambda: parsed("zones", ZONE_SNAPSHOTS)
+        )
+        (panel.add if extends else panel.replace)(*tables)
+    return panel
+
+
+def _admit(
+    releases: Releases,
+    folders: Mapping[int, str],
+    stored_periods: Sequence[int],
+    reports: StoredTable,
+) -> list[int]:
+    """Validate and report the deliveries, and return the ids of the sound ones."""
     # A nameless file per folder gives even an empty delivery its row in the report.
-    placeholders = [Release(0, delivery_id, "", "", "", []) for delivery_id in folders]
-    report = validate_deliveries(release_files(spark, releases + placeholders))
-    verdicts = report.collect()
-    refused = {row.delivery_id: row.status for row in verdicts if row.status != "ok"}
-    for delivery_id, status in sorted(refused.items()):
+    placeholders = small_frame(reports.spark, zip(folders), "delivery_id long")
+    report = validate_deliveries(placeholders.unionByName(releases.files, True))
+    verdicts = [row.asDict() for row in sorted(report.collect())]
+    if stored_periods:
+        for verdict in _detached([v for v in verdicts if v["status"] == "ok"], stored_periods):
+            verdict["status"] = "missing_period"
+    reports.replace(small_frame(reports.spark, map(dict.values, verdicts), report.schema))
+    refused = {v["delivery_id"]: v["status"] for v in verdicts if v["status"] != "ok"}
+    for delivery_id, status in refused.items():
         log.warning("refused delivery %s in %s: %s", delivery_id, folders[delivery_id], status)
-    accepted = [release for release in releases if release.delivery_id not in refused]
-
-    quotes, zones, _ = side_by_side(
-        spark,
-        lambda: _parse(spark, accepted, "quotes").withColumnRenamed("line_id", "src_row"),
-        lambda: _parse(spark, accepted, "zones"),
-        lambda: panel.deliveries.replace(small_frame(spark, verdicts, report.schema)),
-    )
-    store = panel.add if add else panel.replace
-    store(quotes[column_names(QUOTATIONS)], zones[column_names(ZONE_SNAPSHOTS)])
-    return panel
+    if len(refused) == len(folders):
+        raise NothingToImport(f"nothing was imported: no delivery is sound ({refused})")
+    return [delivery_id for delivery_id in folders if delivery_id not in refused]
+
+
+def _detached(verdicts: list[dict], stored_periods: Sequence[int]) -> list[dict]:
+    """The deliveries whose periods do not adjoin the stored ones, not even through the others."""
+
+    def ordinal(period: int) -> int:
+        return period // 10 * 2 + period % 10
+
+    def span(verdict: dict, margin: int = 0) -> range:
+        first, last = ordinal(verdict["first_period"]), ordinal(verdict["last_period"])
+        return range(first - margin, last + margin + 1)
+
+    covered = set(map(ordinal, stored_periods))
+    while adjoining := [own for own in verdicts if not covered.isdisjoint(span(own, 1))]:
+        covered.update(*map(span, adjoining))
+        verdicts = [own for own in verdicts if own not in adjoining]
+    return verdicts
 
 
 def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
@@ -80,7 +126,3 @@ def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
         periods = Calendar.of(rows).periods
         rows = rows.unionByName(table.read().where(F.col("period").isin(*periods)))
     return table.replace_partitions(keep_last_per_period(rows).hint("rebalance", "period"))
-
-
-def _parse(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
-    return _PARSERS[kind](release_files(spark, releases), release_lines(spark, releases, kind))

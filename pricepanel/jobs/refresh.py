@@ -28,14 +28,16 @@ def refresh(
     folder: str,
     build_date: date | None = None,
     settings: Settings = SETTINGS,
+    names: Mapping[int, str] | None = None,
 ) -> Edition | None:
     """Import the deliveries and publish their forecast; without a ``model``, retrain first.
 
     ``folder`` receives ``panel`` and ``edition``, and after retraining also ``model`` and its
     val and test ``metrics``. Every stage replaces its output whole, so a run that stopped
     anywhere can simply be repeated. With fewer than two periods nothing is published.
+    For ``names``, and for what happens if no delivery is sound, see :func:`import_deliveries`.
     """
-    panel = import_deliveries(spark, deliveries, f"{folder}/panel")
+    panel = import_deliveries(spark, deliveries, f"{folder}/panel", names=names)
     try:
         calendar = panel.calendar().require_trend()
     except TooFewPeriods as reason:
@@ -51,7 +53,7 @@ def retrain(quotes: DataFrame, folder: str, settings: Settings = SETTINGS) -> Qu
     spark = quotes.sparkSession
     features = materialize(training_features(quotes))
     train_quantile_model(features, f"{folder}/model", settings)
-    model = QuantileModel.load(spark, f"{folder}/model")
+    model = QuantileModel.load(f"{folder}/model")
     metrics = StoredTable(spark, f"{folder}/metrics").replace(quantile_backtest(model, features))
     for split in metrics.read().collect():
         log.info("accuracy of the new models: %s", split.asDict())

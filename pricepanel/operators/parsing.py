@@ -84,8 +84,9 @@ def parse_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def raw_fields(files: DataFrame, lines: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """The ``raw`` text of some fields of the dated quote files: a row per line and ``field``."""
-    layouts = dated_files(files, "quotes").select("file_id", _places(list(fields.values())))
+    """The ``raw`` text of some fields of all quote files: a row per line and ``field``."""
+    quote_files = file_periods(files).where("kind = 'quotes'")
+    layouts = quote_files.select("file_id", _places(list(fields.values())))
     return (
         lines.join(broadcast_if_small(layouts), "file_id")
         .withColumn("fields", split_fields("line_text"))
@@ -101,15 +102,15 @@ def header_columns(files: DataFrame) -> DataFrame:
     return named.groupBy("column_name").agg(F.count("*").alias("n_files"))
 
 
-def stacked_names(columns: DataFrame) -> dict[str, str]:
+def stacked_names(columns: DataFrame, max_columns: int = MAX_STACKED_COLUMNS) -> dict[str, str]:
     """Map a distinct table column to each name of :func:`header_columns`.
 
     Header names are case-sensitive and Spark's are not, so a name that clashes gets
-    underscores appended.
+    underscores appended. More than ``max_columns`` names are refused, as too wide a table.
     """
-    headers = columns.select("column_name").limit(MAX_STACKED_COLUMNS + 1).collect()
-    if len(headers) > MAX_STACKED_COLUMNS:
-        raise ValueError(f"the headers name more than {MAX_STACKED_COLUMNS} columns")
+    headers = columns.select("column_name").limit(max_columns + 1).collect()
+    if len(headers) > max_columns:
+        raise ValueError(f"the headers name more than {max_columns} columns")
     names = {}
     taken = {*ORIGIN_COLUMNS, *DATE_COLUMNS, "version"}
     for header in sorted(row.column_name for row in headers):

@@ -16,19 +16,13 @@ from pricepanel.runtime.workspace import materialize
 
 
 def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    name: str = "position",
-    sliced_by: str | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position"
 ) -> DataFrame:
     """Number each group's rows from 1, as a ``bigint``.
 
-    ``order`` is ascending with nulls first, and must not tie within a group. ``sliced_by``
-    names a column that already cuts the groups into ordered slices, each lying within one
-    partition. Then no row is shuffled at all.
+    ``order`` is ascending with nulls first, and must not tie within a group.
     """
-    ordered = _with_runs(rows, group, order, sliced_by).sortWithinPartitions(*group, *order)
+    ordered = _with_runs(rows, group, order).sortWithinPartitions(*group, *order)
     indexed = materialize(ordered.withColumn("_index", F.monotonically_increasing_id()))
     runs = indexed.groupBy("_run").agg(F.count("*").alias("_size"), F.min("_index").alias("_first"))
     shifts = _with_offsets(runs, group).selectExpr("_run", "_offset - _first + 1 AS _shift")
@@ -79,12 +73,8 @@ def exact_quantiles(
     )
 
 
-def _with_runs(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], sliced_by: str | None = None
-) -> DataFrame:
+def _with_runs(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_run``, which names the part of a group that lies in one slice."""
-    if sliced_by:
-        return rows.withColumn("_run", F.struct(F.col(sliced_by).alias("_slice"), *group))
     run = F.struct(F.spark_partition_id().alias("_slice"), *group)
     return rows.repartitionByRange(*group, *order).withColumn("_run", run)
 

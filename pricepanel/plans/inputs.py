@@ -1,12 +1,16 @@
 """The inputs that many queries share."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.ml.quantile import QuantileModel
 from pricepanel.operators.calendar import Calendar
+from pricepanel.operators.deliveries import SUFFIXES
 from pricepanel.operators.valuation import Market
 from pricepanel.runtime.session import side_by_side
-from pricepanel.runtime.workspace import new_folder
+from pricepanel.runtime.workspace import ScratchFolder
 from pricepanel.sources.archive import restore_deliveries
 from pricepanel.sources.tables import read_table
 
@@ -49,6 +53,15 @@ def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return files, read_table(spark, data_dir, "release_lines")
 
 
-def delivery_folders(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    """The archived deliveries, restored as folders of Latin-1 files."""
-    return restore_deliveries(*archive(spark, data_dir), new_folder(spark, "deliveries"))
+@contextmanager
+def delivery_folders(
+    spark: SparkSession, data_dir: str, kinds: Sequence[str] = tuple(SUFFIXES)
+) -> Iterator[dict[int, str]]:
+    """The archived deliveries, restored as folders of Latin-1 files for the length of a block."""
+    with ScratchFolder(spark, "deliveries") as folder:
+        yield restore_deliveries(*archive(spark, data_dir), f"{folder}/restored", kinds)
+
+
+def archived_names(folders: dict[int, str]) -> dict[int, str]:
+    """Names for restored deliveries that, unlike their folders, are the same in every run."""
+    return {delivery_id: str(delivery_id) for delivery_id in folders}

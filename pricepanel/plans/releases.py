@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricepanel.jobs.importing import import_deliveries, scan_releases
+from pricepanel.jobs.importing import NothingToImport, import_deliveries, scan_releases
 from pricepanel.operators import deliveries, parsing
-from pricepanel.plans.inputs import archive, delivery_folders
+from pricepanel.plans.inputs import archive, archived_names, delivery_folders
+from pricepanel.runtime.session import small_frame
 from pricepanel.runtime.workspace import new_folder
 from pricepanel.sources.archive import archived_file_id
-from pricepanel.sources.releases import Release, list_releases
+from pricepanel.sources.panel import SUMMARY
+from pricepanel.sources.releases import Releases
 from pricepanel.sources.stored import StoredTable
 from pricepanel.sources.tables import read_table
 
@@ -38,12 +40,12 @@ def duplicate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed quotations in all dated quote files, read from the files themselves."""
-    return scan_releases(spark, _restored_releases(spark, data_dir), "quotes")
+    return _scanned(spark, data_dir, "quotes")
 
 
 def scan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone snapshots in all dated zone files, read from the files themselves."""
-    return scan_releases(spark, _restored_releases(spark, data_dir), "zones")
+    return _scanned(spark, data_dir, "zones")
 
 
 def union_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,9 +66,15 @@ def release_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the sound deliveries into a stored panel, and report what each period holds."""
     panel_dir = out_dir or new_folder(spark, "panel")
-    return import_deliveries(spark, delivery_folders(spark, data_dir), panel_dir).summary()
-
-
-def _restored_releases(spark: SparkSession, data_dir: str) -> list[Release]:
-    releases = list_releases(spark, delivery_folders(spark, data_dir))
-    return [release._replace(file_id=archived_file_id(release.file_name)) for release in releases]
+    with delivery_folders(spark, data_dir) as folders:
+        try:
+            panel = import_deliveries(spark, folders, panel_dir, names=archived_names(folders))
+        except NothingToImport:
+            return small_frame(spark, [], SUMMARY)
+    return panel.summary()
+
+
+def _scanned(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    with delivery_folders(spark, data_dir, [kind]) as folders:
+        rows = scan_releases(Releases(spark, folders), kind)
+    return rows.withColumn("file_id", archived_file_id("file_name")).drop("file_name")

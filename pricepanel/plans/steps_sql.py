@@ -32,7 +32,7 @@ meanings(name, field) AS (
 SELECT field, unquoted AS raw, count(*) AS n_lines, text, price,
     field[1:5] IN ('sale_', 'rent_') AS is_price
 FROM cells JOIN meanings USING (name) JOIN ({DATED_FILES}) USING (file_id)
-WHERE kind = 'quotes' AND period IS NOT NULL GROUP BY ALL"""
+WHERE kind = 'quotes' GROUP BY ALL"""
 
 CLEANED_TEXTS = f"""
 SELECT field, raw, n_lines, text AS cleaned FROM ({FIELD_SPELLINGS})

@@ -1,72 +1,61 @@
 """Restoring deliveries from the archive, which keeps them as a table of files and one of lines."""
 
-import re
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.operators.deliveries import SUFFIXES, file_periods
 from pricepanel.operators.joins import broadcast_if_small, shuffle_width
-from pricepanel.runtime.files import CONCURRENT_REQUESTS, Files
+from pricepanel.runtime.files import Files
+from pricepanel.runtime.session import side_by_side
 from pricepanel.sources.releases import ENCODING
 
-# A release with more lines than this is written by several tasks, as a folder of parts.
-MAX_FILE_LINES = 250_000
-
-MAX_FILES = 1_000_000
-_MAX_NAME_LENGTH = 200
+# File systems limit the length of a name. The id in front keeps a shortened one unique.
+_NAME_LENGTH = 200
 
 # Parts are named by a task number of five digits, and must sort by name.
 _MAX_TASKS = 100_000
 
 
 def restore_deliveries(
-    files: DataFrame, lines: DataFrame, folder: str, max_file_lines: int = MAX_FILE_LINES
+    files: DataFrame, lines: DataFrame, folder: str, kinds: Sequence[str] = tuple(SUFFIXES)
 ) -> dict[int, str]:
-    """Write each delivery as a folder of Latin-1 files under the new ``folder``.
+    """Write each delivery's releases of some ``kinds`` as Latin-1 files under the new ``folder``.
 
-    Returns the deliveries' folders by id. File names get their ``file_id`` in front and lose
-    the characters that are unsafe in a path.
+    Returns the deliveries' folders by id. Tasks write each release straight to its place, as a
+    folder of parts, so a large one is shared among them. Its name is the ``file_id`` and the
+    end of the archived name, without the characters that are unsafe in a path.
     """
-    listing = files.select("file_id", "delivery_id", "file_name").limit(MAX_FILES + 1).collect()
-    if len(listing) > MAX_FILES:
-        raise ValueError(f"restore at most {MAX_FILES} files at a time")
-    staging = f"{folder}/_staging"
-    _write_parts(files, lines, staging, max_file_lines)
-
-    system = Files(files.sparkSession, folder)
-    deliveries = {file.delivery_id: f"{folder}/{file.delivery_id}" for file in listing}
+    spark = files.sparkSession
+    ids, _ = side_by_side(
+        spark,
+        files.select("delivery_id").distinct().collect,
+        lambda: _write_parts(file_periods(files).where(F.col("kind").isin(*kinds)), lines, folder),
+    )
+    deliveries = {row.delivery_id: f"{folder}/delivery_id={row.delivery_id}" for row in ids}
+    system = Files(spark, folder)
     for path in deliveries.values():
         system.make_folder(path)
-
-    def put_in_place(file: Row) -> None:
-        staged = f"{staging}/file_id={file.file_id}"
-        parts = system.entries(staged)
-        safe_name = re.sub(r"[^A-Za-z0-9_.]", "-", file.file_name)[-_MAX_NAME_LENGTH:]
-        target = f"{deliveries[file.delivery_id]}/{file.file_id}~{safe_name}"
-        system.rename(parts[0].path if len(parts) == 1 else staged, target)
-
-    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
-        list(pool.map(put_in_place, listing))
     return deliveries
 
 
-def archived_file_id(restored_name: str) -> int:
-    """The archive's id of a file that :func:`restore_deliveries` wrote."""
-    return int(restored_name.partition("~")[0])
+def archived_file_id(restored_name: str) -> Column:
+    """From the named column, the archive's id of a file that :func:`restore_deliveries` wrote."""
+    return F.regexp_extract(restored_name, r"^release=(-?\d+)~", 1).cast("bigint")
 
 
-def _write_parts(files: DataFrame, lines: DataFrame, staging: str, max_file_lines: int) -> None:
-    large = lines.groupBy("file_id").count().where(f"count > {max_file_lines}")
-    heads = files.selectExpr("file_id", "concat(banner_line, '\\n', header_line) AS line_text")
-    place_if_large = F.expr("if(count IS NOT NULL, line_id, NULL)")
+def _write_parts(files: DataFrame, lines: DataFrame, folder: str) -> None:
+    safe_name = f"right(regexp_replace(file_name, '[^A-Za-z0-9_.]', '-'), {_NAME_LENGTH})"
+    place = ("file_id", "delivery_id", f"concat(file_id, '~', {safe_name}) AS release")
+    heads = files.selectExpr(*place, "concat(banner_line, '\\n', header_line) AS line_text")
+    bodies = lines.join(broadcast_if_small(files.selectExpr(*place)), "file_id")
     (
-        heads.unionByName(lines, allowMissingColumns=True)
-        .join(broadcast_if_small(large), "file_id", "left")
-        .repartitionByRange(min(shuffle_width(lines), _MAX_TASKS), "file_id", place_if_large)
-        .sortWithinPartitions("file_id", "line_id")
+        heads.unionByName(bodies, allowMissingColumns=True)
+        .repartitionByRange(min(shuffle_width(lines), _MAX_TASKS), "file_id", "line_id")
+        .sortWithinPartitions("delivery_id", "release", "line_id")
         # The text sink writes a string's bytes as they are.
-        .selectExpr("file_id", f"string(encode(line_text, '{ENCODING}')) AS value")
-        .write.partitionBy("file_id")
-        .text(staging)
+        .selectExpr("delivery_id", "release", f"string(encode(line_text, '{ENCODING}')) AS value")
+        .write.partitionBy("delivery_id", "release")
+        .text(folder)
     )

@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.calendar import Calendar, period_counts, temporal_split
+from pricepanel.operators.joins import computed_once
 from pricepanel.runtime.session import side_by_side
 from pricepanel.sources.stored import StoredTable
 
+SUMMARY = """
+    period int, n_quotes bigint, n_zones bigint, n_valid bigint, sum_sale_min double,
+    split string"""
+
 
 class Panel:
     """The tables under one folder. Partitioning by period lets forecasting skip old history."""
@@ -27,13 +32,22 @@ class Panel:
         )
 
     def add(self, quotes: DataFrame, snapshots: DataFrame) -> None:
-        """Put these rows in the place of whatever is stored for their periods."""
+        """Put these rows in the place of whatever is stored for their ``delivery`` and period."""
+        zones = self.zone_snapshots
         side_by_side(
             quotes.sparkSession,
-            lambda: self.load_periods(quotes),
-            lambda: self.zone_snapshots.replace_partitions(snapshots),
+            lambda: self.load_periods(_with_other_deliveries(quotes, self.quotations)),
+            lambda: zones.replace_partitions(_with_other_deliveries(snapshots, zones)),
         )
 
+    def exists(self) -> bool:
+        """Whether quotations have been stored."""
+        return bool(self.splits.notes())
+
+    def last_src_row(self) -> int:
+        """The highest ``src_row`` stored, or 0."""
+        return self.quotations.read().agg(F.max("src_row")).first()[0] or 0
+
     def replace_quotations(self, quotes: DataFrame) -> None:
         """Make ``quotes`` the stored quotations, and label their periods."""
         stored = self.quotations.replace(quotes).read()
@@ -81,3 +95,14 @@ class Panel:
         return totals.join(before, "period", "left").selectExpr(
             "period", "n_rows", "sum_sale_min", "split_before", "split AS split_after"
         )
+
+
+def _with_other_deliveries(rows: DataFrame, table: StoredTable) -> DataFrame:
+    """Add to ``rows`` what other deliveries have stored for the same periods."""
+    if not table.notes():
+        return rows
+    delivered = computed_once(rows.select("delivery", "period").distinct())
+    stored = table.read().where(F.col("period").isin(*Calendar.of(delivered).periods))
+    if "delivery" in stored.columns:
+        stored = stored.join(delivered, ["delivery", "period"], "left_anti")
+    return rows.unionByName(stored, allowMissingColumns=True)

@@ -1,125 +1,127 @@
 """Reading deliveries: folders of Latin-1 files, each a banner line, a header line and a body.
 
-Spark's CSV reader cannot skip a banner or follow a different header per file. So the first
-two lines of each file are fetched with the listing, and the bodies are read by the text
-source, which splits large files across tasks. A release too large to hand over as one file
-may be a folder of that name, whose parts make up the file in name order.
+Spark's CSV reader cannot skip a banner or follow a different header per file. So tasks read the
+files once with the text source, which splits large ones, and number the lines into a scratch
+table. Banners, headers and bodies all come from there, so what is loaded is what was validated.
+A release too large to hand over as one file may be a folder of that name, whose parts make up
+the file in name order.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+import re
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricepanel.functions.text import is_blank_line
 from pricepanel.operators.deliveries import SUFFIXES
-from pricepanel.operators.joins import BROADCAST_ROWS
-from pricepanel.runtime.files import CONCURRENT_REQUESTS, Entry, Files, literal_path
+from pricepanel.operators.joins import broadcast_if_small
+from pricepanel.runtime.files import Files, literal_path
 from pricepanel.runtime.session import small_frame
-from pricepanel.schema import RELEASE_FILES, RELEASE_LINES
+from pricepanel.runtime.workspace import ScratchTable
 
 ENCODING = "ISO-8859-1"
-_HEAD_LINES = 2
 
+# The folder and the name of a release, in its own path or that of one of its parts.
+_RELEASE_PATH = rf"(.*)/([^/]*(?:{'|'.join(map(re.escape, SUFFIXES.values()))}))(?:/[^/]*)?$"
+_PARTS = "path string, file_id bigint, delivery_id bigint, file_name string"
+# A block is the share of a part that one task reads.
+_BLOCK = ["path", "start"]
 
-class Part(NamedTuple):
-    """A physical file."""
 
-    path: str
-    uri: str
-    size: int
+class Releases:
+    """The quote and zone files in some folders. As a context, it frees their copy on leaving.
 
-
-class Release(NamedTuple):
-    """A file of a delivery. The first five fields are its row in a table of release files."""
-
-    file_id: int
-    delivery_id: int
-    file_name: str
-    banner_line: str
-    header_line: str
-    parts: Sequence[Part]
-
-
-def list_releases(spark: SparkSession, folders: Mapping[int, str]) -> list[Release]:
-    """Find the quote and zone files in the folders, in the order of delivery id and name."""
-    found = []
-    for delivery_id, folder in sorted(folders.items()):
-        files = Files(spark, folder)
-        entries = (e for e in files.entries(folder) if e.name.endswith(tuple(SUFFIXES.values())))
-        found += [(delivery_id, files, entry) for entry in entries]
-
-    def describe(file_id: int, delivery_id: int, files: Files, entry: Entry) -> Release:
-        pieces = files.entries(entry.path) if entry.is_folder else [entry]
-        parts = [Part(p.path, files.uri(p.path), p.size) for p in pieces if p.size]
-        head = files.first_lines(parts[0].path, _HEAD_LINES, ENCODING) if parts else ["", ""]
-        return Release(file_id, delivery_id, entry.name, *head, parts)
-
-    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
-        return list(pool.map(describe, range(1, len(found) + 1), *zip(*found)))
-
-
-def release_files(spark: SparkSession, releases: Sequence[Release]) -> DataFrame:
-    """The listed files as a table."""
-    return small_frame(spark, [release[:-1] for release in releases], RELEASE_FILES)
-
-
-def release_lines(spark: SparkSession, releases: Sequence[Release], kind: str) -> DataFrame:
-    """The body lines of the listed files of one kind, read in one pass and without a shuffle.
-
-    ``line_id`` is unique, and rises with the order of the files and the place in the file.
-    ``block`` names the input split that a line came from, and rises likewise.
+    ``files`` has a row for each, numbered by ``file_id`` in the order of delivery id and name.
     """
-    # A part's offset is where it would start if all parts were laid end to end.
-    paths, placed, offset = [], [], 0
-    for release in releases:
-        if release.file_name.endswith(SUFFIXES[kind]):
-            first_body_id = offset + _HEAD_LINES
-            for part in release.parts:
-                paths.append(literal_path(part.path))
-                placed.append((part.uri, release.file_id, offset, first_body_id))
-                offset += part.size + _HEAD_LINES
-    if not paths:
-        return small_frame(spark, [], f"{RELEASE_LINES}, block bigint")
-    schema = "file_path string, file_id bigint, offset bigint, first_body_id bigint"
-    owners = small_frame(spark, placed, schema)
-
-    # A later split owns the lines that begin after its start, and a line takes at least one
-    # byte, so ids counted from there never reach those of the next split.
-    block = "offset + if(start > 0, start + 1, 0)"
-    unlisted = "raise_error(concat('read a file that was not listed: ', file_path))"
-    return (
-        spark.read.text(paths)
-        .selectExpr("value", "_metadata.file_path", "_metadata.file_block_start AS start")
-        .withColumn("place", _place_in_run(F.xxhash64("file_path", "start")))
-        .join(F.broadcast(owners) if len(placed) <= BROADCAST_ROWS else owners, "file_path", "left")
-        .withColumn("block", F.expr(f"coalesce({block}, {unlisted})"))
-        .withColumn("line_id", F.expr("block + place"))
-        # Making the text depend on the id keeps later filters on it from running before the
-        # lines are counted.
-        .withColumn("body", F.expr("if(line_id >= first_body_id, binary(value), NULL)"))
-        .where("body IS NOT NULL")
-        .select("line_id", "file_id", F.decode("body", ENCODING).alias("line_text"), "block")
-    )
-
 
-def _place_in_run(key: Column) -> Column:
-    """Count from 0 along each run of successive rows that have the same key."""
+    def __init__(self, spark: SparkSession, folders: Mapping[int, str]):
+        paths = sorted({literal_path(str(folder)) for folder in folders.values()})
+        text = spark.read.text(paths, recursiveFileLookup=True)
+        self._copy = ScratchTable(_numbered_lines(text), spark)
+        parts = _parts(spark, folders, text.inputFiles())
+        blocks = broadcast_if_small(_blocks(self._copy.read(), parts))
+        self._lines = self._copy.read().join(blocks, _BLOCK).selectExpr(
+            "filled + shift AS line_id",
+            "file_id",
+            "line_text",
+            "if(opens_file, place - first_place, 2) AS place",
+            "lines_before",
+        )
+        heads = self._lines.where("place < 2").groupBy("file_id").agg(
+            F.expr("max(if(place = 0, line_text, '')) AS banner_line"),
+            F.expr("max(if(place = 1, line_text, '')) AS header_line"),
+            F.expr("max(lines_before) + count(line_id) + 1 AS first_line_id"),
+        )
+        names = parts.drop("path").distinct()
+        self.files = broadcast_if_small(names.join(heads, "file_id", "left").fillna(""))
+
+    def __enter__(self) -> "Releases":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._copy.remove()
+
+    def lines(self) -> DataFrame:
+        """The body lines other than blank ones, without a shuffle.
+
+        ``line_id`` is unique and rises with the order of the files. Within a file it counts up
+        from that file's ``first_line_id``.
+        """
+        body = self._lines.where("place >= 2 AND line_id IS NOT NULL")
+        return body.select("line_id", "file_id", "line_text")
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Within a block, ``place`` counts all lines and ``filled`` those that are not blank."""
+    path = F.col("_metadata.file_path")
+    # A filter on the path alone lets Spark skip stray files without opening them.
+    may_be_release = reduce(or_, (path.contains(suffix) for suffix in SUFFIXES.values()))
+    lines = text.where(may_be_release).select(
+        F.replace(path, F.lit(":///"), F.lit(":/")).alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("line_text"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    # The counter advances only where its branch is taken.
+    filled = F.when(~is_blank_line("line_text"), F.monotonically_increasing_id())
+    return lines.withColumn("filled", filled)
+
+
+def _parts(spark: SparkSession, folders: Mapping[int, str], paths: list[str]) -> DataFrame:
+    """The release of each path in Spark's listing, which also names the files without a line."""
+    deliveries = {}
+    for delivery_id, folder in folders.items():
+        uri = Files(spark, str(folder)).uri(str(folder)).replace(":///", ":/")
+        deliveries.setdefault(uri, []).append(delivery_id)
+    matches = filter(None, (re.match(_RELEASE_PATH, path.replace(":///", ":/")) for path in paths))
+    found = sorted(
+        (delivery_id, unquote(match[2]), match[0])
+        for match in matches
+        for delivery_id in deliveries.get(match[1], [])
+    )
+    ids = {}
+    rows = [(path, ids.setdefault(tuple(file), len(ids) + 1), *file) for *file, path in found]
+    return small_frame(spark, rows, _PARTS)
 
-    @F.arrow_udf("bigint")
-    def place_in_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        last_key, last_place = None, 0
-        for batch in filter(len, batches):
-            keys = batch.to_numpy()
-            rows = np.arange(len(keys))
-            run_starts = np.maximum.accumulate(np.where(keys != np.roll(keys, 1), rows, 0))
-            places = rows - run_starts
-            if keys[0] == last_key:
-                places[run_starts == 0] += last_place + 1
-            last_key, last_place = keys[-1], places[-1]
-            yield pa.array(places)
 
-    return place_in_run.asNondeterministic()(key)
+def _blocks(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """For each block, what turns its counters into places in the file and ids of lines."""
+    counted = lines.groupBy(*_BLOCK).agg(
+        F.min("place").alias("first_place"),
+        F.min("filled").alias("first_filled"),
+        F.count("filled").alias("n_filled"),
+    )
+    in_order = Window.orderBy("file_id", *_BLOCK)
+    lines_before = F.sum("n_filled").over(in_order) - F.col("n_filled")
+    return counted.join(parts, "path").select(
+        *_BLOCK,
+        "file_id",
+        "first_place",
+        (F.lag("file_id", 1, 0).over(in_order) != F.col("file_id")).alias("opens_file"),
+        lines_before.alias("lines_before"),
+        (lines_before + 1 - F.col("first_filled")).alias("shift"),
+    )

@@ -1,22 +1,42 @@
 """Reading and importing folders of release files. All their content is made up."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.jobs.importing import import_deliveries, scan_releases
+from pricepanel import cli
+from pricepanel.jobs.importing import NothingToImport, import_deliveries, scan_releases
+from pricepanel.operators import joins
+from pricepanel.plans import releases, steps
 from pricepanel.runtime.session import small_frame
-from pricepanel.schema import RELEASE_FILES
-from pricepanel.sources import releases
+from pricepanel.schema import RELEASE_FILES, RELEASE_LINES
 from pricepanel.sources.archive import restore_deliveries
-from pricepanel.sources.releases import list_releases
+from pricepanel.sources.releases import Releases
 from tests.builders import QUOTE_HEADER, ZONE_HEADER, quote_line, values, write_release
 from tests.comparison import assert_same_rows, rows_of
 
 
 def scan(spark, folder, kind="quotes"):
-    return scan_releases(spark, list_releases(spark, {1: str(folder)}), kind)
+    return scan_releases(Releases(spark, {1: str(folder)}), kind)
+
+
+@pytest.fixture
+def add(spark, tmp_path):
+    """Add to a panel some deliveries, each a name, a period and the prices of its lines."""
+    numbers = count()
+
+    def run(*deliveries):
+        folders = {}
+        for key, (_, period, *prices) in enumerate(deliveries):
+            folder = tmp_path / str(next(numbers))
+            write_release(folder, "A_ZONE.csv", period, "T;B;B1;Z1;'N'", header=ZONE_HEADER)
+            folders[key] = write_release(folder, "A_VALORI.csv", period, *map(quote_line, prices))
+        names = {key: delivery[0] for key, delivery in enumerate(deliveries)}
+        return import_deliveries(spark, folders, str(tmp_path / "panel"), add=True, names=names)
+
+    return run
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -46,7 +66,7 @@ def test_paths_may_hold_spaces_and_glob_characters(spark, tmp_path):
 def test_files_that_are_split_across_tasks_keep_their_order(
     spark, configure, monkeypatch, tmp_path, broadcast_rows
 ):
-    monkeypatch.setattr(releases, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     configure(
         {
             "spark.sql.files.maxPartitionBytes": "4000",
@@ -70,13 +90,14 @@ def test_a_large_archived_file_is_restored_in_parts_and_read_back_in_order(spark
         F.expr("if(id < 2000, 1L, 2L) AS file_id"),
         F.format_string(quote_line(low="%d"), "id").alias("line_text"),
     )
-    files = small_frame(spark, heads, RELEASE_FILES)
-    folder = restore_deliveries(files, lines, str(tmp_path), max_file_lines=100)[1]
+    files = small_frame(spark, [*heads, (3, 1, "A_ZONE.csv", "", "")], RELEASE_FILES)
+    folder = restore_deliveries(files, lines, str(tmp_path / "restored"), ["quotes"])[1]
 
-    large, small = sorted(Path(folder).glob("*.csv"))
-    assert len(list(large.glob("part-*"))) > 1
+    large, small = (sorted(own.glob("part-*")) for own in sorted(Path(folder).glob("*.csv")))
+    assert len(large) > 1
     body = [quote_line(low=n) for n in range(2000, 2010)]
-    assert small.read_text("latin-1").splitlines() == ["Semestre 2004/2", QUOTE_HEADER, *body]
+    text = "".join(part.read_text("latin-1") for part in small)
+    assert text.splitlines() == ["Semestre 2004/2", QUOTE_HEADER, *body]
     assert values(scan(spark, folder), "sale_min", by=["file_id", "row_no"]) == list(range(2010))
 
 
@@ -126,3 +147,47 @@ def test_later_deliveries_and_lines_count_as_loaded_later(spark, tmp_path):
     }
     stored = import_deliveries(spark, folders, str(tmp_path / "panel")).quotations.read()
     assert values(stored, "sale_min", by=["src_row"]) == [1, 2, 3, 4]
+
+
+def test_the_panel_stays_when_every_delivery_is_refused(spark, add, tmp_path):
+    panel = add(("north", 20041, 1, 2))
+    misdated = write_release(tmp_path / "misdated", "A_VALORI.csv", None, quote_line())
+    for command in ["import", f"--panel={tmp_path}/panel"], ["refresh", f"--out={tmp_path}"]:
+        with pytest.raises(SystemExit, match="bad_banner"):
+            cli.run(spark, [*command, "--deliveries", misdated])
+    assert values(panel.summary(), "period", "n_quotes", "n_zones") == [(20041, 2, 1)]
+    assert values(panel.deliveries.read(), "status") == ["bad_banner"]
+
+
+def test_an_added_delivery_replaces_only_its_own_rows_and_counts_as_loaded_last(add):
+    add(("north", 20041, 1, 2), ("south", 20041, 3))
+    add(("south", 20042, 4))
+    panel = add(("north", 20041, 5))
+    stored = panel.quotations.read()
+    assert values(stored, "sale_min", by=["src_row"]) == [3, 4, 5]
+    assert len(set(values(stored, "src_row"))) == 3
+    assert values(panel.summary(), "n_quotes", "n_zones", by=["period"]) == [(2, 2), (1, 1)]
+
+
+def test_an_added_delivery_may_not_leave_a_gap(add):
+    add(("north", 20202, 1))
+    with pytest.raises(NothingToImport, match="missing_period"):
+        add(("north", 20212, 2))
+    panel = add(("north", 20212, 2), ("south", 20211, 3), ("west", 20231, 4))
+    assert panel.calendar().periods == (20202, 20211, 20212)
+
+
+def test_spellings_in_an_undated_file_are_reported_too(spark, tmp_path):
+    files = small_frame(spark, [(1, 1, "A_VALORI.csv", "Listino", "Prov;Compr_min")], RELEASE_FILES)
+    files.write.parquet(str(tmp_path / "release_files.parquet"))
+    lines = small_frame(spark, [(1, 1, " AA ;1.650,5")], RELEASE_LINES)
+    lines.write.parquet(str(tmp_path / "release_lines.parquet"))
+    assert steps.parse_prices(spark, tmp_path).collect() == [("sale_min", "1.650,5", 1, 1650.5)]
+    assert steps.clean_text(spark, tmp_path).collect() == [("province", " AA ", 1, "AA")]
+
+
+def test_an_import_leaves_no_copy_in_the_shared_folder(spark, awkward_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert releases.import_releases(spark, awkward_dir, str(tmp_path)).count()
+    assert set(shared.iterdir()) == before

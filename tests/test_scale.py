@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pricepanel.operators import joins, ranking
 from pricepanel.operators.parsing import parse_quotes
 from pricepanel.operators.serving import last_two_quotes
-from pricepanel.plans import evaluation, features, valuation
+from pricepanel.plans import evaluation, features, valuation, zones
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.releases import list_releases, release_files, release_lines
+from pricepanel.sources.releases import Releases
 from tests.builders import quote, quote_line, quotes, semester, values, write_release
 from tests.comparison import assert_same_rows, rows_of
 
@@ -126,9 +126,38 @@ def test_valuation_uses_only_equality_joins_and_scores_once(spark, small_dir, fi
 
 
 def test_release_files_are_parsed_without_a_shuffle(spark, tmp_path, final_plan):
-    found = list_releases(spark, {1: write_release(tmp_path, "A_VALORI.csv", 20041, quote_line())})
-    parsed = parse_quotes(release_files(spark, found), release_lines(spark, found, "quotes"))
-    assert "ShuffleQueryStage" not in final_plan(parsed)
+    found = Releases(spark, {1: write_release(tmp_path, "A_VALORI.csv", 20041, quote_line())})
+    plan = final_plan(parse_quotes(found.files, found.lines()))
+    assert "ShuffleQueryStage" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "most"),
+    [
+        (valuation.value_properties, "quotations", 3),
+        (features.baseline_features, "quotations", 3),
+        (zones.town_zones, "zone_snapshots", 1),
+    ],
+)
+def test_large_tables_are_scanned_few_times(spark, small_dir, query, table, most):
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return [latest.apply(n) for n in range(latest.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    query(spark, small_dir).collect()
+    store, n_scans = spark._jsparkSession.sharedState().statusStore(), 0
+    for execution_id in {execution.executionId() for execution in executions()} - earlier:
+        nodes = store.planGraph(execution_id).allNodes()
+        n_scans += sum(f"/{table}.parquet" in nodes.apply(n).desc() for n in range(nodes.size()))
+    assert 0 < n_scans <= most
+
+
+def test_encodings_too_large_to_broadcast_give_the_same_features(spark, awkward_dir, monkeypatch):
+    expected = rows_of(features.baseline_features(spark, awkward_dir))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert_same_rows(rows_of(features.baseline_features(spark, awkward_dir)), expected)
 
 
 def test_forecasting_does_not_open_the_files_of_old_periods(spark, tmp_path):
