@@ -6,26 +6,26 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricepanel.jobs import training
-from pricepanel.jobs.importing import import_deliveries
-from pricepanel.jobs.publishing import publish_forecast
+from pricepanel.jobs.cataloguing import publish_catalog
+from pricepanel.jobs.importing import NothingToImport, import_deliveries
+from pricepanel.jobs.publishing import draft_forecast, publish_forecast
 from pricepanel.jobs.refresh import refresh
 from pricepanel.ml import baseline, quantile
 from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import QuantileModel
 from pricepanel.operators.calendar import Timeline
-from pricepanel.operators.estimates import lookup_estimates
+from pricepanel.operators.estimates import edition_changes, lookup_estimates
 from pricepanel.operators.features import training_features
 from pricepanel.operators.valuation import Market, value_properties
 from pricepanel.runtime.session import build_session
 from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import APP_SELECTIONS, VALUATION_REQUESTS
-from pricepanel.sources.edition import load_edition
+from pricepanel.sources.edition import empty_edition, live_or_empty, load_edition
 from pricepanel.sources.panel import Panel
 
-_REPORT_ROWS = 200
-
 _OPTIONS = {
     "deliveries": dict(nargs="+", help="folders of release files; later ones win over earlier"),
     "panel": dict(help="folder of the stored quotation, zone and split tables"),
@@ -39,8 +39,8 @@ _OPTIONS = {
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Validate deliveries and rebuild the panel from the sound ones."""
-    deliveries = dict(enumerate(args.deliveries, 1))
-    return import_deliveries(spark, deliveries, args.panel, args.add).summary()
+    folders, names = _deliveries(args)
+    return import_deliveries(spark, folders, args.panel, args.add, names).summary()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -60,15 +60,35 @@ def _train_baseline(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Estimate next semester's prices and publish them."""
-    panel, model = Panel(spark, args.panel), QuantileModel.load(spark, args.model)
+    panel, model = Panel(spark, args.panel), QuantileModel.load(args.model)
     tables = panel.quotations.read(), panel.zone_snapshots.read()
     edition = publish_forecast(*tables, panel.calendar(), model, args.edition, args.build_date)
     return edition.manifest
 
 
+def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Draft the next edition without publishing it, and write how it differs from the live one."""
+    panel, model = Panel(spark, args.panel), QuantileModel.load(args.model)
+    tables = panel.quotations.read(), panel.zone_snapshots.read()
+    draft = draft_forecast(*tables, panel.calendar(), model, args.edition)
+    live = live_or_empty(spark, args.edition)
+    edition_changes(live.estimates, draft.edition.estimates).write.parquet(args.out)
+    return spark.read.parquet(args.out).groupBy("change").count()
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the zones, types and conditions that can be requested, and the app's menus."""
+    edition = load_edition(spark, args.edition) if args.edition else empty_edition(spark)
+    catalog = publish_catalog(Panel(spark, args.panel), edition, args.out)
+    listing = catalog.listing(edition.estimates)
+    if args.town:
+        return listing.where(F.col("town_key") == F.upper(F.lit(args.town)))
+    return listing.groupBy("type_code", "type_name").agg(F.count("*").alias("n_zones"))
+
+
 def _value(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Value a table of requests into a new Parquet folder."""
-    model = QuantileModel.load(spark, args.model)
+    model = QuantileModel.load(args.model)
     requests = spark.read.schema(VALUATION_REQUESTS).parquet(args.requests)
     market = Market.around(requests, Panel(spark, args.panel).quotations.read(), model.max_lag_gap)
     value_properties(requests, market, model).write.parquet(args.out)
@@ -85,14 +105,22 @@ def _look_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Import, retrain unless a model is given, and publish."""
-    model = QuantileModel.load(spark, args.model) if args.model else None
-    deliveries = dict(enumerate(args.deliveries, 1))
-    edition = refresh(spark, deliveries, model, args.out, args.build_date, Settings(args.rounds))
+    model = QuantileModel.load(args.model) if args.model else None
+    folders, names = _deliveries(args)
+    settings = Settings(args.rounds)
+    edition = refresh(spark, folders, model, args.out, args.build_date, settings, names)
     if edition is None:
         raise SystemExit("nothing was published: fewer than two periods were imported")
     return edition.manifest
 
 
+def _deliveries(args: argparse.Namespace) -> tuple[dict[int, str], dict[int, str]]:
+    if args.names and len(args.names) != len(args.deliveries):
+        raise SystemExit("give one name for each delivery")
+    names = args.names or [folder.rstrip("/") for folder in args.deliveries]
+    return dict(enumerate(args.deliveries, 1)), dict(enumerate(names, 1))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricepanel")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -100,15 +128,20 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job: Callable, *options: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         own.set_defaults(job=job)
+        own.add_argument("--show", type=int, default=200, help="most report rows to print")
         for option in options:
             own.add_argument(f"--{option}", required=True, **_OPTIONS[option])
         return own
 
     load = command("import", _import, "deliveries", "panel")
-    load.add_argument("--add", action="store_true", help="replace only the delivered periods")
+    load.add_argument("--add", action="store_true", help="replace only what is delivered again")
     train = command("train", _train, "panel", "model")
     train_baseline = command("train-baseline", _train_baseline, "panel", "model")
     forecast = command("forecast", _forecast, "panel", "model", "edition")
+    command("preview", _preview, "panel", "model", "edition", "out")
+    catalog = command("catalog", _catalog, "panel", "out")
+    catalog.add_argument("--edition", **_OPTIONS["edition"])
+    catalog.add_argument("--town", help="report this town's zones and types")
     command("value", _value, "panel", "model", "requests", "out")
     command("look-up", _look_up, "edition", "selections", "out")
     update = command("refresh", _refresh, "deliveries", "out")
@@ -117,13 +150,21 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--rounds", type=int, default=kind.SETTINGS.rounds, help="trees per model")
     for own in forecast, update:
         own.add_argument("--build-date", type=date.fromisoformat, help="default: today")
+    for own in load, update:
+        own.add_argument("--names", nargs="+", help="a lasting name per delivery; default: folder")
     return parser
 
 
 def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
     """Run a command in an existing session and return its short report."""
-    args = _parser().parse_args(argv)
-    return args.job(spark, args)
+    return _report(spark, _parser().parse_args(argv))
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    try:
+        return args.job(spark, args)
+    except NothingToImport as reason:
+        raise SystemExit(str(reason)) from reason
 
 
 def main() -> None:
@@ -132,5 +173,5 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricepanel").setLevel(logging.INFO)
     with build_session() as spark:
-        report = args.job(spark, args)
-        report.orderBy(report.columns[0]).show(_REPORT_ROWS, truncate=False)
+        report = _report(spark, args)
+        report.orderBy(*report.columns).show(args.show, truncate=False)

@@ -9,9 +9,8 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.catalog import zone_directory
 from pricepanel.operators.estimates import estimate_table
 from pricepanel.operators.serving import next_period_features
-from pricepanel.runtime.session import side_by_side, small_frame
-from pricepanel.schema import ZONE_SNAPSHOTS
-from pricepanel.sources.edition import Edition, publish_edition
+from pricepanel.runtime.session import side_by_side
+from pricepanel.sources.edition import Draft, Edition, draft_edition, live_or_empty
 
 
 def forecast(quotes: DataFrame, calendar: Calendar, model: QuantileModel) -> DataFrame:
@@ -28,11 +27,25 @@ def publish_forecast(
     folder: str,
     build_date: date | None = None,
 ) -> Edition:
-    """Replace the edition in ``folder``. Without ``snapshots`` its zone directory is empty."""
+    """Replace the edition in ``folder`` with that of :func:`draft_forecast`."""
+    return draft_forecast(quotes, snapshots, calendar, model, folder, build_date).publish()
+
+
+def draft_forecast(
+    quotes: DataFrame,
+    snapshots: DataFrame | None,
+    calendar: Calendar,
+    model: QuantileModel,
+    folder: str,
+    build_date: date | None = None,
+) -> Draft:
+    """Write a new edition beside the live one. Without ``snapshots`` it keeps that one's zones."""
     spark = quotes.sparkSession
-    if snapshots is None:
-        snapshots = small_frame(spark, [], ZONE_SNAPSHOTS)
-    estimates, directory = side_by_side(
-        spark, lambda: forecast(quotes, calendar, model), lambda: zone_directory(snapshots)
-    )
-    return publish_edition(estimates, directory, calendar, folder, build_date)
+
+    def directory() -> DataFrame:
+        if snapshots is None:
+            return live_or_empty(spark, folder).directory
+        return zone_directory(snapshots)
+
+    tables = side_by_side(spark, lambda: forecast(quotes, calendar, model), directory)
+    return draft_edition(*tables, calendar, folder, build_date)

@@ -9,7 +9,7 @@ from pricepanel.functions.text import strip
 from pricepanel.operators.joins import hot_keys, lookup
 from pricepanel.operators.ranking import number_rows
 from pricepanel.runtime.workspace import materialize
-from pricepanel.schema import CONDITIONS, DEFAULT_CONDITION, ESTIMATE_COLUMNS
+from pricepanel.schema import CONDITIONS, DEFAULT_CONDITION, ESTIMATE_COLUMNS, SERIES
 
 MENU_PATH = ("town", "zone_code", "type_name")
 
@@ -40,6 +40,30 @@ def estimate_table(scored: DataFrame) -> DataFrame:
     )
 
 
+def edition_changes(old: DataFrame, new: DataFrame, sharp_percent: int = 10) -> DataFrame:
+    """The series that ``appeared`` in the new estimates, ``vanished``, or ``moved`` sharply.
+
+    A move is one of more than ``sharp_percent`` of the old midpoint, either way. Names are the
+    new edition's, or the old one's for a series that vanished; renaming alone is no change.
+    """
+    published = F.struct(*MENU_PATH, "last_period", "est_mid")
+    sides = old.select(*SERIES, published.alias("old")), new.select(*SERIES, published.alias("new"))
+    is_sharp = f"abs(new.est_mid - old.est_mid) * 100 > old.est_mid * {sharp_percent}"
+    change = f"""CASE WHEN old IS NULL THEN 'appeared' WHEN new IS NULL THEN 'vanished'
+        WHEN {is_sharp} THEN 'moved' END"""
+    compared = sides[0].join(sides[1], list(SERIES), "full").selectExpr(
+        *SERIES,
+        f"{change} AS change",
+        *(f"coalesce(new, old).{name} AS {name}" for name in MENU_PATH),
+        "old.last_period AS old_last_period",
+        "new.last_period AS new_last_period",
+        "old.est_mid AS old_mid",
+        "new.est_mid AS new_mid",
+        "try_divide(new.est_mid - old.est_mid, old.est_mid) AS relative_change",
+    )
+    return compared.where("change IS NOT NULL")
+
+
 def lookup_estimates(selections: DataFrame, estimates: DataFrame) -> DataFrame:
     """Answer each selection with the estimate that matches it exactly, and scale by its area.
 

@@ -5,17 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.jobs.publishing import forecast, publish_forecast
+from pricepanel.jobs import cataloguing
+from pricepanel.jobs.importing import NothingToImport
+from pricepanel.jobs.publishing import draft_forecast, forecast, publish_forecast
 from pricepanel.jobs.refresh import refresh
 from pricepanel.ml import diagnostics
 from pricepanel.ml.quantile import QuantileModel, constant_changes, price_estimates
 from pricepanel.operators import estimates
-from pricepanel.operators.calendar import Calendar, Timeline
+from pricepanel.operators.calendar import Calendar, Timeline, TooFewPeriods
 from pricepanel.operators.catalog import zone_directory
 from pricepanel.operators.features import lagged_observations
 from pricepanel.operators.serving import fresh_series
 from pricepanel.plans.features import next_period_features
 from pricepanel.plans.inputs import (
+    archived_names,
     calendar_and_model,
     delivery_folders,
     quotations,
@@ -24,8 +27,9 @@ from pricepanel.plans.inputs import (
 )
 from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.runtime.workspace import new_folder
-from pricepanel.schema import ESTIMATE_COLUMNS, ESTIMATES, SERIES
-from pricepanel.sources.edition import Edition, load_edition
+from pricepanel.schema import ESTIMATE_COLUMNS, SERIES
+from pricepanel.sources.edition import Edition, draft_edition, empty_edition, load_edition
+from pricepanel.sources.panel import Panel
 from pricepanel.sources.tables import read_table
 
 
@@ -107,17 +111,46 @@ def multi_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw release files to published estimates, keeping the stored models."""
-    folders, model = side_by_side(
-        spark, lambda: delivery_folders(spark, data_dir), lambda: stored_model(spark, data_dir)
-    )
-    return _refreshed(spark, folders, model, out_dir)
+    folder = out_dir or new_folder(spark, "refresh")
+    return _refreshed_estimates(spark, data_dir, stored_model(spark, data_dir), folder)
 
 
 def refresh_with_retraining(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Go from raw release files to published estimates, with newly trained models."""
-    return _refreshed(spark, delivery_folders(spark, data_dir), None, out_dir)
+    return _refreshed_estimates(spark, data_dir, None, out_dir or new_folder(spark, "refresh"))
+
+
+def publish_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Go from raw release files to the catalogue of what can be requested, and list it."""
+    folder = out_dir or new_folder(spark, "refresh")
+    try:
+        edition = _refreshed(spark, data_dir, stored_model(spark, data_dir), folder)
+    except NothingToImport:
+        return small_frame(spark, [], cataloguing.LISTING)
+    panel = Panel(spark, f"{folder}/panel")
+    catalog = cataloguing.publish_catalog(panel, edition, f"{folder}/catalog")
+    return catalog.listing(edition.estimates)
+
+
+def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that the newest period makes appear, vanish or move by over a tenth.
+
+    The edition as it stood a period earlier is published in a new folder, and the current one is
+    drafted beside it. The two are compared from their files, and the draft does not go live.
+    """
+    folder = new_folder(spark, "edition")
+    quotes, snapshots = quotations(spark, data_dir), zone_snapshots(spark, data_dir)
+    calendar, model = calendar_and_model(spark, data_dir)
+    earlier = Calendar(calendar.require_trend().periods[:-1])
+    try:
+        before = forecast(quotes.where(~calendar.among_latest(1)), earlier, model)
+    except TooFewPeriods:
+        before = empty_edition(spark).estimates
+    live = draft_edition(before, zone_directory(snapshots), earlier, folder).publish()
+    draft = draft_forecast(quotes, snapshots, calendar, model, folder)
+    return estimates.edition_changes(live.estimates, draft.edition.estimates)
 
 
 def _publish(
@@ -134,7 +167,17 @@ def _estimated_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _refreshed(
-    spark: SparkSession, folders: dict[int, str], model: QuantileModel | None, out_dir: str | None
+    spark: SparkSession, data_dir: str, model: QuantileModel | None, folder: str
+) -> Edition:
+    with delivery_folders(spark, data_dir) as folders:
+        edition = refresh(spark, folders, model, folder, names=archived_names(folders))
+    return edition or empty_edition(spark)
+
+
+def _refreshed_estimates(
+    spark: SparkSession, data_dir: str, model: QuantileModel | None, folder: str
 ) -> DataFrame:
-    edition = refresh(spark, folders, model, out_dir or new_folder(spark, "refresh"))
-    return edition.estimates if edition else small_frame(spark, [], ESTIMATES)
+    try:
+        return _refreshed(spark, data_dir, model, folder).estimates
+    except NothingToImport:
+        return empty_edition(spark).estimates

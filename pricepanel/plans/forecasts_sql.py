@@ -8,7 +8,7 @@ from pricepanel.plans.features_sql import (
 )
 from pricepanel.plans.quotations_sql import TARGET_PERIOD
 from pricepanel.plans.releases_sql import IMPORTED_LINES
-from pricepanel.plans.zones_sql import OUTER_SPACE, ZONE_DIRECTORY
+from pricepanel.plans.zones_sql import OUTER_SPACE, TOWN_ZONES, ZONE_DIRECTORY, ZONE_TYPES
 
 ESTIMATED_SERIES = f"""
 SELECT * REPLACE (
@@ -108,3 +108,36 @@ FROM (
 REFRESHED_ESTIMATES = f"""
 WITH quotations AS MATERIALIZED (SELECT * FROM ({IMPORTED_LINES}) WHERE kind = 'quotes')
 SELECT * FROM ({ESTIMATES}) WHERE (SELECT count(DISTINCT period) FROM quotations) >= 2"""
+
+EDITION_CHANGES = f"""
+WITH everything AS (FROM quotations),
+earlier AS MATERIALIZED (
+    WITH quotations AS (FROM everything WHERE period < (SELECT max(period) FROM everything))
+    FROM ({ESTIMATES}) WHERE (SELECT count(DISTINCT period) FROM quotations) >= 2),
+later AS MATERIALIZED (FROM ({ESTIMATES})),
+changed AS (
+    SELECT 'appeared' AS change, * FROM later ANTI JOIN earlier USING (zone_id, type_code, cond)
+    UNION ALL SELECT 'vanished', * FROM earlier ANTI JOIN later USING (zone_id, type_code, cond)
+    UNION ALL SELECT 'moved', later.* FROM later JOIN earlier USING (zone_id, type_code, cond)
+    WHERE 10 * later.est_mid NOT BETWEEN 9 * earlier.est_mid AND 11 * earlier.est_mid)
+SELECT zone_id, type_code, cond, change, changed.town, changed.zone_code, changed.type_name,
+    earlier.last_period AS old_last_period, later.last_period AS new_last_period,
+    earlier.est_mid AS old_mid, later.est_mid AS new_mid,
+    (later.est_mid - earlier.est_mid) / nullif(earlier.est_mid, 0) AS relative_change
+FROM changed
+LEFT JOIN earlier USING (zone_id, type_code, cond)
+LEFT JOIN later USING (zone_id, type_code, cond)"""
+
+CATALOG_LISTING = f"""
+WITH imported AS MATERIALIZED ({IMPORTED_LINES}),
+quotations AS MATERIALIZED (FROM imported WHERE kind = 'quotes'),
+zone_snapshots AS (FROM imported WHERE kind = 'zones'),
+counts AS (
+    SELECT zone_id, type_code, count(*) AS n FROM ({ESTIMATES})
+    WHERE (SELECT count(DISTINCT period) FROM quotations) >= 2 GROUP BY zone_id, type_code)
+SELECT town_key, z.position AS zone_position, zone_code, band, zone_id, zone_name,
+    coalesce(t.position, 0) AS type_position, t.period AS quoted_period, type_code, type_name,
+    conds, coalesce(n, 0) AS n_estimates
+FROM ({TOWN_ZONES}) z
+LEFT JOIN ({ZONE_TYPES}) t USING (zone_id)
+LEFT JOIN counts USING (zone_id, type_code)"""

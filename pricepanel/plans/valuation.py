@@ -2,14 +2,20 @@
 
 from functools import partial
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs.publishing import forecast
+from pricepanel.ml.baseline import RangeRegressor
 from pricepanel.operators import portfolios, valuation
+from pricepanel.operators.calendar import Timeline, select_split
 from pricepanel.operators.features import HISTORY_FEATURES
 from pricepanel.operators.valuation import Market, per_request
-from pricepanel.plans.inputs import market_and_model, quotations, valuation_requests
+from pricepanel.plans.inputs import market_and_model, quotations, stored_model, valuation_requests
+from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.workspace import new_folder
 from pricepanel.schema import CATEGORIES
+from pricepanel.sources.stored import Versions
 
 
 def resolve_zone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +65,24 @@ def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valuations(spark, data_dir).drop("portfolio_id")
 
 
+def value_without_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every locatable request priced by a newly fitted baseline, beside its ordinary estimate.
+
+    Both models are saved to ``out_dir`` as pipelines, and only the reloaded copies score.
+    """
+    quotes = quotations(spark, data_dir)
+    baseline = RangeRegressor().fit(select_split(quotes, Timeline.of(quotes), "train"))
+    baseline.set(baseline.outputPrefix, "base")
+    stages = {"quantiles": stored_model(spark, data_dir), "baseline": baseline}
+    with Versions(spark, out_dir or new_folder(spark, "pipelines")).adding() as version:
+        for name, stage in stages.items():
+            PipelineModel([stage]).save(f"{version.path}/{name}")
+    reloaded = (PipelineModel.load(f"{version.path}/{name}") for name in stages)
+    return valuation.value_without_history(valuation_requests(spark, data_dir), quotes, *reloaded)
+
+
 def portfolio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's estimated value, and how many of its properties could not be valued."""
     return portfolios.portfolio_totals(_valuations(spark, data_dir))
@@ -88,5 +112,8 @@ def _resolved_requests(spark: SparkSession, data_dir: str, market: Market) -> Da
 
 
 def _valuations(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = valuation_requests(spark, data_dir)
-    return valuation.value_properties(requests, *market_and_model(spark, data_dir))
+    requests, quotes = valuation_requests(spark, data_dir), quotations(spark, data_dir)
+    market, model = side_by_side(
+        spark, lambda: Market.around(requests, quotes), lambda: stored_model(spark, data_dir)
+    )
+    return valuation.value_properties(requests, market, model)

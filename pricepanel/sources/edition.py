@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
 from pricepanel.runtime.files import literal_path
-from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import ESTIMATES, MANIFEST, ZONE_DIRECTORY
-from pricepanel.sources.stored import Versions
+from pricepanel.sources.stored import Version, Versions
 
 
 class BrokenEdition(ValueError):
@@ -44,30 +44,55 @@ class Edition:
         )
 
 
-def publish_edition(
+@dataclass(frozen=True)
+class Draft:
+    """An edition written beside the live one. Readers do not see it until it is published."""
+
+    edition: Edition
+    _versions: Versions
+    _version: Version
+
+    def publish(self) -> Edition:
+        """Make this the live edition. Readers see its three files together or not at all."""
+        self._versions.complete(self._version)
+        return self.edition
+
+
+def draft_edition(
     estimates: DataFrame,
     directory: DataFrame,
     calendar: Calendar,
     folder: str,
     build_date: date | None = None,
-) -> Edition:
-    """Replace the edition in ``folder``. Readers see the three new files together or not at all."""
+) -> Draft:
+    """Write a new edition into ``folder``, leaving the live one as it is."""
     spark = estimates.sparkSession
     versions = Versions(spark, folder)
-    with versions.adding() as version:
-        side_by_side(
-            spark,
-            lambda: estimates.write.parquet(f"{version.path}/estimates"),
-            lambda: directory.write.parquet(f"{version.path}/zone_directory"),
-        )
-        manifest = {
-            "target_period": "{}/{}".format(*divmod(calendar.target, 10)),
-            "last_period": "{}/{}".format(*divmod(calendar.last, 10)),
-            "build_date": (build_date or date.today()).isoformat(),
-            "n_estimates": _estimates(spark, version.path).count(),
-        }
-        versions.files.write_json(f"{version.path}/manifest.json", manifest)
-    return _open(spark, version.path)
+    version = versions.begin()
+    side_by_side(
+        spark,
+        lambda: estimates.write.parquet(f"{version.path}/estimates"),
+        lambda: directory.write.parquet(f"{version.path}/zone_directory"),
+    )
+    manifest = {
+        "target_period": "{}/{}".format(*divmod(calendar.target, 10)),
+        "last_period": "{}/{}".format(*divmod(calendar.last, 10)),
+        "build_date": (build_date or date.today()).isoformat(),
+        "n_estimates": _estimates(spark, version.path).count(),
+    }
+    versions.files.write_json(f"{version.path}/manifest.json", manifest)
+    return Draft(_open(spark, version.path), versions, version)
+
+
+def live_or_empty(spark: SparkSession, folder: str) -> Edition:
+    """The current edition, unchecked, or an empty one if none has been published."""
+    version = Versions(spark, folder).newest()
+    return _open(spark, version.path) if version else empty_edition(spark)
+
+
+def empty_edition(spark: SparkSession) -> Edition:
+    """What there is before anything is published."""
+    return Edition(*(small_frame(spark, [], own) for own in (ESTIMATES, ZONE_DIRECTORY, MANIFEST)))
 
 
 def load_edition(spark: SparkSession, folder: str) -> Edition:

@@ -8,9 +8,12 @@ import pytest
 
 from pricepanel import cli
 from pricepanel.jobs import publishing
+from pricepanel.jobs.cataloguing import load_catalog
 from pricepanel.jobs.refresh import refresh
 from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import QuantileModel
+from pricepanel.operators.calendar import Calendar
+from pricepanel.plans import forecasts
 from pricepanel.schema import APP_SELECTIONS
 from pricepanel.sources.edition import BrokenEdition, load_edition
 from pricepanel.sources.stored import StoredTable
@@ -18,13 +21,16 @@ from tests.builders import (
     ZONE_HEADER,
     constant_nodes,
     frame,
+    quote,
     quote_line,
+    quotes,
     request,
     requests,
     semester,
     values,
     write_release,
 )
+from tests.comparison import assert_same_rows, rows_of
 
 BUILT = date(2030, 1, 2)
 
@@ -78,6 +84,23 @@ def test_an_edition_that_differs_from_its_manifest_is_refused(spark, model, tmp_
         load_edition(spark, str(tmp_path / "edition"))
 
 
+def test_estimates_published_alone_keep_the_zone_directory(spark, awkward_dir, tmp_path):
+    forecasts.forecast_all(spark, awkward_dir, str(tmp_path))
+    before = rows_of(load_edition(spark, str(tmp_path)).directory)
+    forecasts.lookup_estimates(spark, awkward_dir, str(tmp_path))
+    assert before
+    assert_same_rows(rows_of(load_edition(spark, str(tmp_path)).directory), before)
+
+
+def test_a_draft_is_not_live_until_it_is_published(spark, model, tmp_path):
+    refresh(spark, deliver(tmp_path / "in", 2), model, str(tmp_path))
+    folder, later = str(tmp_path / "edition"), quotes(spark, quote(20301), quote(20302))
+    draft = publishing.draft_forecast(later, None, Calendar.of(later), model, folder)
+    assert load_edition(spark, folder).manifest.first().last_period == "2020/2"
+    draft.publish()
+    assert load_edition(spark, folder).manifest.first().last_period == "2030/2"
+
+
 def test_one_period_is_imported_but_not_published(spark, model, tmp_path):
     assert refresh(spark, deliver(tmp_path / "in", 1), model, str(tmp_path)) is None
     assert (tmp_path / "panel").exists() and not (tmp_path / "edition").exists()
@@ -87,7 +110,7 @@ def test_retraining_saves_a_bundle_and_its_metrics(spark, tmp_path):
     deliveries = deliver(tmp_path / "in", 5)
     edition = refresh(spark, deliveries, None, str(tmp_path), settings=Settings(rounds=2))
     assert values(edition.estimates, "est_min", "est_mid", "est_max") == [(105, 153, 201)]
-    assert len(QuantileModel.load(spark, str(tmp_path / "model")).ensembles.models["q50_mid"]) == 3
+    assert len(QuantileModel.load(str(tmp_path / "model")).ensembles.models["q50_mid"]) == 3
     metrics = StoredTable(spark, str(tmp_path / "metrics")).read()
     assert values(metrics, "split", "n", "coverage") == [("test", 1, 1.0), ("val", 1, 1.0)]
 
@@ -107,7 +130,13 @@ def test_the_commands_chain_from_releases_to_answers(spark, tmp_path):
     assert run("train", "panel", "model", extra=["--rounds=1"]).count() == 2
     baseline = run("train-baseline", "panel", extra=["--rounds=1", f"--model={tmp_path}/b"])
     assert baseline.count() == 2
+    changes = run("preview", "panel", "model", "edition", extra=[f"--out={tmp_path}/p"])
+    assert changes.collect() == [("appeared", 1)]
     assert run("forecast", "panel", "model", "edition").first().target_period == "2022/2"
+    listed = run("catalog", "panel", "edition", extra=[f"--out={tmp_path}/c", "--town=città alta"])
+    assert values(listed, "zone_code", "type_name", "n_estimates") == [("B1", "Flats", 1)]
+    menu = load_catalog(spark, f"{tmp_path}/c").zone_options
+    assert values(menu, "label") == ["B1 — fascia B — OLD TOWN"]
     statuses = run("value", "panel", "model", "requests", "out")
     assert values(statuses, "status") == ["ok", "zone_not_found"]
     assert run("look-up", "edition", "selections", extra=[f"--out={tmp_path}/a"]).first().found

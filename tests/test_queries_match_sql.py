@@ -81,6 +81,8 @@ SQL = {
     forecasts.constant_quantile_forecast: forecasts_sql.CONSTANT_FORECAST,
     forecasts.multi_step_forecast: forecasts_sql.MULTI_STEP_FORECAST,
     forecasts.refresh_estimates: forecasts_sql.REFRESHED_ESTIMATES,
+    forecasts.edition_changes: forecasts_sql.EDITION_CHANGES,
+    forecasts.publish_catalog: forecasts_sql.CATALOG_LISTING,
     valuation.resolve_zone: valuation_sql.RESOLVED_ZONES,
     valuation.resolve_type: valuation_sql.RESOLVED_TYPES,
     valuation.recent_history: valuation_sql.RECENT_HISTORY,
@@ -128,6 +130,7 @@ NEED_TWO_PERIODS = {
     forecasts.export_manifest,
     forecasts.load_published,
     forecasts.lookup_estimates,
+    forecasts.edition_changes,
     valuation.value_properties,
     valuation.portfolio_totals,
     valuation.valuation_vs_published,

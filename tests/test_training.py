@@ -1,5 +1,6 @@
 """The training jobs at full size, checked by their loss and held-out accuracy."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -11,12 +12,14 @@ from pricepanel.ml.nodes import nodes_from_trees
 from pricepanel.ml.quantile import TARGETS, QuantileModel
 from pricepanel.operators.calendar import Calendar, Timeline
 from pricepanel.operators.features import training_features
-from pricepanel.plans import forecasts, training
+from pricepanel.plans import forecasts, training, valuation
 from pricepanel.plans.features_sql import BASELINE_FEATURES, ENCODED_QUOTES, TRAINING_FEATURES
 from pricepanel.plans.forecasts_sql import REFRESHED_ESTIMATES
 from pricepanel.plans.inputs import quotations
+from pricepanel.plans.valuation_sql import VALUATIONS
 from pricepanel.schema import ESTIMATE_COLUMNS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
+from tests.conftest import sample_dir
 
 pytestmark = pytest.mark.slow
 
@@ -61,18 +64,20 @@ def test_quantile_backtest_and_its_saved_bundle(spark, medium_dir, tmp_path):
         assert row.coverage >= 0.9 and row.mae <= 1.15 * row.no_change_mae
 
     quotes = quotations(spark, medium_dir)
-    estimates = forecast(quotes, Calendar.of(quotes), QuantileModel.load(spark, str(tmp_path)))
+    estimates = forecast(quotes, Calendar.of(quotes), QuantileModel.load(str(tmp_path)))
     assert estimates.agg(F.expr("bool_and(coalesce(est_min <= est_max, false))")).first()[0]
 
 
-def test_each_rolling_origin_trains_on_all_earlier_rows(spark, small_dir):
-    found = training.rolling_origin_backtest(spark, small_dir)
+def test_each_rolling_origin_trains_on_all_earlier_rows_and_is_accurate(spark):
+    large_dir = sample_dir("sf0.1")
+    found = training.rolling_origin_backtest(spark, large_dir)
     sql = f"""
         SELECT period, sum(count(*)) OVER (ORDER BY period) - count(*) AS n_train, count(*) AS n,
             {NO_CHANGE_MAE}
         FROM ({TRAINING_FEATURES}) GROUP BY period ORDER BY period DESC LIMIT 3"""
-    assert_matches_sql(found.drop("mae", "mape", "coverage"), sql, small_dir)
-    assert all(row.coverage >= 0.85 for row in found.collect())
+    assert_matches_sql(found.drop("mae", "mape", "coverage"), sql, large_dir)
+    for row in found.collect():
+        assert row.n >= 5000 and row.coverage >= 0.85 and row.mae <= 1.25 * row.no_change_mae
 
 
 def test_baseline_explains_most_of_the_variance(spark, small_dir):
@@ -85,19 +90,32 @@ def test_baseline_explains_most_of_the_variance(spark, small_dir):
     assert all(row.train_loss < row.start_loss / 4 for row in found.collect())
 
 
-def test_baseline_beats_the_zone_mean_on_held_out_periods(spark, small_dir, tmp_path):
-    predictions = training.predict_range(spark, small_dir, str(tmp_path))
+def test_baseline_beats_the_zone_mean_on_held_out_periods(spark, small_dir):
+    predictions = training.predict_range(spark, small_dir)
     sql = f"""
         SELECT src_row, split, zone_seen, (sale_min + sale_max) / 2 AS true_mid
         FROM ({BASELINE_FEATURES}) JOIN ({ENCODED_QUOTES}) USING (src_row) WHERE split <> 'train'"""
     assert_matches_sql(predictions.drop(*ESTIMATE_COLUMNS), sql, small_dir)
     errors = predictions.groupBy("split").agg(F.expr("avg(abs(est_mid - true_mid))")).collect()
 
-    backtest = training.backtest_range(spark, small_dir, str(tmp_path)).collect()
+    backtest = training.backtest_range(spark, small_dir).collect()
     assert {row.split: row.mae for row in backtest} == approx(dict(errors))
     assert all(row.mae < row.zone_mean_mae for row in backtest)
 
 
+def test_the_baseline_prices_every_located_request(spark, small_dir):
+    found = valuation.value_without_history(spark, small_dir)
+    columns = ["request_id", "status", *ESTIMATE_COLUMNS]
+    sql = f"SELECT {', '.join(columns)} FROM ({VALUATIONS}) WHERE status NOT LIKE '%not_found'"
+    assert_matches_sql(found.select(*columns), sql, small_dir)
+    rows = found.toPandas()
+    assert "no_history" in set(rows.status)
+    assert ((rows.base_min > 0) & (rows.base_min <= rows.base_max)).all()
+    assert rows.base_mid.tolist() == approx(((rows.base_min + rows.base_max) / 2).tolist())
+    level = np.log(rows.est_mid)
+    assert (np.log(rows.base_mid) - level).abs().mean() < (rows.te_zone - level).abs().mean()
+
+
 def test_retraining_changes_only_the_estimates(spark, small_dir):
     found = forecasts.refresh_with_retraining(spark, small_dir)
     sql = f"SELECT * EXCLUDE (est_min, est_mid, est_max) FROM ({REFRESHED_ESTIMATES})"
