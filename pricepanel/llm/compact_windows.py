@@ -7,6 +7,7 @@ for all of them at once (Feng and Deng, 2021; Peng, Wang and Deng, 2023).
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,8 +40,8 @@ class Windows(NamedTuple):
 
 def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
     """The hash of each run of ``shingle_words`` words, with A-Z in lower case."""
-    portions = [np.fromiter(map(xxhash.xxh3_64_intdigest, w), np.uint64) for w in lowered_words(text)]
-    words = np.concatenate([np.empty(0, np.uint64), *portions])
+    spellings = chain.from_iterable(lowered_words(text))
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     count = max(len(words) - shingle_words + 1, 0)
     tokens = words[:count].copy()
     for skip in range(1, shingle_words):

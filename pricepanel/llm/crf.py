@@ -76,7 +76,8 @@ def forward_backward(
         now /= now @ ones
     backward, pairs = np.ones_like(local), np.zeros_like(steps)
     for t in range(len(alive) - 1, 0, -1):
-        now, before = slice(bounds[t], bounds[t + 1]), slice(bounds[t - 1], bounds[t - 1] + alive[t])
+        now = slice(bounds[t], bounds[t + 1])
+        before = slice(bounds[t - 1], bounds[t - 1] + alive[t])
         ahead = local[now] * backward[now]
         message = ahead @ steps.T
         total = (forward[before] * message) @ ones

@@ -9,7 +9,7 @@ as counts and a spanning forest instead of pairs.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.components import Forest, connected_components
-from pricepanel.llm.shards import Batches, join_table, map_shards, numbers, runs, settle, whole
+from pricepanel.llm.shards import Batches, map_shards, numbers, runs, settle, whole
 from pricepanel.llm.small_world import SmallWorld
-from pricepanel.operators.joins import hot_keys, lookup
+from pricepanel.operators.joins import hot_keys, lookup, measured_lookup
 
 FIRST_BEAM = 16
 AUDIT_QUERIES = 256
@@ -64,7 +64,7 @@ def embedding_components(
         F.min("node").alias("scope_id"), F.ceil(F.count("*") / shard_rows).alias("shards")
     )
     routed = (
-        join_table(points, scopes, "scope", spread_by="node")
+        measured_lookup(points, scopes, ["scope"], spread_by=["node"])
         .withColumn("home", F.pmod(F.xxhash64("node"), "shards"))
         .withColumn("shard", F.explode(F.sequence("home", F.col("shards") - 1)))
         .selectExpr("scope_id", "shard", "shard != home AS visitor", "node", "copies", "embedding")
@@ -183,7 +183,7 @@ class Shard:
             return False
         roots, recalls = self._forest.roots(), []
         audited = self._random.permutation(len(queries))[:AUDIT_QUERIES]
-        truths = (close for block in self._close(queries[audited], self._vectors) for close in block)
+        truths = chain.from_iterable(self._close(queries[audited], self._vectors))
         for one, close in zip(audited, truths):
             if queries is self._vectors:
                 close[one] = False

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import keyed_rows, row_key, word_count
-from pricepanel.llm.shards import Batches, join_table, map_shards, numbers, settle, whole
+from pricepanel.llm.shards import Batches, map_shards, numbers, settle, whole
+from pricepanel.operators.joins import measured_lookup
 from pricepanel.operators.ranking import number_rows
 
 # A weight for a source, from its name and its position (from 1) by code point, null last.
@@ -77,7 +78,7 @@ def mix_plan(
     shards, most_blocks = (n or 0 for n in sources.agg(F.sum("blocks"), F.max("blocks")).first())
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    units = join_table(sizes, sources, "origin", spread_by="key").select(
+    units = measured_lookup(sizes, sources, ["origin"], spread_by=["key"]).select(
         "key", "doc_id", "size", "source", "position", "source_size", "target",
         F.floor(rate).alias("certain"), "blocks", (rate - F.floor(rate)).alias("chance"),
     )

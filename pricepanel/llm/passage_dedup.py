@@ -97,7 +97,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     empty table gives no rows.
     """
     found = repeated_passages(docs, passages)
-    marks = found.unionByName(found.selectExpr("source AS key").distinct(), allowMissingColumns=True)
+    sources = found.selectExpr("source AS key").distinct()
+    marks = found.unionByName(sources, allowMissingColumns=True)
     rows = with_spans(docs, marks, F.sort_array(F.collect_set("source.owner")).alias("sources"))
     return unwrapped(
         rows,
@@ -205,7 +206,8 @@ def _candidates(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray)
         """Where enough matches overlap on one side, and the region of each match or else -1."""
         starts, stops = (lanes + numbers(matches, side + end) for end in ("start", "stop"))
         low, high = covered(starts, stops, passages.votes)
-        low, high = covered(low // _GRID * _GRID, -((1 - passages.width - high) // _GRID) * _GRID, 1)
+        last_token = high + passages.width - 2
+        low, high = covered(low // _GRID * _GRID, (last_token // _GRID + 1) * _GRID, 1)
         region = np.searchsorted(low, stops) - 1
         return low, high, np.where(np.append(high, -1)[region] > starts, region, -1)
 
@@ -225,7 +227,9 @@ def _candidates(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray)
     )
 
 
-def _fully_shared(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
+def _fully_shared(
+    passages: Passages, matches: pa.RecordBatch, owners: np.ndarray
+) -> pa.RecordBatch:
     """Where every min-hash is shared, and not all are the earliest: then a match may go astray."""
     lanes = _lanes(owners)
     starts, stops = (lanes + numbers(matches, end) for end in ("start", "stop"))
@@ -295,4 +299,5 @@ def _compare(passages: Passages, owner: int, digest: int, text: bytes, offers: l
             yield owner, digest, *span, source, offer["source_digest"], jaccard, None
     for start in np.flatnonzero(doubtful & ~settled).tolist():
         wording = xxhash.xxh3_128_digest(tokens[start : start + width])
-        yield owner, digest, word_starts[start], token_stops[start + width], None, None, None, wording
+        span = word_starts[start], token_stops[start + width]
+        yield owner, digest, *span, None, None, None, wording

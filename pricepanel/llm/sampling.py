@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import text_bytes
-from pricepanel.llm.shards import join_table
+from pricepanel.operators.joins import measured_lookup
 from pricepanel.runtime.session import small_frame
 from pricepanel.runtime.workspace import ScratchTable
 
@@ -25,7 +25,8 @@ def labelled_sample(
         "draw", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).cast("double")
     )
     if balanced:
-        counted = join_table(tickets, labels.groupBy("label").count(), "label", spread_by="doc_id")
+        sizes = labels.groupBy("label").count()
+        counted = measured_lookup(tickets, sizes, ["label"], spread_by=["doc_id"])
         tickets = counted.selectExpr("doc_id", "label", "draw * count AS draw")
     drawn = F.broadcast(tickets.orderBy("draw", "doc_id").limit(max_rows))
     texts = docs.select("doc_id", text_bytes().alias("text")).join(drawn, "doc_id")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import keyed_rows, unwrapped
-from pricepanel.llm.shards import join_table, settle
-from pricepanel.operators.joins import lookup
+from pricepanel.llm.shards import settle
+from pricepanel.operators.joins import lookup, measured_lookup
 
 # From the weakest to the strongest, for events of one entry at one instant.
 ACTIONS = ("remove", "allow", "block")
@@ -104,7 +104,7 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         .selectExpr("visit", "segments", f"explode({hosts}) AS domain")
         .selectExpr("visit", f"explode({entries}) AS entry")
     )
-    return join_table(spelt, intervals, "entry", spread_by="visit").where(
+    return measured_lookup(spelt, intervals, ["entry"], spread_by=["visit"]).where(
         """action IS NOT NULL AND coalesce(valid_from <= visit.at, true)
         AND (valid_to IS NULL OR visit.at < valid_to)"""
     )

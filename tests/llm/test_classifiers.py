@@ -53,7 +53,8 @@ def test_words_of_switching_text_get_their_languages(spark, identifier):
 def test_the_filter_drops_only_texts_without_a_main_language(spark, identifier):
     rng = random.Random(3)
     thirds = " ".join(prose(rng, 20, lang) for lang in SYLLABLES)
-    docs = documents(spark, [prose(rng, 3, "cc"), f"{thirds} {prose(rng, 40)}", thirds, "1 + 1", None])
+    clear = [prose(rng, 3, "cc"), f"{thirds} {prose(rng, 40)}"]
+    docs = documents(spark, [*clear, thirds, "1 + 1", None])
     assert sorted(identifier.keep_identified(docs).collect()) == docs.take(2)
 
 

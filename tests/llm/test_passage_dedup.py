@@ -82,5 +82,6 @@ def test_no_run_of_fifty_words_survives_in_two_sample_documents(spark, medium_di
     for row in rows:
         words = row.text.split()
         for start in range(len(words) - 49):
-            assert holders.setdefault(hash(tuple(words[start : start + 50])), row.doc_id) == row.doc_id
+            run = hash(tuple(words[start : start + 50]))
+            assert holders.setdefault(run, row.doc_id) == row.doc_id
     assert 0 < sum(row.n_removed > 0 for row in rows) < len(rows) / 2

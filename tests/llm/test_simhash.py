@@ -74,7 +74,8 @@ def test_the_tree_prunes_most_comparisons():
     points = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
     tree = VantageTree(points, [Metric(2**32 - 1, 1)], 32)
     visits = tree.descend(points[:500], overlap=True)
-    assert sum(len(tree.leaves[leaf]) * len(asking) for leaf, asking in visits) < 0.02 * 500 * 50_000
+    comparisons = sum(len(tree.leaves[leaf]) * len(asking) for leaf, asking in visits)
+    assert comparisons < 0.02 * 500 * 50_000
 
 
 def test_a_long_chain_is_one_component(spark):

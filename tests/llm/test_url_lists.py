@@ -94,7 +94,7 @@ def test_against_replaying_the_lists(spark, monkeypatch, broadcast_rows):
     rng = random.Random(8)
     hosts, paths = ["a.test", "m.a.test", "x.m.a.test", "b.test"], ["", "/p", "/p/q", "/r"]
     history = [
-        (rng.randint(1, 28), rng.randrange(3), rng.choice("LM"), rng.choice(hosts), rng.choice(paths))
+        (rng.randint(1, 28), rng.randrange(3), *map(rng.choice, ["LM", hosts, paths]))
         for _ in range(70)
     ]
     visits = [(host, path, when) for host in hosts for path in paths for when in range(1, 29)]
@@ -108,7 +108,7 @@ def test_against_replaying_the_lists(spark, monkeypatch, broadcast_rows):
         ]
         return ["unlisted", "allowed", "blocked"][max(active, default=[0])[-1]]
 
-    lists = events(spark, *((name, h + p, ACTIONS[action], at) for at, action, name, h, p in history))
+    dated = [(name, host + path, ACTIONS[action], at) for at, action, name, host, path in history]
     pages = captures(spark, *((f"https://{host}{path}", when) for host, path, when in visits))
-    rows = judge_captures(pages, lists).orderBy("id").collect()
+    rows = judge_captures(pages, events(spark, *dated)).orderBy("id").collect()
     assert [row.verdict for row in rows] == [replay(*visit) for visit in visits]

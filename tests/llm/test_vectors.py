@@ -23,7 +23,8 @@ def unit(vectors):
 
 def index_of(matrix):
     rows, terms = matrix.nonzero()
-    return InvertedIndex(np.searchsorted(rows, np.arange(len(matrix) + 1)), terms, matrix[rows, terms])
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+    return InvertedIndex(offsets, terms, matrix[rows, terms])
 
 
 @pytest.mark.parametrize(
@@ -55,15 +56,19 @@ def test_a_weak_term_is_only_probed(monkeypatch):
 
 def test_shards_merge_to_the_exact_top(spark):
     vectors = np.random.default_rng(2).normal(size=(150, 2)).round(1)
-    rows = [(i, vector, None) for i, vector in enumerate([*vectors.tolist(), *UNUSABLE, [1e30, 0.0]])]
+    odd = [*UNUSABLE, [1e30, 0.0]]
+    rows = [(i, vector, None) for i, vector in enumerate([*vectors.tolist(), *odd])]
     table = small_frame(spark, [*rows, rows[0], rows[1], (None, [9.0, 9.0], 0)], EMBEDDINGS).select(
-        F.col("vec_id").alias("id"), quantised(F.col("embedding"), 2).alias("weights"), F.lit(0).alias("score")
+        F.col("vec_id").alias("id"),
+        quantised(F.col("embedding"), 2).alias("weights"),
+        F.lit(0).alias("score"),
     )
     found = top_k(table, table.where("id % 2 = 0"), 7, shard_postings=100)
     weights = np.floor(2 * vectors).astype(int)
     expected = []
     for query in range(0, 150, 2):
-        ranked = sorted((-score, i) for i, score in enumerate(weights @ weights[query]) if i != query)
+        scores = weights @ weights[query]
+        ranked = sorted((-score, i) for i, score in enumerate(scores) if i != query)
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(ranked[:7], 1)]
     assert sorted(found.collect()) == expected
     assert top_k(table.where("id < 3"), table.where("id = 0"), 7).count() == 2
@@ -72,7 +77,8 @@ def test_shards_merge_to_the_exact_top(spark):
 
 
 def test_nearest_vectors_match_sql(spark, small_dir):
-    sql = f"WITH embeddings AS (FROM '{small_dir}/embeddings.parquet') FROM ({queries_sql.NEAREST_VECTORS})"
+    table = f"embeddings AS (FROM '{small_dir}/embeddings.parquet')"
+    sql = f"WITH {table} FROM ({queries_sql.NEAREST_VECTORS})"
     assert_matches_sql(queries.nearest_vectors(spark, small_dir), sql, small_dir)
 
 
@@ -85,7 +91,8 @@ def test_links_against_brute_force(spark, shard_rows):
     vectors = np.vstack([apart, borderline, crowd, np.repeat(crowd[:2], 100, axis=0)])
     labels = np.arange(len(vectors)) % 2
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
-    table = small_frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), EMBEDDINGS)
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    table = small_frame(spark, rows, EMBEDDINGS)
     found = embedding_components(table, shard_rows=shard_rows).orderBy("vec_id").toPandas()
     degrees, components = linked.sum(axis=1) - 1, np.array(smallest_reachable(linked))
     assert (found.n_links <= degrees).all()
@@ -111,5 +118,6 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(4, [1.0, 1.0], None), (5, [1.0, 1.0], None), (None, [1.0, 1.0], 0)]
     table = small_frame(spark, rows, EMBEDDINGS).withColumns({"node": F.lit(0), "kept": F.lit(0)})
     alone = [(i, 0, i, True) for i in [3, 4, 5, *range(10, 10 + len(lonely))]]
-    assert sorted(embedding_components(table).collect()) == [(1, 1, 1, True), (2, 1, 1, False), *alone]
+    found = sorted(embedding_components(table).collect())
+    assert found == [(1, 1, 1, True), (2, 1, 1, False), *alone]
     assert embedding_components(table.where("false")).count() == 0
