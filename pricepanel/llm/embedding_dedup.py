@@ -137,10 +137,13 @@ class Shard:
         """
         asking = self._vectors if queries is None else queries
         while True:
-            query, member = self._hits(asking)
+            hits = self._hits(asking)
             if queries is None:
-                self._forest.link(query, member)
+                self._forest.link(*hits)
+                self._forest.link(*self._beyond_full_beams(asking, *hits))
                 query = member = np.arange(len(asking))
+            else:
+                query, member = np.hstack([hits, self._beyond_full_beams(asking, *hits)])
             if not self._widened(asking, query, member):
                 pairs = np.unique(self._forest.roots()[member] * len(asking) + query)
                 return pairs % len(asking), pairs // len(asking)
@@ -177,6 +180,21 @@ class Shard:
             hits.append(np.stack([query, member])[:, confirmed])
         return np.hstack(hits)
 
+    def _beyond_full_beams(
+        self, queries: np.ndarray, query: np.ndarray, member: np.ndarray
+    ) -> np.ndarray:
+        """A beam of nothing but hits may hide more, so its query is verified on the whole shard.
+
+        The result is a pair of query and root for each further component that it has a link in.
+        """
+        bounds, roots = run_bounds(query), self._forest.roots()
+        full, found = bounds[:-1][np.diff(bounds) >= self.beam], [np.empty(0, np.int64)]
+        for close in self._close(queries[query[full]], self._vectors):
+            some, full = full[: len(close)], full[len(close) :]
+            row, other = (close & (roots != roots[member[some], None])).nonzero()
+            found.append(np.unique(query[some][row] * len(roots) + roots[other]))
+        return np.stack(np.divmod(np.concatenate(found), len(roots)))
+
     def _widened(self, queries: np.ndarray, query: np.ndarray, member: np.ndarray) -> bool:
         """Audit the hits of some queries by brute force, and double the beam if they fail."""
         if self.beam >= len(self._vectors):

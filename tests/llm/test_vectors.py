@@ -111,6 +111,15 @@ def test_the_beam_widens_until_the_hardest_links_are_found():
     assert len(shard.touched(near)[0]) > 0.97 * np.count_nonzero(near @ vectors.T >= 0.55)
 
 
+def test_a_tight_crowd_does_not_hide_its_neighbours():
+    rng = np.random.default_rng(5)
+    centres = unit(np.array([[1, 0, 0], [1, 0.3, 0], [1, -0.6, 0]]))
+    vectors = unit(centres.repeat(100, axis=0) + rng.normal(size=(300, 3)) * 0.001)
+    shard = Shard(rng.permutation(vectors), np.ones(300, int), 0.93, recall=0)
+    assert sorted(np.unique_counts(shard.touched()[1]).counts) == [100, 200]
+    assert len(shard.touched(unit(np.array([[1, -0.2, 0]])))[1]) == 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     lonely = [*UNUSABLE, [0.0, 0.0], []] * 2 + [[1.0], [1.0, 1.0, 0.0]]
     rows = [(i, vector, 0) for i, vector in enumerate(lonely, 10)]
