@@ -13,6 +13,7 @@ from pricepanel.llm.crf import LanguageField, train_field, word_chains
 from pricepanel.llm.documents import keyed_rows, text_bytes, unwrapped
 from pricepanel.llm.sampling import labelled_sample
 from pricepanel.llm.shards import Batches
+from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.subwords import text_blocks
 
 UNDETERMINED = "und"
@@ -66,12 +67,16 @@ class LanguageIdentifier:
         and that language's probability as ``score``."""
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         return texts.where(F.lit(self.field is not None)).mapInArrow(
-            partial(_label_words, docs.sparkSession.sparkContext.broadcast(self.field)),
+            partial(_label_words, self._shared(docs)),
             "doc_id long, position long, word string, lang_pred string, score double",
         )
 
+    def _shared(self, docs: DataFrame) -> Broadcast:
+        ship_library(docs.sparkSession)
+        return docs.sparkSession.sparkContext.broadcast(self.field)
+
     def _guess(self, docs: DataFrame) -> Column:
-        field = docs.sparkSession.sparkContext.broadcast(self.field)
+        field = self._shared(docs)
 
         @F.arrow_udf("lang_pred string, score double")
         def guess_language(texts: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.arrays import offsets_of
 from pricepanel.llm.documents import text_bytes
 from pricepanel.llm.shards import Batches, settle
+from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.tokens import read_vocabulary, shared_tokenizer
 
 _SEQUENCES = pa.schema(
@@ -46,6 +47,7 @@ def token_sequences(
     docs: DataFrame, max_length: int, vocabulary_path: str | None = None
 ) -> DataFrame:
     """Each text as sequences: ``doc_id``, ``part`` from 0, ``n_tokens`` and packed ``tokens``."""
+    ship_library(docs.sparkSession)
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.arrays import mix
 from pricepanel.llm.documents import text_bytes
 from pricepanel.llm.sampling import labelled_sample
+from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.subwords import Bags, Spellings, Words, bucket_of, split_words, text_blocks
 
 GRAMS = (2, 3, 4)
@@ -85,6 +86,7 @@ class QualityClassifier:
         Every word of a text counts, and nothing is shuffled. A null or blank text is the zero
         vector and gets the score of the bias. Rows are scored one by one, whatever their ids.
         """
+        ship_library(docs.sparkSession)
         # The layers are linear, so each bucket's vector can go through the output layer first.
         logits = np.ascontiguousarray((self.vectors @ self.output).T)
         shared = docs.sparkSession.sparkContext.broadcast((logits, self.bias))

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shards import Batches, map_shards, shard_count
+from pricepanel.llm.shipping import ship_library
 
 SHARD_RECORDS = 1_000_000
 PACK_RECORDS = 500_000
@@ -33,6 +34,7 @@ def with_repeated_key(
     That field is a well-mixed 64-bit hash. ``records_per_byte`` of the column ``text`` is a
     rough figure that sizes the shards.
     """
+    ship_library(texts.sparkSession)
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = shard_count(texts, size * records_per_byte, SHARD_RECORDS)
     # A record's shard depends on its pack, so a task that is run again must form the same packs.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import run_bounds
+from pricepanel.llm.shipping import ship_library
 from pricepanel.operators.joins import shuffle_width
 from pricepanel.runtime.workspace import materialize
 
@@ -55,6 +56,7 @@ def map_shards(
     columns ``within``; there are about ``shards`` in all. They are dealt to tasks in turn, and
     tasks are not merged however few bytes they get, because the work on a shard is heavy.
     """
+    ship_library(rows.sparkSession)
     keys = [*within, "shard"]
     tasks = max(1, min(shards, shuffle_width(rows)))
     turn = F.col("shard").cast("long") + (F.hash(*within) if within else 0)

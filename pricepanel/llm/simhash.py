@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.components import Forest, connected_components
 from pricepanel.llm.documents import keyed_rows, lowered_words, text_bytes
 from pricepanel.llm.shards import Batches, map_shards, numbers, runs, settle, shard_count, whole
+from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.vantage_tree import ALL_BITS, Metric, VantageTree
 from pricepanel.operators.joins import hot_keys, lookup
 
@@ -81,6 +82,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             signed = np.array(prints, np.uint64).view(np.int64)
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": signed})
 
+    ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     return texts.mapInArrow(hash_texts, "doc_id long, fingerprint long")
 
@@ -112,6 +114,7 @@ def close_links(points: DataFrame, max_distance: int, shard_rows: int) -> DataFr
 
     ``points`` holds each ``fingerprint`` once, with the ``node`` that stands for it.
     """
+    ship_library(points.sparkSession)
     count = points.count()
     shards = shard_count(points, count, shard_rows)
     sample_size = min(shards * SAMPLE_PER_SHARD, MAX_SAMPLE) if shards > 1 else 0
