@@ -61,7 +61,7 @@ def test_quantile_backtest_and_its_saved_bundle(spark, medium_dir, tmp_path):
         FROM ({TRAINING_FEATURES}) WHERE split <> 'train' GROUP BY split"""
     assert_matches_sql(found.select(*found.columns[:4], "no_change_mae"), sql, medium_dir)
     for row in found.collect():
-        assert row.coverage >= 0.9 and row.mae <= 1.15 * row.no_change_mae
+        assert row.coverage >= 0.9 and row.mae <= 1.02 * row.no_change_mae
 
     quotes = quotations(spark, medium_dir)
     estimates = forecast(quotes, Calendar.of(quotes), QuantileModel.load(str(tmp_path)))
