@@ -1,6 +1,7 @@
 """NumPy helpers for the work inside a task."""
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 2**64)
@@ -16,7 +17,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the length of the array."""
-    is_bound = np.ones(len(values) + 1, bool)
+    is_bound = np.empty(len(values) + 1, bool)
+    is_bound[0] = is_bound[-1] = True
     np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
     return is_bound.nonzero()[0]
 
@@ -34,6 +36,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def binary_cells(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of an array as Arrow cells, one between every two bounds, without copying."""
+    buffers = (bounds * items.itemsize).astype(np.int32), items.view(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the smallest.
 

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import offsets_of
+from pricepanel.llm.arrays import offsets_of, run_bounds
 from pricepanel.llm.documents import text_bytes
 from pricepanel.llm.shards import Batches, settle
 from pricepanel.llm.shipping import ship_library
@@ -18,7 +20,7 @@ from pricepanel.llm.tokens import read_vocabulary, shared_tokenizer
 _SEQUENCES = pa.schema(
     {"doc_id": pa.int64(), "part": pa.int32(), "n_tokens": pa.int32(), "tokens": pa.binary()}
 )
-_SEQUENCES_AT_ONCE = 2048
+_BYTES_AT_ONCE = 2**23
 
 
 def pack_documents(
@@ -129,13 +131,11 @@ def _tokenise(vocabulary: Broadcast, max_length: int, batches: Batches) -> Batch
     width = tokenizer.dtype.itemsize
     step = max_length * width
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            if len(rows) >= _SEQUENCES_AT_ONCE:
-                yield pa.record_batch(list(zip(*rows)), _SEQUENCES)
-                rows = []
-            ids = tokenizer.encode(text.as_py().decode(errors="replace"))
-            for part, start in enumerate(range(0, max(len(ids), 1), step)):
-                tokens = ids[start : start + step]
-                rows.append((doc_id, part, len(tokens) // width, tokens))
-        yield pa.record_batch(list(zip(*rows)), _SEQUENCES)
+        portions = pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE
+        for portion in (batch[first:last] for first, last in pairwise(run_bounds(portions))):
+            rows, encoded = [], tokenizer.encode(portion["text"].to_pylist())
+            for doc_id, ids in zip(portion["doc_id"].to_pylist(), encoded):
+                for part, start in enumerate(range(0, max(len(ids), 1), step)):
+                    tokens = ids[start : start + step]
+                    rows.append((doc_id, part, len(tokens) // width, tokens))
+            yield pa.record_batch(list(zip(*rows)), _SEQUENCES)

@@ -2,23 +2,27 @@
 
 import base64
 import os
-import re
+import string
+from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from pricepanel.functions.text import WHITE_SPACE
+from pricepanel.llm.arrays import binary_cells, offsets_of
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The published pattern that cuts text into pieces before byte pairs are merged.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# That pattern always begins a new piece at a space that is next to a visible character.
-_PIECE_START = re.compile(r" (?:(?=\S)|(?<=\S ))")
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 40
-_CHARACTERS_AT_ONCE = 10_000
+# Text is always cut between a letter and a mark, so no word holds this.
+_SEPARATOR = "a!"
+_LONGEST_WORD = 10_000
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -33,33 +37,56 @@ def read_vocabulary(path: str | None = None) -> bytes:
 class Tokenizer:
     """Encodes text to ids packed as ``dtype``: two bytes each, or four for a large vocabulary.
 
-    Frequent words are remembered, which makes it several times faster and changes no id.
+    Each distinct word of a batch is encoded once, which is far faster and changes no id.
     A stretch of over 10,000 characters without a word break is encoded in slices.
     """
 
     def __init__(self, vocabulary: bytes):
         pairs = map(bytes.split, vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        self._separator_id = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "corpus",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={_SEPARATOR: self._separator_id},
         )
-        self.dtype = np.dtype("<u2" if max(ranks.values()) < 2**16 else "<u4")
-        self._after_space = _Memory(lambda word: self._encode(f" {word}"))
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        first, *words = _PIECE_START.split(text)
-        return self._encode(first) + b"".join(map(self._after_space.__getitem__, words))
+        self.dtype = np.dtype("<u2" if self._separator_id <= 2**16 else "<u4")
+        self._breaks = _piece_breaks()
+
+    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The packed ids of each of some UTF-8 texts."""
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        offsets = offsets_of([len(text) for text in texts])
+        if not len(data):
+            return [b""] * len(texts)
+        cuts = self._cuts(data, offsets)
+        words = binary_cells(data, cuts).dictionary_encode()
+        _, starts, packed = self._spell(words.dictionary).take(words.indices).buffers()
+        bounds = np.frombuffer(starts, np.int32, len(cuts))[cuts.searchsorted(offsets)]
+        return [packed[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids."""
         return self._encoding.decode(np.frombuffer(ids, self.dtype).tolist())
 
-    def _encode(self, text: str) -> bytes:
-        ids = []
-        for start in range(0, len(text), _CHARACTERS_AT_ONCE):
-            ids += self._encoding.encode_ordinary(text[start : start + _CHARACTERS_AT_ONCE])
-        return np.array(ids, self.dtype).tobytes()
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._breaks[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
+        cuts = is_cut.nonzero()[0]
+        for word in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD):
+            characters = np.flatnonzero(data[cuts[word] : cuts[word + 1]] & 0xC0 != 0x80)
+            is_cut[cuts[word] + characters[::_LONGEST_WORD]] = True
+        return is_cut.nonzero()[0]
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word, from one call for all of them."""
+        joined = _SEPARATOR.encode().join([*words.to_numpy(zero_copy_only=False), b""])
+        ids = self._encoding.encode_to_numpy(joined.decode(errors="replace"), allowed_special="all")
+        is_separator = ids == self._separator_id
+        ends = is_separator.nonzero()[0] - np.arange(len(words))
+        return binary_cells(ids[~is_separator].astype(self.dtype), np.append(0, ends))
 
 
 @lru_cache(maxsize=1)
@@ -68,15 +95,13 @@ def shared_tokenizer(vocabulary: bytes) -> Tokenizer:
     return Tokenizer(vocabulary)
 
 
-class _Memory(dict):
-    """The results of a function for the first short words that it was asked for."""
+def _piece_breaks() -> np.ndarray:
+    """For every two bytes, whether ``SPLIT_PATTERN`` is sure to begin a piece between them."""
 
-    def __init__(self, function):
-        super().__init__()
-        self._function = function
+    def among(characters: bytes) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters))
 
-    def __missing__(self, word: str) -> bytes:
-        result = self._function(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LENGTH and "\n" not in word:
-            self[word] = result
-        return result
+    letters, marks = among(string.ascii_letters.encode()), among(string.punctuation.encode())
+    spaces = among(string.whitespace.encode())
+    may_end_space = among(bytes(space.encode()[-1] for space in WHITE_SPACE))
+    return (np.outer(~may_end_space, spaces) | np.outer(letters, marks)).ravel()
