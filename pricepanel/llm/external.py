@@ -59,9 +59,11 @@ class SuffixQueue:
 
     def __init__(self, storage: Storage, capacities: np.ndarray, *, with_prefixes: bool):
         self._block_items, self._popped = storage.block_items, 0
-        self._tails = storage.zeros(len(capacities) + 1, capacities.dtype)
-        np.cumsum(capacities, dtype=capacities.dtype, out=self._tails[1:])
-        size = int(self._tails[-1])
+        self._heads = storage.zeros(len(capacities) + 1, capacities.dtype)
+        np.cumsum(capacities, dtype=capacities.dtype, out=self._heads[1:])
+        self._tails = storage.zeros(len(capacities), capacities.dtype)
+        self._tails[:] = self._heads[:-1]
+        size = int(self._heads[-1])
         self.suffixes = storage.zeros(size, capacities.dtype)
         self.suffixes.fill(_VACANT)
         self.prefixes = storage.zeros(size, capacities.dtype) if with_prefixes else None
@@ -78,6 +80,10 @@ class SuffixQueue:
         if prefixes is not None:
             self.prefixes[slots] = prefixes
 
+    def pushed(self, priority: int) -> slice:
+        """The slots of the tuples that a priority has got so far."""
+        return slice(int(self._heads[priority]), int(self._tails[priority]))
+
     def drain(self) -> Iterator[slice]:
         """Pop, again and again, the slots of the tuples that no later push can come before."""
         while len(ahead := self.suffixes[self._popped : self._popped + self._block_items]):

@@ -12,11 +12,12 @@ written and read in order; symbols are looked up through the operating system's
 
 import numpy as np
 
-from pricepanel.llm.arrays import run_bounds
+from pricepanel.llm.arrays import ranges, run_bounds
 from pricepanel.llm.external import Storage, SuffixQueue
 
 # The first tuple of a priority has no predecessor there; its prefix is worked out when popped.
 _UNKNOWN = -1
+_LONG_RUN = 4
 
 
 def sort_suffixes(data: np.ndarray, storage: Storage) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +45,8 @@ class _Level:
         self.repeats = self._array(self.size)
         self.counts = self._array(self.top + 1)
         self._classify(text)
-        self.stars = self._stars_among(np.arange(b.start, b.stop) for b in storage.blocks(self.size))
+        positions = (np.arange(block.start, block.stop) for block in storage.blocks(self.size))
+        self.stars = self._stars_among(positions)
 
     def sorted(self) -> tuple[np.ndarray, np.ndarray]:
         """All suffixes in order, and their common prefixes."""
@@ -155,7 +157,8 @@ class _Level:
             slots, own, shared = large + block.start, codes.take(large), None
             if order is not None:
                 continued = np.append(codes, self.index(-1)).take(large + 1) == own
-                shared = np.where(continued, ascending.prefixes.take(slots + 1, mode="clip"), _UNKNOWN)
+                with_next = ascending.prefixes.take(slots + 1, mode="clip")
+                shared = np.where(continued, with_next, _UNKNOWN)
             descending.push(self.top - own, ascending.suffixes.take(slots), shared)
         del ascending
         self._induce(descending, small=True)
@@ -164,10 +167,11 @@ class _Level:
     def _induce(self, queue: SuffixQueue, *, small: bool) -> None:
         """Pop every suffix, and push the one before it in the text if that is of the given kind."""
         history = None if queue.prefixes is None else _History(self._array(self.top + 1))
+        completed = -1
         for slots in queue.drain():
             previous = queue.suffixes[slots] - 1
             codes = self.codes.take(previous)
-            sources = (codes & 1 == small).nonzero()[0]
+            sources = ((codes & 1 == small) & (codes != completed)).nonzero()[0]
             priorities = self.top - codes.take(sources) if small else codes.take(sources)
             order = _stable_order(priorities)
             sources, priorities, induced = sources.take(order), priorities.take(order), None
@@ -177,6 +181,33 @@ class _Level:
                 queue.prefixes[firsts] = self._shared_run(*neighbours)
                 induced = history.induce(slots.start, queue.prefixes[slots], sources, priorities)
             queue.push(priorities, previous.take(sources), induced)
+            code = codes[-1]
+            in_long_run = self.repeats[previous[-1]] >= _LONG_RUN and code & 1 == small
+            if in_long_run and code != completed and self.counts[code] <= self.storage.block_items:
+                self._complete_bucket(queue, self.top - code if small else code, self.counts[code])
+                completed = code
+
+    def _complete_bucket(self, queue: SuffixQueue, priority: int, count: int) -> None:
+        """Push at once what runs of one symbol would add to their own bucket, a pop at a time.
+
+        The bucket holds the last suffix of every run, then in the same order the last but one of
+        those that have it, and so on.
+        """
+        pushed = queue.pushed(priority)
+        ends = queue.suffixes[pushed]
+        ends = ends[self.repeats.take(ends) == 1]
+        lengths = np.ones(len(ends), np.int64)
+        for bit in reversed(range(int(count - len(ends)).bit_length())):
+            longer = lengths + (1 << bit)
+            reaches = self.repeats.take(ends - longer + 1, mode="clip") == longer
+            lengths[reaches] = longer[reaches]
+        depths = ranges(np.zeros_like(lengths), lengths)
+        order = _stable_order(depths)[pushed.stop - pushed.start - 1 :]
+        runs, depths, shared = np.arange(len(ends)).repeat(lengths)[order], depths[order], None
+        if queue.prefixes is not None:
+            between = np.minimum.reduceat(np.append(queue.prefixes[pushed], 0), runs + 1)[:-1]
+            shared = depths[1:] + between * (depths[1:] == depths[:-1])
+        queue.push(np.full(len(order) - 1, priority), (ends[runs] - depths)[1:], shared)
 
 
 class _History:

@@ -41,8 +41,11 @@ from pricepanel.runtime.workspace import shared_folder
 _TEXT = ["owner", "digest", "base"]
 # ``high`` and ``low`` are the halves of a 128-bit hash of the piece's bytes.
 _CONTENT = ["anchor", "high", "low"]
-_PIECE = np.dtype([(name, "<i8") for name in (*_CONTENT, "owner", "digest")]
-                  + [(name, "<i4") for name in ("base", "start", "stop")])
+_PIECE = np.dtype(
+    [(name, "<i8") for name in (*_CONTENT, "owner", "digest")]
+    + [(name, "<i4") for name in ("base", "start", "stop")]
+)
+_RANGES = "owner long, digest long, start long, stop long"
 _BYTES_AT_ONCE = 2**16
 
 
@@ -103,9 +106,7 @@ def repeated_ranges(
         shards = shard_count(docs, size or 0, shard_bytes)
         dealt = contested.where(~crowded).withColumn("shard", F.pmod("anchor", F.lit(shards)))
         search = partial(_search_shard, min_bytes, storage)
-        found.append(
-            map_shards(dealt, search, "owner long, digest long, start long, stop long", shards=shards)
-        )
+        found.append(settle(map_shards(dealt, search, _RANGES, shards=shards)))
         if not n_crowded:
             break
         texts = contested.where(crowded).select(*_TEXT, "text")
@@ -169,7 +170,7 @@ def _cut_pieces(width: int, anchor_bytes: int, batches: Batches) -> Iterator[np.
             yield pieces
 
 
-def _overlapping_parts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+def _overlapping_parts(texts: pa.Array, width: int) -> Iterator[tuple]:
     """Blocks of parts of texts, with each part's row and offset. Each window is in one part."""
     rows, skips, parts, size = [], [], [], 0
     for row, text in enumerate(texts):

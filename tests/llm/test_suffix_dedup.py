@@ -17,6 +17,8 @@ from pricepanel.llm.induced_sorting import sort_suffixes
 from pricepanel.llm.suffix_dedup import remove_repeats, without_repeats
 from tests.llm.corpora import documents, edited, prose
 
+PHRASES = [b"\0", b"a", b"b", b"\xff", b"aaaaa", b"bbbbbbb", b"ab" * 6]
+
 
 def removed_bytes(texts, width):
     """Each text's bytes, and which of them a repeated string covers."""
@@ -32,22 +34,24 @@ def removed_bytes(texts, width):
 
 @settings(deadline=None)
 @given(
-    unit=st.lists(st.sampled_from(b"\0ab\xff"), max_size=25).map(bytes),
+    unit=st.lists(st.sampled_from(PHRASES), max_size=25).map(b"".join),
     repeats=st.integers(1, 4),
-    block_items=st.sampled_from([1, 5, 1000]),
+    block_items=st.sampled_from([1, 5, 40, 1000]),
 )
 def test_suffixes_and_prefixes(tmp_path_factory, unit, repeats, block_items):
     data, storage = unit * repeats, Storage(str(tmp_path_factory.getbasetemp()), 8, block_items)
     suffixes, prefixes = sort_suffixes(np.frombuffer(data, np.uint8), storage)
     tails = sorted(data[i:] for i in range(len(data)))
     assert [data[i:] for i in suffixes] == tails
-    assert prefixes.tolist() == [len(os.path.commonprefix(two)) for two in zip([b"", *tails], tails)]
+    neighbours = zip([b"", *tails], tails)
+    assert prefixes.tolist() == [len(os.path.commonprefix(two)) for two in neighbours]
 
 
 def test_a_shard_is_sorted_in_less_memory_than_its_text(tmp_path):
     data = prose(random.Random(0), 60_000).encode() * 3
+    storage = Storage(str(tmp_path), memory_items=2048, block_items=4096)
     tracemalloc.start()
-    suffixes, prefixes = sort_suffixes(np.frombuffer(data, np.uint8), Storage(str(tmp_path), 2048, 4096))
+    suffixes, prefixes = sort_suffixes(np.frombuffer(data, np.uint8), storage)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < len(data)
@@ -67,7 +71,8 @@ def test_removal_equals_brute_force(spark, tmp_path, width, shard_bytes):
     texts += ["x" * width, "y" * (width + 1), "z" * (width - 1), "z" * (width - 1), "ab" * 90, None]
     storage = Storage(str(tmp_path), 256, 128)
     found = remove_repeats(documents(spark, texts), width, shard_bytes=shard_bytes, storage=storage)
-    for row, (data, removed) in zip(sorted(found.collect()), removed_bytes(texts, width), strict=True):
+    rows = sorted(found.collect())
+    for row, (data, removed) in zip(rows, removed_bytes(texts, width), strict=True):
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
         assert [end for span in row.spans for end in span] == edges.tolist()
         assert (row.n_removed, row.kept) == (removed.sum(), data[~removed].tobytes())
@@ -84,4 +89,5 @@ def test_the_query_on_sample_documents(spark, small_dir):
     rows = sorted(queries.repeated_bytes(spark, small_dir).collect())
     for row, (data, removed) in zip(rows, removed_bytes(texts, 400), strict=True):
         n_spans = np.count_nonzero(np.diff(removed, prepend=False, append=False)) // 2
-        assert row[1:] == (len(data), removed.sum(), n_spans, hashlib.sha256(data[~removed]).hexdigest())
+        digest = hashlib.sha256(data[~removed]).hexdigest()
+        assert row[1:] == (len(data), removed.sum(), n_spans, digest)
