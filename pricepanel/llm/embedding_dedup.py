@@ -23,6 +23,8 @@ from pricepanel.llm.small_world import SmallWorld
 from pricepanel.operators.joins import hot_keys, lookup, measured_lookup
 
 FIRST_BEAM = 16
+# Beyond this, a beam is slower than comparing with the whole shard, which then takes its place.
+WIDEST_BEAM = 256
 AUDIT_QUERIES = 256
 
 # Cosines in single precision are off by less than this.
@@ -125,35 +127,37 @@ class Shard:
         self._random = np.random.default_rng(len(vectors))
         self._forest = Forest(len(vectors))
         self.beam = FIRST_BEAM
-        # Real links may be too rare to audit with, so the hardest possible ones are made up.
-        probes = self._probes()
-        while self._widened(probes, *self._hits(probes)):
-            continue
+        # Real links may be too rare to audit with, so the hardest possible ones are made up too.
+        probes, everyone = self._probes(), np.arange(len(vectors))
+        while True:
+            beam, hits = self.beam, self._hits(vectors)
+            self._forest.link(*hits)
+            self._forest.link(*self._beyond_full_beams(vectors, *hits))
+            while self._widened(probes, *self._hits(probes)):
+                continue
+            if self.beam == beam and not self._widened(vectors, everyone, everyone):
+                break
 
-    def touched(self, queries: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and the root of a component in which it has a link, sorted by root.
+    def members(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a member and the root of its component, sorted by root."""
+        by_root = np.argsort(self._forest.roots(), kind="stable")
+        return by_root, self._forest.roots()[by_root]
 
-        Without queries the shard's own vectors are searched, which forms the components.
-        """
-        asking = self._vectors if queries is None else queries
+    def touched(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and the root of a component in which it has a link, sorted by root."""
         while True:
-            hits = self._hits(asking)
-            if queries is None:
-                self._forest.link(*hits)
-                self._forest.link(*self._beyond_full_beams(asking, *hits))
-                query = member = np.arange(len(asking))
-            else:
-                query, member = np.hstack([hits, self._beyond_full_beams(asking, *hits)])
-            if not self._widened(asking, query, member):
-                pairs = np.unique(self._forest.roots()[member] * len(asking) + query)
-                return pairs % len(asking), pairs // len(asking)
+            hits = self._hits(queries)
+            query, member = np.hstack([hits, self._beyond_full_beams(queries, *hits)])
+            if not self._widened(queries, query, member):
+                pairs = np.unique(self._forest.roots()[member] * len(queries) + query)
+                return pairs % len(queries), pairs // len(queries)
 
     def count_links(
         self, queries: np.ndarray, query_copies: np.ndarray, query: np.ndarray, root: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The links of each pair of :meth:`touched`, and those of each member; copies count."""
-        by_root = np.argsort(self._forest.roots(), kind="stable")
-        firsts = np.searchsorted(self._forest.roots()[by_root], np.arange(len(by_root) + 1))
+        """The links of each pair of query and root, and those of each member; copies count."""
+        by_root, roots = self.members()
+        firsts = np.searchsorted(roots, np.arange(len(by_root) + 1))
         of_pairs, of_members = np.empty(len(query), np.int64), np.zeros(len(by_root), np.int64)
         for start, stop in pairwise(run_bounds(root)):
             members = by_root[firsts[root[start]] : firsts[root[start] + 1]]
@@ -208,7 +212,8 @@ class Shard:
             if close.any():
                 recalls.append(np.isin(roots[close], roots[member[query == one]]).mean())
         fails = bool(recalls) and np.mean(recalls) < self._min_recall
-        self.beam *= 2 if fails else 1
+        if fails:
+            self.beam = 2 * self.beam if self.beam < WIDEST_BEAM else len(self._vectors)
         return fails
 
     def _probes(self) -> np.ndarray:
@@ -240,7 +245,7 @@ def _link_shard(threshold: float, min_recall: float, batches: Batches) -> Batche
     members = whole(residents)
     vectors, nodes, copies = _directions(members), members["node"], numbers(members, "copies")
     shard = Shard(vectors, copies, threshold, min_recall)
-    query, root = shard.touched()
+    query, root = shard.members()
     n_links = shard.count_links(vectors, copies, query, root)[1] - copies
     for _, visits in sides:
         for visitors in visits:

@@ -38,11 +38,11 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the ``beam`` nearest nodes found and their cosines, in single precision.
 
-        A beam as wide as the graph starts from every node, and so is exact.
+        A beam as wide as the graph holds every node, and so is exact.
         """
         queries, size = queries.astype(np.float32), len(self._vectors)
         if beam >= size:
-            return self._walk(self.layers[0], queries, np.indices((len(queries), size))[1], size)
+            return np.indices((len(queries), size))[1], queries @ self._vectors.T
         entries = np.zeros((len(queries), 1), np.int64)
         for links in self.layers[:0:-1]:
             entries, _ = self._walk(links, queries, entries, 1)
@@ -89,7 +89,11 @@ class SmallWorld:
                 self._link_back(links, np.repeat(new[:count], self._degree), chosen.ravel())
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Nearest first, keep the candidates that are closer to the node than to a kept one."""
+        """Nearest first, keep the candidates that are closer to the node than to a kept one.
+
+        The others fill a list up to the degree. Without them, the copies of one vector would all
+        link to it alone, and most would have no edge leading to them.
+        """
         cosines = np.vecdot(self._vectors[candidates], self._vectors[nodes, None])
         cosines[(candidates == NO_NODE) | (candidates == nodes[:, None])] = -np.inf
         order = np.argsort(-cosines)[:, : self._build_beam]
@@ -100,7 +104,9 @@ class SmallWorld:
         for i in range(candidates.shape[1] - 1):
             kept[:, i + 1 :] &= ~(kept[:, i, None] & shadows[:, i, i + 1 :])
         first = np.argsort(~kept, kind="stable")[:, :count]
-        return np.take_along_axis(np.where(kept, candidates, NO_NODE), first, 1)
+        chosen = np.take_along_axis(np.where(np.isfinite(cosines), candidates, NO_NODE), first, 1)
+        length = np.maximum(kept.sum(axis=1, keepdims=True), self._degree)
+        return np.where(np.arange(count) < length, chosen, NO_NODE)
 
     def _link_back(self, links: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
         """Add the reverse of new edges, and select afresh where a list overflows."""

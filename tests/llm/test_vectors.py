@@ -76,6 +76,13 @@ def test_shards_merge_to_the_exact_top(spark):
     assert top_k(table, table.where("false"), 7).count() == 0
 
 
+def test_sparse_rows_with_large_weights(spark):
+    rows = [(1, {7: 2**31, 9: 1}), (2, {7: -(2**30)}), (3, {9: 5, 8: 1}), (4, {}), (5, {7: None})]
+    table = spark.createDataFrame(rows, "id long, weights map<long, long>")
+    found = top_k(table, table.where("id = 1"), 9, skip_own=False).orderBy("rank")
+    assert found.select("id", "score").collect() == [(1, 2**62 + 1), (3, 5), (4, 0), (2, -(2**61))]
+
+
 def test_nearest_vectors_match_sql(spark, small_dir):
     table = f"embeddings AS (FROM '{small_dir}/embeddings.parquet')"
     sql = f"WITH {table} FROM ({queries_sql.NEAREST_VECTORS})"
@@ -116,7 +123,7 @@ def test_a_tight_crowd_does_not_hide_its_neighbours():
     centres = unit(np.array([[1, 0, 0], [1, 0.3, 0], [1, -0.6, 0]]))
     vectors = unit(centres.repeat(100, axis=0) + rng.normal(size=(300, 3)) * 0.001)
     shard = Shard(rng.permutation(vectors), np.ones(300, int), 0.93, recall=0)
-    assert sorted(np.unique_counts(shard.touched()[1]).counts) == [100, 200]
+    assert sorted(np.unique_counts(shard.members()[1]).counts) == [100, 200]
     assert len(shard.touched(unit(np.array([[1, -0.2, 0]])))[1]) == 2
 
 
