@@ -82,6 +82,24 @@ def covered(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndarr
     return np.append(starts[:1], starts[apart + 1]), np.append(stops[apart], stops[-1:])
 
 
+def overlap(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """What two results of :func:`covered` have in common."""
+    return covered(*map(np.concatenate, zip(first, second)), 2)
+
+
+def paired_min_hashes(tokens: np.ndarray, starts: np.ndarray, width: int, pairs: int) -> np.ndarray:
+    """The distinct signatures of the stretches of ``width`` tokens that begin at ``starts``.
+
+    A signature joins the min-hashes under two functions, so one common shingle cannot claim it.
+    The functions are numbered from ``pairs`` on.
+    """
+    functions = np.arange(pairs + 1, 3 * pairs + 1, dtype=np.uint64)
+    minima, reach = mix(tokens[:, None] + functions * np.uint64(_MULTIPLIER)), 1
+    while step := min(reach, width - reach):
+        minima, reach = np.minimum(minima[:-step], minima[step:]), reach + step
+    return np.unique(minima[starts, :pairs] * np.uint64(_MULTIPLIER) + minima[starts, pairs:])
+
+
 def similar_stretches(
     own: np.ndarray, other: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[int, int, float]]:

@@ -7,8 +7,11 @@
 4. These candidates are verified on the tokens themselves.
 5. The earliest holders of its min-hashes may each have only a part of a passage. So what is left
    of the stretches whose every min-hash is shared is compared word for word.
+6. Likewise, the votes for a near copy may go to fragments, or to an older version that is too
+   unlike. Such stretches are cut out, matched by pairs of new min-hashes, and verified.
 """
 
+from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +29,8 @@ from pricepanel.llm.compact_windows import (
     compact_windows,
     covered,
     hashed,
+    overlap,
+    paired_min_hashes,
     shingle_tokens,
     similar_stretches,
 )
@@ -50,7 +55,12 @@ _EXCERPTS = pa.schema(
 _FINDINGS = pa.schema(
     dict.fromkeys(["owner", "digest", "start", "stop", "source", "source_digest"], pa.int64())
     | {"similarity": pa.float64(), "wording": pa.binary()}
+    | {"stretch": pa.binary(), "signatures": pa.list_(pa.int64()), "unsettled": pa.binary()}
 )
+_Finding = namedtuple("_Finding", _FINDINGS.names, defaults=[None] * len(_FINDINGS))
+# A stretch in doubt shares all its min-hashes, or enough for a match, some with an earlier window.
+_FULLY_SHARED, _PARTLY_SHARED = range(2)
+_STRETCH_BEGINNINGS = 256
 # Candidates are widened to multiples of this, so that many documents ask for the same excerpt.
 _GRID = 32
 _TOKENS_AT_ONCE = 2**16
@@ -120,11 +130,12 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     candidates = settle(
         _matches(settle(windows)).mapInArrow(
             partial(_join_intervals, passages),
-            "owner long, start long, stop long, source long, source_start long, source_stop long",
+            "owner long, start long, stop long, source long, source_start long, source_stop long, "
+            "doubt long",
         )
     )
     findings = settle(_verified(candidates, texts, passages))
-    near = findings.where("wording IS NULL").selectExpr(
+    near = findings.where("source IS NOT NULL").union(_rematched(findings, passages)).selectExpr(
         "struct(owner, digest) AS key", "start", "stop",
         "struct(source AS owner, source_digest AS digest) AS source", "similarity",
     )
@@ -178,13 +189,13 @@ def _matches(windows: DataFrame) -> DataFrame:
 
 def _join_intervals(passages: Passages, batches: Batches) -> Batches:
     """The candidates: token ranges of a document and of a source. Rows without a source give the
-    beginnings of the stretches for the word-for-word comparison."""
+    beginnings of the stretches that are in ``doubt``."""
     for batch in batches:
         matches = pa.RecordBatch.from_struct_array(batch["matches"].flatten())
         matches = matches.append_column("row", pc.list_parent_indices(batch["matches"]))
         matches = matches.sort_by([("row", "ascending"), ("source", "ascending")])
         owners = numbers(batch, "owner")[numbers(matches, "row")]
-        yield _fully_shared(passages, matches, owners)
+        yield from _doubts(passages, matches, owners)
         earlier = numbers(matches, "source") < owners
         yield _candidates(passages, matches.filter(earlier), owners[earlier])
 
@@ -223,23 +234,25 @@ def _candidates(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray)
             "source": sources[row],
             "source_start": source_starts[other] - lanes[row],
             "source_stop": source_stops[other] - lanes[row],
+            "doubt": pa.nulls(len(row), pa.int64()),
         }
     )
 
 
-def _fully_shared(
-    passages: Passages, matches: pa.RecordBatch, owners: np.ndarray
-) -> pa.RecordBatch:
-    """Where every min-hash is shared, and not all are the earliest: then a match may go astray."""
-    lanes = _lanes(owners)
+def _doubts(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray) -> Batches:
+    """Where matching each window with only the earliest of its kind may have gone astray."""
+    sources, lanes = numbers(matches, "source"), _lanes(owners)
     starts, stops = (lanes + numbers(matches, end) for end in ("start", "stop"))
-    source_starts = lanes + numbers(matches, "source_start")
-    later = (numbers(matches, "source") != owners) | (source_starts != starts)
-    both = zip(covered(starts, stops, passages.hashes), covered(starts[later], stops[later], 1))
-    starts, stops = covered(*map(np.concatenate, both), 2)
-    row = starts >> 32
-    columns = {"owner": owners[row], "start": starts - lanes[row], "stop": stops - lanes[row]}
-    return pa.record_batch(columns | dict.fromkeys(_EXCERPT, pa.nulls(len(row), pa.int64())))
+    later = (sources != owners) | (lanes + numbers(matches, "source_start") != starts)
+    taken = covered(starts[later], stops[later], 1)
+    for doubt, depth in (_FULLY_SHARED, passages.hashes), (_PARTLY_SHARED, passages.votes):
+        low, high = overlap(covered(starts, stops, depth), taken)
+        row = low >> 32
+        yield pa.record_batch(
+            {"owner": owners[row], "start": low - lanes[row], "stop": high - lanes[row]}
+            | dict.fromkeys(_EXCERPT, pa.nulls(len(row), pa.int64()))
+            | {"doubt": np.full(len(row), doubt)}
+        )
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
@@ -250,7 +263,8 @@ def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> Da
         partial(_in_batches, partial(_excerpts, passages), _EXCERPTS), from_arrow_schema(_EXCERPTS)
     )
     offers = lookup(candidates, excerpts, _EXCERPT, spread_by=["owner"]).groupBy("owner")
-    offers = offers.agg(F.expr("collect_list(struct(start, stop, source, source_digest, tokens))"))
+    offer = F.struct("start", "stop", "doubt", "source", "source_digest", "tokens")
+    offers = offers.agg(F.collect_list(offer))
     return texts.join(offers.toDF("owner", "offers"), "owner").mapInArrow(
         partial(_in_batches, partial(_compare, passages), _FINDINGS), from_arrow_schema(_FINDINGS)
     )
@@ -277,27 +291,90 @@ def _excerpts(passages: Passages, owner: int, digest: int, text: bytes, ranges:
     return ((owner, start, stop, digest, tokens[start:stop].tobytes()) for start, stop in ranges)
 
 
-def _compare(passages: Passages, owner: int, digest: int, text: bytes, offers: list) -> Iterator:
-    """A document's verified passages, and the wording of its fully shared stretches beyond them.
-
-    A passage takes the white space after it along.
-    """
-    tokens, width = shingle_tokens(text, passages.shingle_words), passages.width
+def _byte_bounds(passages: Passages, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of tokens ``i`` to ``j`` start at item ``i`` of one array and stop at item ``j``
+    of the other. They take the white space after them along."""
     spaces = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
     word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
-    token_stops = word_starts[passages.shingle_words - 1 :]
-    doubtful, settled = np.zeros((2, max(len(tokens) - width + 1, 0)), bool)
+    return word_starts, word_starts[passages.shingle_words - 1 :]
+
+
+def _compare(passages: Passages, owner: int, digest: int, text: bytes, offers: list) -> Iterator:
+    """A document's verified passages, and the stretches that they leave in doubt."""
+    tokens, width = shingle_tokens(text, passages.shingle_words), passages.width
+    word_starts, token_stops = _byte_bounds(passages, text)
+    finding = partial(_Finding, owner, digest)
+    settled, unchanged, *doubtful = np.zeros((5, max(len(tokens) - width + 1, 0)), bool)
     for offer in offers:
         first, last, source = offer["start"], offer["stop"], offer["source"]
         if source is None:
-            doubtful[first:last] = True
+            doubtful[offer["doubt"]][first:last] = True
             continue
         own, other = tokens[first:last], np.frombuffer(offer["tokens"], np.uint64)
         for start, stop, jaccard in similar_stretches(own, other, width, passages.similarity):
-            settled[first + start : first + stop - width + 1] = True
+            inside = slice(first + start, first + stop - width + 1)
+            settled[inside] = True
+            unchanged[inside] |= jaccard == 1 or _all_among(own[start:stop], other, width)
             span = word_starts[first + start], token_stops[first + stop]
-            yield owner, digest, *span, source, offer["source_digest"], jaccard, None
-    for start in np.flatnonzero(doubtful & ~settled).tolist():
+            yield finding(*span, source, offer["source_digest"], jaccard)
+    for start in np.flatnonzero(doubtful[_FULLY_SHARED] & ~settled).tolist():
         wording = xxhash.xxh3_128_digest(tokens[start : start + width])
         span = word_starts[start], token_stops[start + width]
-        yield owner, digest, *span, None, None, None, wording
+        yield finding(*span, wording=wording)
+    beginnings = np.flatnonzero(doubtful[_PARTLY_SHARED] & ~unchanged)
+    while len(beginnings):
+        count = beginnings.searchsorted(beginnings[0] + _STRETCH_BEGINNINGS)
+        starts, beginnings = beginnings[:count], beginnings[count:]
+        first, last = max(starts[0] - _GRID, 0), min(starts[-1] + width + _GRID, len(tokens))
+        signatures = paired_min_hashes(tokens[first:last], starts - first, width, passages.hashes)
+        span = word_starts[first], token_stops[last]
+        unsettled = (starts[~settled[starts]] - first).astype("<u2").tobytes()
+        stretch = {"stretch": text[slice(*span)], "signatures": signatures.view(np.int64)}
+        yield finding(*span, **stretch, unsettled=unsettled)
+
+
+def _all_among(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
+    """For each stretch of ``width`` own tokens, whether ``other`` has them all."""
+    new_before = offsets_of(~np.isin(own, other))
+    return new_before[width:] == new_before[:-width]
+
+
+def _rematched(findings: DataFrame, passages: Passages) -> DataFrame:
+    """Verify the stretches in doubt against the earliest holders of their signatures.
+
+    A stretch without ``unsettled`` beginnings is cut already, and serves only as a source.
+    """
+    stretches = findings.where("stretch IS NOT NULL").selectExpr(
+        "struct(owner, digest, start) AS place", "stretch", "signatures", "unsettled"
+    )
+    signed = stretches.selectExpr(
+        "place", "length(unsettled) > 0 AS asks", "explode(signatures) AS signature"
+    )
+    holders = signed.groupBy("signature").agg(
+        F.min("place").alias("source"), F.max("place.owner").alias("last")
+    )
+    shared = holders.where("source.owner < last").drop("last")
+    matched = lookup(signed.where("asks"), shared, ["signature"])
+    pairs = matched.where("source.owner < place.owner").select("place", "source").distinct()
+    sources = stretches.selectExpr("place AS source", "stretch AS source_stretch")
+    both = lookup(pairs.join(stretches, "place"), sources, ["source"])
+    return both.select("place", "stretch", "unsettled", "source", "source_stretch").mapInArrow(
+        partial(_compare_stretches, passages), from_arrow_schema(_FINDINGS)
+    )
+
+
+def _compare_stretches(passages: Passages, batches: Batches) -> Batches:
+    for batch in batches:
+        results = []
+        for place, text, unsettled, source, source_text in zip(*batch.to_pydict().values()):
+            tokens = (shingle_tokens(side, passages.shingle_words) for side in (text, source_text))
+            starts, stops = (place["start"] + bounds for bounds in _byte_bounds(passages, text))
+            origin = {"source": source["owner"], "source_digest": source["digest"]}
+            beginnings = np.frombuffer(unsettled, "<u2")
+            alike = similar_stretches(*tokens, passages.width, passages.similarity)
+            results += (
+                place | origin | {"start": starts[i], "stop": stops[j], "similarity": jaccard}
+                for i, j, jaccard in alike
+                if ((i <= beginnings) & (beginnings <= j - passages.width)).any()
+            )
+        yield pa.RecordBatch.from_pylist(results, _FINDINGS)

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pricepanel.llm import queries
-from pricepanel.llm.compact_windows import compact_windows, covered, hashed
+from pricepanel.llm.compact_windows import compact_windows, covered, hashed, paired_min_hashes
 from pricepanel.llm.passage_dedup import remove_repeated_passages
 from tests.llm.corpora import documents, edited, prose
 
@@ -38,6 +38,14 @@ def test_covered_intervals(intervals, depth):
     assert np.transpose(covered(starts, starts + lengths, depth)).ravel().tolist() == edges.tolist()
 
 
+@given(st.lists(st.integers(0, 12), min_size=7, max_size=25), st.integers(2, 7))
+def test_stretches_share_a_signature_if_they_share_both_min_hashes(tokens, width):
+    tokens, starts = np.array(tokens, np.uint64), range(len(tokens) - width + 1)
+    minima = [tuple(hashed(tokens[i : i + width], f).min() for f in (1, 2)) for i in starts]
+    signatures = [paired_min_hashes(tokens, np.array([i]), width, 1).item() for i in starts]
+    assert len(set(minima)) == len(set(signatures)) == len(set(zip(minima, signatures)))
+
+
 def test_later_copies_go_and_all_else_stays(spark):
     rng = random.Random(1)
     passage, too_short = prose(rng, 50, "cc"), prose(rng, 49, "bb")
@@ -76,6 +84,31 @@ def test_earlier_fragments_do_not_hide_a_copy(spark):
     assert [row.text for row in rows[-2:]] == [" ".join(words), ""]
 
 
+def test_earlier_fragments_do_not_hide_a_near_copy(spark):
+    rng = random.Random(4)
+    passage = prose(rng, 300)
+    words = passage.split()
+    # Each shingle is in a text of so few others that most hash functions pick it.
+    fragments = [" ".join(words[i : i + 8] + words[i + 7 : i + 8] * 50) for i in range(293)]
+    rows = cleaned(spark, [*fragments, passage, edited(rng, passage, 4)])
+    assert rows[-2].text == passage
+    assert rows[-1].source_ids == [len(fragments)] and len(rows[-1].text.split()) <= 10
+
+
+def test_a_near_copy_of_a_near_copy_is_found(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):
+        words = prose(rng, 56, "bb").split()
+        # One edit leaves a similarity of 0.82, and two leave 0.68.
+        for place in (20, 35, 0):
+            texts.append(" ".join(words))
+            words[place] = "changed"
+    rows = cleaned(spark, texts)
+    assert not any(row.n_removed for row in rows[::3])
+    assert sum(row.source_ids == [row.doc_id - 1] for row in rows[2::3]) >= 36
+
+
 def test_no_run_of_fifty_words_survives_in_two_sample_documents(spark, medium_dir):
     holders = {}
     rows = queries.deduplicated_passages(spark, medium_dir).collect()
