@@ -14,7 +14,7 @@
 from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -364,17 +364,16 @@ def _rematched(findings: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _compare_stretches(passages: Passages, batches: Batches) -> Batches:
+    tokens_of = lru_cache(_ROWS_AT_ONCE)(shingle_tokens)
     for batch in batches:
         results = []
         for place, text, unsettled, source, source_text in zip(*batch.to_pydict().values()):
-            tokens = (shingle_tokens(side, passages.shingle_words) for side in (text, source_text))
-            starts, stops = (place["start"] + bounds for bounds in _byte_bounds(passages, text))
-            origin = {"source": source["owner"], "source_digest": source["digest"]}
+            tokens = (tokens_of(side, passages.shingle_words) for side in (text, source_text))
             beginnings = np.frombuffer(unsettled, "<u2")
-            alike = similar_stretches(*tokens, passages.width, passages.similarity)
-            results += (
-                place | origin | {"start": starts[i], "stop": stops[j], "similarity": jaccard}
-                for i, j, jaccard in alike
-                if ((i <= beginnings) & (beginnings <= j - passages.width)).any()
-            )
+            for i, j, jaccard in similar_stretches(*tokens, passages.width, passages.similarity):
+                if ((i <= beginnings) & (beginnings <= j - passages.width)).any():
+                    starts, stops = (place["start"] + ends for ends in _byte_bounds(passages, text))
+                    span = {"start": starts[i], "stop": stops[j], "similarity": jaccard}
+                    origin = {"source": source["owner"], "source_digest": source["digest"]}
+                    results.append(place | span | origin)
         yield pa.RecordBatch.from_pylist(results, _FINDINGS)
