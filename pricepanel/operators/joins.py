@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepanel.runtime.workspace import materialize
+from pricepanel.runtime.workspace import is_in_memory, materialize
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
@@ -15,8 +15,13 @@ MAX_SALTS = 1000
 def try_broadcast(table: DataFrame) -> DataFrame | None:
     """Compute and measure a table, and give it ready to broadcast unless it is over the limits.
 
-    A task measures the rows, as text, and sends them only if they fit.
+    A task measures the rows, as text, and sends them only if they fit. Rows that are in memory
+    already are measured where they are.
     """
+    if is_in_memory(table):
+        sizes = table.select(F.octet_length(F.struct("*").cast("string"))).collect()
+        fits = len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
+        return F.broadcast(table) if fits else None
     together = Window.partitionBy(F.spark_partition_id())
     size = F.sum(F.octet_length(F.col("row").cast("string"))).over(together)
     fits = (F.count("*").over(together) <= BROADCAST_ROWS) & (size <= BROADCAST_BYTES)

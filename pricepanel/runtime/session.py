@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A panel has a folder per semester, too few to be worth a job each time they are listed.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A job has more generated classes than the default of 100, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training runs hundreds of short tasks, which TCP's delayed acknowledgements hold up.

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.runtime.files import hadoop_path, literal_path
@@ -47,10 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether a frame only filters and projects stored files, and so is cheap to read again."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
+    return _origin(rows._jdf.queryExecution().optimizedPlan()) == "LogicalRelation"
+
+
+def is_in_memory(rows: DataFrame) -> bool:
+    """Whether a frame only filters and projects rows held in its plan, which takes no job."""
+    return _origin(rows._jdf.queryExecution().analyzed()) == "LocalRelation"
+
+
+def _origin(plan: JavaObject) -> str:
+    while (name := plan.nodeName()) in ("Project", "Filter", "ResolvedHint"):
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation"
+    return name
 
 
 class ScratchFolder:

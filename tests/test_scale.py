@@ -9,6 +9,7 @@ from pricepanel.operators import joins, ranking
 from pricepanel.operators.parsing import parse_quotes
 from pricepanel.operators.serving import last_two_quotes
 from pricepanel.plans import evaluation, features, valuation, zones
+from pricepanel.runtime.session import small_frame
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.releases import Releases
 from tests.builders import quote, quote_line, quotes, semester, values, write_release
@@ -83,6 +84,22 @@ def test_only_a_table_within_the_limits_is_broadcast(
     assert joined.count() == N_ROWS
 
 
+@pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
+def test_rows_in_memory_are_measured_without_a_job(spark, monkeypatch, limit):
+    table = small_frame(spark, zip(range(20)), "id long").where("id > 4")
+    tracker = spark.sparkContext.statusTracker()
+
+    def jobs():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    assert len(joins.try_broadcast(table).collect()) == 15
+    monkeypatch.setattr(joins, limit, 14)
+    assert joins.try_broadcast(table) is None
+    assert jobs() <= earlier
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 def test_rows_are_numbered_as_by_a_window_but_in_many_tasks(facts, without_shortcuts, group):
     rows = facts.withColumn("rank_by", F.expr("if(id = 3, NULL, xxhash64(id))"))
