@@ -44,18 +44,26 @@ class Files:
         """A path in full, escaped as in Spark's listings."""
         return self._system.makeQualified(self._path(path)).toUri().toString()
 
-    def read_json(self, path: str) -> Any:
-        """Parse a small JSON file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         with closing(self._system.open(self._path(path))) as stream:
-            return json.loads(bytes(self._io.toByteArray(stream)))
+            return bytes(self._io.toByteArray(stream))
 
-    def write_json(self, path: str, value: Any) -> None:
-        """Create a small JSON file, which appears whole or not at all."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         pending = f"{path}.pending"
         with closing(self._system.create(self._path(pending), False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         self.rename(pending, path)
 
+    def read_json(self, path: str) -> Any:
+        """Parse a small JSON file."""
+        return json.loads(self.read_bytes(path))
+
+    def write_json(self, path: str, value: Any) -> None:
+        """Create a small JSON file, as :meth:`write_bytes` does."""
+        self.write_bytes(path, json.dumps(value).encode())
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))
