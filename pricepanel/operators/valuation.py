@@ -202,8 +202,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def per_request(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``answer`` add columns to the distinct questions, and give each request its row."""
     asked = pose_questions(requests)
-    answers = answer(asked.select("question").distinct())
-    hot = hot_keys(asked, ["question"])
+    answers, hot = side_by_side(
+        requests.sparkSession,
+        lambda: answer(asked.select("question").distinct()),
+        lambda: hot_keys(asked, ["question"]),
+    )
     once = distinct_requests(asked)
     return lookup(once, answers, ["question"], spread_by=["request_id"], hot=hot)
 
