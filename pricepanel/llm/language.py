@@ -6,11 +6,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.crf import LanguageField, train_field, word_chains
 from pricepanel.llm.documents import keyed_rows, text_bytes, unwrapped
+from pricepanel.llm.model_files import load_arrays, save_arrays
 from pricepanel.llm.sampling import labelled_sample
 from pricepanel.llm.shards import Batches
 from pricepanel.llm.shipping import ship_library
@@ -47,6 +48,24 @@ class LanguageIdentifier:
         )
         return cls(train_field(texts, labels, buckets=buckets, steps=steps, seed=seed))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the folder's newest version."""
+        arrays, words = {}, {}
+        if self.field:
+            arrays = dict(vars(self.field))
+            words["languages"] = arrays.pop("languages")
+            words["lexicon"] = arrays.pop("lexicon").to_pylist()
+        save_arrays(spark, folder, "language", arrays, **words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """The model last saved to a folder."""
+        arrays, words = load_arrays(spark, folder, "language")
+        if not arrays:
+            return cls(None)
+        lexicon = pa.array(words["lexicon"], pa.string())
+        return cls(LanguageField(words["languages"], lexicon, **arrays))
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and ``score``, the expected share of the words in that language.
 

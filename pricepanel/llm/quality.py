@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import mix
 from pricepanel.llm.documents import text_bytes
+from pricepanel.llm.model_files import load_arrays, save_arrays
 from pricepanel.llm.sampling import labelled_sample
 from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.subwords import Bags, Spellings, Words, bucket_of, split_words, text_blocks
@@ -80,6 +81,16 @@ class QualityClassifier:
             model._descend(examples, marks, updates, learning_rate, random)
         return model
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the folder's newest version."""
+        save_arrays(spark, folder, "quality", vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The model last saved to a folder."""
+        arrays, _ = load_arrays(spark, folder, "quality")
+        return cls(**arrays)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, in place of any column of that name.
 

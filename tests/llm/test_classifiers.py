@@ -98,3 +98,19 @@ def test_the_sample_is_bounded_and_finds_rare_labels(spark):
     texts, marks = labelled_sample(docs, labels, **settings)
     assert (len(texts), sum(marks)) == (30, 4)
     assert labelled_sample(docs.repartition(3), labels, **settings) == (texts, marks)
+
+
+def test_saved_models_give_the_same_results(spark, identifier, tmp_path):
+    rng, folder = random.Random(4), str(tmp_path)
+    docs = documents(spark, [None, *(prose(rng, 9, lang) for lang in SYLLABLES)])
+    for model in identifier, LanguageIdentifier(None):
+        model.save(spark, folder)
+        loaded = LanguageIdentifier.load(spark, folder)
+        assert loaded.identify(docs).collect() == model.identify(docs).collect()
+    with pytest.raises(ValueError, match="no quality model"):
+        QualityClassifier.load(spark, folder)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    model = QualityClassifier.fit(docs, labels, buckets=512, updates=50)
+    model.save(spark, folder)
+    loaded = QualityClassifier.load(spark, folder)
+    assert loaded.score(docs).collect() == model.score(docs).collect()
