@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.documents import keyed_rows, row_key, word_count
 from pricepanel.llm.shards import Batches, map_shards, numbers, settle, whole
-from pricepanel.operators.joins import measured_lookup
+from pricepanel.operators.joins import measured_lookup, shuffle_width
 from pricepanel.operators.ranking import number_rows
 
 # A weight for a source, from its name and its position (from 1) by code point, null last.
 Weights = Callable[[Column, Column], Column]
 
 LANDING_UNITS = 12
+COPIES_AT_ONCE = 1024
 
 _DECIDED = 1e-9
 _UNITS = (
@@ -56,6 +57,7 @@ def mix_plan(
     max_repeats: float = 2.0,
     seed: int = 0,
     block_rows: int = 2048,
+    keep_chances: bool = False,
 ) -> DataFrame:
     """Decide how many ``copies`` of each row the mix takes.
 
@@ -63,6 +65,9 @@ def mix_plan(
     times its source's words, and the excess is shared among the others. Each row gives ``key``,
     ``doc_id``, ``source``, its words as ``size``, ``source_size``, ``target`` and ``copies``.
 
+    The :func:`landing` comes as close to each target as it can. With ``keep_chances`` it is a
+    :func:`fair_landing`, which favours no document but may miss by the words of one.
+
     Null is a source of its own. A null or blank text has size 0, and a source without words or
     weight gives nothing. Repeated rows, and rows without an id, are drawn like any other. Other
     columns are ignored, and an empty table gives no rows. The result depends on ``seed``, but
@@ -85,22 +90,35 @@ def mix_plan(
     fan_in = block_rows // LANDING_UNITS
     decided = []
     while most_blocks > 1:
-        flown = settle(_fly_blocks(units, shards, seed))
+        flown = settle(_fly_blocks(units, shards, seed, keep_chances))
         decided.append(flown.where("chance IN (0, 1)"))
         units = flown.where("chance NOT IN (0, 1)")
         units = units.withColumn("blocks", F.ceil(F.col("blocks") / fan_in))
         shards, most_blocks = math.ceil(shards / fan_in), math.ceil(most_blocks / fan_in)
-    return reduce(DataFrame.union, decided, _fly_blocks(units, shards, seed)).selectExpr(
+    landed = _fly_blocks(units, shards, seed, keep_chances)
+    return reduce(DataFrame.union, decided, landed).selectExpr(
         "key", "doc_id", "source", "size", "source_size", "target",
         "certain + CAST(chance AS long) AS copies",
     )
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
-    """The mixed corpus: each row, with all its columns, as often as :func:`mix_plan` takes it."""
+    """The mixed corpus: each row, with all its columns, as often as :func:`mix_plan` takes it.
+
+    Rows that agree in id, text and source cross the shuffle as one, which stands for them all.
+    Where those are very many, the writing of their copies is shared among the tasks.
+    """
     plan = mix_plan(docs, weights, **settings).where("copies > 0")
-    copies = plan.groupBy("key").agg(F.sum("copies").alias("copies"))
-    rows = keyed_rows(docs, row_key("source")).dropDuplicates(["key"]).join(copies, "key")
+    copies = settle(plan.groupBy("key").agg(F.sum("copies").alias("copies")))
+    rows = keyed_rows(docs, row_key("source")).dropDuplicates(["key"])
+    rows = rows.join(copies.hint("merge"), "key")
+    if (copies.agg(F.max("copies")).first()[0] or 0) > COPIES_AT_ONCE:
+        firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))
+        rows = (
+            rows.withColumn("first", F.explode(firsts))
+            .withColumn("copies", F.least(F.col("copies") - F.col("first"), F.lit(COPIES_AT_ONCE)))
+            .repartition(shuffle_width(docs), "key", "first")
+        )
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -132,29 +150,35 @@ def source_targets(
         level, n_capped = spare / open_weight, count
 
 
-def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but a few chances, keeping each one's expectation and both totals.
+def flight(
+    chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, left: int = LANDING_UNITS
+) -> np.ndarray:
+    """Decide all but ``left`` chances, keeping each one's expectation and both totals.
 
     For three documents, the cross product of their sizes with (1, 1, 1) spans the null space of
     the two constraints. Going along it until a chance reaches 0 or 1, forwards or backwards
     with odds that cancel on average, decides one of the three.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > LANDING_UNITS:
-        count = min(len(undecided) // 3, len(undecided) - LANDING_UNITS)
+    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))) > left:
+        count = min(len(undecided) // 3, len(undecided) - left)
         triples = random.permutation(undecided)[: 3 * count].reshape(count, 3)
         directions = np.cross(sizes[triples], np.ones(3))
         directions[~directions.any(axis=1)] = (1, -1, 0)
-        now = chances[triples]
-        with np.errstate(divide="ignore"):
-            forwards = (np.where(directions > 0, 1 - now, now) / np.abs(directions)).min(axis=1)
-            backwards = (np.where(directions > 0, now, 1 - now) / np.abs(directions)).min(axis=1)
-        goes_forwards = random.random(count) * (forwards + backwards) < backwards
-        moved = now + np.where(goes_forwards, forwards, -backwards)[:, None] * directions
-        chances[triples] = np.where(np.abs(moved - moved.round()) < _DECIDED, moved > 0.5, moved)
+        chances[triples] = _step(chances[triples], directions, random)
     return chances
 
 
+def _step(now: np.ndarray, directions: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move each row of chances along its direction, either way, until one of them is decided."""
+    with np.errstate(divide="ignore"):
+        forwards = (np.where(directions > 0, 1 - now, now) / np.abs(directions)).min(axis=1)
+        backwards = (np.where(directions > 0, now, 1 - now) / np.abs(directions)).min(axis=1)
+    goes_forwards = random.random(len(now)) * (forwards + backwards) < backwards
+    moved = now + np.where(goes_forwards, forwards, -backwards)[:, None] * directions
+    return np.where(np.abs(moved - moved.round()) < _DECIDED, moved > 0.5, moved)
+
+
 def landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Decide the last chances: the closest in words of the choices that keep the count."""
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
@@ -167,20 +191,36 @@ def landing(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return landed
 
 
-def _fly_blocks(units: DataFrame, shards: int, seed: int) -> DataFrame:
+def fair_landing(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide the last chances and keep each one's expectation, by giving up the totals in turn.
+
+    The flight goes on until two are left. These move so as to keep the words alone, and the very
+    last is drawn by itself.
+    """
+    chances = flight(chances, sizes, random, left=2)
+    while len(undecided := np.flatnonzero((chances > 0) & (chances < 1))):
+        direction = np.ones(1)
+        if len(undecided) == 2:
+            first, second = sizes[undecided] if sizes[undecided].any() else (1.0, 1.0)
+            direction = np.array([second, -first])
+        chances[undecided] = _step(chances[None, undecided], direction[None], random)[0]
+    return chances
+
+
+def _fly_blocks(units: DataFrame, shards: int, seed: int, keep_chances: bool) -> DataFrame:
     dealt = units.withColumn("shard", F.pmod(F.xxhash64("key", F.lit(seed)), "blocks"))
-    fly = partial(_fly_block, seed)
+    fly = partial(_fly_block, seed, keep_chances)
     return map_shards(
         dealt, fly, _UNITS, shards=shards, within=["position"], order=["key", "chance"]
     )
 
 
-def _fly_block(seed: int, batches: Batches) -> Batches:
+def _fly_block(seed: int, keep_chances: bool, batches: Batches) -> Batches:
     block = whole(batches)
     position, blocks, shard = (block[name][0].as_py() for name in ("position", "blocks", "shard"))
     sizes = numbers(block, "size").astype(float)
     random = np.random.default_rng([seed, position, blocks, shard])
     chances = flight(numbers(block, "chance"), sizes, random)
     if blocks == 1:
-        chances = landing(chances, sizes)
+        chances = fair_landing(chances, sizes, random) if keep_chances else landing(chances, sizes)
     yield block.drop_columns(["shard", "chance"]).append_column("chance", pa.array(chances))

@@ -1,12 +1,22 @@
 """Targets, balance and fairness of the cube method."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricepanel.llm.mixing import LANDING_UNITS, flight, mix_plan, named_weights, repeating_weights
+from pricepanel.llm.mixing import (
+    COPIES_AT_ONCE,
+    LANDING_UNITS,
+    fair_landing,
+    flight,
+    mix_plan,
+    mix_sources,
+    named_weights,
+    repeating_weights,
+)
 from pricepanel.runtime.session import small_frame
 from tests.llm.corpora import DOCUMENTS
 
@@ -59,3 +69,28 @@ def test_the_flight_keeps_totals_and_every_documents_chance():
     assert flights.sum(axis=1) == pytest.approx(chances.sum())
     assert ((flights > 0) & (flights < 1)).sum(axis=1).max() <= LANDING_UNITS
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.05)
+
+
+def test_a_fair_landing_keeps_the_chance_of_long_and_empty_documents():
+    rng = np.random.default_rng(1)
+    chances, sizes = rng.random(9), np.array([0, 0, 5, 5, 40, 90, 300, 700, 20_000.0])
+    landings = np.array([fair_landing(chances, sizes, rng) for _ in range(2500)])
+    assert np.isin(landings, (0, 1)).all()
+    assert landings.mean(axis=0) == pytest.approx(chances, abs=0.04)
+    assert np.abs((landings - chances) @ sizes).max() < sizes.max()
+
+
+def test_a_fair_mix_misses_its_target_by_less_than_one_document(spark):
+    docs = corpus(spark, {"a": range(1, 201)})
+    settings = {"budget": 0.4, "block_rows": 96, "keep_chances": True}
+    plan = mix_plan(docs, repeating_weights([1]), **settings).collect()
+    assert abs(sum(row["size"] * row.copies for row in plan) - plan[0].target) < 200
+
+
+def test_a_crowd_of_equal_rows_is_written_by_many_tasks(spark):
+    crowd = 10 * COPIES_AT_ONCE + 7
+    rows = [(None, "page not found", "aa", "web")] * crowd + [(1, "a page", "aa", "web")]
+    mixed = mix_sources(small_frame(spark, rows, DOCUMENTS), repeating_weights([1]), budget=2)
+    placed = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.doc_id for row in placed) == {None: 2 * crowd, 1: 2}
+    assert max(Counter(row.task for row in placed).values()) < 0.4 * len(placed)
