@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm import mixing, packing, queries, simhash, suffix_dedup
 from pricepanel.llm.documents import WORD_PATTERN
 from pricepanel.llm.shards import settle
+from pricepanel.llm.staging import run_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """:func:`run`, with each stage's result kept in ``out_dir`` for a stopped run to go on from."""
+    return run_stages(spark, STAGES, sf_dir, out_dir)
