@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import xxhash
 
-from pricepanel.llm.arrays import mix
+from pricepanel.llm.arrays import mix, offsets_of
 from pricepanel.llm.documents import lowered_words
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -21,6 +21,7 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _LOW_BITS = 2**32 - 1
+_CELLS_AT_ONCE = 2**18
 
 
 class Windows(NamedTuple):
@@ -103,29 +104,138 @@ def paired_min_hashes(tokens: np.ndarray, starts: np.ndarray, width: int, pairs:
 def similar_stretches(
     own: np.ndarray, other: np.ndarray, width: int, similarity: float
 ) -> Iterator[tuple[int, int, float]]:
-    """Stretches of ``own``, and their Jaccard similarity with a stretch of ``other``.
+    """The maximal stretches of ``own`` that are like one of ``other``, with their Jaccard index.
 
-    Both stretches have at least ``width`` tokens and begin and end with a shared one, so the
-    words around a passage are left alone. A pair that is too unlike is cut at its longest run
-    of unshared tokens, and the parts are tried in turn.
+    Both stretches have at least ``width`` tokens and begin and end with one that they share, so
+    the words around a passage are left alone. None is missed, and they may overlap.
     """
     distinct, codes = np.unique(np.concatenate([own, other]), return_inverse=True)
-    pending = [(np.arange(len(own)), np.arange(len(own), len(codes)))]
-
-    def holds(places: np.ndarray | slice) -> np.ndarray:
-        return np.bincount(codes[places], minlength=len(distinct)) > 0
-
-    while pending:
-        left, right = pending.pop()
-        shared = holds(left) & holds(right)
-        left, right = left[shared[codes[left]]], right[shared[codes[right]]]
-        if not len(left) or min(left[-1] - left[0], right[-1] - right[0]) + 1 < width:
-            continue
-        mine, theirs = (holds(slice(side[0], side[-1] + 1)) for side in (left, right))
-        jaccard = np.count_nonzero(mine & theirs) / np.count_nonzero(mine | theirs)
-        if jaccard >= similarity:
-            yield int(left[0]), int(left[-1]) + 1, jaccard
-        elif np.diff(left).max() >= np.diff(right).max():
-            pending += [(part, right) for part in np.split(left, [np.diff(left).argmax() + 1])]
-        else:
-            pending += [(left, part) for part in np.split(right, [np.diff(right).argmax() + 1])]
+    own, other = codes[: len(own)], codes[len(own) :]
+    mine, theirs = (np.bincount(side, minlength=len(distinct)) > 0 for side in (own, other))
+    left, right = theirs[own].nonzero()[0], mine[other].nonzero()[0]
+    if not len(left) or min(left[-1] - left[0], right[-1] - right[0]) + 1 < width:
+        return
+    first, own, other = int(left[0]), own[left[0] : left[-1] + 1], other[right[0] : right[-1] + 1]
+    union = np.count_nonzero(np.bincount(np.concatenate([own, other])))
+    if (jaccard := np.count_nonzero(mine & theirs) / union) >= similarity:
+        yield first, first + len(own), jaccard
+        return
+    for start, stop, jaccard in _Comparison(own, other, len(distinct), width, similarity).parts():
+        yield first + start, first + stop, jaccard
+
+
+def previous_places(tokens: np.ndarray) -> np.ndarray:
+    """For each token, where it last stood before, or else -1."""
+    order, previous = tokens.argsort(kind="stable"), np.full(len(tokens), -1)
+    again = tokens[order[1:]] == tokens[order[:-1]]
+    previous[order[1:][again]] = order[:-1][again]
+    return previous
+
+
+def distinct_counts(
+    previous: np.ndarray, counted: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """How many distinct ``counted`` tokens lie between each start (row) and later stop (column).
+
+    Both are in order, and ``previous`` is the tokens' :func:`previous_places`.
+    """
+    before = offsets_of(counted)
+    counts = before[stops] - before[starts, None]
+    if len(again := (counted & (previous >= 0)).nonzero()[0]):
+        repeats = np.zeros((len(starts) + 1, len(stops) + 1), np.int64)
+        cells = starts.searchsorted(previous[again], "right"), stops.searchsorted(again, "right")
+        np.add.at(repeats, cells, 1)
+        counts -= repeats[:0:-1, :-1].cumsum(0)[::-1].cumsum(1)
+    return counts
+
+
+def _blocks(starts: np.ndarray, stops: np.ndarray) -> Iterator[np.ndarray]:
+    """The starts, so many at a time that their pairs with all stops take little memory."""
+    step = _CELLS_AT_ONCE // (len(stops) + 1) + 1
+    return (starts[first : first + step] for first in range(0, len(starts), step))
+
+
+class _Comparison:
+    """The search for like parts of two texts, whose tokens are numbered below ``size``.
+
+    A token added to both of two stretches never makes them less alike. So a maximal stretch
+    begins and ends where a run of tokens that the texts have in common does.
+    """
+
+    def __init__(
+        self, own: np.ndarray, other: np.ndarray, size: int, width: int, similarity: float
+    ):
+        self.own, self.other, self.size = own, other, size
+        self.width, self.similarity = width, similarity
+        self.previous = previous_places(other)
+        first, last = np.full(size, len(other)), np.full(size, -1)
+        np.minimum.at(first, other, np.arange(len(other)))
+        np.maximum.at(last, other, np.arange(len(other)))
+        self.first, self.last = first[own], last[own]
+
+    def parts(self) -> Iterator[tuple[int, int, float]]:
+        """For each start, the longest like stretch, if it reaches beyond those before it."""
+        shared, previous, reach = self.last >= 0, previous_places(self.own), 0
+        foreign = offsets_of(~self._holds(self.own)[self.other] & (self.previous < 0))
+        stops = (shared & self._begins_run(self.own[::-1], self.other[::-1])[::-1]).nonzero()[0] + 1
+        for starts in _blocks((shared & self._begins_run(self.own, self.other)).nonzero()[0], stops):
+            common = distinct_counts(previous, shared, starts, stops)
+            low, high = self._core(starts[:, None], stops)
+            union = common + distinct_counts(previous, ~shared, starts, stops)
+            union += np.maximum(foreign[high] - foreign[low], 0)
+            hopeful = common / np.maximum(union, 1) >= self.similarity
+            hopeful &= (stops - starts[:, None] >= self.width) & (stops > reach)
+            for row in hopeful.any(axis=1).nonzero()[0]:
+                while len(ends := stops[hopeful[row]]):
+                    start, stop = int(starts[row]), int(ends[-1])
+                    if (jaccard := self._best(start, stop)) >= self.similarity:
+                        yield start, stop, jaccard
+                        reach = stop
+                        hopeful[row:] &= stops > reach
+                    else:
+                        changes = (starts[row:, None] - start) + abs(stops - stop)
+                        hopeful[row:] &= changes >= max(int(self._shortfall(start, stop)), 1)
+
+    def _holds(self, tokens: np.ndarray) -> np.ndarray:
+        return np.bincount(tokens, minlength=self.size) > 0
+
+    def _begins_run(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """For each own token, false if it follows the same token wherever ``other`` has it."""
+        before, usual = np.append(-1, other[:-1]), np.full(self.size, -1)
+        usual[other] = before
+        usual[other[usual[other] != before]] = -1
+        return usual[own] != np.append(-2, own[:-1])
+
+    def _core(self, start, stop) -> tuple:
+        """The latest start and earliest stop of a partner that holds both ends of a stretch."""
+        return (
+            np.minimum(self.last[start], self.last[stop - 1]),
+            np.maximum(self.first[start], self.first[stop - 1]) + 1,
+        )
+
+    def _partners(self, start: int, stop: int, low: int, high: int) -> Iterator[tuple]:
+        """Blocks of starts up to ``low`` and stops from ``high`` on in the other text, with the
+        intersection and the union of the tokens between them and those of an own stretch."""
+        mine = self._holds(self.own[start:stop])
+        shared = mine[self.other]
+        padded = np.concatenate([[False], shared, [False]])
+        starts, stops = (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).T
+        stops = stops[stops >= high]
+        for block in _blocks(starts[starts <= low], stops):
+            common = distinct_counts(self.previous, shared, block, stops)
+            foreign = distinct_counts(self.previous, ~shared, block, stops)
+            yield block[:, None], stops, common, np.count_nonzero(mine) + np.maximum(foreign, 0)
+
+    def _best(self, start: int, stop: int) -> float:
+        """The similarity of an own stretch with its closest partner."""
+        head, tail = (offsets_of(self.other == self.own[end]) for end in (start, stop - 1))
+        best = 0.0
+        for starts, stops, common, union in self._partners(start, stop, *self._core(start, stop)):
+            fits = (head[stops] > head[starts]) & (tail[stops] > tail[starts])
+            best = (common / union)[fits & (stops - starts >= self.width)].max(initial=best)
+        return float(best)
+
+    def _shortfall(self, start: int, stop: int) -> float:
+        """How many tokens an own stretch must gain or lose, at least, to have a like partner."""
+        partners = self._partners(start, stop, len(self.other), 0)
+        return min((self.similarity * union - common).min() for *_, common, union in partners)
