@@ -8,13 +8,13 @@
 5. The earliest holders of its min-hashes may each have only a part of a passage. So what is left
    of the stretches whose every min-hash is shared is compared word for word.
 6. Likewise, the votes for a near copy may go to fragments, or to an older version that is too
-   unlike. Such stretches are cut out, matched by pairs of new min-hashes, and verified.
+   unlike. Such stretches are cut out, and compared with all earlier ones that could be like them.
 """
 
 from collections import namedtuple
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,6 @@ from pricepanel.llm.compact_windows import (
     covered,
     hashed,
     overlap,
-    paired_min_hashes,
     shingle_tokens,
     similar_stretches,
 )
@@ -42,6 +41,7 @@ from pricepanel.llm.documents import (
     unwrapped,
     with_spans,
 )
+from pricepanel.llm.passage_variants import variant_passages, word_offsets
 from pricepanel.llm.repeated_keys import with_repeated_key
 from pricepanel.llm.shards import Batches, numbers, settle
 from pricepanel.operators.joins import lookup
@@ -55,7 +55,7 @@ _EXCERPTS = pa.schema(
 _FINDINGS = pa.schema(
     dict.fromkeys(["owner", "digest", "start", "stop", "source", "source_digest"], pa.int64())
     | {"similarity": pa.float64(), "wording": pa.binary()}
-    | {"stretch": pa.binary(), "signatures": pa.list_(pa.int64()), "unsettled": pa.binary()}
+    | {"stretch": pa.binary(), "asks": pa.bool_()}
 )
 _Finding = namedtuple("_Finding", _FINDINGS.names, defaults=[None] * len(_FINDINGS))
 # A stretch in doubt shares all its min-hashes, or enough for a match, some with an earlier window.
@@ -65,7 +65,6 @@ _STRETCH_BEGINNINGS = 256
 _GRID = 32
 _TOKENS_AT_ONCE = 2**16
 _ROWS_AT_ONCE = 2048
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -135,7 +134,7 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
         )
     )
     findings = settle(_verified(candidates, texts, passages))
-    near = findings.where("source IS NOT NULL").union(_rematched(findings, passages)).selectExpr(
+    near = findings.where("source IS NOT NULL").selectExpr(
         "struct(owner, digest) AS key", "start", "stop",
         "struct(source AS owner, source_digest AS digest) AS source", "similarity",
     )
@@ -144,7 +143,11 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     )
     earliest = left.groupBy("wording").agg(F.min("key").alias("source"))
     verbatim = lookup(left, earliest, ["wording"]).where("source.owner < key.owner")
-    return settle(near.union(verbatim.selectExpr("key", "start", "stop", "source", "1D")))
+    found = settle(near.union(verbatim.selectExpr("key", "start", "stop", "source", "1D")))
+    stretches = findings.where("stretch IS NOT NULL").selectExpr(
+        "struct(owner, digest) AS key", "start", "stretch", "asks"
+    )
+    return variant_passages(stretches, found, passages)
 
 
 def _windows(passages: Passages, batches: Batches) -> Iterator[np.ndarray]:
@@ -294,8 +297,7 @@ def _excerpts(passages: Passages, owner: int, digest: int, text: bytes, ranges:
 def _byte_bounds(passages: Passages, text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of tokens ``i`` to ``j`` start at item ``i`` of one array and stop at item ``j``
     of the other. They take the white space after them along."""
-    spaces = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
-    word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
+    word_starts = word_offsets(text)
     return word_starts, word_starts[passages.shingle_words - 1 :]
 
 
@@ -326,54 +328,11 @@ def _compare(passages: Passages, owner: int, digest: int, text: bytes, offers: l
         count = beginnings.searchsorted(beginnings[0] + _STRETCH_BEGINNINGS)
         starts, beginnings = beginnings[:count], beginnings[count:]
         first, last = max(starts[0] - _GRID, 0), min(starts[-1] + width + _GRID, len(tokens))
-        signatures = paired_min_hashes(tokens[first:last], starts - first, width, passages.hashes)
         span = word_starts[first], token_stops[last]
-        unsettled = (starts[~settled[starts]] - first).astype("<u2").tobytes()
-        stretch = {"stretch": text[slice(*span)], "signatures": signatures.view(np.int64)}
-        yield finding(*span, **stretch, unsettled=unsettled)
+        yield finding(*span, stretch=text[slice(*span)], asks=not settled[starts].all())
 
 
 def _all_among(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
     """For each stretch of ``width`` own tokens, whether ``other`` has them all."""
     new_before = offsets_of(~np.isin(own, other))
     return new_before[width:] == new_before[:-width]
-
-
-def _rematched(findings: DataFrame, passages: Passages) -> DataFrame:
-    """Verify the stretches in doubt against the earliest holders of their signatures.
-
-    A stretch without ``unsettled`` beginnings is cut already, and serves only as a source.
-    """
-    stretches = findings.where("stretch IS NOT NULL").selectExpr(
-        "struct(owner, digest, start) AS place", "stretch", "signatures", "unsettled"
-    )
-    signed = stretches.selectExpr(
-        "place", "length(unsettled) > 0 AS asks", "explode(signatures) AS signature"
-    )
-    holders = signed.groupBy("signature").agg(
-        F.min("place").alias("source"), F.max("place.owner").alias("last")
-    )
-    shared = holders.where("source.owner < last").drop("last")
-    matched = lookup(signed.where("asks"), shared, ["signature"])
-    pairs = matched.where("source.owner < place.owner").select("place", "source").distinct()
-    sources = stretches.selectExpr("place AS source", "stretch AS source_stretch")
-    both = lookup(pairs.join(stretches, "place"), sources, ["source"])
-    return both.select("place", "stretch", "unsettled", "source", "source_stretch").mapInArrow(
-        partial(_compare_stretches, passages), from_arrow_schema(_FINDINGS)
-    )
-
-
-def _compare_stretches(passages: Passages, batches: Batches) -> Batches:
-    tokens_of = lru_cache(_ROWS_AT_ONCE)(shingle_tokens)
-    for batch in batches:
-        results = []
-        for place, text, unsettled, source, source_text in zip(*batch.to_pydict().values()):
-            tokens = (tokens_of(side, passages.shingle_words) for side in (text, source_text))
-            beginnings = np.frombuffer(unsettled, "<u2")
-            for i, j, jaccard in similar_stretches(*tokens, passages.width, passages.similarity):
-                if ((i <= beginnings) & (beginnings <= j - passages.width)).any():
-                    starts, stops = (place["start"] + ends for ends in _byte_bounds(passages, text))
-                    span = {"start": starts[i], "stop": stops[j], "similarity": jaccard}
-                    origin = {"source": source["owner"], "source_digest": source["digest"]}
-                    results.append(place | span | origin)
-        yield pa.RecordBatch.from_pylist(results, _FINDINGS)
