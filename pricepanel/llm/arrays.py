@@ -1,5 +1,7 @@
 """NumPy helpers for the work inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,6 +44,19 @@ def binary_cells(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
+def joined_cells(cells: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary cells between every two bounds as one cell, without copying their bytes."""
+    _, offsets, data = cells.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(cells) + 1, 4 * cells.offset)[bounds]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), data])
+
+
+def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices that cover an array, each weighing less than ``limit`` without its last item."""
+    bounds = run_bounds(offsets_of(weights)[:-1] // limit).tolist()
+    return map(slice, bounds, bounds[1:])
+
+
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the position of the smallest.
 

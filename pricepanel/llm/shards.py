@@ -83,6 +83,19 @@ def runs(batches: Batches, *columns: str) -> Iterator[tuple[tuple, Batches]]:
         yield key, map(itemgetter(1), run)
 
 
+def portions(items: Iterable, limit: int, size: Callable = len) -> Iterator[list]:
+    """A stream in lists, each of which ends as soon as the sizes of its items reach ``limit``."""
+    waiting, total = [], 0
+    for item in items:
+        waiting.append(item)
+        total += size(item)
+        if total >= limit:
+            yield waiting
+            waiting, total = [], 0
+    if waiting:
+        yield waiting
+
+
 def whole(batches: Batches) -> pa.RecordBatch:
     """All batches of a shard as one."""
     return pa.concat_batches(list(batches))

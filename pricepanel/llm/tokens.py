@@ -52,7 +52,7 @@ class Tokenizer:
             special_tokens={_SEPARATOR: self._separator_id},
         )
         self.dtype = np.dtype("<u2" if self._separator_id <= 2**16 else "<u4")
-        self._breaks = _piece_breaks()
+        self._breaks = piece_breaks()
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The packed ids of each of some UTF-8 texts."""
@@ -95,7 +95,7 @@ def shared_tokenizer(vocabulary: bytes) -> Tokenizer:
     return Tokenizer(vocabulary)
 
 
-def _piece_breaks() -> np.ndarray:
+def piece_breaks() -> np.ndarray:
     """For every two bytes, whether ``SPLIT_PATTERN`` is sure to begin a piece between them."""
 
     def among(characters: bytes) -> np.ndarray:
