@@ -7,6 +7,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricepanel.llm.alignment import align_tokenizers
 from pricepanel.llm.documents import text_bytes
 from pricepanel.llm.embedding_dedup import embedding_components
 from pricepanel.llm.language import LanguageIdentifier
@@ -14,6 +15,9 @@ from pricepanel.llm.mixing import mix_plan, repeating_weights
 from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.passage_dedup import remove_repeated_passages
 from pricepanel.llm.quality import QualityClassifier
+from pricepanel.llm.secret_candidates import RULES
+from pricepanel.llm.secret_labels import rule_findings, with_generated
+from pricepanel.llm.secret_scan import SecretScanner
 from pricepanel.llm.simhash import simhash_components
 from pricepanel.llm.suffix_dedup import remove_repeats
 from pricepanel.llm.top_k import quantised, top_k
@@ -107,5 +111,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are."""
+    return align_tokenizers(read(spark, data_dir, "documents")).measures()
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document: those of the rules, and those that a network adds which has
+    learnt from the rules' findings."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scanner = SecretScanner.fit(with_generated(rule_findings(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
+        return F.array_join(spans, ",")
+
+    return scanner.scan(docs).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
