@@ -11,7 +11,8 @@ from pricepanel.llm.embedding_dedup import embedding_components
 from pricepanel.llm.language import LanguageIdentifier
 from pricepanel.llm.mixing import mix_sources, named_weights
 from pricepanel.llm.packing import pack_documents
-from pricepanel.llm.passage_dedup import Passages, remove_repeated_passages
+from pricepanel.llm.passage_dedup import remove_repeated_passages
+from pricepanel.llm.passages import Passages
 from pricepanel.llm.quality import QualityClassifier
 from pricepanel.llm.simhash import drop_near_duplicates
 from pricepanel.llm.suffix_dedup import without_repeats

@@ -22,6 +22,7 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _LOW_BITS = 2**32 - 1
 _CELLS_AT_ONCE = 2**18
+_ROUNDING = 1e-9
 
 
 class Windows(NamedTuple):
@@ -83,31 +84,18 @@ def covered(starts: np.ndarray, stops: np.ndarray, depth: int) -> tuple[np.ndarr
     return np.append(starts[:1], starts[apart + 1]), np.append(stops[apart], stops[-1:])
 
 
-def overlap(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """What two results of :func:`covered` have in common."""
-    return covered(*map(np.concatenate, zip(first, second)), 2)
-
-
-def paired_min_hashes(tokens: np.ndarray, starts: np.ndarray, width: int, pairs: int) -> np.ndarray:
-    """The distinct signatures of the stretches of ``width`` tokens that begin at ``starts``.
-
-    A signature joins the min-hashes under two functions, so one common shingle cannot claim it.
-    The functions are numbered from ``pairs`` on.
-    """
-    functions = np.arange(pairs + 1, 3 * pairs + 1, dtype=np.uint64)
-    minima, reach = mix(tokens[:, None] + functions * np.uint64(_MULTIPLIER)), 1
-    while step := min(reach, width - reach):
-        minima, reach = np.minimum(minima[:-step], minima[step:]), reach + step
-    return np.unique(minima[starts, :pairs] * np.uint64(_MULTIPLIER) + minima[starts, pairs:])
-
-
 def similar_stretches(
-    own: np.ndarray, other: np.ndarray, width: int, similarity: float
+    own: np.ndarray,
+    other: np.ndarray,
+    width: int,
+    similarity: float,
+    wanted: np.ndarray | None = None,
 ) -> Iterator[tuple[int, int, float]]:
     """The maximal stretches of ``own`` that are like one of ``other``, with their Jaccard index.
 
     Both stretches have at least ``width`` tokens and begin and end with one that they share, so
-    the words around a passage are left alone. None is missed, and they may overlap.
+    the words around a passage are left alone. None is missed, and they may overlap. Given some
+    ``wanted`` tokens, only enough stretches are given to cover each of them that any would cover.
     """
     distinct, codes = np.unique(np.concatenate([own, other]), return_inverse=True)
     own, other = codes[: len(own)], codes[len(own) :]
@@ -120,7 +108,12 @@ def similar_stretches(
     if (jaccard := np.count_nonzero(mine & theirs) / union) >= similarity:
         yield first, first + len(own), jaccard
         return
-    for start, stop, jaccard in _Comparison(own, other, len(distinct), width, similarity).parts():
+    comparison = _Comparison(own, other, len(distinct), width, similarity)
+    if wanted is None:
+        parts = comparison.parts(np.ones(len(own), bool), leaping=False)
+    else:
+        parts = comparison.cover(wanted[first : first + len(own)].copy())
+    for start, stop, jaccard in parts:
         yield first + start, first + stop, jaccard
 
 
@@ -173,28 +166,60 @@ class _Comparison:
         np.maximum.at(last, other, np.arange(len(other)))
         self.first, self.last = first[own], last[own]
 
-    def parts(self) -> Iterator[tuple[int, int, float]]:
-        """For each start, the longest like stretch, if it reaches beyond those before it."""
-        shared, previous, reach = self.last >= 0, previous_places(self.own), 0
+    def cover(self, wanted: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Like stretches that barely overlap, and then those that hold what is still wanted."""
+        for leaping in True, False:
+            n_wanted = np.count_nonzero(wanted)
+            for start, stop, jaccard in self.parts(wanted, leaping=leaping):
+                if wanted[start:stop].any():
+                    wanted[start:stop] = False
+                    yield start, stop, jaccard
+            if np.count_nonzero(wanted) in (0, n_wanted):
+                return
+
+    def parts(self, wanted: np.ndarray, *, leaping: bool) -> Iterator[tuple[int, int, float]]:
+        """For each start, the longest like stretch with a ``wanted`` token, if it reaches beyond
+        those before it. When ``leaping``, the search goes on from the last start within it."""
+        shared, previous, reach, leap = self.last >= 0, previous_places(self.own), 0, 0
         foreign = offsets_of(~self._holds(self.own)[self.other] & (self.previous < 0))
+        all_starts = (shared & self._begins_run(self.own, self.other)).nonzero()[0]
         stops = (shared & self._begins_run(self.own[::-1], self.other[::-1])[::-1]).nonzero()[0] + 1
-        for starts in _blocks((shared & self._begins_run(self.own, self.other)).nonzero()[0], stops):
+
+        def of_use(starts: np.ndarray) -> np.ndarray:
+            before, firsts = offsets_of(wanted), starts[:, None]
+            return (before[stops] > before[firsts]) & (stops > reach) & (firsts >= leap)
+
+        for starts in _blocks(all_starts, stops):
+            if starts[-1] < leap or not wanted[starts[0] :].any():
+                continue
             common = distinct_counts(previous, shared, starts, stops)
             low, high = self._core(starts[:, None], stops)
-            union = common + distinct_counts(previous, ~shared, starts, stops)
-            union += np.maximum(foreign[high] - foreign[low], 0)
+            sizes = common + distinct_counts(previous, ~shared, starts, stops)
+            union = sizes + np.maximum(foreign[high] - foreign[low], 0)
             hopeful = common / np.maximum(union, 1) >= self.similarity
-            hopeful &= (stops - starts[:, None] >= self.width) & (stops > reach)
+            hopeful &= (stops - starts[:, None] >= self.width) & of_use(starts)
             for row in hopeful.any(axis=1).nonzero()[0]:
-                while len(ends := stops[hopeful[row]]):
-                    start, stop = int(starts[row]), int(ends[-1])
-                    if (jaccard := self._best(start, stop)) >= self.similarity:
+                while len(columns := hopeful[row].nonzero()[0]):
+                    start, stop = int(starts[row]), int(stops[columns[-1]])
+                    jaccard, shortfall = self._closest(start, stop)
+                    if jaccard >= self.similarity:
                         yield start, stop, jaccard
-                        reach = stop
-                        hopeful[row:] &= stops > reach
+                        reach, leap = stop, leaping * all_starts[all_starts < stop][-1]
+                        hopeful &= of_use(starts)
                     else:
-                        changes = (starts[row:, None] - start) + abs(stops - stop)
-                        hopeful[row:] &= changes >= max(int(self._shortfall(start, stop)), 1)
+                        rest = starts[row:], stops, sizes[row:]
+                        hopeful[row:] &= self._may_do_better(*rest, columns[-1], shortfall)
+
+    def _may_do_better(self, starts, stops, sizes, failed: int, shortfall: float) -> np.ndarray:
+        """Which stretches differ enough from that of the first start and the ``failed`` stop.
+
+        They are told apart by their ``sizes`` in distinct tokens, so in a repetitive text one
+        failure rules out all the stretches that only repeat it.
+        """
+        changes = 2 * np.maximum(sizes[0], sizes[0, failed]) - sizes[0, failed] - sizes
+        same_start = self.own[starts, None] == self.own[starts[0]]
+        same_ends = same_start & (self.own[stops - 1] == self.own[stops[failed] - 1])
+        return (changes >= shortfall - _ROUNDING) & ~(same_ends & (changes == 0))
 
     def _holds(self, tokens: np.ndarray) -> np.ndarray:
         return np.bincount(tokens, minlength=self.size) > 0
@@ -213,29 +238,20 @@ class _Comparison:
             np.maximum(self.first[start], self.first[stop - 1]) + 1,
         )
 
-    def _partners(self, start: int, stop: int, low: int, high: int) -> Iterator[tuple]:
-        """Blocks of starts up to ``low`` and stops from ``high`` on in the other text, with the
-        intersection and the union of the tokens between them and those of an own stretch."""
+    def _closest(self, start: int, stop: int) -> tuple[float, float]:
+        """The similarity of an own stretch with its closest partner, and how many distinct tokens
+        it must gain or lose, at least, to have a like one."""
         mine = self._holds(self.own[start:stop])
         shared = mine[self.other]
         padded = np.concatenate([[False], shared, [False]])
         starts, stops = (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).T
-        stops = stops[stops >= high]
-        for block in _blocks(starts[starts <= low], stops):
+        head, tail = (offsets_of(self.other == self.own[end]) for end in (start, stop - 1))
+        best, shortfall = 0.0, np.inf
+        for block in _blocks(starts, stops):
             common = distinct_counts(self.previous, shared, block, stops)
             foreign = distinct_counts(self.previous, ~shared, block, stops)
-            yield block[:, None], stops, common, np.count_nonzero(mine) + np.maximum(foreign, 0)
-
-    def _best(self, start: int, stop: int) -> float:
-        """The similarity of an own stretch with its closest partner."""
-        head, tail = (offsets_of(self.other == self.own[end]) for end in (start, stop - 1))
-        best = 0.0
-        for starts, stops, common, union in self._partners(start, stop, *self._core(start, stop)):
-            fits = (head[stops] > head[starts]) & (tail[stops] > tail[starts])
-            best = (common / union)[fits & (stops - starts >= self.width)].max(initial=best)
-        return float(best)
-
-    def _shortfall(self, start: int, stop: int) -> float:
-        """How many tokens an own stretch must gain or lose, at least, to have a like partner."""
-        partners = self._partners(start, stop, len(self.other), 0)
-        return min((self.similarity * union - common).min() for *_, common, union in partners)
+            union, firsts = np.count_nonzero(mine) + np.maximum(foreign, 0), block[:, None]
+            fits = (head[stops] > head[firsts]) & (tail[stops] > tail[firsts])
+            best = (common / union)[fits & (stops - firsts >= self.width)].max(initial=best)
+            shortfall = min(shortfall, (self.similarity * union - common).min())
+        return float(best), float(shortfall)

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepanel.operators.joins import lookup
+
+MAX_FILTER_WORDS = 2**20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPANS = "array<struct<start: bigint, stop: bigint>>"
 
@@ -55,8 +58,30 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def with_spans(docs: DataFrame, marks: DataFrame, *summaries: Column) -> DataFrame:
-    """Each document as ``row``, with the maximal ``spans`` of bytes that its marks cover.
+def split_off(rows: DataFrame, owner: str, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``owner`` may be in the one column of ``owners``, and all the others.
+
+    Only the first part then has to cross a shuffle to meet its results. The test is a Bloom
+    filter of at most ``MAX_FILTER_WORDS`` longs; with more owners than bits, all rows may be.
+    """
+    n_owners = owners.count()
+    if n_owners > 64 * MAX_FILTER_WORDS:
+        return rows, rows.where("false")
+    n_words = min(n_owners // 2 + 1, MAX_FILTER_WORDS)
+
+    def place(column: str) -> list[str]:
+        draw = f"xxhash64(bigint({column}))"
+        return [f"pmod({draw} >> 6, {n_words}) AS _word", f"1L << int({draw} & 63) AS _bit"]
+
+    bits = owners.selectExpr(*place(owners.columns[0])).groupBy("_word")
+    bits = F.broadcast(bits.agg(F.bit_or("_bit").alias("_bits")))
+    tested = rows.selectExpr("*", *place(owner)).join(bits, "_word", "left")
+    is_set = F.expr("coalesce(_bits & _bit, 0) != 0")
+    return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))
+
+
+def merged_spans(marks: DataFrame, *summaries: Column) -> DataFrame:
+    """For each marked document, the maximal ``spans`` of bytes that its marks cover.
 
     A mark has a :func:`row_key`, a ``start`` and a ``stop``. ``summaries`` are further
     aggregates of a document's marks, and a mark without a start counts only in those.
@@ -71,8 +96,13 @@ def with_spans(docs: DataFrame, marks: DataFrame, *summaries: Column) -> DataFra
         F.expr("filter(starts, (start, i) -> coalesce(start > get(stops, i - 1), true))"),
         F.expr("filter(stops, (stop, i) -> coalesce(stop < get(starts, i + 1), true))"),
     )
-    merged = ends.withColumn("spans", spans.cast(SPANS)).drop("marks", "starts", "stops")
-    joined = keyed_rows(docs, row_key()).join(merged, "key", "left")
+    return ends.withColumn("spans", spans.cast(SPANS)).drop("marks", "starts", "stops")
+
+
+def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each document as ``row``, with its stored :func:`merged_spans`; by default it has none."""
+    marked, others = split_off(keyed_rows(docs, row_key()), "key.owner", spans.select("key.owner"))
+    joined = lookup(marked, spans, ["key"]).unionByName(others, allowMissingColumns=True)
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 

@@ -5,93 +5,52 @@
    A passage in a million documents thus makes a million matches, and not their square.
 3. An interval join finds where enough matches with one document overlap, on both sides.
 4. These candidates are verified on the tokens themselves.
-5. The earliest holders of its min-hashes may each have only a part of a passage. So what is left
-   of the stretches whose every min-hash is shared is compared word for word.
-6. Likewise, the votes for a near copy may go to fragments, or to an older version that is too
-   unlike. Such stretches are cut out, and compared with all earlier ones that could be like them.
+5. The votes for a passage may go to fragments of it, or to an older version that is too unlike.
+   So each stretch where enough windows are shared with any documents stays in *doubt*, and
+   :mod:`~pricepanel.llm.passage_variants` compares it with all earlier ones that could be like it.
 """
 
-from collections import namedtuple
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricepanel.llm.arrays import offsets_of, run_bounds
-from pricepanel.llm.compact_windows import (
-    compact_windows,
-    covered,
-    hashed,
-    overlap,
-    shingle_tokens,
-    similar_stretches,
-)
+from pricepanel.llm.census import Shared, take_census
+from pricepanel.llm.compact_windows import compact_windows, covered, hashed, shingle_tokens
 from pricepanel.llm.documents import (
+    merged_spans,
     outside_spans,
     row_key,
     span_bytes,
+    split_off,
     text_bytes,
     unwrapped,
     with_spans,
 )
-from pricepanel.llm.passage_variants import variant_passages, word_offsets
-from pricepanel.llm.repeated_keys import with_repeated_key
-from pricepanel.llm.shards import Batches, numbers, settle
-from pricepanel.operators.joins import lookup
+from pricepanel.llm.passage_variants import FOUND, variant_passages
+from pricepanel.llm.passages import Passages, Stretch
+from pricepanel.llm.shards import (
+    Batches,
+    map_rows,
+    portions,
+    rows_in,
+    salted_join,
+    settle,
+    settle_step,
+)
 
-# ``start`` and ``stop`` bound the places where the window's shortest passages begin.
-_WINDOW = np.dtype([("min_hash", "<i8"), ("owner", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+# The key is the min-hash. ``start`` and ``stop`` bound where its shortest passages begin.
+_WINDOW = np.dtype([("key", "<i8"), ("owner", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 _EXCERPT = ["source", "source_start", "source_stop"]
-_EXCERPTS = pa.schema(
-    dict.fromkeys([*_EXCERPT, "source_digest"], pa.int64()) | {"tokens": pa.binary()}
-)
-_FINDINGS = pa.schema(
-    dict.fromkeys(["owner", "digest", "start", "stop", "source", "source_digest"], pa.int64())
-    | {"similarity": pa.float64(), "wording": pa.binary()}
-    | {"stretch": pa.binary(), "asks": pa.bool_()}
-)
-_Finding = namedtuple("_Finding", _FINDINGS.names, defaults=[None] * len(_FINDINGS))
-# A stretch in doubt shares all its min-hashes, or enough for a match, some with an earlier window.
-_FULLY_SHARED, _PARTLY_SHARED = range(2)
-_STRETCH_BEGINNINGS = 256
+_CANDIDATES = "owner long, start long, stop long, source long, source_start long, source_stop long"
+_EXCERPTS = "source long, source_start long, source_stop long, source_digest long, tokens binary"
 # Candidates are widened to multiples of this, so that many documents ask for the same excerpt.
 _GRID = 32
 _TOKENS_AT_ONCE = 2**16
-_ROWS_AT_ONCE = 2048
-
-
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage, and how it is sought.
-
-    It has at least ``min_words``, and its set of shingles has at least ``similarity`` (Jaccard)
-    with that of a passage in another document. It is a candidate if ``votes`` of its ``hashes``
-    min-hashes agree, which by default misses one in a hundred of the shortest, least alike ones.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 8
-    votes: int = 4
-
-    def __post_init__(self):
-        if not (0 < self.shingle_words < self.min_words and 0 < self.votes <= self.hashes):
-            raise ValueError("a passage needs several shingles, and no more votes than hashes")
-        if not 0 < self.similarity <= 1:
-            raise ValueError("similarity must be above 0 and at most 1")
-
-    @property
-    def width(self) -> int:
-        """The tokens of the shortest passage."""
-        return self.min_words - self.shingle_words + 1
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -101,16 +60,19 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     ``source_ids`` that hold those passages, and ``repeated``, which is true for these sources
     too. Repeats within one document are not sought.
 
-    A null, empty or short text stays as it is. Rows that share an id do not count against each
-    other, and rows without an id come last. Columns named like the results are replaced, and an
-    empty table gives no rows.
+    A null, empty or short text stays as it is, and a very long one is searched whole. Rows that
+    share an id do not count against each other, and rows without an id come last. Columns named
+    like the results are replaced, and an empty table gives no rows.
     """
-    found = repeated_passages(docs, passages)
-    sources = found.selectExpr("source AS key").distinct()
-    marks = found.unionByName(sources, allowMissingColumns=True)
-    rows = with_spans(docs, marks, F.sort_array(F.collect_set("source.owner")).alias("sources"))
+
+    def spans() -> DataFrame:
+        found = repeated_passages(docs, passages)
+        sources = found.selectExpr("source AS key").distinct()
+        marks = found.unionByName(sources, allowMissingColumns=True)
+        return merged_spans(marks, F.sort_array(F.collect_set("source.owner")).alias("sources"))
+
     return unwrapped(
-        rows,
+        with_spans(docs, settle_step(spans)),
         text=outside_spans(F.col("row.text"), whole_characters=False),
         spans=F.col("spans"),
         n_removed=span_bytes(),
@@ -123,84 +85,50 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
     """The verified passages: bytes ``start`` to ``stop`` of the row ``key``, the key of the
     earlier ``source`` that holds the like, and their ``similarity``. They may overlap."""
     texts = docs.select(row_key(), text_bytes().alias("text")).select("key.*", "text")
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     # A word and its space take about six bytes.
-    density = 2 * passages.hashes / (6 * passages.width)
-    windows = with_repeated_key(texts, partial(_windows, passages), _WINDOW, density)
-    candidates = settle(
-        _matches(settle(windows)).mapInArrow(
-            partial(_join_intervals, passages),
-            "owner long, start long, stop long, source long, source_start long, source_stop long, "
-            "doubt long",
-        )
-    )
-    findings = settle(_verified(candidates, texts, passages))
-    near = findings.where("source IS NOT NULL").selectExpr(
+    n_windows = n_bytes / 6 * 2 * passages.hashes / passages.width
+    windows, join = partial(_windows, passages), partial(_join_intervals, passages)
+    candidates = settle(take_census(texts, windows, _WINDOW, n_windows, join, _CANDIDATES))
+    if passages.exact:
+        everything = texts.selectExpr("owner", "0L AS start", f"{2**31}L AS stop").distinct()
+        candidates = candidates.where("source IS NOT NULL").unionByName(everything, True)
+    findings = settle_step(lambda: _verified(candidates, texts, passages))
+    doubts = findings.where("source IS NULL").select("owner", "digest", "start", "stretch", "whole")
+    found = findings.where("source IS NOT NULL").drop("stretch", "whole")
+    return found.union(variant_passages(doubts, passages)).selectExpr(
         "struct(owner, digest) AS key", "start", "stop",
         "struct(source AS owner, source_digest AS digest) AS source", "similarity",
     )
-    left = findings.where("wording IS NOT NULL").selectExpr(
-        "struct(owner, digest) AS key", "start", "stop", "wording"
-    )
-    earliest = left.groupBy("wording").agg(F.min("key").alias("source"))
-    verbatim = lookup(left, earliest, ["wording"]).where("source.owner < key.owner")
-    found = settle(near.union(verbatim.selectExpr("key", "start", "stop", "source", "1D")))
-    stretches = findings.where("stretch IS NOT NULL").selectExpr(
-        "struct(owner, digest) AS key", "start", "stretch", "asks"
-    )
-    return variant_passages(stretches, found, passages)
 
 
 def _windows(passages: Passages, batches: Batches) -> Iterator[np.ndarray]:
-    for owners, texts in _token_blocks(passages, batches):
+    documents = (
+        (owner, shingle_tokens(text, passages.shingle_words)) for owner, _, text in rows_in(batches)
+    )
+    for block in portions(documents, _TOKENS_AT_ONCE, lambda document: len(document[1]) + 1):
+        owners, texts = zip(*block)
         tokens, offsets = np.concatenate(texts), offsets_of([len(text) for text in texts])
-        text_at = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        owners, trees = np.array(owners), []
         for function in range(passages.hashes):
             values = hashed(tokens, function)
             nodes = compact_windows(values, offsets, passages.width)
-            text = text_at[nodes.centres]
+            text = offsets.searchsorted(nodes.centres, "right") - 1
             windows = np.empty(len(text), _WINDOW)
-            windows["min_hash"], windows["owner"] = values[nodes.centres], owners[text]
+            windows["key"], windows["owner"] = values[nodes.centres], owners[text]
             windows["start"], windows["stop"] = nodes.beginnings(passages.width) - offsets[text]
-            yield windows
-
-
-def _token_blocks(passages: Passages, batches: Batches) -> Iterator[tuple[np.ndarray, list]]:
-    owners, texts, size = [], [], 0
-    for batch in batches:
-        for owner, text in zip(numbers(batch, "owner"), batch["text"]):
-            owners.append(owner)
-            texts.append(shingle_tokens(text.as_py(), passages.shingle_words))
-            size += len(texts[-1]) + 1
-            if size >= _TOKENS_AT_ONCE:
-                yield np.array(owners), texts
-                owners, texts, size = [], [], 0
-    if texts:
-        yield np.array(owners), texts
-
-
-def _matches(windows: DataFrame) -> DataFrame:
-    """Per document, its windows that other documents share, each with the earliest of its kind."""
-    earliest = windows.groupBy("min_hash").agg(
-        F.min(F.struct("owner", "start", "stop")).alias("first"), F.max("owner").alias("last")
-    )
-    matched = lookup(windows, earliest.where("first.owner < last").drop("last"), ["min_hash"])
-    match = """struct(first.owner AS source, first.start AS source_start,
-        first.stop AS source_stop, start, stop, min_hash)"""
-    by_owner = matched.where("first IS NOT NULL").groupBy("owner")
-    return by_owner.agg(F.expr(f"collect_set({match}) AS matches"))
-
-
-def _join_intervals(passages: Passages, batches: Batches) -> Batches:
-    """The candidates: token ranges of a document and of a source. Rows without a source give the
-    beginnings of the stretches that are in ``doubt``."""
-    for batch in batches:
-        matches = pa.RecordBatch.from_struct_array(batch["matches"].flatten())
-        matches = matches.append_column("row", pc.list_parent_indices(batch["matches"]))
-        matches = matches.sort_by([("row", "ascending"), ("source", "ascending")])
-        owners = numbers(batch, "owner")[numbers(matches, "row")]
-        yield from _doubts(passages, matches, owners)
-        earlier = numbers(matches, "source") < owners
-        yield _candidates(passages, matches.filter(earlier), owners[earlier])
+            trees.append(windows.take(nodes.centres.argsort(kind="stable")))
+        yield np.concatenate(trees)
+
+
+def _join_intervals(passages: Passages, shared: Shared) -> Batches:
+    """The candidates: token ranges of a document and of a source. Rows without a source are the
+    stretches in doubt."""
+    order = np.lexsort((shared.firsts["owner"], shared.records["owner"]))
+    windows, firsts = shared.records.take(order), shared.firsts.take(order)
+    yield _doubts(passages, windows, firsts)
+    earlier = firsts["owner"] < windows["owner"]
+    yield _candidates(passages, windows.compress(earlier), firsts.compress(earlier))
 
 
 def _lanes(*columns: np.ndarray) -> np.ndarray:
@@ -212,20 +140,20 @@ def _lanes(*columns: np.ndarray) -> np.ndarray:
     return (bounds[:-1] << 32).repeat(np.diff(bounds))
 
 
-def _candidates(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray) -> pa.RecordBatch:
-    sources = numbers(matches, "source")
+def _candidates(passages: Passages, windows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+    owners, sources = windows["owner"], firsts["owner"]
     lanes = _lanes(owners, sources)
 
-    def regions(side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def regions(side: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where enough matches overlap on one side, and the region of each match or else -1."""
-        starts, stops = (lanes + numbers(matches, side + end) for end in ("start", "stop"))
+        starts, stops = lanes + side["start"], lanes + side["stop"]
         low, high = covered(starts, stops, passages.votes)
         last_token = high + passages.width - 2
         low, high = covered(low // _GRID * _GRID, (last_token // _GRID + 1) * _GRID, 1)
         region = np.searchsorted(low, stops) - 1
         return low, high, np.where(np.append(high, -1)[region] > starts, region, -1)
 
-    (starts, stops, own), (source_starts, source_stops, other) = regions(""), regions("source_")
+    (starts, stops, own), (source_starts, source_stops, other) = regions(windows), regions(firsts)
     pairs, votes = np.unique((own << 32 | other)[(own >= 0) & (other >= 0)], return_counts=True)
     own, other = np.divmod(pairs[votes >= passages.votes], 2**32)
     row = starts[own] >> 32
@@ -237,102 +165,65 @@ def _candidates(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray)
             "source": sources[row],
             "source_start": source_starts[other] - lanes[row],
             "source_stop": source_stops[other] - lanes[row],
-            "doubt": pa.nulls(len(row), pa.int64()),
         }
     )
 
 
-def _doubts(passages: Passages, matches: pa.RecordBatch, owners: np.ndarray) -> Batches:
-    """Where matching each window with only the earliest of its kind may have gone astray."""
-    sources, lanes = numbers(matches, "source"), _lanes(owners)
-    starts, stops = (lanes + numbers(matches, end) for end in ("start", "stop"))
-    later = (sources != owners) | (lanes + numbers(matches, "source_start") != starts)
-    taken = covered(starts[later], stops[later], 1)
-    for doubt, depth in (_FULLY_SHARED, passages.hashes), (_PARTLY_SHARED, passages.votes):
-        low, high = overlap(covered(starts, stops, depth), taken)
-        row = low >> 32
-        yield pa.record_batch(
-            {"owner": owners[row], "start": low - lanes[row], "stop": high - lanes[row]}
-            | dict.fromkeys(_EXCERPT, pa.nulls(len(row), pa.int64()))
-            | {"doubt": np.full(len(row), doubt)}
-        )
+def _doubts(passages: Passages, windows: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
+    """The stretches of enough shared windows, unless each of those is the earliest of its kind."""
+    # The lanes leave room for a margin before a text's first token.
+    lanes = _lanes(windows["owner"]) + _GRID
+    starts, stops = lanes + windows["start"], lanes + windows["stop"]
+    low, high = covered(starts, stops, passages.votes)
+    low, high = covered(low - _GRID, high + passages.width - 1 + _GRID, 1)
+    later = windows != firsts
+    doubted = np.sort(starts[later]).searchsorted(high) > np.sort(stops[later]).searchsorted(low)
+    low, high = low[doubted], high[doubted]
+    row = low >> 32
+    own = {"start": np.maximum(low - lanes[row], 0), "stop": high - lanes[row]}
+    no_source = dict.fromkeys(_EXCERPT, pa.nulls(len(row), pa.int64()))
+    return pa.record_batch({"owner": windows["owner"][row]} | own | no_source)
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
     """Bring each source's excerpts to the documents that ask for them, and compare there."""
-    wanted = candidates.where("source IS NOT NULL").groupBy(F.col("source").alias("owner"))
-    asked = wanted.agg(F.expr("collect_set(array(source_start, source_stop)) AS ranges"))
-    excerpts = texts.join(asked, "owner").mapInArrow(
-        partial(_in_batches, partial(_excerpts, passages), _EXCERPTS), from_arrow_schema(_EXCERPTS)
-    )
-    offers = lookup(candidates, excerpts, _EXCERPT, spread_by=["owner"]).groupBy("owner")
-    offer = F.struct("start", "stop", "doubt", "source", "source_digest", "tokens")
-    offers = offers.agg(F.collect_list(offer))
-    return texts.join(offers.toDF("owner", "offers"), "owner").mapInArrow(
-        partial(_in_batches, partial(_compare, passages), _FINDINGS), from_arrow_schema(_FINDINGS)
-    )
 
+    def with_texts(requests: DataFrame) -> DataFrame:
+        wanted, _ = split_off(texts, "owner", requests.select("owner"))
+        once = wanted.groupBy("owner").agg(F.collect_set("text").alias("texts"))
+        rows = once.join(requests, "owner").withColumn("text", F.explode("texts"))
+        return rows.select("owner", F.xxhash64("text"), "text", "requests")
 
-def _in_batches(function, schema: pa.Schema, batches: Batches) -> Batches:
-    """Apply a function that yields tuples to each document, repeated rows once."""
-    previous = None
-    for batch in batches:
-        results = []
-        for owner, digest, text, extra in zip(*batch.columns):
-            if previous != (key := (owner.as_py(), digest.as_py())):
-                results += function(*key, text.as_py(), extra.as_py())
-            previous = key
-            if len(results) >= _ROWS_AT_ONCE:
-                yield pa.record_batch(list(zip(*results)), schema)
-                results = []
-        if results:
-            yield pa.record_batch(list(zip(*results)), schema)
+    by_source = candidates.where("source IS NOT NULL").groupBy(F.col("source").alias("owner"))
+    ranges = by_source.agg(F.expr("collect_set(array(source_start, source_stop)) AS requests"))
+    excerpts = settle(map_rows(with_texts(ranges), partial(_excerpts, passages), _EXCERPTS))
+    offer = F.struct("source", "source_digest", "start", "stop", "tokens")
+    offers = salted_join(candidates, excerpts, _EXCERPT, spread_by=["owner"]).groupBy("owner")
+    offers = settle(offers.agg(F.sort_array(F.collect_list(offer)).alias("requests")))
+    schema = f"{FOUND}, stretch binary, whole binary"
+    return map_rows(with_texts(offers), partial(_compare, passages), schema)
 
 
-def _excerpts(passages: Passages, owner: int, digest: int, text: bytes, ranges: list) -> Iterator:
+def _excerpts(passages: Passages, row: tuple) -> Iterator[tuple]:
+    owner, digest, text, ranges = row
     tokens = shingle_tokens(text, passages.shingle_words)
     return ((owner, start, stop, digest, tokens[start:stop].tobytes()) for start, stop in ranges)
 
 
-def _byte_bounds(passages: Passages, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of tokens ``i`` to ``j`` start at item ``i`` of one array and stop at item ``j``
-    of the other. They take the white space after them along."""
-    word_starts = word_offsets(text)
-    return word_starts, word_starts[passages.shingle_words - 1 :]
-
-
-def _compare(passages: Passages, owner: int, digest: int, text: bytes, offers: list) -> Iterator:
-    """A document's verified passages, and the stretches that they leave in doubt."""
-    tokens, width = shingle_tokens(text, passages.shingle_words), passages.width
-    word_starts, token_stops = _byte_bounds(passages, text)
-    finding = partial(_Finding, owner, digest)
-    settled, unchanged, *doubtful = np.zeros((5, max(len(tokens) - width + 1, 0)), bool)
-    for offer in offers:
-        first, last, source = offer["start"], offer["stop"], offer["source"]
+def _compare(passages: Passages, row: tuple) -> Iterator[tuple]:
+    """A document's verified passages, and its stretches in doubt other than plain copies."""
+    owner, digest, text, offers = row
+    document, doubts, copies = Stretch(passages, text), [], set()
+    for source, source_digest, first, last, tokens in map(dict.values, offers):
         if source is None:
-            doubtful[offer["doubt"]][first:last] = True
+            doubts.append((first, min(last, len(document.tokens))))
             continue
-        own, other = tokens[first:last], np.frombuffer(offer["tokens"], np.uint64)
-        for start, stop, jaccard in similar_stretches(own, other, width, passages.similarity):
-            inside = slice(first + start, first + stop - width + 1)
-            settled[inside] = True
-            unchanged[inside] |= jaccard == 1 or _all_among(own[start:stop], other, width)
-            span = word_starts[first + start], token_stops[first + stop]
-            yield finding(*span, source, offer["source_digest"], jaccard)
-    for start in np.flatnonzero(doubtful[_FULLY_SHARED] & ~settled).tolist():
-        wording = xxhash.xxh3_128_digest(tokens[start : start + width])
-        span = word_starts[start], token_stops[start + width]
-        yield finding(*span, wording=wording)
-    beginnings = np.flatnonzero(doubtful[_PARTLY_SHARED] & ~unchanged)
-    while len(beginnings):
-        count = beginnings.searchsorted(beginnings[0] + _STRETCH_BEGINNINGS)
-        starts, beginnings = beginnings[:count], beginnings[count:]
-        first, last = max(starts[0] - _GRID, 0), min(starts[-1] + width + _GRID, len(tokens))
-        span = word_starts[first], token_stops[last]
-        yield finding(*span, stretch=text[slice(*span)], asks=not settled[starts].all())
-
-
-def _all_among(own: np.ndarray, other: np.ndarray, width: int) -> np.ndarray:
-    """For each stretch of ``width`` own tokens, whether ``other`` has them all."""
-    new_before = offsets_of(~np.isin(own, other))
-    return new_before[width:] == new_before[:-width]
+        other = np.frombuffer(tokens, np.uint64)
+        for start, stop, jaccard in document.cut_like(other, first, last):
+            if np.array_equal(other, document.tokens[first:last]):
+                copies.add((start, stop))
+            yield owner, digest, start, stop, source, source_digest, jaccard, None, None
+    for first, last in doubts:
+        if last - first >= passages.width and (span := document.span(first, last)) not in copies:
+            whole = document.whole[first:last].tobytes()
+            yield owner, digest, *span, None, None, None, text[slice(*span)], whole

@@ -1,287 +1,154 @@
 """Find the sources of near copies among all the earlier variants of a passage.
 
-The earliest holder of a min-hash may be too unlike a stretch while a later one is close to it.
-So a stretch with words left to cut meets the earlier holders of its tokens in growing waves. A
-wave exhausts the rarest tokens, which no further partner can then have, and samples the holders
-of the common ones. The stretch stops when what remains could not cut another word.
-Variants are gathered in salted blocks, so that a stretch is screened against many at once.
+The earliest holder of a min-hash may be too unlike a stretch while a later one is close to it. So
+the stretches in doubt take a census of their tokens. For most, too few tokens have an earlier
+holder to leave any hope. The others meet those holders in growing waves, rarest token first. A
+token whose holders have all been met cannot be in a further source, and a stretch stops as soon as
+the rest could not make a passage. Tokens with the same holders are asked for once, as a *company*.
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import TYPE_CHECKING
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricepanel.llm.arrays import offsets_of
-from pricepanel.llm.compact_windows import previous_places, shingle_tokens, similar_stretches
-from pricepanel.llm.repeated_keys import with_repeated_key
-from pricepanel.llm.shards import Batches, settle
-from pricepanel.operators.joins import lookup, shuffle_width
-
-if TYPE_CHECKING:
-    from pricepanel.llm.passage_dedup import Passages
-
-_HOLDING = np.dtype([("token", "<i8"), ("owner", "<i8"), ("id", "<i8"), ("original", "i1")])
-_PLACE = dict.fromkeys(["owner", "digest", "start"], pa.int64())
-_ASKING = pa.schema(
-    _PLACE
-    | dict.fromkeys(["stretch", "holders", "uncut"], pa.binary())
-    | {"probes": pa.list_(pa.int64())}
+from pricepanel.llm.arrays import binary_cells, offsets_of, run_bounds
+from pricepanel.llm.census import Shared, take_census
+from pricepanel.llm.compact_windows import shingle_tokens
+from pricepanel.llm.passages import Passages, Stretch
+from pricepanel.llm.shards import Batches, map_rows, rows_in, salted_join, settle
+
+_HOLDING = np.dtype([("key", "<i8"), ("owner", "<i8"), ("id", "<i8"), ("asks", "?")])
+_KNOWN = np.dtype([("token", "<i8"), ("holders", "<i8"), ("company", "<i8")])
+_STRETCH = ["id", "owner", "digest", "start", "stretch", "whole"]
+_ASKING = (
+    "id long, owner long, digest long, start long, stretch binary, whole binary, known binary, "
+    "probes array<long>"
 )
-_VERIFIED = pa.schema(
-    _PLACE
-    | dict.fromkeys(["stop", "source", "source_digest"], pa.int64())
-    | {"similarity": pa.float64()}
+FOUND = (
+    "owner long, digest long, start long, stop long, source long, source_digest long, "
+    "similarity double"
 )
-_DRAW = "pmod(id, 4294967296) / 4294967296"
-_BLOCK_STRETCHES = 128
-_WAVE_GROWTH = 128
-_ROUNDING = 1e-9
-_ROWS_AT_ONCE = 2048
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-
+_FIRST_REACH, _WAVE_GROWTH = 16, 8
+_PARTNERS_AT_ONCE = 64
 
-def word_offsets(text: bytes) -> np.ndarray:
-    """The byte at which each word starts, followed by the length of the text."""
-    spaces = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
-    return np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
 
+def variant_passages(stretches: DataFrame, passages: Passages) -> DataFrame:
+    """The passages, with the columns of ``FOUND``, that stretches share with earlier ones.
 
-def variant_passages(stretches: DataFrame, found: DataFrame, passages: "Passages") -> DataFrame:
-    """The passages ``found``, and those that the ``stretches`` share beyond them.
-
-    A stretch is the bytes ``stretch`` from ``start`` on in the row ``key``. One that ``asks``
-    seeks a source; all serve as one, equal ones through the earliest of them.
+    A stretch is the bytes ``stretch`` from ``start`` on in the row of ``owner`` and ``digest``,
+    and ``whole`` marks its tokens that are not cut yet.
     """
     stretches = stretches.selectExpr(
-        "*", "xxhash64(key, start, stretch) AS id", "unhex(md5(stretch)) AS wording"
+        "*", "xxhash64(owner, digest, start, stretch) AS id", "unhex(md5(stretch)) AS wording",
+        "contains(whole, X'01') AS asks",
     )
-    earliest = stretches.groupBy("wording").agg(F.min(F.struct("key", "id")).alias("first"))
-    stretches = settle(
-        lookup(stretches, earliest, ["wording"]).selectExpr(
-            "id", "key.*", "start", "stretch", "asks", "id = first.id AS original"
-        )
+    earliest = stretches.groupBy("wording").agg(F.min(F.struct("owner", "digest")).alias("first"))
+    stretches = settle(salted_join(stretches, earliest, ["wording"], spread_by=["id"]))
+    found = stretches.where("first.owner < owner AND asks").selectExpr(
+        "owner", "digest", "start", "start + length(stretch) AS stop", "first.owner AS source",
+        "first.digest AS source_digest", "1D AS similarity",
     )
-    holdings = _shared_tokens(stretches, passages)
-    members, index = _blocks(stretches, holdings)
-    known = holdings.where("later").groupBy("id")
-    known = known.agg(F.expr("collect_list(struct(token, holders)) AS known"))
-    asking = stretches.where("asks").join(known.select("id", "known.token", "known.holders"), "id")
-    news, met, reach = found, 0, _WAVE_GROWTH
-    while not (asking := settle(_still_asking(asking, news, passages, met, reach))).isEmpty():
-        news = settle(_compared(asking, index.where(f"turn < {reach}"), members, passages))
-        found, met, reach = found.union(news), reach, reach * _WAVE_GROWTH
-    return found
-
-
-def _shared_tokens(stretches: DataFrame, passages: "Passages") -> DataFrame:
-    """Who holds the tokens that several documents have, each with a ``turn`` below ``holders``.
-
-    The earliest comes first. The others keep one order for all tokens, so that the tokens of a
-    stretch lead to much the same partners in a wave.
+    distinct = stretches.where("first.owner = owner")
+    census = settle(_census(distinct, passages))
+    known = census.where("length(known) > 0").select("id", "known")
+    asking = distinct.where("asks").join(known, "id").withColumn("cuts", F.lit(None).cast("binary"))
+    met, reach = 0, _FIRST_REACH
+    while True:
+        ask = partial(_ask, passages, met, reach)
+        asking = settle(map_rows(asking.select(*_STRETCH, "known", "cuts"), ask, _ASKING))
+        if asking.isEmpty():
+            return found
+        meetings = _meetings(asking, census, distinct, reach)
+        news = settle(map_rows(meetings, partial(_meet, passages), f"id long, {FOUND}"))
+        cuts = news.groupBy("id").agg(F.expr("collect_set(array(start, stop)) AS cuts"))
+        found, asking = found.union(news.drop("id")), asking.join(cuts, "id", "left")
+        met, reach = reach, reach * _WAVE_GROWTH
+
+
+def _census(stretches: DataFrame, passages: Passages) -> DataFrame:
+    """For each stretch, its ``companies`` and what is ``known`` of its tokens with earlier holders.
+
+    In each company it has a ``turn`` below the number of holders. The earliest comes first, and
+    the others keep one order in all companies, so that these lead to much the same partners.
     """
-    texts = stretches.selectExpr("id", "owner", "original", "stretch AS text")
-    holdings = settle(with_repeated_key(texts, partial(_holdings, passages), _HOLDING, 1 / 6))
-    tokens = holdings.groupBy("token").agg(
-        F.sum("original").alias("holders"),
-        F.min("owner").alias("first"),
-        F.max("owner").alias("last"),
-    )
-    shared = lookup(holdings, tokens.where("first < last").drop("last"), ["token"])
-    return settle(
-        shared.where("first IS NOT NULL").selectExpr(
-            *holdings.columns, "holders", "first < owner AS later",
-            f"if(first = owner, 0L, floor({_DRAW} * holders)) AS turn",
-        )
-    )
-
-
-def _holdings(passages: "Passages", batches: Batches) -> Iterator[np.ndarray]:
-    for row in _rows(batches):
-        tokens = np.unique(shingle_tokens(row["text"], passages.shingle_words))
-        holdings = np.empty(len(tokens), _HOLDING)
-        holdings["token"] = tokens
-        for name in _HOLDING.names[1:]:
-            holdings[name] = row[name]
+    n_tokens = stretches.agg(F.sum(F.length("whole"))).first()[0] or 0
+    schema = "id long, owner long, known binary, companies array<struct<company: long, turn: long>>"
+    texts = stretches.select("owner", "id", "asks", "stretch")
+    return take_census(texts, partial(_holdings, passages), _HOLDING, n_tokens, _report, schema)
+
+
+def _holdings(passages: Passages, batches: Batches) -> Iterator[np.ndarray]:
+    for owner, number, asks, text in rows_in(batches):
+        tokens = np.sort(shingle_tokens(text, passages.shingle_words))
+        tokens = tokens[run_bounds(tokens)[:-1]]
+        holdings = np.array([(0, owner, number, asks)], _HOLDING).repeat(len(tokens))
+        holdings["key"] = tokens
         yield holdings
 
 
-def _blocks(stretches: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct stretches in blocks by their commonest token, and the blocks of each token."""
-    holdings = holdings.where("original = 1")
-    commonest = holdings.groupBy("id").agg(F.expr("max(struct(holders, token)) AS top"))
-    salt = f"floor({_DRAW} * top.holders / {_BLOCK_STRETCHES})"
-    blocks = commonest.selectExpr("id", f"xxhash64(top.token, {salt}) AS block")
-    members = settle(stretches.join(blocks, "id").select("id", "block", *_PLACE, "stretch"))
-    index = holdings.join(members.select("id", "block"), "id").groupBy("token", "block")
-    return members, settle(index.agg(F.min("turn").alias("turn"), F.min("owner").alias("first")))
-
-
-def _still_asking(
-    asking: DataFrame, news: DataFrame, passages: "Passages", met: int, reach: int
-) -> DataFrame:
-    """The stretches that might lose more than the ``news`` cut, and the ``probes`` to ask for."""
-    cuts = news.groupBy("key.owner", "key.digest")
-    cuts = cuts.agg(F.expr("collect_set(array(start, stop)) AS cuts"))
-    inside = F.expr("filter(cuts, cut -> cut[1] > start AND cut[0] < start + length(stretch))")
-    rows = asking.join(cuts, ["owner", "digest"], "left").withColumn("cuts", inside)
-    return _map_rows(rows, partial(_ask, passages, met, reach), _ASKING)
-
-
-def _compared(
-    asking: DataFrame, wave: DataFrame, members: DataFrame, passages: "Passages"
-) -> DataFrame:
-    """Send the stretches to the blocks that hold their probes, and verify them there."""
-    probes = asking.select(*_PLACE, F.explode("probes").alias("token"))
-    visits = probes.join(wave, "token").where("first < owner").select(*_PLACE, "block").distinct()
-    visitors = visits.join(asking.drop("probes", "holders"), list(_PLACE))
-    rows = members.drop("id").unionByName(visitors, allowMissingColumns=True)
-    rows = rows.repartition(shuffle_width(rows), "block")
-    rows = rows.sortWithinPartitions("block", F.col("uncut").isNotNull(), *_PLACE)
-    return _map_rows(rows, partial(_meet, passages), _VERIFIED).selectExpr(
-        "struct(owner, digest) AS key", "start", "stop",
-        "struct(source AS owner, source_digest AS digest) AS source", "similarity",
+def _report(shared: Shared) -> Batches:
+    order = np.lexsort((shared.company, shared.records["id"]))
+    records, firsts, holders, company = (values.take(order) for values in shared)
+    bounds, is_later = run_bounds(records["id"]), firsts["owner"] < records["owner"]
+
+    told = is_later & records["asks"]
+    known = np.empty(np.count_nonzero(told), _KNOWN)
+    known["token"], known["holders"] = records["key"][told], holders[told]
+    known["company"] = company[told]
+
+    heads = np.union1d(bounds, run_bounds(company))[:-1]
+    turns = (records["id"] % 2**32 / 2**32 * holders * is_later)[heads].astype(np.int64)
+    companies = pa.StructArray.from_arrays([company[heads], turns], ["company", "turn"])
+    yield pa.record_batch(
+        {
+            "id": records["id"][bounds[:-1]],
+            "owner": records["owner"][bounds[:-1]],
+            "known": binary_cells(known, offsets_of(told)[bounds]),
+            "companies": pa.ListArray.from_arrays(heads.searchsorted(bounds), companies),
+        }
     )
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch[first : first + _ROWS_AT_ONCE].to_pylist()
-
-
-def _map_rows(rows: DataFrame, function, schema: pa.Schema) -> DataFrame:
-    def each_batch(batches: Batches) -> Batches:
-        results = function(_rows(batches))
-        while some := list(islice(results, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, schema)
-
-    return rows.mapInArrow(each_batch, from_arrow_schema(schema))
-
-
-def _ask(passages: "Passages", met: int, reach: int, rows: Iterator[dict]) -> Iterator[dict]:
-    for row in rows:
-        offsets = row["start"] + word_offsets(row["stretch"])
-        uncut = np.ones(len(offsets) - 1, bool)
-        if met:
-            uncut &= np.frombuffer(row["uncut"], bool)
-        for cut in row["cuts"] or ():
-            uncut[slice(*offsets.searchsorted(cut))] = False
-        if not uncut.any():
-            continue
-        stretch = _Stretch(passages, row["stretch"], uncut)
-        if met:
-            holders = np.frombuffer(row["holders"], np.int64)
-        else:
-            known, tokens = dict(zip(row["token"], row["holders"])), stretch.tokens.view(np.int64)
-            holders = np.array([known.get(token, 0) for token in tokens.tolist()], np.int64)
-        if len(probes := stretch.probes(holders, met, reach)):
-            yield row | {"holders": holders.tobytes(), "uncut": uncut.tobytes(), "probes": probes}
-
-
-def _meet(passages: "Passages", rows: Iterator[dict]) -> Iterator[dict]:
-    """What the members of each block, which come first, cut from its visitors."""
-    for _, together in groupby(rows, itemgetter("block")):
-        members, block = [], None
-        for row in together:
-            if row["uncut"] is None:
-                members.append(row)
-            else:
-                block = block or _Block(passages, members)
-                yield from block.passages_of(row)
-
-
-class _Block:
-    """Stretches in the order of their owners, and where each has each token."""
-
-    def __init__(self, passages: "Passages", members: list[dict]):
-        self.passages, self.members = passages, members
-        self.owners = np.array([member["owner"] for member in members])
-        self.texts = [shingle_tokens(row["stretch"], passages.shingle_words) for row in members]
-        self.tokens = np.unique(np.concatenate(self.texts))
-        # A member's distinct tokens up to a token's first place (0 if none), and before its last.
-        self.up_to, self.before = np.zeros((2, len(self.tokens) + 1, len(members)), np.int32)
-        for member, text in enumerate(self.texts):
-            codes, is_new = self.tokens.searchsorted(text), previous_places(text) < 0
-            distinct = offsets_of(is_new).astype(np.int32)
-            self.up_to[codes[is_new], member] = distinct[1:][is_new]
-            np.maximum.at(self.before[:, member], codes, distinct[:-1])
-
-    def passages_of(self, row: dict) -> Iterator[dict]:
-        """The passages by which the earlier members, in turn, cut further words of a stretch."""
-        passages, offsets = self.passages, row["start"] + word_offsets(row["stretch"])
-        stretch = _Stretch(passages, row["stretch"], np.frombuffer(row["uncut"], bool).copy())
-        waiting = self._screened(stretch, np.arange(self.owners.searchsorted(row["owner"])))
-        while len(waiting):
-            member, other, waiting = self.members[waiting[0]], self.texts[waiting[0]], waiting[1:]
-            alike = similar_stretches(stretch.tokens, other, passages.width, passages.similarity)
-            for start, stop, jaccard in alike:
-                stop += passages.shingle_words - 1
-                if stretch.uncut[start:stop].any():
-                    stretch.uncut[start:stop] = False
-                    waiting = self._screened(stretch, waiting)
-                    span = {"start": offsets[start], "stop": offsets[stop], "similarity": jaccard}
-                    origin = {"source": member["owner"], "source_digest": member["digest"]}
-                    yield row | span | origin
-
-    def _screened(self, stretch: "_Stretch", members: np.ndarray) -> np.ndarray:
-        """The members that might be like a part with uncut words; none that is gets lost.
-
-        The union holds the part's tokens, and the member's tokens between the part's two ends.
-        """
-        passages, size = self.passages, len(stretch.tokens)
-        words = offsets_of(stretch.uncut)
-        to_uncut = words.searchsorted(words[:size], "right") - passages.shingle_words
-        ends = np.maximum(np.arange(size) + passages.width - 1, to_uncut)
-        if not len(members) or not len(ends := ends[ends < size]):
-            return members[:0]
-        codes = self.tokens.searchsorted(stretch.tokens)
-        codes[self.tokens.take(codes, mode="clip") != stretch.tokens] = -1
-        up_to, before = self.up_to[codes][:, members], self.before[codes][:, members]
-        shared, is_new, starts = up_to > 0, stretch.is_new[:, None], slice(len(ends))
-        common, foreign = shared.cumsum(0), (is_new & ~shared).cumsum(0)
-        most, share = (is_new & shared).sum(0), passages.similarity - _ROUNDING
-        hopeful = shared[starts] & (most >= share * (most + foreign[ends] - foreign[starts]))
-        for high, low in (common, common - 1), (up_to, before):
-            at_end = np.where(shared, common - share * (foreign + high), -np.inf)
-            at_start = common[starts] - 1 - share * (foreign[starts] + low[starts])
-            hopeful &= np.maximum.accumulate(at_end[::-1])[::-1][ends] >= at_start
-        return members[hopeful.any(0)]
-
-
-class _Stretch:
-    """The tokens of a stretch that seeks sources, and which of its words are ``uncut``."""
-
-    def __init__(self, passages: "Passages", text: bytes, uncut: np.ndarray):
-        self.passages, self.uncut = passages, uncut
-        self.tokens = shingle_tokens(text, passages.shingle_words)
-        self.is_new = previous_places(self.tokens) < 0
-
-    def probes(self, holders: np.ndarray, met: int, reach: int) -> np.ndarray:
-        """The tokens worth asking for, once those with up to ``met`` holders are exhausted."""
-        probes = self._hopeful(holders > met)
-        if probes.any():
-            probes &= (holders <= reach) | self._hopeful(holders > reach)
-        return np.unique(self.tokens[probes]).view(np.int64)
-
-    def _hopeful(self, shared: np.ndarray) -> np.ndarray:
-        """Which ``shared`` tokens lie in a part with uncut words that they might make a passage.
-
-        Such a part begins and ends with shared tokens, and they make up enough of it: its balance
-        is not negative. Repeats are counted in its favour, so no passage is ruled out.
-        """
-        passages, places = self.passages, np.arange(len(shared))
-        balance = offsets_of(shared) - passages.similarity * offsets_of(shared | self.is_new)
-        best_ahead = np.maximum.accumulate(np.where(shared, balance[1:], -np.inf)[::-1])
-        stops = len(shared) - best_ahead.searchsorted(balance[:-1] - _ROUNDING)
-        words = offsets_of(self.uncut)
-        begins = shared & (stops - places >= passages.width)
-        begins &= words[stops + passages.shingle_words - 1] > words[places]
-        return shared & (np.maximum.accumulate(stops * begins) > places)
+def _meetings(asking: DataFrame, census: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
+    """Each stretch with the earlier ones whose turn has come, in portions of bounded size."""
+    members = census.selectExpr("id AS partner", "owner AS source", "inline(companies)")
+    probes = asking.select("id", "owner", F.explode("probes").alias("company"))
+    wave = salted_join(probes, members.where(f"turn < {reach}"), ["company"], spread_by=["id"])
+    pairs = settle(wave.where("source < owner").select("id", "partner").distinct())
+    texts = stretches.selectExpr("id AS partner", "struct(owner, digest, stretch) AS source")
+    portion = F.pmod("partner", F.lit(max(reach // _PARTNERS_AT_ONCE, 1)))
+    offered = salted_join(pairs, texts, ["partner"], spread_by=["id"]).groupBy("id", portion)
+    offered = offered.agg(F.sort_array(F.collect_list("source")).alias("sources"))
+    return asking.join(offered, "id").select(*_STRETCH, "sources")
+
+
+def _ask(passages: Passages, met: int, reach: int, row: tuple) -> Iterator[tuple]:
+    """A stretch that still has hope, now that it has met all companies of up to ``met``."""
+    *place, start, text, whole, known, cuts = row
+    stretch = Stretch(passages, text, whole)
+    for first, last in cuts or ():
+        stretch.cut(first - start, last - start)
+    facts, tokens = np.frombuffer(known, _KNOWN), stretch.tokens.view(np.int64)
+    facts = facts.take(facts["token"].argsort())
+    facts = facts.take(facts["token"].searchsorted(tokens), mode="clip")
+    holders = facts["holders"] * (facts["token"] == tokens)
+    if (hopeful := stretch.hopeful(holders > met)).any():
+        limit, left = max(met, 2), hopeful
+        while limit < reach and left.any():
+            limit *= 2
+            left = stretch.hopeful(holders > limit)
+        probes = facts["company"][hopeful & (holders <= limit) | left & stretch.whole]
+        yield *place, start, text, stretch.whole.tobytes(), known, np.unique(probes)
+
+
+def _meet(passages: Passages, row: tuple) -> Iterator[tuple]:
+    *place, start, text, whole, sources = row
+    stretch = Stretch(passages, text, whole)
+    for source in sources:
+        other = shingle_tokens(source["stretch"], passages.shingle_words)
+        for first, last, jaccard in stretch.cut_like(other):
+            yield *place, start + first, start + last, source["owner"], source["digest"], jaccard

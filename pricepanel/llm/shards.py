@@ -3,21 +3,27 @@
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shipping import ship_library
-from pricepanel.operators.joins import shuffle_width
-from pricepanel.runtime.workspace import materialize
+from pricepanel.operators.joins import hot_keys, lookup, shuffle_width
+from pricepanel.runtime.workspace import ScratchTable
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_AT_ONCE = 512
+
+_step_tables: ContextVar[list[ScratchTable]] = ContextVar("step_tables")
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -30,9 +36,33 @@ def settle(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        table = ScratchTable(rows, rows.sparkSession)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
+    _step_tables.get([]).append(table)
+    return table.read()
+
+
+def settle_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """Settle the result of a step, and remove the tables that it settled along the way."""
+    tables = []
+    outer = _step_tables.set(tables)
+    try:
+        rows = settle(step())
+        result = tables.pop()
+    finally:
+        _step_tables.reset(outer)
+        for table in tables:
+            table.remove()
+    _step_tables.get([]).append(result)
+    return rows
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join stored ``facts`` to a ``table``, spreading those of the keys that prove hot."""
+    return lookup(facts, table, keys, spread_by=spread_by, hot=hot_keys(facts, keys))
 
 
 def shard_count(rows: DataFrame, size: float, shard_size: int) -> int:
@@ -69,6 +99,29 @@ def map_shards(
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(each_shard, schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[tuple], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Apply a function that yields tuples to each row. It is for rows that each hold much work."""
+    ship_library(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def each_batch(batches: Batches) -> Batches:
+        results = (result for row in rows_in(batches) for result in function(row))
+        while some := list(itertools.islice(results, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), layout)
+
+    return rows.mapInArrow(each_batch, schema)
+
+
+def rows_in(batches: Batches) -> Iterator[tuple]:
+    """The rows of a stream as tuples."""
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            some = batch[first : first + _ROWS_AT_ONCE]
+            yield from zip(*(column.to_pylist() for column in some.columns))
+
+
 def runs(batches: Batches, *columns: str) -> Iterator[tuple[tuple, Batches]]:
     """Split a stream where the values of some columns change, without holding a whole run."""
 

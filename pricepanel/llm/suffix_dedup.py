@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import SpanHashes, offsets_of, run_bounds, window_minima
 from pricepanel.llm.documents import (
+    merged_spans,
     outside_spans,
     row_key,
     span_bytes,
@@ -72,7 +73,7 @@ def without_repeats(docs: DataFrame, min_bytes: int = 400, **settings) -> DataFr
 
 
 def _with_repeats(docs: DataFrame, min_bytes: int, settings: dict) -> DataFrame:
-    return with_spans(docs, repeated_ranges(docs, min_bytes, **settings))
+    return with_spans(docs, settle(merged_spans(repeated_ranges(docs, min_bytes, **settings))))
 
 
 def repeated_ranges(

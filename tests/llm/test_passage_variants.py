@@ -1,11 +1,16 @@
 """Near copies among many variants of one passage. All texts are made up for the tests."""
 
 import random
+import time
 
+import numpy as np
+import pytest
+
+from pricepanel.llm import census
 from pricepanel.llm.compact_windows import shingle_tokens, similar_stretches
-from pricepanel.llm.passage_dedup import Passages, remove_repeated_passages
-from pricepanel.llm.passage_variants import _Block, word_offsets
-from tests.llm.corpora import documents, prose
+from pricepanel.llm.passage_dedup import remove_repeated_passages
+from pricepanel.llm.passages import Passages, Stretch, word_offsets
+from tests.llm.corpora import documents, edited, prose
 
 
 def changed(text, words):
@@ -32,16 +37,56 @@ def test_hundreds_of_unlike_variants_stay(spark):
     assert [row.text for row in rows] == [*unlike, template, "", "", ""]
 
 
-def test_screening_a_block_loses_no_word():
+def test_screening_rules_out_no_passage():
     rng, passages = random.Random(8), Passages(min_words=10, shingle_words=2, similarity=0.7)
-    for _ in range(60):
+    for _ in range(500):
         template = " ".join(rng.choices(prose(rng, rng.choice([3, 8, 200])).split(), k=40))
-        edits = [{i: rng.choice("xy") for i in rng.sample(range(40), 5)} for _ in range(9)]
-        own, *others = (changed(template, words).encode() for words in edits)
-        members = [{"owner": i, "digest": 0, "stretch": text} for i, text in enumerate(others)]
-        block, offsets, expected = _Block(passages, members), word_offsets(own), set()
-        for other in block.texts:
-            for start, stop, _ in similar_stretches(shingle_tokens(own, 2), other, 9, 0.7):
-                expected.update(range(offsets[start], offsets[stop + 1]))
-        found = block.passages_of({"owner": 9, "start": 0, "stretch": own, "uncut": b"\1" * 40})
-        assert {byte for row in found for byte in range(row["start"], row["stop"])} == expected
+        edits = [{i: rng.choice("xy") for i in rng.sample(range(40), 5)} for _ in range(3)]
+        own, other, third = (Stretch(passages, changed(template, new).encode()) for new in edits)
+        shared = np.isin(own.tokens, other.tokens)
+        hopeful = own.hopeful(shared | np.isin(own.tokens, third.tokens))
+        for start, stop, _ in similar_stretches(own.tokens, other.tokens, 9, 0.7):
+            assert (hopeful >= shared)[start:stop].all()
+
+
+def against_all_pairs(texts, rows):
+    """Compare every text with every earlier one. Returns the share of the shingles that passages
+    have in common with their sources which lost a word, and the words cut outside any passage."""
+    tokens, n_repeated, n_broken, n_wrong = [shingle_tokens(t.encode(), 5) for t in texts], 0, 0, 0
+    for number, (own, row) in enumerate(zip(tokens, rows, strict=True)):
+        offsets = word_offsets(texts[number].encode())[:-1]
+        repeated, (allowed, cut) = np.zeros(len(own), bool), np.zeros((2, len(offsets)), bool)
+        for other in tokens[:number]:
+            for start, stop, _ in similar_stretches(own, other, 46, 0.8):
+                repeated[start:stop] |= np.isin(own[start:stop], other)
+                allowed[start : stop + 4] = True
+        for start, stop in row.spans:
+            cut |= (start <= offsets) & (offsets < stop)
+        n_repeated += repeated.sum()
+        n_broken += sum(cut[i : i + 5].any() for i in repeated.nonzero()[0])
+        n_wrong += (cut & ~allowed).sum()
+    return n_broken / n_repeated, n_wrong
+
+
+@pytest.mark.parametrize(("exact", "least"), [(False, 0.97), (True, 1)])
+def test_recall_against_comparing_all_pairs(spark, monkeypatch, exact, least):
+    monkeypatch.setattr(census, "SHARD_RECORDS", 1000)
+    rng = random.Random(9)
+    versions, texts = [prose(rng, rng.randint(60, 200), "bb") for _ in range(8)], []
+    for _ in range(160):
+        versions.append(edited(rng, rng.choice(versions), rng.randint(0, 8)))
+        words = versions[-1].split()[rng.randint(0, 10) :]
+        texts.append(" ".join([prose(rng, rng.randint(1, 60)), *words, prose(rng, 20)]))
+    found = remove_repeated_passages(documents(spark, texts), Passages(exact=exact))
+    recall, n_wrong = against_all_pairs(texts, sorted(found.collect()))
+    assert recall >= least and n_wrong == 0
+
+
+def test_long_repetitive_near_copies_are_compared_quickly():
+    rng = random.Random(10)
+    lines = [prose(rng, 10) for _ in range(10)]
+    for order in lines * 200, rng.choices(lines, k=2000):
+        first, second = (edited(rng, " ".join(order), 100).encode() for _ in range(2))
+        stretch, started = Stretch(Passages(), second), time.process_time()
+        assert list(stretch.cut_like(shingle_tokens(first, 5)))
+        assert stretch.whole.mean() < 0.01 and time.process_time() - started < 10

@@ -47,12 +47,17 @@ def test_all_pairs_of_stretches_give_the_same(monkeypatch, cells):
             else:
                 other[i : i + rng.randint(0, 3)] = rng.choices(alphabet, k=rng.randint(0, 3))
         rule = rng.randint(2, 8), rng.choice([0.5, 0.7, 0.8, 0.9, 1])
-        found = similar_stretches(np.array(own, np.uint64), np.array(other, np.uint64), *rule)
-        found = {(start, stop): jaccard for start, stop, jaccard in found}
+        texts = np.array(own, np.uint64), np.array(other, np.uint64)
+        found = {(i, j): jaccard for i, j, jaccard in similar_stretches(*texts, *rule)}
         expected = by_brute_force(own, other, *rule)
         assert found.keys() == expected.keys()
         assert all(found[span] in expected[span] for span in found)
 
+        wanted = np.array([rng.random() < 0.4 for _ in own], bool)
+        cover = [(i, j) for i, j, _ in similar_stretches(*texts, *rule, wanted)]
+        for place in wanted.nonzero()[0]:
+            assert any(i <= place < j for i, j in cover) == any(i <= place < j for i, j in found)
+
 
 @pytest.mark.parametrize("n_words, changed", [(100, [33, 66]), (70, [34, 35])])
 def test_an_unlike_tail_does_not_hide_a_near_copy(n_words, changed):
