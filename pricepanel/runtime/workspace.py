@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +14,8 @@ from pricepanel.runtime.files import hadoop_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary: ContextVar[list["ScratchTable"]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder, made ready for checkpoints.
@@ -41,9 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. Later steps read only
     the columns they need, and the planner knows the table's true size. The table is removed
-    when the application ends.
+    at the end of the surrounding :func:`temporary_tables`, or else of the application.
+    """
+    table = ScratchTable(rows, rows.sparkSession)
+    _temporary.get([]).append(table)
+    return table.read()
+
+
+@contextmanager
+def temporary_tables(*, keep_last: bool = False) -> Iterator[None]:
+    """On leaving the block, remove the tables that this thread materialized in it.
+
+    With ``keep_last``, the last of them is the block's result and stays.
     """
-    return ScratchTable(rows, rows.sparkSession).read()
+    tables, outer = [], _temporary.get([])
+    token = _temporary.set(tables)
+    try:
+        yield
+        if keep_last:
+            outer.append(tables.pop())
+    finally:
+        _temporary.reset(token)
+        for table in tables:
+            table.remove()
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
