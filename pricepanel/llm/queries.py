@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm.alignment import align_tokenizers
-from pricepanel.llm.documents import text_bytes
+from pricepanel.llm.documents import outside_spans, span_bytes, with_spans
 from pricepanel.llm.embedding_dedup import embedding_components
 from pricepanel.llm.language import LanguageIdentifier
 from pricepanel.llm.mixing import mix_plan, repeating_weights
@@ -18,14 +18,16 @@ from pricepanel.llm.quality import QualityClassifier
 from pricepanel.llm.secret_candidates import RULES
 from pricepanel.llm.secret_labels import rule_findings, with_generated
 from pricepanel.llm.secret_scan import SecretScanner
+from pricepanel.llm.shards import settle
 from pricepanel.llm.simhash import simhash_components
-from pricepanel.llm.suffix_dedup import remove_repeats
+from pricepanel.llm.suffix_dedup import MIN_WORD_BYTES, long_enough, repeated_spans
 from pricepanel.llm.top_k import quantised, top_k
 from pricepanel.runtime.files import literal_path
 
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 MIX = {"weights": repeating_weights([3, 1, 2]), "budget": 1.5, "max_repeats": 2}
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 50
 MIN_COSINE = 0.93
 MIN_QUALITY = 0.3
 
@@ -57,15 +59,11 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the third that is ``held_out``."""
     docs = read(spark, data_dir, "documents")
-    identified = language_identifier(docs).identify(docs.select("doc_id", "text"))
+    model = LanguageIdentifier.fit(docs.where(~_in_fold(1, 3)))
+    identified = model.identify(docs.select("doc_id", "text"))
     return identified.select("doc_id", _in_fold(1, 3).alias("held_out"), "lang_pred", "score")
 
 
-def language_identifier(docs: DataFrame) -> LanguageIdentifier:
-    """The model of :func:`document_languages`."""
-    return LanguageIdentifier.fit(docs.where(~_in_fold(1, 3)))
-
-
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest quantised inner product."""
     rows = read(spark, data_dir, "embeddings").select(
@@ -80,14 +78,28 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each text lies in long exact repeats, and a digest of the rest."""
+    """How much of each text lies in exact repeats of 400 bytes, and a digest of the rest.
+
+    A passage of 50 words is mostly shorter than that. ``text`` is what is left when those go too,
+    and ``n_removed_with_passages`` the bytes that this takes.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeats(docs, MIN_REPEAT_BYTES).select(
-        "doc_id",
-        F.length(text_bytes()).cast("long").alias("n_bytes"),
-        "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+    short = repeated_spans(docs, MIN_WORD_BYTES * MIN_REPEAT_WORDS)
+    long = repeated_spans(docs, MIN_REPEAT_BYTES, within=short)
+    rows = with_spans(docs, settle(short.toDF("key", "short").join(long, "key", "left")))
+    text = F.coalesce("row.text", F.lit(""))
+    measures = {
+        "n_bytes": F.octet_length(text).cast("long"),
+        "n_removed": span_bytes(),
+        "n_spans": F.size("spans").cast("long"),
+        "kept_sha256": F.sha2(outside_spans(text, whole_characters=False).cast("binary"), 256),
+    }
+    rows = rows.withColumns(measures).withColumn("spans", F.coalesce("short", "spans"))
+    return long_enough(rows, MIN_REPEAT_BYTES, MIN_REPEAT_WORDS).select(
+        "row.doc_id",
+        *measures,
+        span_bytes().alias("n_removed_with_passages"),
+        outside_spans(F.col("row.text"), whole_characters=True).alias("text"),
     )
 
 

@@ -3,7 +3,6 @@
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextvars import ContextVar
 from operator import itemgetter
 
 import numpy as np
@@ -16,15 +15,13 @@ from pyspark.sql.types import StructType
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shipping import ship_library
 from pricepanel.operators.joins import hot_keys, lookup, shuffle_width
-from pricepanel.runtime.workspace import ScratchTable
+from pricepanel.runtime.workspace import materialize, temporary_tables
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_AT_ONCE = 512
 
-_step_tables: ContextVar[list[ScratchTable]] = ContextVar("step_tables")
-
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, and let Spark drop the shuffle files that made it.
@@ -36,26 +33,15 @@ def settle(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        table = ScratchTable(rows, rows.sparkSession)
+        return materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, earlier)
-    _step_tables.get([]).append(table)
-    return table.read()
 
 
 def settle_step(step: Callable[[], DataFrame]) -> DataFrame:
-    """Settle the result of a step, and remove the tables that it settled along the way."""
-    tables = []
-    outer = _step_tables.set(tables)
-    try:
-        rows = settle(step())
-        result = tables.pop()
-    finally:
-        _step_tables.reset(outer)
-        for table in tables:
-            table.remove()
-    _step_tables.get([]).append(result)
-    return rows
+    """Settle the result of a step, and remove the tables that it wrote along the way."""
+    with temporary_tables(keep_last=True):
+        return settle(step())
 
 
 def salted_join(

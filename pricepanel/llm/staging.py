@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.queries import read
 from pricepanel.runtime.files import literal_path
+from pricepanel.runtime.workspace import temporary_tables
 from pricepanel.sources.stored import Versions
 
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
@@ -25,7 +26,7 @@ def run_stages(
         versions, made_from = Versions(spark, f"{out_dir}/{name}"), _digest_of_files(docs)
         stored = versions.newest()
         if stored is None or stored.notes.get("made_from") != made_from:
-            with versions.adding() as stored:
+            with versions.adding() as stored, temporary_tables():
                 stage(spark, docs, data_dir).write.parquet(f"{stored.path}/rows")
                 stored.notes["made_from"] = made_from
         docs = spark.read.parquet(literal_path(f"{stored.path}/rows"))

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import SpanHashes, offsets_of, run_bounds, window_minima
 from pricepanel.llm.documents import (
+    WORD_PATTERN,
     merged_spans,
     outside_spans,
     row_key,
     span_bytes,
+    split_off,
     text_bytes,
     unwrapped,
     with_spans,
@@ -34,8 +36,16 @@ from pricepanel.llm.documents import (
 from pricepanel.llm.external import Storage
 from pricepanel.llm.induced_sorting import sort_suffixes
 from pricepanel.llm.repeated_keys import with_repeated_key
-from pricepanel.llm.shards import Batches, map_shards, numbers, settle, shard_count, whole
-from pricepanel.operators.joins import lookup
+from pricepanel.llm.shards import (
+    Batches,
+    map_shards,
+    numbers,
+    settle,
+    settle_step,
+    shard_count,
+    whole,
+)
+from pricepanel.operators.joins import MAX_SALTS, lookup, shuffle_width
 from pricepanel.runtime.workspace import shared_folder
 
 # A text is part of the document that ``owner`` and ``digest`` name, from byte ``base`` on.
@@ -49,6 +59,9 @@ _PIECE = np.dtype(
 _RANGES = "owner long, digest long, start long, stop long"
 _BYTES_AT_ONCE = 2**16
 
+# A repeat counts by its words only if they take this many bytes each, with their spaces.
+MIN_WORD_BYTES = 4
+
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, **settings) -> DataFrame:
     """Add the ``spans`` of bytes that repeat, their total ``n_removed``, and the ``kept`` bytes.
@@ -58,33 +71,56 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, **settings) -> DataFra
     ``kept`` is binary, since a span can end inside a character. For the settings, see
     :func:`repeated_ranges`.
 
-    A null text is empty. Every row is a text of its own, whatever its id, so repeated rows erase
-    each other. Columns named like the results are replaced, and an empty table gives no rows.
+    A null text is empty, and a very long one is searched whole. Every row is a text of its own,
+    whatever its id, so repeated rows erase each other. Columns named like the results are
+    replaced, and an empty table gives no rows.
     """
-    rows = _with_repeats(docs, min_bytes, settings)
+    rows = with_spans(docs, repeated_spans(docs, min_bytes, **settings))
     kept = outside_spans(F.coalesce("row.text", F.lit("")), whole_characters=False)
     return unwrapped(rows, spans=F.col("spans"), n_removed=span_bytes(), kept=kept.cast("binary"))
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400, **settings) -> DataFrame:
-    """The same rows, with what :func:`remove_repeats` keeps as ``text``, in whole characters."""
-    rows = _with_repeats(docs, min_bytes, settings)
+def without_repeats(
+    docs: DataFrame, min_bytes: int = 400, *, min_words: int | None = None, **settings
+) -> DataFrame:
+    """The same rows, with what :func:`remove_repeats` keeps as ``text``, in whole characters.
+
+    With ``min_words``, shorter repeats go too if they are :func:`long_enough`.
+    """
+    shortest = min(min_bytes, MIN_WORD_BYTES * (min_words or min_bytes))
+    rows = with_spans(docs, repeated_spans(docs, shortest, **settings))
+    rows = long_enough(rows, min_bytes, min_words) if min_words else rows
     return unwrapped(rows, text=outside_spans(F.col("row.text"), whole_characters=True))
 
 
-def _with_repeats(docs: DataFrame, min_bytes: int, settings: dict) -> DataFrame:
-    return with_spans(docs, settle(merged_spans(repeated_ranges(docs, min_bytes, **settings))))
+def long_enough(rows: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """Keep, of each document's ``spans``, those that reach ``min_bytes`` or ``min_words``."""
+    size = "span.stop - span.start"
+    words = f"regexp_count(string(substring(data, span.start + 1, {size})), r'{WORD_PATTERN}')"
+    chosen = f"data -> filter(spans, span -> {size} >= {min_bytes} OR {words} >= {min_words})"
+    return rows.withColumn("spans", F.expr(f"transform(array(binary(row.text)), {chosen})[0]"))
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int, **settings) -> DataFrame:
+    """The :func:`repeated_ranges` of each document that has any, merged into ``spans``."""
+    return settle_step(lambda: merged_spans(repeated_ranges(docs, min_bytes, **settings)))
 
 
 def repeated_ranges(
     docs: DataFrame,
     min_bytes: int,
     *,
+    keep_first: bool = False,
+    within: DataFrame | None = None,
     shard_bytes: int = 3 * 2**20,
     storage: Storage | None = None,
 ) -> DataFrame:
     """Ranges (``key``, ``start``, ``stop``) that cover just the repeated bytes, and may overlap.
 
+    With ``keep_first``, the earliest occurrence of each window, by id and then by place, does not
+    count as repeated; rows that agree in id and text are then one. The search can be narrowed to
+    what lies ``within`` the :func:`repeated_spans` of all occurrences of shorter windows.
+
     Shards hold about ``shard_bytes``, and no anchor may bring more than that. ``storage`` says
     where a shard's arrays and queues go; the default is :func:`shared_storage`.
     """
@@ -93,21 +129,22 @@ def repeated_ranges(
     storage = storage or shared_storage(docs.sparkSession)
     texts = docs.select(row_key(), F.lit(0).alias("base"), text_bytes().alias("text"))
     texts, found = texts.select("key.*", "base", "text"), []
+    if within is not None:
+        spans = within.selectExpr("key.*", "0 AS base", "inline(spans)")
+        texts = settle(_fetched(spans.where(f"stop - start >= {min_bytes}"), texts).drop("size"))
     for anchor_bytes in (max(min_bytes * 5 // 16, 1), min_bytes * 15 // 16, min_bytes):
         cut = partial(_cut_pieces, min_bytes, anchor_bytes)
         pieces = settle(with_repeated_key(texts, cut, _PIECE, 2 / (min_bytes - anchor_bytes + 2)))
-        kinds = settle(_kinds_of(pieces))
-        copied = lookup(pieces, kinds.where("copies > 1").select(*_CONTENT, "copies"), _CONTENT)
-        found.append(
-            copied.where("copies > 1").selectExpr("owner", "digest", "base + start", "base + stop")
-        )
-        contested = settle(_fetched(kinds.where("contested"), texts))
+        kinds = settle(_kinds_of(pieces, keep_first))
+        found.append(_copied(pieces, kinds, keep_first))
+        places = kinds.where("contested").select("place.*", "anchor", "anchor_load")
+        contested = settle(_fetched(places, texts))
         crowded = F.col("anchor_load") > max(shard_bytes, 4 * min_bytes)
         size, n_crowded = contested.agg(F.sum("size"), F.count_if(crowded)).first()
         shards = shard_count(docs, size or 0, shard_bytes)
         dealt = contested.where(~crowded).withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        search = partial(_search_shard, min_bytes, storage)
-        found.append(settle(map_shards(dealt, search, _RANGES, shards=shards)))
+        search = partial(_search_shard, min_bytes, keep_first, storage)
+        found.append(settle(map_shards(dealt, search, _RANGES, shards=shards, order=_TEXT)))
         if not n_crowded:
             break
         texts = contested.where(crowded).select(*_TEXT, "text")
@@ -122,31 +159,42 @@ def shared_storage(spark: SparkSession) -> Storage:
     return Storage(unquote(folder.path) if folder.scheme == "file" else None)
 
 
-def _kinds_of(pieces: DataFrame) -> DataFrame:
-    """Each distinct piece, with its ``copies`` and the place of one of them.
+def _kinds_of(pieces: DataFrame, keep_first: bool) -> DataFrame:
+    """Each distinct piece, with its ``copies`` and the ``place`` of the earliest.
 
-    It is ``contested`` if some piece of its anchor has no copy, and so is not yet known to be
-    repeated. ``anchor_load`` is the size of all distinct pieces of the anchor.
+    It is ``contested`` if its anchor has other pieces, and one of them is not yet known to go.
+    ``anchor_load`` is the size of all distinct pieces of the anchor.
     """
     kinds = pieces.groupBy(*_CONTENT).agg(
         F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "start", "stop")).alias("place")
     )
     anchors = kinds.groupBy("anchor").agg(
-        (F.min("copies") == 1).alias("contested"),
+        ((F.count("*") > 1) & ((F.min("copies") == 1) | F.lit(keep_first))).alias("contested"),
         F.expr("sum(place.stop - place.start)").alias("anchor_load"),
     )
     return lookup(kinds, anchors, ["anchor"])
 
 
-def _fetched(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pieces as texts of their own. They are cut out before the rows multiply."""
-    wanted = kinds.select("anchor", "anchor_load", "place.*").groupBy(*_TEXT)
-    places = wanted.agg(F.expr("collect_list(struct(anchor, anchor_load, start, stop)) AS places"))
-    pieces = """inline(transform(places, place -> struct(
-        place.anchor, place.anchor_load, base + place.start AS base,
+def _copied(pieces: DataFrame, kinds: DataFrame, keep_first: bool) -> DataFrame:
+    """The ranges of the pieces that go because they have an equal."""
+    kinds = kinds.where("copies > 1").select(*_CONTENT, "copies", "place")
+    crowd = pieces.count() / min(2 * shuffle_width(pieces), MAX_SALTS)
+    hot = kinds.where(F.col("copies") > crowd).select(F.xxhash64(*_CONTENT)).collect()
+    copied = lookup(pieces, kinds, _CONTENT, spread_by=["owner", "start"], hot=[k for k, in hot])
+    goes = "place != struct(owner, digest, base, start, stop)" if keep_first else "copies > 1"
+    return copied.where(goes).selectExpr("owner", "digest", "base + start", "base + stop")
+
+
+def _fetched(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Parts of texts as texts of their own. They are cut out before the rows multiply."""
+    facts = [name for name in places.columns if name not in (*_TEXT, "start", "stop")]
+    wanted = places.groupBy(*_TEXT).agg(F.collect_list(F.struct(*facts, "start", "stop")))
+    parts = f"""inline(transform(places, place -> struct(
+        int(base + place.start) AS base, {"".join(f"place.{fact}, " for fact in facts)}
         place.stop - place.start AS size,
         substring(text, place.start + 1, place.stop - place.start) AS text)))"""
-    return texts.join(places, _TEXT).selectExpr("owner", "digest", pieces)
+    texts, _ = split_off(texts, "owner", places.select("owner"))
+    return texts.join(wanted.toDF(*_TEXT, "places"), _TEXT).selectExpr("owner", "digest", parts)
 
 
 def _cut_pieces(width: int, anchor_bytes: int, batches: Batches) -> Iterator[np.ndarray]:
@@ -193,7 +241,7 @@ def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
 
 
-def _search_shard(width: int, storage: Storage, batches: Batches) -> Batches:
+def _search_shard(width: int, keep_first: bool, storage: Storage, batches: Batches) -> Batches:
     places = []
 
     def contents() -> Iterator[bytes]:
@@ -205,7 +253,7 @@ def _search_shard(width: int, storage: Storage, batches: Batches) -> Batches:
     data = storage.joined(contents())
     pieces = whole(iter(places))
     offsets = offsets_of(numbers(pieces, "size"))
-    starts, stops = repeated_windows(data, offsets, width, storage)
+    starts, stops = repeated_windows(data, offsets, width, storage, keep_first)
     piece = np.searchsorted(offsets, starts, side="right") - 1
     shifts = numbers(pieces, "base")[piece] - offsets[piece]
     found = pieces.select(["owner", "digest"]).take(piece)
@@ -215,22 +263,26 @@ def _search_shard(width: int, storage: Storage, batches: Batches) -> Batches:
 
 
 def repeated_windows(
-    data: np.ndarray, offsets: np.ndarray, width: int, storage: Storage
+    data: np.ndarray, offsets: np.ndarray, width: int, storage: Storage, keep_first: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``[start, stop)`` of positions whose window, within its piece, occurs twice."""
+    """The runs ``[start, stop)`` of positions whose window, within its piece, occurs twice; with
+    ``keep_first``, of those whose window occurs earlier."""
     suffixes, prefixes = sort_suffixes(data, storage)
     has_window, repeated = (storage.zeros(len(data) + 1, bool) for _ in range(2))
     for start, stop in itertools.pairwise(offsets.tolist()):
         has_window[start : max(stop - width + 1, start)] = True
-    # Suffixes that begin with the same ``width`` bytes are neighbours, and form one group.
-    windows, groups, group = np.empty(0, np.int64), np.empty(0, np.int64), 0
+    # Suffixes that begin with the same ``width`` bytes are neighbours, and form one group. The
+    # earliest window of a block's last group goes on into the next block.
+    firsts, groups, group = np.empty(0, np.int64), np.empty(0, np.int64), 0
     for block in storage.blocks(len(data)):
         numbered = group + np.cumsum(prefixes[block] < width)
         counted = has_window.take(suffixes[block]).nonzero()[0]
-        windows = np.append(windows[-1:], suffixes[block][counted])
+        windows = np.append(firsts[-1:], suffixes[block][counted])
         groups, group = np.append(groups[-1:], numbered[counted]), numbered[-1]
-        twins = np.flatnonzero(groups[1:] == groups[:-1])
-        repeated[windows[twins] + 1] = repeated[windows[twins + 1] + 1] = True
+        bounds = run_bounds(groups)
+        sizes = np.diff(bounds)
+        firsts = np.minimum.reduceat(windows, bounds[:-1]).repeat(sizes)
+        repeated[windows[windows > firsts if keep_first else (sizes > 1).repeat(sizes)] + 1] = True
     edges = [
         block.start + np.flatnonzero(np.diff(repeated[block.start : block.stop + 1]))
         for block in storage.blocks(len(data))

@@ -3,8 +3,11 @@
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,17 +21,30 @@ from pricepanel.llm.suffix_dedup import remove_repeats, without_repeats
 from tests.llm.corpora import documents, edited, prose
 
 PHRASES = [b"\0", b"a", b"b", b"\xff", b"aaaaa", b"bbbbbbb", b"ab" * 6]
+SORT_UNDER_LIMIT = """
+import re, resource, sys
+import numpy as np
+from pricepanel.llm.external import Storage
+from pricepanel.llm.induced_sorting import sort_suffixes
 
+folder, allowed = sys.argv[1], int(sys.argv[2])
+in_use = 1024 * int(re.search(r"VmData:\\s+(\\d+)", open("/proc/self/status").read())[1])
+resource.setrlimit(resource.RLIMIT_DATA, (in_use + allowed,) * 2)
+suffixes, _ = sort_suffixes(np.memmap(f"{folder}/shard", mode="r"), Storage(folder, 1024, 2048))
+print(*suffixes[:: len(suffixes) // 64])
+"""
 
-def removed_bytes(texts, width):
+
+def removed_bytes(texts, width, keep_first=False):
     """Each text's bytes, and which of them a repeated string covers."""
-    texts = [(text or "").encode() for text in texts]
+    texts, seen = [(text or "").encode() for text in texts], set()
     counts = Counter(text[i : i + width] for text in texts for i in range(len(text) - width + 1))
     for text in texts:
         removed = np.zeros(len(text), bool)
         for i in range(len(text) - width + 1):
-            if counts[text[i : i + width]] > 1:
-                removed[i : i + width] = True
+            if counts[window := text[i : i + width]] > 1:
+                removed[i : i + width] |= window in seen or not keep_first
+                seen.add(window)
         yield np.frombuffer(text, np.uint8), removed
 
 
@@ -62,17 +78,30 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text(tmp_path):
         assert data[low + shared : low + shared + 1] < data[high + shared : high + shared + 1]
 
 
-@pytest.mark.parametrize(("width", "shard_bytes"), [(48, 2**20), (48, 200), (3, 2000)])
-def test_removal_equals_brute_force(spark, tmp_path, width, shard_bytes):
+@pytest.mark.skipif(sys.platform != "linux", reason="the limit on the data segment is Linux's")
+def test_a_shard_of_three_times_the_allowed_memory_is_sorted(tmp_path):
+    data = (prose(random.Random(0), 300_000).encode() * 3)[: 6 * 2**20]
+    (tmp_path / "shard").write_bytes(data)
+    command = [sys.executable, "-c", SORT_UNDER_LIMIT, str(tmp_path), str(len(data) // 3)]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[2], timeout=300)
+    starts = list(map(int, printed.split()))
+    assert len(starts) == 64 and all(data[i:] < data[j:] for i, j in zip(starts, starts[1:]))
+
+
+@pytest.mark.parametrize(
+    ("width", "shard_bytes", "keep_first"),
+    [(48, 2**20, False), (48, 200, False), (3, 2000, False), (48, 2**20, True), (48, 200, True)],
+)
+def test_removal_equals_brute_force(spark, tmp_path, width, shard_bytes, keep_first):
     rng = random.Random(width)
     boilerplate, article = prose(rng, 6), prose(rng, 200, "cc")
     texts = [f"{prose(rng, 4)} {boilerplate} {prose(rng, 4)}" for _ in range(40)]
     texts += [edited(rng, article, 12) for _ in range(3)]
     texts += ["x" * width, "y" * (width + 1), "z" * (width - 1), "z" * (width - 1), "ab" * 90, None]
-    storage = Storage(str(tmp_path), 256, 128)
-    found = remove_repeats(documents(spark, texts), width, shard_bytes=shard_bytes, storage=storage)
+    options = dict(shard_bytes=shard_bytes, storage=Storage(str(tmp_path), 256, 128))
+    found = remove_repeats(documents(spark, texts), width, keep_first=keep_first, **options)
     rows = sorted(found.collect())
-    for row, (data, removed) in zip(rows, removed_bytes(texts, width), strict=True):
+    for row, (data, removed) in zip(rows, removed_bytes(texts, width, keep_first), strict=True):
         edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
         assert [end for span in row.spans for end in span] == edges.tolist()
         assert (row.n_removed, row.kept) == (removed.sum(), data[~removed].tobytes())
@@ -84,10 +113,29 @@ def test_a_cut_character_goes_whole(spark):
     assert [row.text for row in sorted(without_repeats(docs, 8).collect())] == ["ab", "cd", "é€"]
 
 
+def test_passages_of_fifty_words_go_though_they_are_short(spark):
+    rng = random.Random(3)
+
+    def short_words(count):
+        return " ".join(f"{rng.getrandbits(16):04x}" for _ in range(count))
+
+    passages = {count: short_words(count) for count in (45, 49, *range(50, 61))}
+    texts = [f"{side}{passage}{side}" for passage in passages.values() for side in "<>"]
+    docs = documents(spark, texts)
+    cut = sorted(without_repeats(docs, 400, min_words=50, keep_first=True).collect())
+    assert [row.text for row in cut[::2]] == texts[::2]
+    assert [row.text for row in cut[1::2]] == [texts[1], texts[3], *[">>"] * 11]
+
+
 def test_the_query_on_sample_documents(spark, small_dir):
     texts = [row.text for row in sorted(queries.read(spark, small_dir, "documents").collect())]
     rows = sorted(queries.repeated_bytes(spark, small_dir).collect())
     for row, (data, removed) in zip(rows, removed_bytes(texts, 400), strict=True):
         n_spans = np.count_nonzero(np.diff(removed, prepend=False, append=False)) // 2
         digest = hashlib.sha256(data[~removed]).hexdigest()
-        assert row[1:] == (len(data), removed.sum(), n_spans, digest)
+        assert row[1:5] == (len(data), removed.sum(), n_spans, digest)
+    for row, (data, removed) in zip(rows, removed_bytes(texts, 200)):
+        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
+        for start, stop in edges.reshape(-1, 2):
+            removed[start:stop] = stop - start >= 400 or len(bytes(data[start:stop]).split()) >= 50
+        assert row[5:] == (removed.sum(), bytes(data[~removed]).decode(errors="ignore"))
