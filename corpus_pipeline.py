@@ -1,42 +1,82 @@
 """From raw documents to training batches: filter, deduplicate twice, mix and pack.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns
-of ``documents``.
+that they were given, whatever their names. Every stage reads a text whole however long it is, and
+gives no rows for an empty table.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import mixing, packing, queries, simhash, suffix_dedup
 from pricepanel.llm.documents import WORD_PATTERN
-from pricepanel.llm.shards import settle
+from pricepanel.llm.language import LanguageIdentifier
+from pricepanel.llm.shards import settle_step
 from pricepanel.llm.staging import run_stages
 
+log = logging.getLogger(__name__)
+
+# The folder of a saved language model, for documents that have no labels of their own.
+LANGUAGE_MODEL_SETTING = "spark.pricepanel.languageModel"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in which no language has half the words."""
-    return queries.language_identifier(docs).keep_identified(docs)
+    """Drop the texts that are null or without letters, or where no language has half the words.
+
+    Two languages that tie at a half are enough. Repeated rows and rows without an id are judged
+    like any other. The model is the one that ``LANGUAGE_MODEL_SETTING`` names, or else is learnt
+    from ``lang``. With neither model nor label, every text with a letter stays, with a warning.
+    """
+    if folder := spark.conf.get(LANGUAGE_MODEL_SETTING, None):
+        model = LanguageIdentifier.load(spark, folder)
+    else:
+        model = LanguageIdentifier.fit(docs)
+    if model.field is None:
+        log.warning("no language is known, so none is rejected; set %s", LANGUAGE_MODEL_SETTING)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return model.keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with close SimHash fingerprints."""
+    """Keep the document with the smallest id of each group with close SimHash fingerprints.
+
+    Null and blank texts form one group, and rows without an id go. Of repeated rows one stays,
+    and a tie of ids is decided by the rows' content.
+    """
     return simhash.drop_near_duplicates(docs, **queries.SIMHASH)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long exact repeats out of the texts, and drop the documents with no word left."""
-    cut = suffix_dedup.without_repeats(docs, queries.MIN_REPEAT_BYTES)
+    """Cut exact repeats of 50 words or 400 bytes, leaving the earliest occurrence of each.
+
+    Documents with no word left go, null and blank ones among them. Rows without an id count as
+    the latest, a tie of ids is decided by the texts, and repeated rows are cut as if they were one.
+    """
+    cut = suffix_dedup.without_repeats(
+        docs, queries.MIN_REPEAT_BYTES, min_words=queries.MIN_REPEAT_WORDS, keep_first=True
+    )
     left = cut.where(F.col("text").rlike(WORD_PATTERN))
     return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its target share of the words."""
+    """Leave out and repeat documents until each source has its target share of the words.
+
+    Null is a source of its own, and a null or blank text has no words. Repeated rows, rows that tie
+    in id or size, and rows without an id are each drawn like any other, the same in every run.
+    """
     return mixing.mix_sources(docs, **queries.MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in token-budget batches."""
+    """Tokenise the documents and place them in token-budget batches, a long one in parts.
+
+    A null or empty text gets a row but no batch. Repeated rows, rows that tie in length and rows
+    without an id each get a slot of their own. Other columns are ignored.
+    """
     return packing.pack_documents(docs)
 
 
@@ -53,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``, writing each result to the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle_step(partial(stage, spark, docs, sf_dir))
     return docs
 
 

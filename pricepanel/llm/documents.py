@@ -35,7 +35,7 @@ def lowered_words(text: bytes, step: int = 2**20) -> Iterator[list[bytes]]:
         start = stop
 
 
-def row_key(*more: str) -> Column:
+def row_key(*more: Column) -> Column:
     """``key``, by which results find their way back to a row whose id is null or not unique.
 
     Its ``owner`` is the id, or else the largest long; its ``digest`` covers the content.
@@ -44,6 +44,12 @@ def row_key(*more: str) -> Column:
     return F.struct(owner, F.xxhash64(text_bytes(), *more).alias("digest")).alias("key")
 
 
+def whole_row_key(docs: DataFrame) -> Column:
+    """A :func:`row_key` that tells apart rows that differ in any column."""
+    others = (f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text")
+    return row_key(F.to_json(F.struct(*others)))
+
+
 def keyed_rows(docs: DataFrame, key: Column) -> DataFrame:
     """Each row as the struct ``row`` beside a key, so that no name of a column can clash."""
     return docs.select(F.struct("*").alias("row"), key)

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.llm.documents import keyed_rows, row_key, word_count
-from pricepanel.llm.shards import Batches, map_shards, numbers, settle, whole
+from pricepanel.llm.documents import keyed_rows, whole_row_key, word_count
+from pricepanel.llm.shards import Batches, map_shards, numbers, settle, settle_step, whole
 from pricepanel.operators.joins import measured_lookup, shuffle_width
 from pricepanel.operators.ranking import number_rows
 
@@ -68,16 +68,16 @@ def mix_plan(
     The :func:`landing` comes as close to each target as it can. With ``keep_chances`` it is a
     :func:`fair_landing`, which favours no document but may miss by the words of one.
 
-    Null is a source of its own. A null or blank text has size 0, and a source without words or
-    weight gives nothing. Repeated rows, and rows without an id, are drawn like any other. Other
-    columns are ignored, and an empty table gives no rows. The result depends on ``seed``, but
-    not on the order or partitioning of the rows.
+    Null is a source of its own. A null or blank text has size 0, a very long one is taken whole or
+    not at all, and a source without words or weight gives nothing. Repeated rows, and rows without
+    an id, are drawn like any other. Other columns only tell rows apart, and an empty table gives no
+    rows. The result depends on ``seed``, but not on the order or partitioning of the rows.
     """
     if block_rows < 4 * LANDING_UNITS:
         raise ValueError(f"block_rows must be at least {4 * LANDING_UNITS}")
     origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
     doc_id, size = F.col("doc_id").cast("long"), word_count().alias("size")
-    sizes = settle(docs.select(row_key("source"), doc_id, origin, size))
+    sizes = settle(docs.select(whole_row_key(docs), doc_id, origin, size))
     sources = source_targets(sizes, weights, budget, max_repeats)
     sources = sources.withColumn("blocks", F.ceil(F.col("n_docs") / block_rows))
     shards, most_blocks = (n or 0 for n in sources.agg(F.sum("blocks"), F.max("blocks")).first())
@@ -105,13 +105,22 @@ def mix_plan(
 def mix_sources(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
     """The mixed corpus: each row, with all its columns, as often as :func:`mix_plan` takes it.
 
-    Rows that agree in id, text and source cross the shuffle as one, which stands for them all.
-    Where those are very many, the writing of their copies is shared among the tasks.
+    Rows that agree in all columns cross the shuffle as one, which stands for them all. Where those
+    are very many, the writing of their copies is shared among the tasks.
     """
-    plan = mix_plan(docs, weights, **settings).where("copies > 0")
-    copies = settle(plan.groupBy("key").agg(F.sum("copies").alias("copies")))
-    rows = keyed_rows(docs, row_key("source")).dropDuplicates(["key"])
-    rows = rows.join(copies.hint("merge"), "key")
+
+    def planned() -> DataFrame:
+        plan = mix_plan(docs, weights, **settings).where("copies > 0")
+        return plan.groupBy("key").agg(F.sum("copies").alias("copies"))
+
+    copies = settle_step(planned)
+    rows = (
+        keyed_rows(docs, whole_row_key(docs))
+        .unionByName(copies, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.max("copies").alias("copies"))
+        .where("copies > 0")
+    )
     if (copies.agg(F.max("copies")).first()[0] or 0) > COPIES_AT_ONCE:
         firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES_AT_ONCE))
         rows = (

@@ -21,8 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.components import Forest, connected_components
-from pricepanel.llm.documents import keyed_rows, lowered_words, text_bytes
-from pricepanel.llm.shards import Batches, map_shards, numbers, runs, settle, shard_count, whole
+from pricepanel.llm.documents import keyed_rows, lowered_words, split_off, text_bytes, whole_row_key
+from pricepanel.llm.shards import (
+    Batches,
+    map_shards,
+    numbers,
+    runs,
+    settle,
+    settle_step,
+    shard_count,
+    whole,
+)
 from pricepanel.llm.shipping import ship_library
 from pricepanel.llm.vantage_tree import ALL_BITS, Metric, VantageTree
 from pricepanel.operators.joins import hot_keys, lookup
@@ -46,9 +55,10 @@ def simhash_components(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and no link is missed.
     ``component_id`` is the smallest id that links lead to, the document's own included.
 
-    A null or blank text has fingerprint zero and links like any other. Repeated rows get equal
-    results. A row without an id makes no links: it has the component of an equal fingerprint,
-    or else null. Other columns are ignored, and an empty table gives no rows.
+    A null or blank text has fingerprint zero and links like any other, and all shingles of a very
+    long one count. Repeated rows get equal results. A row without an id makes no links: it has the
+    component of an equal fingerprint, or else null. Other columns are ignored, and an empty table
+    gives no rows.
     """
     prints = settle(fingerprints(docs, shingle_words))
     named = prints.where("doc_id IS NOT NULL")
@@ -65,12 +75,21 @@ def simhash_components(
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One row of each component of :func:`simhash_components`: that with the smallest id.
 
-    Of rows that share that id, the one with the first text stays. Rows without an id go.
+    Of rows that share that id, the one with the first text stays, and beyond that a digest of the
+    other columns decides. Rows without an id go. Only rows with a rival cross a shuffle.
     """
-    firsts = simhash_components(docs, **settings).where("doc_id = component_id")
-    rows = keyed_rows(docs, F.col("doc_id")).join(firsts, "doc_id", "left_semi")
-    chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
-    return chosen.select("row.*")
+
+    def disputes() -> DataFrame:
+        components = simhash_components(docs, **settings).groupBy(F.col("doc_id").alias("owner"))
+        ids = components.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*"))
+        return ids.toDF("owner", "stays", "n_rows").where("NOT stays OR n_rows > 1")
+
+    disputed = settle_step(disputes)
+    rows = keyed_rows(docs.where("doc_id IS NOT NULL"), whole_row_key(docs)).select("row", "key.*")
+    rivals, others = split_off(rows, "owner", disputed.select("owner"))
+    first = F.min_by("row", F.struct("row.text", "digest")).alias("row")
+    chosen = rivals.groupBy("owner").agg(first).join(disputed.where("NOT stays"), "owner", "anti")
+    return chosen.select("row.*").union(others.select("row.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

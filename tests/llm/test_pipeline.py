@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pricepanel.llm.language import LanguageIdentifier
 from pricepanel.llm.tokens import Tokenizer, read_vocabulary
 from pricepanel.runtime.session import small_frame
-from tests.llm.corpora import DOCUMENTS, SYLLABLES, prose
+from tests.llm.corpora import DOCUMENTS, SYLLABLES, documents, odd_rows, prose
 
 
 def test_the_stages_in_turn(spark, tmp_path, monkeypatch):
@@ -24,20 +27,24 @@ def test_the_stages_in_turn(spark, tmp_path, monkeypatch):
     ]
     docs = small_frame(spark, rows, f"{DOCUMENTS}, n_chars long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    results, settle = [], corpus_pipeline.settle
+    results, settle_step = [], corpus_pipeline.settle_step
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier_tables = set(shared.glob("scratch-*"))
 
-    def noted(result):
-        results.append(settle(result))
+    def noted(stage):
+        results.append(settle_step(stage))
         return results[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "settle", noted)
+    monkeypatch.setattr(corpus_pipeline, "settle_step", noted)
     assert corpus_pipeline.run(spark, str(tmp_path)) is results[-1]
+    assert len(set(shared.glob("scratch-*")) - earlier_tables) == len(results)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     identified, distinct, cut, mixed, packed = (sorted(result.collect()) for result in results)
 
     assert identified == rows[:91]
     assert distinct == rows[:90]
-    assert [(row.text, row.n_chars) for row in cut] == [(text, len(text)) for text in texts]
+    left = [planted[0], *texts[1:]]
+    assert [(row.text, row.n_chars) for row in cut] == [(text, len(text)) for text in left]
     words = [sum(len(row.text.split()) for row in stage) for stage in (cut, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], rel=0.01)
     tokenizer = Tokenizer(read_vocabulary())
@@ -47,3 +54,66 @@ def test_the_stages_in_turn(spark, tmp_path, monkeypatch):
     for row in packed:
         sizes[row.doc_id] -= len(row.tokens)
     assert set(sizes.values()) == {0}
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd") / "documents")
+    extra = dict.fromkeys("row key owner spans copies stays _word with.dot".split(), F.lit("mine"))
+    docs = small_frame(spark, odd_rows(), DOCUMENTS).withColumn("n_chars", F.lit(None).cast("long"))
+    docs.withColumns(extra).repartition(3).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_known_languages, [5, 6, 7, 7, 8, 8, None, -9]),
+        (corpus_pipeline.drop_near_duplicates, [1, 4, 5, 6, 7, 8, -9]),
+        (corpus_pipeline.cut_repeats, [4, 5, 6, 7, 7, 8, 8, None, -9]),
+    ],
+)
+def test_the_filtering_stages_on_odd_rows(spark, odd_docs, stage, kept):
+    result = stage(spark, odd_docs, "")
+    assert result.dtypes == odd_docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
+
+
+def test_mixing_and_packing_on_odd_rows(spark, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, "")
+    assert mixed.dtypes == odd_docs.dtypes
+    # Beside the very long text, the other sources are so small that they give all they may.
+    counts = Counter(row.doc_id for row in mixed.where("source != 'books'").collect())
+    assert counts == {2: 2, 6: 2, 7: 4, 8: 4, None: 2, -9: 2}
+    packed = corpus_pipeline.pack(spark, odd_docs, "").where("part = 0").collect()
+    assert Counter(row.doc_id for row in packed) == Counter(row[0] for row in odd_rows())
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_an_empty_table_gives_no_rows(spark, odd_docs, stage):
+    assert stage(spark, odd_docs.where("false"), "").collect() == []
+
+
+def test_rows_that_differ_only_in_another_column_stay_apart(spark):
+    rows = [(1, "the same words", lang, "web") for lang in ("en", "fr")]
+    mixed = corpus_pipeline.mix_sources(spark, small_frame(spark, rows, DOCUMENTS), "")
+    assert {row.lang for row in mixed.collect()} == {"en", "fr"}
+    either_order = (small_frame(spark, rows[::step], DOCUMENTS).coalesce(1) for step in (1, -1))
+    first, second = (corpus_pipeline.drop_near_duplicates(spark, own, "") for own in either_order)
+    assert first.collect() == [second.first()]
+
+
+def test_a_crawl_without_labels_is_not_emptied(spark, configure, tmp_path, caplog):
+    rng = random.Random(2)
+    babel = "\n".join(prose(rng, 60, lang) for lang in SYLLABLES)
+    crawl = documents(spark, [prose(rng, 50), babel, "1 2"]).withColumn("lang", F.lit(None))
+
+    def kept():
+        rows = corpus_pipeline.keep_known_languages(spark, crawl, "").collect()
+        return sorted(row.doc_id for row in rows)
+
+    assert kept() == [0, 1] and "no language is known" in caplog.text
+    examples = [(n, prose(rng, 99, lang), lang, None) for n, lang in enumerate([*SYLLABLES] * 9)]
+    LanguageIdentifier.fit(small_frame(spark, examples, DOCUMENTS)).save(spark, str(tmp_path))
+    configure({corpus_pipeline.LANGUAGE_MODEL_SETTING: str(tmp_path)})
+    assert kept() == [0]
