@@ -10,7 +10,7 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.runtime.files import literal_path
 from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import ESTIMATES, MANIFEST, ZONE_DIRECTORY
-from pricepanel.sources.stored import Version, Versions
+from pricepanel.sources.stored import Commit, Version, Versions
 
 
 class BrokenEdition(ValueError):
@@ -49,12 +49,13 @@ class Draft:
     """An edition written beside the live one. Readers do not see it until it is published."""
 
     edition: Edition
-    _versions: Versions
+    _folder: str
     _version: Version
 
-    def publish(self) -> Edition:
-        """Make this the live edition. Readers see its three files together or not at all."""
-        self._versions.complete(self._version)
+    def publish(self, commit: Commit | None = None) -> Edition:
+        """Make this the live edition, now or with a ``commit``. Its three files switch together."""
+        spark = self.edition.manifest.sparkSession
+        Versions(spark, self._folder, commit=commit).complete(self._version)
         return self.edition
 
 
@@ -81,7 +82,7 @@ def draft_edition(
         "n_estimates": _estimates(spark, version.path).count(),
     }
     versions.files.write_json(f"{version.path}/manifest.json", manifest)
-    return Draft(_open(spark, version.path), versions, version)
+    return Draft(_open(spark, version.path), folder, version)
 
 
 def live_or_empty(spark: SparkSession, folder: str) -> Edition:

@@ -1,90 +1,165 @@
-"""The stored panel: quotations and zone snapshots by period, and each period's split label."""
+"""The stored panel: quotations and zone snapshots by period, and each period's split label.
+
+A change writes new folders beside the old ones, and then one *manifest* that names the folders of
+every table. Readers follow the newest manifest, so they see all of a change or none of it.
+"""
+
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from posixpath import basename
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.calendar import Calendar, period_counts, temporal_split
-from pricepanel.operators.joins import computed_once
+from pricepanel.operators.joins import broadcast_if_small
 from pricepanel.runtime.session import side_by_side
-from pricepanel.sources.stored import StoredTable
+from pricepanel.sources.stored import Commit, StoredTable, Versions, read_folders
 
 SUMMARY = """
     period int, n_quotes bigint, n_zones bigint, n_valid bigint, sum_sale_min double,
     split string"""
 
+# Each table, and the column that partitions it.
+_TABLES = {"quotations": "period", "zone_snapshots": "period", "splits": None, "files": None}
+_CLAIM = ["delivery", "period"]
+
+
+class PanelChanged(RuntimeError):
+    """Someone else changed the panel since it was opened, so this change was not made."""
+
+
+@dataclass(frozen=True)
+class PanelTable:
+    """One table as a manifest names it. Writing gives a new one, and leaves this as it is."""
+
+    spark: SparkSession
+    root: str
+    partition_by: str | None
+    schema: dict[str, Any] | None = None
+    folders: Collection[str] = ()
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.schema is not None
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"nothing complete has been written to {self.root}")
+        return read_folders(self.spark, self.root, self.folders, self.schema)
+
+    def of_periods(self, periods: Collection[int]) -> "PanelTable":
+        """The part for some periods, which is read without even listing the others."""
+        names = {f"period={period}" for period in periods}
+        return replace(self, folders=[own for own in self.folders if basename(own) in names])
+
+    def rewritten(self, rows: DataFrame, periods: Collection[int] | None = None) -> "PanelTable":
+        """The table with ``rows`` in the place of those of some ``periods``, or of all."""
+        versions = Versions(self.spark, self.root)
+        written = versions.write(versions.begin(), rows, self.partition_by)
+        displaced = self if periods is None else self.of_periods(periods)
+        kept = [folder for folder in self.folders if folder not in displaced.folders]
+        return replace(self, schema=rows.schema.jsonValue(), folders=kept + written)
+
 
 class Panel:
-    """The tables under one folder. Partitioning by period lets forecasting skip old history."""
+    """The tables under one folder, as they were when it was opened or last changed through it.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.quotations = StoredTable(spark, f"{folder}/quotations", partition_by="period")
-        self.zone_snapshots = StoredTable(spark, f"{folder}/zone_snapshots", partition_by="period")
-        self.splits = StoredTable(spark, f"{folder}/splits")
-        self.deliveries = StoredTable(spark, f"{folder}/deliveries")
+    Partitioning by period lets forecasting skip old history. ``files`` lists the release files
+    whose rows are stored, and ``deliveries`` reports on the last import, also a refused one.
+    With a ``commit``, changes go live only together with that commit's other outputs.
+    """
 
-    def replace(self, quotes: DataFrame, snapshots: DataFrame) -> None:
-        """Make these the stored quotations and zone snapshots."""
-        side_by_side(
-            quotes.sparkSession,
-            lambda: self.replace_quotations(quotes),
-            lambda: self.zone_snapshots.replace(snapshots),
-        )
+    quotations: PanelTable
+    zone_snapshots: PanelTable
+    splits: PanelTable
+    files: PanelTable
 
-    def add(self, quotes: DataFrame, snapshots: DataFrame) -> None:
-        """Put these rows in the place of whatever is stored for their ``delivery`` and period."""
-        zones = self.zone_snapshots
-        side_by_side(
-            quotes.sparkSession,
-            lambda: self.load_periods(_with_other_deliveries(quotes, self.quotations)),
-            lambda: zones.replace_partitions(_with_other_deliveries(snapshots, zones)),
-        )
+    def __init__(self, spark: SparkSession, folder: str, commit: Commit | None = None):
+        self.spark = spark
+        self.deliveries = StoredTable(spark, f"{folder}/deliveries")
+        self._manifests = Versions(spark, f"{folder}/manifest", commit=commit)
+        self._manifest = self._manifests.newest()
+        for name, partition_by in _TABLES.items():
+            listed = self._manifest.notes[name] if self._manifest else {}
+            setattr(self, name, PanelTable(spark, f"{folder}/{name}", partition_by, **listed))
 
     def exists(self) -> bool:
         """Whether quotations have been stored."""
-        return bool(self.splits.notes())
+        return self.quotations.exists()
+
+    def replace(
+        self, quotes: DataFrame, snapshots: DataFrame, files: DataFrame | None = None
+    ) -> None:
+        """Make these the stored quotations and zone snapshots, which come from these ``files``."""
+        no_files = replace(self.files, schema=None, folders=[])
+        self._change(
+            lambda: self._labelled(quotes),
+            lambda: {"zone_snapshots": self.zone_snapshots.rewritten(snapshots)},
+            lambda: {"files": no_files if files is None else self.files.rewritten(files)},
+        )
 
-    def last_src_row(self) -> int:
-        """The highest ``src_row`` stored, or 0."""
-        return self.quotations.read().agg(F.max("src_row")).first()[0] or 0
+    def add(self, quotes: DataFrame, snapshots: DataFrame, files: DataFrame) -> None:
+        """Let the rows of these ``files`` displace those of the same delivery, kind and period.
+
+        A file without rows thus removes rows. Periods that no file brings are not rewritten.
+        """
+
+        def merged(kind: str, rows: DataFrame, table: PanelTable) -> tuple[DataFrame, tuple]:
+            claims = broadcast_if_small(files.where(F.col("kind") == kind).select(*_CLAIM))
+            periods = Calendar.of(claims).periods
+            if table.exists():
+                others = table.of_periods(periods).read()
+                if "delivery" in others.columns:
+                    others = others.join(claims, _CLAIM, "left_anti")
+                rows = rows.unionByName(others, allowMissingColumns=True)
+            return rows, periods
+
+        zones, held = self.zone_snapshots, files
+        if self.files.exists():
+            held = files.unionByName(self.files.read().join(files, [*_CLAIM, "kind"], "left_anti"))
+        self._change(
+            lambda: self._labelled(*merged("quotes", quotes, self.quotations)),
+            lambda: {"zone_snapshots": zones.rewritten(*merged("zones", snapshots, zones))},
+            lambda: {"files": self.files.rewritten(held)},
+        )
 
     def replace_quotations(self, quotes: DataFrame) -> None:
         """Make ``quotes`` the stored quotations, and label their periods."""
-        stored = self.quotations.replace(quotes).read()
-        self.splits.replace(temporal_split(period_counts(stored)))
+        self._change(lambda: self._labelled(quotes))
 
     def load_periods(self, quotes: DataFrame) -> None:
-        """Replace the periods that ``quotes`` has, and label all periods again.
+        """Replace the periods that ``quotes`` has, and label all periods again."""
+        self._change(lambda: self._labelled(quotes, Calendar.of(quotes).periods))
 
-        The other periods are neither rewritten nor read, since the split table has their counts.
-        """
-        is_loaded = F.col("period").isin(*Calendar.of(quotes).periods)
-        stored = self.quotations.replace_partitions(quotes).read()
-        counts = period_counts(stored.where(is_loaded))
-        if self.splits.notes():
-            counts = counts.union(self.splits.read().where(~is_loaded).select(*counts.columns))
-        self.splits.replace(temporal_split(counts))
+    def last_src_row(self) -> int:
+        """The highest ``src_row`` stored, or 0."""
+        return self.quotations.read().agg(F.max("src_row")).first()[0] or 0
 
     def calendar(self) -> Calendar:
         """The stored periods, found without reading the quotations."""
         return Calendar.of(self.splits.read())
 
     def labelled_quotations(self) -> DataFrame:
-        """The stored quotations with their ``split``. The label table has one row per period."""
-        labels = self.splits.read().select("period", "split")
-        return self.quotations.read().join(F.broadcast(labels), "period")
-
-    def summary(self) -> DataFrame:
-        """What is stored for each period."""
-        quotes = self.labelled_quotations().groupBy("period", "split").agg(
-            F.count("*").alias("n_quotes"),
-            F.count_if(is_valid_range()).alias("n_valid"),
+        """The stored quotations with their ``split``."""
+        return self.quotations.read().join(self._labels(), "period")
+
+    def summary(self, *by: str) -> DataFrame:
+        """What is stored for each period, and for each value of the columns ``by``."""
+        quotes = self.quotations.read().select(
+            *by, "period", "sale_min", is_valid_range().alias("valid"), F.lit(1).alias("quoted")
+        )
+        rows = quotes.unionByName(self.zone_snapshots.read().select(*by, "period"), True)
+        totals = rows.groupBy(*by, "period").agg(
+            F.count("quoted").alias("n_quotes"),
+            F.count_if(F.isnull("quoted")).alias("n_zones"),
+            F.count_if("valid").alias("n_valid"),
             F.sum("sale_min").alias("sum_sale_min"),
         )
-        zones = self.zone_snapshots.read().groupBy("period").agg(F.count("*").alias("n_zones"))
-        counts = ["n_quotes", "n_zones", "n_valid"]
-        both = quotes.join(zones, "period", "full").fillna(0, counts)
-        return both.select("period", *counts, "sum_sale_min", "split")
+        return totals.join(self._labels(), "period", "left").select(*totals.columns, "split")
 
     def split_changes(self, earlier_splits: DataFrame) -> DataFrame:
         """Each stored period's size and label, beside its label in an earlier split table."""
@@ -96,13 +171,44 @@ class Panel:
             "period", "n_rows", "sum_sale_min", "split_before", "split AS split_after"
         )
 
+    def superseded(self) -> list[str]:
+        """The paths of the tables' versions that the manifest takes nothing from."""
+        unused = []
+        for table in (getattr(self, name) for name in _TABLES):
+            used = {folder.partition("/")[0] for folder in table.folders}
+            versions = Versions(self.spark, table.root).begun()
+            unused += [version.path for version in versions if version.name not in used]
+        return unused
 
-def _with_other_deliveries(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Add to ``rows`` what other deliveries have stored for the same periods."""
-    if not table.notes():
-        return rows
-    delivered = computed_once(rows.select("delivery", "period").distinct())
-    stored = table.read().where(F.col("period").isin(*Calendar.of(delivered).periods))
-    if "delivery" in stored.columns:
-        stored = stored.join(delivered, ["delivery", "period"], "left_anti")
-    return rows.unionByName(stored, allowMissingColumns=True)
+    def _labels(self) -> DataFrame:
+        """The label table, which has one row per period."""
+        return F.broadcast(self.splits.read().select("period", "split"))
+
+    def _labelled(
+        self, quotes: DataFrame, periods: Collection[int] | None = None
+    ) -> dict[str, PanelTable]:
+        """New quotations for some periods or all, with new labels for all.
+
+        The other periods are neither rewritten nor read, since the split table has their counts.
+        """
+        table = self.quotations.rewritten(quotes, periods)
+        if periods is None or not self.exists():
+            counts = period_counts(table.read())
+        else:
+            counts = period_counts(table.of_periods(periods).read())
+            others = self.splits.read().where(~F.col("period").isin(*periods))
+            counts = counts.union(others.select(*counts.columns))
+        return {"quotations": table, "splits": self.splits.rewritten(temporal_split(counts))}
+
+    def _change(self, *writers: Callable[[], dict[str, PanelTable]]) -> None:
+        """Write new tables side by side, and then make them live with one manifest."""
+        tables = {name: getattr(self, name) for name in _TABLES}
+        for written in side_by_side(self.spark, *writers):
+            tables.update(written)
+        if self._manifests.newest() != self._manifest:
+            raise PanelChanged(f"{self._manifests.root} has changed; open the panel again")
+        with self._manifests.adding() as manifest:
+            for name, table in tables.items():
+                manifest.notes[name] = {"schema": table.schema, "folders": list(table.folders)}
+        self._manifest = manifest
+        vars(self).update(tables)

@@ -6,11 +6,12 @@ Each output must have one writer at a time.
 """
 
 import re
+import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from itertools import takewhile
-from posixpath import basename
+from posixpath import basename, relpath
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pricepanel.runtime.files import Files, literal_path
 from pricepanel.runtime.session import small_frame
 
 _MARKER = "_COMPLETE.json"
+_PREPARED = "_PREPARED.json"
 _VERSION_NAME = re.compile(r"version=(\d+)")
 
 
@@ -35,6 +37,31 @@ class Version(NamedTuple):
         return {self.name, *(folder.partition("/")[0] for folder in self.notes.get("folders", []))}
 
 
+class Commit:
+    """As a context, makes the new versions of several outputs go live together or not at all.
+
+    Outputs that are given this commit only mark their versions as *prepared*, and name its
+    manifest in ``folder``. Readers count a prepared version once that manifest exists, so writing
+    it switches them all. Until then only readers that are given the commit see the new versions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.manifest = f"{folder}/commits/{uuid.uuid4().hex}.json"
+        self.prepared: list[Version] = []
+        self._folder, self._files = str(folder), Files(spark, str(folder))
+
+    def __enter__(self) -> "Commit":
+        return self
+
+    def __exit__(self, failure, *details) -> None:
+        if failure is None and self.prepared:
+            paths = [relpath(version.path, self._folder) for version in self.prepared]
+            self._files.write_json(self.manifest, paths)
+            # With a marker of its own, an output can be copied elsewhere without the manifest.
+            for version in self.prepared:
+                self._files.write_json(f"{version.path}/{_MARKER}", version.notes)
+
+
 class Versions:
     """The numbered versions under one folder.
 
@@ -42,21 +69,35 @@ class Versions:
     its last so many needs them. Nothing else is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keep_versions: int | None = None,
+        commit: Commit | None = None,
+    ):
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
+        self._commit = commit
         self._written: list[Version] = []
         self._needed: deque[set[str]] = deque(maxlen=keep_versions)
 
     def newest(self) -> Version | None:
         """The newest complete version, if there is one."""
-        for number in sorted(self._numbers(), reverse=True):
-            version = self._version(number)
-            marker = f"{version.path}/{_MARKER}"
-            if self.files.exists(marker):
+        for version in reversed(self.begun()):
+            if self.files.exists(marker := f"{version.path}/{_MARKER}"):
                 return version._replace(notes=self.files.read_json(marker))
+            if self.files.exists(marker := f"{version.path}/{_PREPARED}"):
+                manifest, notes = self.files.read_json(marker)
+                is_own = self._commit and basename(manifest) == basename(self._commit.manifest)
+                if is_own or self.files.exists(f"{version.path}/{manifest}"):
+                    return version._replace(notes=notes)
         return None
 
+    def begun(self) -> list[Version]:
+        """All versions in order, complete or not, without their notes."""
+        return list(map(self._version, sorted(self._numbers())))
+
     def current(self) -> Version:
         """The newest complete version, which must exist."""
         version = self.newest()
@@ -68,8 +109,7 @@ class Versions:
         """The paths of the older versions that the current one takes nothing from."""
         current = self.current()
         used = current.needs()
-        versions = map(self._version, sorted(self._numbers()))
-        older = takewhile(lambda version: version.name != current.name, versions)
+        older = takewhile(lambda version: version.name != current.name, self.begun())
         return [version.path for version in older if version.name not in used]
 
     @contextmanager
@@ -83,8 +123,20 @@ class Versions:
         """A new version, which readers ignore until it is completed."""
         return self._version(max(self._numbers(), default=0) + 1)
 
+    def write(self, version: Version, rows: DataFrame, partition_by: str | None) -> list[str]:
+        """Fill a new version with rows, and give the folders that hold them."""
+        rows.write.parquet(version.path, partitionBy=partition_by)
+        if partition_by is None:
+            return [version.name]
+        return [f"{version.name}/{partition}" for partition in self.files.names(version.path)]
+
     def complete(self, version: Version) -> None:
-        """Mark a version from :meth:`begin` as whole."""
+        """Mark a version from :meth:`begin` as whole, or as prepared if there is a commit."""
+        if self._commit:
+            manifest = relpath(self._commit.manifest, version.path)
+            self.files.write_json(f"{version.path}/{_PREPARED}", [manifest, version.notes])
+            self._commit.prepared.append(version)
+            return
         self.files.write_json(f"{version.path}/{_MARKER}", version.notes)
         if self._needed.maxlen:
             self._written.append(version)
@@ -104,6 +156,18 @@ class Versions:
         return [int(match[1]) for match in matches if match]
 
 
+def read_folders(
+    spark: SparkSession, root: str, folders: Collection[str], schema_json: dict[str, Any]
+) -> DataFrame:
+    """The table that some folders of the versions under ``root`` make up."""
+    schema = StructType.fromJson(schema_json)
+    paths = [literal_path(f"{root}/{folder}") for folder in folders]
+    if not paths:
+        return small_frame(spark, [], schema)
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*paths).to(schema.toNullable())
+
+
 class StoredTable:
     """A Parquet table, optionally partitioned by one integer column that is never null.
 
@@ -117,9 +181,10 @@ class StoredTable:
         root: str,
         partition_by: str | None = None,
         keep_versions: int | None = None,
+        commit: Commit | None = None,
     ):
         self.spark = spark
-        self._versions = Versions(spark, root, keep_versions)
+        self._versions = Versions(spark, root, keep_versions, commit)
         self._partition_by = partition_by
 
     def notes(self) -> dict[str, Any]:
@@ -133,13 +198,7 @@ class StoredTable:
         return self._read_folders(notes["folders"], notes["schema"])
 
     def _read_folders(self, folders: list[str], schema_json: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(schema_json)
-        root = self._versions.root
-        paths = [literal_path(f"{root}/{folder}") for folder in folders]
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*paths).to(schema.toNullable())
+        return read_folders(self.spark, self._versions.root, folders, schema_json)
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists already."""
@@ -163,12 +222,9 @@ class StoredTable:
         self, rows: DataFrame, kept: list[str], notes: dict[str, Any], displace: bool = False
     ) -> "StoredTable":
         with self._versions.adding() as version:
-            rows.write.parquet(version.path, partitionBy=self._partition_by)
-            written = [version.name]
-            if self._partition_by:
-                partitions = set(self._versions.files.names(version.path))
-                written = [f"{version.name}/{partition}" for partition in sorted(partitions)]
-                if displace:
-                    kept = [folder for folder in kept if basename(folder) not in partitions]
+            written = self._versions.write(version, rows, self._partition_by)
+            if displace:
+                partitions = set(map(basename, written))
+                kept = [folder for folder in kept if basename(folder) not in partitions]
             version.notes.update(notes, schema=rows.schema.jsonValue(), folders=kept + written)
         return self

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepanel.jobs.importing import upsert_corrections
-from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folder
+from pricepanel.runtime.files import Files
+from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folder, temporary_tables
 from pricepanel.sources.growing import GrowingTable
-from pricepanel.sources.panel import Panel
-from pricepanel.sources.stored import StoredTable, Versions
+from pricepanel.sources.panel import Panel, PanelChanged, PanelTable
+from pricepanel.sources.stored import Commit, StoredTable, Versions
 from tests.builders import quote, quotes, semester, values
 
 
@@ -55,6 +56,68 @@ def test_loading_a_period_replaces_only_that_period_and_moves_labels(spark, tmp_
     ]
 
 
+def periods_of(spark, n_periods):
+    """Quotations and zone snapshots for so many periods."""
+    rows = quotes(spark, *(quote(semester(step)) for step in range(n_periods)))
+    return rows, rows.select("period", "zone_id")
+
+
+def table_sizes(panel):
+    return [own.read().count() for own in (panel.quotations, panel.zone_snapshots, panel.splits)]
+
+
+@pytest.mark.parametrize("failing", ["quotations", "zone_snapshots", "splits"])
+def test_a_stop_between_tables_leaves_the_whole_old_panel(spark, tmp_path, monkeypatch, failing):
+    Panel(spark, str(tmp_path)).replace(*periods_of(spark, 2))
+    rewritten = PanelTable.rewritten
+
+    def stopping(table, *arguments):
+        if table.root.endswith(failing):
+            raise RuntimeError("stopped")
+        return rewritten(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(PanelTable, "rewritten", stopping)
+        Panel(spark, str(tmp_path)).replace(*periods_of(spark, 3))
+    panel = Panel(spark, str(tmp_path))
+    assert table_sizes(panel) == [2, 2, 2]
+    assert {Path(path).name for path in panel.superseded()} == {"version=2"}
+    panel.replace(*periods_of(spark, 3))
+    assert table_sizes(Panel(spark, str(tmp_path))) == [3, 3, 3]
+
+
+def test_an_open_panel_neither_sees_nor_undoes_a_later_change(spark, tmp_path):
+    Panel(spark, str(tmp_path)).replace(*periods_of(spark, 2))
+    earlier = Panel(spark, str(tmp_path))
+    Panel(spark, str(tmp_path)).replace(*periods_of(spark, 3))
+    assert table_sizes(earlier) == [2, 2, 2]
+    with pytest.raises(PanelChanged):
+        earlier.load_periods(periods_of(spark, 1)[0])
+    assert table_sizes(Panel(spark, str(tmp_path))) == [3, 3, 3]
+
+
+@pytest.mark.parametrize(("failing", "live"), [("commits/", 1), ("b/version=2/_COMPLETE", 2)])
+def test_outputs_switch_at_the_moment_that_their_manifest_is_written(
+    spark, tmp_path, monkeypatch, failing, live
+):
+    def tables(commit=None):
+        return [StoredTable(spark, f"{tmp_path}/{name}", commit=commit) for name in "ab"]
+
+    def stopping(files, path, value):
+        if failing in path:
+            raise RuntimeError("stopped")
+        write_json(files, path, value)
+
+    for table in tables():
+        table.replace(spark.range(1))
+    write_json = Files.write_json
+    monkeypatch.setattr(Files, "write_json", stopping)
+    with pytest.raises(RuntimeError, match="stopped"), Commit(spark, str(tmp_path)) as commit:
+        assert [table.replace(spark.range(2)).read().count() for table in tables(commit)] == [2, 2]
+        assert [table.read().count() for table in tables()] == [1, 1]
+    assert [table.read().count() for table in tables()] == [live, live]
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3)))[::2])
 def test_corrections_give_the_same_table_in_any_order_and_twice(spark, tmp_path, order):
     batches = [
@@ -105,6 +168,16 @@ def test_scratch_tables_lie_in_the_configured_folder(spark):
     assert set(configured.iterdir()) == before
 
 
+def test_a_step_leaves_only_its_result_and_that_goes_with_the_outer_step(spark):
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(configured.glob("scratch-*"))
+    with temporary_tables():
+        with temporary_tables(keep_last=True):
+            result = materialize(materialize(spark.range(3)).where("id > 0"))
+        assert result.count() == 2 and len(set(configured.glob("scratch-*")) - before) == 1
+    assert set(configured.glob("scratch-*")) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
