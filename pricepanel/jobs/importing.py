@@ -1,25 +1,28 @@
 """Loading raw releases and corrections into stored tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.deliveries import validate_deliveries
-from pricepanel.operators.joins import broadcast_if_small
+from pricepanel.operators.deliveries import file_periods, undisplaced, validate_deliveries
+from pricepanel.operators.joins import computed_once
 from pricepanel.operators.parsing import ORIGIN_COLUMNS, parse_quotes, parse_zones
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
 from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.schema import QUOTATIONS, SERIES, ZONE_SNAPSHOTS, column_names
 from pricepanel.sources.panel import Panel
-from pricepanel.sources.releases import Releases
-from pricepanel.sources.stored import StoredTable
+from pricepanel.sources.releases import LINES_PER_FILE, Releases
+from pricepanel.sources.stored import Commit, StoredTable
 
 log = logging.getLogger(__name__)
 
 _PARSERS = {"quotes": parse_quotes, "zones": parse_zones}
+_HELD_FILE = ("delivery", "kind", "period", "file_name", "banner_line")
 
 
 class NothingToImport(ValueError):
@@ -28,10 +31,10 @@ class NothingToImport(ValueError):
 
 def scan_releases(releases: Releases, kind: str) -> DataFrame:
     """Parse the dated files of one kind, numbering each file's rows from 1 as ``row_no``."""
-    rows = _PARSERS[kind](releases.files, releases.lines())
+    rows = _PARSERS[kind](releases.files, releases.lines([kind]))
     content = [column for column in rows.columns if column not in ORIGIN_COLUMNS]
-    named = rows.join(releases.files.select("file_id", "file_name", "first_line_id"), "file_id")
-    row_no = "line_id - first_line_id + 1 AS row_no"
+    named = rows.join(releases.files.select("file_id", "file_name"), "file_id")
+    row_no = f"line_id % {LINES_PER_FILE} AS row_no"
     return named.selectExpr("file_id", "file_name", row_no, *content)
 
 
@@ -41,77 +44,72 @@ def import_deliveries(
     panel_dir: str,
     add: bool = False,
     names: Mapping[int, str] | None = None,
+    commit: Commit | None = None,
 ) -> Panel:
-    """Rebuild the panel from the deliveries that pass validation.
+    """Rebuild the panel from the deliveries that pass validation, all its tables at once.
 
     Every delivery's status goes to the panel's ``deliveries`` table, and refusals are logged.
     If none passes, :class:`NothingToImport` is raised and the stored rows stay. Where quotations
     repeat, those of the higher delivery id count as loaded later. A rerun, also after a stop,
     replaces the tables and never doubles a row.
 
-    Rows are stored with the name of their ``delivery``, which is its folder unless ``names``
-    gives another. With ``add``, a delivery replaces only its own rows of the periods it brings,
-    and is refused if those would leave a gap beside the stored periods.
+    Rows are stored with the name of their territory as ``delivery``, which is the folder unless
+    ``names`` gives another. Folders of one name are *updates*, taken by ascending id: their files
+    displace the territory's earlier ones of the same kind and period. An update is refused whole
+    unless the territory's files would then make a sound delivery. With ``add``, the territories
+    start with the files that the panel holds, and other periods are neither read nor rewritten.
     """
-    panel = Panel(spark, panel_dir)
+    panel, releases = Panel(spark, panel_dir, commit), Releases(spark, folders)
     extends = add and panel.exists()
-    with Releases(spark, folders) as releases:
-        stored_periods = panel.calendar().periods if extends else ()
-        accepted = _admit(releases, folders, stored_periods, panel.deliveries)
-        files = releases.files.where(F.col("delivery_id").isin(accepted))
-        named = [(key, str((names or {}).get(key, folders[key]))) for key in accepted]
-        origins = broadcast_if_small(small_frame(spark, named, "delivery_id long, delivery string"))
-        src_row = F.col("line_id") + (panel.last_src_row() if extends else 0)
-
-        def parsed(kind: str, schema: str) -> DataFrame:
-            rows = _PARSERS[kind](files, releases.lines()).join(origins, "delivery_id")
-            return rows.withColumn("src_row", src_row).select(*column_names(schema), "delivery")
-
-        tables = side_by_side(
-            spark, lambda: parsed("quotes", QUOTATIONS), lambda: parsed("zones", ZONE_SNAPSHOTS)
-        )
-        (panel.add if extends else panel.replace)(*tables)
+    names = {key: str((names or {}).get(key, folder)) for key, folder in sorted(folders.items())}
+    files = file_periods(releases.files).join(_named(spark, names), "delivery_id")
+    held = extends and panel.files.exists()
+    accepted = _admit(files.unionByName(panel.files.read(), True) if held else files, names, panel)
+    files = computed_once(undisplaced(files.where(F.col("delivery_id").isin(accepted))))
+    src_row = F.col("line_id") + (panel.last_src_row() if extends else 0)
+
+    def parsed(kind: str, schema: str) -> DataFrame:
+        rows = _PARSERS[kind](files, releases.lines([kind], accepted))
+        rows = rows.join(files.select("file_id", "delivery"), "file_id")
+        return rows.withColumn("src_row", src_row).select(*column_names(schema), "delivery")
+
+    tables = side_by_side(
+        spark, lambda: parsed("quotes", QUOTATIONS), lambda: parsed("zones", ZONE_SNAPSHOTS)
+    )
+    (panel.add if extends else panel.replace)(*tables, files.select(*_HELD_FILE).coalesce(1))
     return panel
 
 
-def _admit(
-    releases: Releases,
-    folders: Mapping[int, str],
-    stored_periods: Sequence[int],
-    reports: StoredTable,
-) -> list[int]:
-    """Validate and report the deliveries, and return the ids of the sound ones."""
-    # A nameless file per folder gives even an empty delivery its row in the report.
-    placeholders = small_frame(reports.spark, zip(folders), "delivery_id long")
-    report = validate_deliveries(placeholders.unionByName(releases.files, True))
-    verdicts = [row.asDict() for row in sorted(report.collect())]
-    if stored_periods:
-        for verdict in _detached([v for v in verdicts if v["status"] == "ok"], stored_periods):
-            verdict["status"] = "missing_period"
-    reports.replace(small_frame(reports.spark, map(dict.values, verdicts), report.schema))
-    refused = {v["delivery_id"]: v["status"] for v in verdicts if v["status"] != "ok"}
-    for delivery_id, status in refused.items():
-        log.warning("refused delivery %s in %s: %s", delivery_id, folders[delivery_id], status)
-    if len(refused) == len(folders):
-        raise NothingToImport(f"nothing was imported: no delivery is sound ({refused})")
-    return [delivery_id for delivery_id in folders if delivery_id not in refused]
-
+def _named(spark: SparkSession, names: Mapping[int, str]) -> DataFrame:
+    return small_frame(spark, names.items(), "delivery_id long, delivery string")
 
-def _detached(verdicts: list[dict], stored_periods: Sequence[int]) -> list[dict]:
-    """The deliveries whose periods do not adjoin the stored ones, not even through the others."""
 
-    def ordinal(period: int) -> int:
-        return period // 10 * 2 + period % 10
+def _admit(files: DataFrame, names: Mapping[int, str], panel: Panel) -> list[int]:
+    """Validate and report the deliveries, and return the ids of the sound ones.
 
-    def span(verdict: dict, margin: int = 0) -> range:
-        first, last = ordinal(verdict["first_period"]), ordinal(verdict["last_period"])
-        return range(first - margin, last + margin + 1)
-
-    covered = set(map(ordinal, stored_periods))
-    while adjoining := [own for own in verdicts if not covered.isdisjoint(span(own, 1))]:
-        covered.update(*map(span, adjoining))
-        verdicts = [own for own in verdicts if own not in adjoining]
-    return verdicts
+    All territories' first folders are judged together, then their second ones, and so on.
+    """
+    spark, queues, verdicts, accepted = panel.spark, defaultdict(list), [], []
+    for delivery_id, name in names.items():
+        queues[name].append((delivery_id, name))
+    for turn in zip_longest(*queues.values()):
+        offered = dict(filter(None, turn))
+        counted = F.isnull("delivery_id") | F.col("delivery_id").isin(*accepted, *offered)
+        resulting = undisplaced(files.where(counted)).drop("delivery_id")
+        # The outer join gives even an empty delivery its row in the report.
+        report = validate_deliveries(_named(spark, offered).join(resulting, "delivery", "left"))
+        verdicts += report.collect()
+        accepted = [verdict.delivery_id for verdict in verdicts if verdict.status == "ok"]
+    if verdicts:
+        rows = sorted((*verdict, names[verdict.delivery_id]) for verdict in verdicts)
+        schema = report.schema.add("delivery", "string")
+        panel.deliveries.replace(small_frame(spark, rows, schema).coalesce(1))
+    refused = {own.delivery_id: own.status for own in verdicts if own.status != "ok"}
+    for delivery_id, status in refused.items():
+        log.warning("refused delivery %s of %s: %s", delivery_id, names[delivery_id], status)
+    if not accepted:
+        raise NothingToImport(f"nothing was imported: no delivery is sound ({refused})")
+    return accepted
 
 
 def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:

@@ -4,7 +4,7 @@ They need only each file's name and first line, so a bad delivery is refused bef
 body is read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.periods import (
@@ -74,6 +74,15 @@ def validate_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def undisplaced(files: DataFrame) -> DataFrame:
+    """Of the files of one ``delivery``, kind and period, those with the highest ``delivery_id``.
+
+    The files are those of :func:`file_periods`. Stored ones have no id, and so come first.
+    """
+    latest_first = Window.partitionBy("delivery", "kind", "period").orderBy(F.desc("delivery_id"))
+    return files.withColumn("rank", F.rank().over(latest_first)).where("rank = 1").drop("rank")
+
+
 def missing_periods(files: DataFrame) -> DataFrame:
     """The semesters between a delivery's first and last quote file that none of them claims."""
     gaps = "explode(array_except(sequence(array_min(claimed), array_max(claimed)), claimed))"

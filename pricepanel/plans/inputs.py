@@ -1,15 +1,14 @@
 """The inputs that many queries share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.ml.quantile import QuantileModel
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.deliveries import SUFFIXES
 from pricepanel.operators.valuation import Market
-from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.runtime.workspace import ScratchFolder
 from pricepanel.sources.archive import restore_deliveries
 from pricepanel.sources.tables import read_table
@@ -54,12 +53,26 @@ def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 @contextmanager
-def delivery_folders(
-    spark: SparkSession, data_dir: str, kinds: Sequence[str] = tuple(SUFFIXES)
-) -> Iterator[dict[int, str]]:
+def delivery_folders(spark: SparkSession, data_dir: str) -> Iterator[dict[int, str]]:
     """The archived deliveries, restored as folders of Latin-1 files for the length of a block."""
     with ScratchFolder(spark, "deliveries") as folder:
-        yield restore_deliveries(*archive(spark, data_dir), f"{folder}/restored", kinds)
+        yield restore_deliveries(*archive(spark, data_dir), f"{folder}/restored")
+
+
+@contextmanager
+def update_folders(
+    spark: SparkSession, data_dir: str
+) -> Iterator[tuple[dict[int, str], dict[int, str]]]:
+    """The archived updates, restored likewise: their folders and territories, numbered in order."""
+    files, lines = (read_table(spark, data_dir, f"update_{part}") for part in ("files", "lines"))
+    update = ["delivery_id", "update_no"]
+    numbered = dict(enumerate(sorted(files.select(*update).distinct().collect())))
+    rows = [(number, *own) for number, own in numbered.items()]
+    numbers = small_frame(spark, rows, "number long, delivery_id long, update_no long")
+    files = files.join(numbers, update).drop(*update).withColumnRenamed("number", "delivery_id")
+    with ScratchFolder(spark, "updates") as folder:
+        names = {number: str(own.delivery_id) for number, own in numbered.items()}
+        yield restore_deliveries(files, lines, f"{folder}/restored"), names
 
 
 def archived_names(folders: dict[int, str]) -> dict[int, str]:

@@ -1,14 +1,16 @@
 """Queries that check, read and import raw releases."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs.importing import NothingToImport, import_deliveries, scan_releases
 from pricepanel.operators import deliveries, parsing
-from pricepanel.plans.inputs import archive, archived_names, delivery_folders
+from pricepanel.plans.inputs import archive, archived_names, delivery_folders, update_folders
 from pricepanel.runtime.session import small_frame
-from pricepanel.runtime.workspace import new_folder
-from pricepanel.sources.archive import archived_file_id
-from pricepanel.sources.panel import SUMMARY
+from pricepanel.runtime.workspace import ScratchFolder, new_folder
+from pricepanel.sources.archive import archived_file_id, restore_deliveries
+from pricepanel.sources.panel import SUMMARY, Panel
 from pricepanel.sources.releases import Releases
 from pricepanel.sources.stored import StoredTable
 from pricepanel.sources.tables import read_table
@@ -74,7 +76,26 @@ def import_releases(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return panel.summary()
 
 
+def add_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Import the deliveries, apply the territories' later updates, and report what each holds.
+
+    An update brings new or corrected semesters. It is refused whole if it would leave its
+    territory with a gap, a semester twice or an unreadable banner.
+    """
+    panel_dir = out_dir or new_folder(spark, "panel")
+    with delivery_folders(spark, data_dir) as folders, suppress(NothingToImport):
+        import_deliveries(spark, folders, panel_dir, names=archived_names(folders))
+    with update_folders(spark, data_dir) as (folders, names), suppress(NothingToImport):
+        import_deliveries(spark, folders, panel_dir, add=True, names=names)
+    if not (panel := Panel(spark, panel_dir)).exists():
+        return small_frame(spark, [], f"delivery_id bigint, {SUMMARY}")
+    summary = panel.summary("delivery")
+    return summary.selectExpr("bigint(delivery) AS delivery_id", *summary.columns[1:])
+
+
 def _scanned(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    with delivery_folders(spark, data_dir, [kind]) as folders:
-        rows = scan_releases(Releases(spark, folders), kind)
+    # The result reads the restored files, so they stay until the application ends.
+    folder = f"{ScratchFolder(spark, 'deliveries').path}/restored"
+    folders = restore_deliveries(*archive(spark, data_dir), folder, [kind])
+    rows = scan_releases(Releases(spark, folders), kind)
     return rows.withColumn("file_id", archived_file_id("file_name")).drop("file_name")

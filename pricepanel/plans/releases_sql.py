@@ -148,3 +148,44 @@ SELECT period, count(*) FILTER (kind = 'quotes') AS n_quotes,
     count(*) FILTER (kind = 'quotes' AND {VALID}) AS n_valid,
     sum(sale_min) FILTER (kind = 'quotes') AS sum_sale_min, split
 FROM imported LEFT JOIN ({TEMPORAL_SPLIT}) USING (period) GROUP BY period, split"""
+
+# The files that the territories hold in the end. Step 1 is the first delivery, the further steps
+# are the updates, and ``held`` lists a territory's files after each.
+_HELD_FILES = f"""
+WITH RECURSIVE files AS (
+    SELECT *, dense_rank() OVER (PARTITION BY delivery_id ORDER BY update_no NULLS FIRST) AS step
+    FROM ({DATED_FILES}) WHERE kind IS NOT NULL),
+offers AS (
+    SELECT delivery_id, step, list({{'id': file_id, 'kind': kind, 'period': period}}) AS offered,
+        list(kind || coalesce(period, 0)) AS claims
+    FROM files GROUP BY delivery_id, step),
+states AS (
+    SELECT delivery_id, 0::BIGINT AS step, offered[1:0] AS held FROM offers WHERE offers.step = 1
+    UNION ALL
+    SELECT delivery_id, step, CASE WHEN sound THEN trial ELSE held END
+    FROM (
+        SELECT o.delivery_id, o.step, held,
+            offered || [f FOR f IN held IF NOT list_contains(claims, f.kind || f.period)] AS trial,
+            [f.period // 10 * 2 + f.period % 10 FOR f IN trial IF f.kind = 'quotes'] AS run,
+            len([f FOR f IN trial IF f.period IS NULL]) = 0 AND len(run) = list_unique(run)
+                AND len(run) = list_max(run) - list_min(run) + 1 AS sound
+        FROM states s JOIN offers o ON o.delivery_id = s.delivery_id AND o.step = s.step + 1))
+SELECT unnest([f.id FOR f IN arg_max(held, step)]) AS file_id FROM states GROUP BY delivery_id"""
+
+UPDATED_TERRITORIES = f"""
+WITH all_files AS (
+    SELECT * REPLACE ('r' || file_id AS file_id) FROM release_files
+    UNION ALL BY NAME SELECT * REPLACE ('u' || file_id AS file_id) FROM update_files),
+all_lines AS (
+    SELECT * REPLACE ('r' || file_id AS file_id) FROM release_lines
+    UNION ALL BY NAME SELECT * REPLACE ('u' || file_id AS file_id) FROM update_lines),
+held_rows AS MATERIALIZED (
+    WITH release_files AS (FROM all_files), release_lines AS (FROM all_lines)
+    SELECT s.*, delivery_id
+    FROM ({SCANNED_LINES}) s JOIN all_files USING (file_id) JOIN ({_HELD_FILES}) USING (file_id)),
+quotations AS (SELECT * FROM held_rows WHERE kind = 'quotes')
+SELECT delivery_id, period, count(*) FILTER (kind = 'quotes') AS n_quotes,
+    count(*) FILTER (kind = 'zones') AS n_zones,
+    count(*) FILTER (kind = 'quotes' AND {VALID}) AS n_valid,
+    sum(sale_min) FILTER (kind = 'quotes') AS sum_sale_min, split
+FROM held_rows LEFT JOIN ({TEMPORAL_SPLIT}) USING (period) GROUP BY delivery_id, period, split"""

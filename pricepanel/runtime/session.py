@@ -1,5 +1,6 @@
 """A Spark session suited to the jobs, and small helpers for working with one."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -45,6 +46,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which so affect no other work."""
+    session = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        session.conf.set(key, value)
+    return session
+
+
+def handed_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Another session's frame for use in this one. Its files stay split by that one's settings."""
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -36,6 +36,10 @@ RELEASE_FILES = """
 
 RELEASE_LINES = "line_id bigint, file_id bigint, line_text string"
 
+UPDATE_FILES = """
+    file_id bigint, delivery_id bigint, update_no bigint, file_name string, banner_line string,
+    header_line string"""
+
 VALUATION_REQUESTS = """
     request_id bigint, portfolio_id bigint, requested_at timestamp_ntz, town string,
     zone_code string, type_query string, cond string, area double"""
@@ -70,6 +74,8 @@ INPUT_TABLES = {
     "zone_snapshots": ZONE_SNAPSHOTS,
     "release_files": RELEASE_FILES,
     "release_lines": RELEASE_LINES,
+    "update_files": UPDATE_FILES,
+    "update_lines": RELEASE_LINES,
     "valuation_requests": VALUATION_REQUESTS,
     "app_selections": APP_SELECTIONS,
     "model_nodes": MODEL_NODES,

@@ -1,94 +1,129 @@
 """Reading deliveries: folders of Latin-1 files, each a banner line, a header line and a body.
 
-Spark's CSV reader cannot skip a banner or follow a different header per file. So tasks read the
-files once with the text source, which splits large ones, and number the lines into a scratch
-table. Banners, headers and bodies all come from there, so what is loaded is what was validated.
+Spark's CSV reader cannot skip a banner or follow a different header per file, so the files are
+read with the text source. One pass reads only the head of each file, which is enough to accept or
+refuse a delivery. The bodies that are wanted are then read in *blocks*, the share of one task:
+first to count their lines, and then to hand these over numbered. No line is copied or shuffled.
+
 A release too large to hand over as one file may be a folder of that name, whose parts make up
 the file in name order.
 """
 
 import re
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Collection, Iterator, Mapping
+from functools import partial, reduce
+from itertools import islice
 from operator import or_
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricepanel.functions.text import is_blank_line
 from pricepanel.operators.deliveries import SUFFIXES
-from pricepanel.operators.joins import broadcast_if_small
+from pricepanel.operators.joins import broadcast_if_small, computed_once
 from pricepanel.runtime.files import Files, literal_path
-from pricepanel.runtime.session import small_frame
-from pricepanel.runtime.workspace import ScratchTable
+from pricepanel.runtime.session import handed_over, session_with, small_frame
 
 ENCODING = "ISO-8859-1"
 
+# A line's id is its file's id times this, plus its number among that file's filled body lines.
+LINES_PER_FILE = 2**36
+
 # The folder and the name of a release, in its own path or that of one of its parts.
 _RELEASE_PATH = rf"(.*)/([^/]*(?:{'|'.join(map(re.escape, SUFFIXES.values()))}))(?:/[^/]*)?$"
 _PARTS = "path string, file_id bigint, delivery_id bigint, file_name string"
-# A block is the share of a part that one task reads.
 _BLOCK = ["path", "start"]
+_HEAD_LINES = 2
+
+# No file is split, and none seems cheap enough to open for a task to get a second.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(2**40),
+    "spark.sql.files.openCostInBytes": str(2**40),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 class Releases:
-    """The quote and zone files in some folders. As a context, it frees their copy on leaving.
+    """The quote and zone files in some folders, which must not change while they are in use.
 
     ``files`` has a row for each, numbered by ``file_id`` in the order of delivery id and name.
     """
 
     def __init__(self, spark: SparkSession, folders: Mapping[int, str]):
-        paths = sorted({literal_path(str(folder)) for folder in folders.values()})
-        text = spark.read.text(paths, recursiveFileLookup=True)
-        self._copy = ScratchTable(_numbered_lines(text), spark)
-        parts = _parts(spark, folders, text.inputFiles())
-        blocks = broadcast_if_small(_blocks(self._copy.read(), parts))
-        self._lines = self._copy.read().join(blocks, _BLOCK).selectExpr(
-            "filled + shift AS line_id",
-            "file_id",
-            "line_text",
-            "if(opens_file, place - first_place, 2) AS place",
-            "lines_before",
-        )
-        heads = self._lines.where("place < 2").groupBy("file_id").agg(
-            F.expr("max(if(place = 0, line_text, '')) AS banner_line"),
-            F.expr("max(if(place = 1, line_text, '')) AS header_line"),
-            F.expr("max(lines_before) + count(line_id) + 1 AS first_line_id"),
+        self._spark, self._folders = spark, dict(folders)
+        session = session_with(spark, _TASK_PER_FILE)
+        text = _text(session, folders.values(), SUFFIXES)
+        self._parts = _parts(spark, folders, text.inputFiles())
+        alone = all(session.conf.get(key) == value for key, value in _TASK_PER_FILE.items())
+        firsts = handed_over(text, spark).where("start = 0").select("path", "place", "line_text")
+        firsts = firsts.mapInArrow(partial(_first_lines, alone), firsts.schema)
+        line = F.when(F.isnotnull("place"), F.struct("path", "place", "line_text"))
+        heads = self._parts.join(firsts, "path", "left").groupBy(*self._parts.columns[1:])
+        self.files = computed_once(
+            heads.agg(F.sort_array(F.collect_list(line))["line_text"].alias("head"))
+            .withColumns({"banner_line": F.get("head", 0), "header_line": F.get("head", 1)})
+            .drop("head")
+            .fillna("")
         )
-        names = parts.drop("path").distinct()
-        self.files = broadcast_if_small(names.join(heads, "file_id", "left").fillna(""))
+        # Both passes over a body must find the same blocks, even if executors come or go.
+        cores = str(spark.sparkContext.defaultParallelism)
+        self._body_session = session_with(spark, {"spark.sql.files.minPartitionNum": cores})
 
-    def __enter__(self) -> "Releases":
-        return self
+    def lines(
+        self, kinds: Collection[str] = tuple(SUFFIXES), deliveries: Collection[int] | None = None
+    ) -> DataFrame:
+        """The body lines, other than blank ones, of some kinds of files of some deliveries.
 
-    def __exit__(self, *exception) -> None:
-        self._copy.remove()
-
-    def lines(self) -> DataFrame:
-        """The body lines other than blank ones, without a shuffle.
-
-        ``line_id`` is unique and rises with the order of the files. Within a file it counts up
-        from that file's ``first_line_id``.
+        No other file is opened. ``line_id`` is unique and rises with the order of the files.
         """
-        body = self._lines.where("place >= 2 AND line_id IS NOT NULL")
-        return body.select("line_id", "file_id", "line_text")
+        folders = map(self._folders.get, self._folders if deliveries is None else deliveries)
+        text = handed_over(_text(self._body_session, folders, kinds), self._spark)
+        # The counter advances only where its branch is taken.
+        filled = F.when(~is_blank_line("line_text"), F.monotonically_increasing_id())
+        text = text.withColumn("filled", filled)
+        lines = text.join(broadcast_if_small(self._blocks(text)), _BLOCK)
+        return lines.where("filled + shift > 0").selectExpr(
+            f"file_id * {LINES_PER_FILE} + filled + shift AS line_id", "file_id", "line_text"
+        )
 
+    def _blocks(self, text: DataFrame) -> DataFrame:
+        """For each block, the ``shift`` from its counter to the numbers of its file's body."""
+        counted = text.groupBy(*_BLOCK).agg(
+            F.min("filled").alias("first_filled"), F.count("filled").alias("n_filled")
+        )
+        in_head = sum((~is_blank_line(line)).cast("int") for line in ("banner_line", "header_line"))
+        so_far = F.sum("n_filled").over(Window.partitionBy("file_id").orderBy(*_BLOCK))
+        shift = so_far - F.col("n_filled") - in_head + 1 - F.col("first_filled")
+        located = counted.join(broadcast_if_small(self._parts.select("path", "file_id")), "path")
+        return located.join(self.files, "file_id").select(*_BLOCK, "file_id", shift.alias("shift"))
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Within a block, ``place`` counts all lines and ``filled`` those that are not blank."""
+
+def _text(session: SparkSession, folders, kinds: Collection[str]) -> DataFrame:
+    """The lines of some kinds of files, each with its block and a ``place`` that rises in it."""
+    paths = sorted({literal_path(str(folder)) for folder in folders})
     path = F.col("_metadata.file_path")
-    # A filter on the path alone lets Spark skip stray files without opening them.
-    may_be_release = reduce(or_, (path.contains(suffix) for suffix in SUFFIXES.values()))
-    lines = text.where(may_be_release).select(
+    # A filter on the path alone lets Spark skip the other files without opening them.
+    ends = (rf"{re.escape(SUFFIXES[kind])}(/[^/]*)?$" for kind in kinds)
+    text = session.read.text(paths, recursiveFileLookup=True)
+    return text.where(reduce(or_, map(path.rlike, ends))).select(
         F.replace(path, F.lit(":///"), F.lit(":/")).alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line_text"),
         F.monotonically_increasing_id().alias("place"),
     )
-    # The counter advances only where its branch is taken.
-    filled = F.when(~is_blank_line("line_text"), F.monotonically_increasing_id())
-    return lines.withColumn("filled", filled)
+
+
+def _first_lines(alone: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The head of each file. A task that has one file ``alone`` leaves the rest of it unread."""
+    path, missing = None, 0
+    for batch in islice(batches, _HEAD_LINES if alone else None):
+        start = 0
+        for own, count in map(dict.values, batch["path"].value_counts().to_pylist()):
+            missing = missing if own == path else _HEAD_LINES
+            yield batch.slice(start, min(missing, count))
+            path, missing, start = own, max(missing - count, 0), start + count
 
 
 def _parts(spark: SparkSession, folders: Mapping[int, str], paths: list[str]) -> DataFrame:
@@ -106,22 +141,3 @@ def _parts(spark: SparkSession, folders: Mapping[int, str], paths: list[str]) ->
     ids = {}
     rows = [(path, ids.setdefault(tuple(file), len(ids) + 1), *file) for *file, path in found]
     return small_frame(spark, rows, _PARTS)
-
-
-def _blocks(lines: DataFrame, parts: DataFrame) -> DataFrame:
-    """For each block, what turns its counters into places in the file and ids of lines."""
-    counted = lines.groupBy(*_BLOCK).agg(
-        F.min("place").alias("first_place"),
-        F.min("filled").alias("first_filled"),
-        F.count("filled").alias("n_filled"),
-    )
-    in_order = Window.orderBy("file_id", *_BLOCK)
-    lines_before = F.sum("n_filled").over(in_order) - F.col("n_filled")
-    return counted.join(parts, "path").select(
-        *_BLOCK,
-        "file_id",
-        "first_place",
-        (F.lag("file_id", 1, 0).over(in_order) != F.col("file_id")).alias("opens_file"),
-        lines_before.alias("lines_before"),
-        (lines_before + 1 - F.col("first_filled")).alias("shift"),
-    )

@@ -68,6 +68,9 @@ def write_awkward_tables(folder, models_dir, seed=7):
     files, lines = _releases(draw)
     write_table(folder, "release_files", files)
     write_table(folder, "release_lines", lines)
+    files, lines = _updates(draw)
+    write_table(folder, "update_files", files)
+    write_table(folder, "update_lines", lines)
     return str(folder)
 
 
@@ -199,3 +202,25 @@ def _releases(draw):
     ]
     draw.shuffle(lines)
     return files, lines
+
+
+def _updates(draw):
+    """Each territory's updates in order. A file is its kind and banner, with "!" if it is empty."""
+    updates = {
+        10: ["Q2024/2", "Q2025/2", "Q2025/1 Z2024/1", "Q2023/2! Q2022/2", "Q2024/2 Z?", "Q2024/2"],
+        9: ["Z2030/1!", "Q2024/1 Q2024/1", "X2024/2", "Q2024/1! X?"],
+        -1: ["Z2020/1", "Q2020/1", "Q?", "Q2020/2 Z2020/2 Z2020/2"],
+        77: ["Q2031/1"],
+    }
+    endings, files, lines = {"Q": "_VALORI.csv", "Z": "_ZONE.csv", "X": ".txt"}, [], []
+    for delivery_id, own in updates.items():
+        for number, update in enumerate(own):
+            for name in update.split():
+                header = ZONE_HEADER if name[0] == "Z" else QUOTE_HEADERS[len(files) % 3]
+                file = dict(file_id=9 - len(files), delivery_id=delivery_id, header_line=header)
+                file.update(update_no=number**2 - 3, banner_line=f"Semestre {name[1:]}")
+                files.append({**file, "file_name": f"{len(files)}{endings[name[0]]}"})
+                for _ in range(0 if "!" in name else draw.randint(10, 30)):
+                    text = _line(draw, header)
+                    lines.append(dict(line_id=len(lines), file_id=file["file_id"], line_text=text))
+    return files, lines

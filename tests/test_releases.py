@@ -169,12 +169,52 @@ def test_an_added_delivery_replaces_only_its_own_rows_and_counts_as_loaded_last(
     assert values(panel.summary(), "n_quotes", "n_zones", by=["period"]) == [(2, 2), (1, 1)]
 
 
-def test_an_added_delivery_may_not_leave_a_gap(add):
-    add(("north", 20202, 1))
+def test_an_update_may_not_leave_its_own_territory_a_gap(add):
+    add(("north", 20202, 1), ("south", 20211, 3))
     with pytest.raises(NothingToImport, match="missing_period"):
         add(("north", 20212, 2))
-    panel = add(("north", 20212, 2), ("south", 20211, 3), ("west", 20231, 4))
-    assert panel.calendar().periods == (20202, 20211, 20212)
+    panel = add(("north", 20212, 2), ("north", 20211, 4), ("north", 20211, 5), ("north", 20201, 6))
+    statuses = values(panel.deliveries.read(), "status", by=["delivery_id"])
+    assert statuses == ["missing_period", "ok", "ok", "ok"]
+    assert values(panel.quotations.read(), "sale_min", by=["src_row"]) == [1, 3, 5, 6]
+
+
+def test_an_empty_correction_removes_its_rows_and_other_periods_are_not_rewritten(add):
+    before = add(("north", 20201, 1), ("north", 20202, 2)).quotations.of_periods([20201])
+    panel = add(("north", 20202))
+    assert panel.calendar().periods == (20201,)
+    assert panel.quotations.read().inputFiles() == before.read().inputFiles()
+    # The empty file is still held, so the next semester leaves no gap.
+    assert add(("north", 20211, 3)).calendar().periods == (20201, 20211)
+
+
+def test_a_refused_delivery_is_not_read_beyond_its_heads(spark, tmp_path):
+    sound = write_release(tmp_path / "sound", "A_VALORI.csv", 20041, quote_line())
+    large = write_release(tmp_path / "large", "A_VALORI.csv", None, *[quote_line()] * 1_000_000)
+
+    def bytes_read():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    before = bytes_read()
+    panel = import_deliveries(spark, {1: sound, 2: large}, str(tmp_path / "panel"))
+    assert 0 < bytes_read() - before < Path(large, "A_VALORI.csv").stat().st_size / 10
+    assert values(panel.deliveries.read(), "status", by=["delivery_id"]) == ["ok", "bad_banner"]
+
+
+def test_a_head_may_be_spread_over_the_parts_of_a_file(spark, tmp_path):
+    (release := tmp_path / "A_ZONE.csv").mkdir()
+    for number, text in enumerate(["", "Semestre 2004/1\n", "Zona\nA\n\nB\n", "C\n"]):
+        (release / f"part-{number}").write_text(text)
+    assert values(scan(spark, tmp_path, "zones"), "row_no", "zone_code") == [*enumerate("ABC", 1)]
+
+
+def test_rows_keep_their_numbers_when_the_parallelism_changes(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "3"})
+    write_release(tmp_path, "A_VALORI.csv", 20041, *map(quote_line, range(1, 301)))
+    rows = scan(spark, tmp_path)
+    configure({"spark.sql.files.minPartitionNum": "17"})
+    assert values(rows, "row_no", "sale_min") == [(n, n) for n in range(1, 301)]
 
 
 def test_spellings_in_an_undated_file_are_reported_too(spark, tmp_path):
