@@ -3,7 +3,7 @@
 Spark ML's own boosting has no quantile loss, rejects missing values and reads the data
 several times for every tree. Here a boosting round takes a single pass, for all models at
 once. That works because the trees of successive rounds overlap: a pass sets the leaf values
-of the oldest unfinished tree and adds a level to each of the trees behind it. Splits are thus
+of the oldest tree that has its shape, and examines the open leaves of all others. Splits are thus
 chosen on gradients that are a few rounds old by the time their tree is used, but leaf values
 always come from the current residuals, so no round raises the training loss.
 
@@ -13,6 +13,7 @@ Nothing is sampled and there is no random step, so a fit needs no seed.
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from pricepanel.ml.blocks import Tally
 from pricepanel.ml.ensembles import Ensembles
+from pricepanel.ml.growth import Sapling
 from pricepanel.ml.losses import Loss
 from pricepanel.ml.progress import Progress
-from pricepanel.ml.splitting import grow_level
-from pricepanel.ml.training_set import TrainingSet, bin_edges, vocabularies
-from pricepanel.ml.trees import Binning, Tree
+from pricepanel.ml.splitting import best_splits
+from pricepanel.ml.training_set import Round, TrainingSet, bin_edges, vocabularies
+from pricepanel.ml.trees import MAX_LEAVES, Binning, Tree
 from pricepanel.operators.ranking import exact_quantiles
 from pricepanel.runtime.session import side_by_side
 from pricepanel.runtime.workspace import is_plain_scan, materialize
@@ -48,14 +50,22 @@ class Objective(NamedTuple):
 
 @dataclass(frozen=True)
 class Settings:
-    """How to boost. Without ``overlap``, trees grow one at a time, at a pass per level."""
+    """How to boost. Trees grow best leaf first, to ``max_leaves`` and, if given, ``max_depth``.
+
+    Without ``overlap`` they grow one at a time, at a pass per level.
+    """
 
     rounds: int
     learning_rate: float = 0.1
-    max_depth: int = 5
+    max_depth: int | None = 5
     min_leaf_rows: int = 20
     max_bins: int = 255
     overlap: bool = True
+    max_leaves: int = MAX_LEAVES
+
+    def __post_init__(self):
+        if not 2 <= self.max_leaves <= MAX_LEAVES:
+            raise ValueError(f"a tree may have from 2 to {MAX_LEAVES} leaves")
 
 
 class Fit(NamedTuple):
@@ -123,39 +133,47 @@ class _Booster:
 
     def advance(self, progress: Progress, to_round: int) -> None:
         while progress.round_no < to_round:
-            self._begin_round(progress)
-            finishing = progress.depths[0] == self.settings.max_depth
-            tally = self.training_set.tally(progress.finished, progress.growing, finishing)
+            self._begin_trees(progress)
+            shaped = self._take_shaped(progress)
+            growing = [[sapling for sapling in own if sapling.open] for own in progress.growing]
+            tally = self.training_set.tally(progress.finished, shaped, growing)
             self._note_loss(progress, tally)
-            if finishing:
-                self._finish_round(progress, tally)
-            self._grow(progress, tally)
+            if shaped:
+                self._finish_round(progress, shaped, tally)
+            self._grow([sapling for own in growing for sapling in own], progress.binning, tally)
 
     def measure(self, progress: Progress) -> None:
-        self._note_loss(progress, self.training_set.tally(progress.finished, [], False))
+        self._note_loss(progress, self.training_set.tally(progress.finished, [], []))
+
+    def _begin_trees(self, progress: Progress) -> None:
+        for own in progress.growing:
+            has_room = self.settings.overlap or not own
+            if has_room and progress.round_no + len(own) < self.settings.rounds:
+                own.append(Sapling(Tree(progress.binning)))
 
-    def _begin_round(self, progress: Progress) -> None:
-        more_to_begin = progress.round_no + len(progress.growing) < self.settings.rounds
-        if more_to_begin and (self.settings.overlap or not progress.growing):
-            progress.growing.append([Tree(progress.binning) for _ in self.losses])
-            progress.depths.append(0)
+    def _take_shaped(self, progress: Progress) -> Round:
+        """Each model's oldest tree without open leaves, if they all have one."""
+        ready = [[n for n, tree in enumerate(own) if not tree.open] for own in progress.growing]
+        if not all(ready):
+            return []
+        return [own.pop(places[0]).tree for own, places in zip(progress.growing, ready)]
 
     def _note_loss(self, progress: Progress, tally: Tally) -> None:
         progress.losses[progress.round_no :] = [(tally["losses"] / self.n_rows).tolist()]
 
-    def _finish_round(self, progress: Progress, tally: Tally) -> None:
-        trees = progress.growing.pop(0)
-        progress.depths.pop(0)
+    def _finish_round(self, progress: Progress, trees: Round, tally: Tally) -> None:
         for model, (tree, loss) in enumerate(zip(trees, self.losses)):
             best = loss.leaf_values(tally[f"leaves {model}"])
             tree.values = (self.settings.learning_rate * best).tolist()
         progress.finished.append(trees)
 
-    def _grow(self, progress: Progress, tally: Tally) -> None:
-        if progress.growing:
-            trees = [tree for own in zip(*progress.growing) for tree in own]
-            grow_level(trees, tally["counts"], tally["gradients"], self.settings.min_leaf_rows)
-            progress.depths = [depth + 1 for depth in progress.depths]
+    def _grow(self, saplings: list[Sapling], binning: Binning, tally: Tally) -> None:
+        if saplings:
+            settings, sums = self.settings, (tally["counts"], tally["gradients"])
+            splits = iter(best_splits(binning, *sums, settings.min_leaf_rows))
+            for sapling in saplings:
+                own = islice(splits, len(sapling.open))
+                sapling.grow(own, settings.max_leaves, settings.max_depth)
 
 
 def _start(
@@ -175,7 +193,7 @@ def _start(
     starts = [Tree(binning) for _ in losses]
     for tree, name in zip(starts, losses):
         tree.values = [constants.get(name, 0.0)]
-    return Progress(list(losses), binning, [starts])
+    return Progress(list(losses), binning, [starts], [[] for _ in losses])
 
 
 def best_constants(rows: DataFrame, losses: dict[str, Loss]) -> dict[str, float]:

@@ -15,7 +15,7 @@ from pyspark.ml.util import (
 from pyspark.sql import SparkSession
 
 from pricepanel.ml.boosting import Settings
-from pricepanel.sources.stored import Versions
+from pricepanel.sources.stored import Commit, Versions
 
 
 def parameter(name: str, meaning: str, converter=TypeConverters.toInt) -> Param:
@@ -23,12 +23,17 @@ def parameter(name: str, meaning: str, converter=TypeConverters.toInt) -> Param:
     return Param(Params._dummy(), name, meaning, converter)
 
 
+def _optional_int(value) -> int | None:
+    return None if value is None else TypeConverters.toInt(value)
+
+
 class BoostingParams(Params):
     """The fields of :class:`Settings`, as parameters that a tuner can vary."""
 
     rounds = parameter("rounds", "trees per model")
     learningRate = parameter("learningRate", "share of each tree to use", TypeConverters.toFloat)
-    maxDepth = parameter("maxDepth", "levels of a tree")
+    maxDepth = parameter("maxDepth", "most levels of a tree, or None", _optional_int)
+    maxLeaves = parameter("maxLeaves", "most leaves of a tree")
     minLeafRows = parameter("minLeafRows", "fewest rows in a leaf")
     maxBins = parameter("maxBins", "most bins of a feature")
     overlap = parameter("overlap", "grow successive trees together", TypeConverters.toBoolean)
@@ -45,7 +50,7 @@ class BoostingParams(Params):
 
     def _boosting_params(self) -> list[Param]:
         shape = [self.maxDepth, self.minLeafRows, self.maxBins]
-        return [self.rounds, self.learningRate, *shape, self.overlap]
+        return [self.rounds, self.learningRate, *shape, self.overlap, self.maxLeaves]
 
 
 class BoostedEstimator(Estimator, BoostingParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -63,14 +68,14 @@ class BoostedModel(Model, BoostingParams, MLReadable, MLWritable):
     Saving to a folder again adds a version, and loading takes the newest complete one.
     """
 
-    def write(self) -> MLWriter:
-        """The writer behind ``save``."""
-        return _Writer(self)
+    def write(self, commit: Commit | None = None) -> MLWriter:
+        """The writer behind ``save``. With a ``commit``, the model goes live only through that."""
+        return _Writer(self, commit)
 
     @classmethod
-    def read(cls) -> MLReader:
-        """The reader behind ``load``."""
-        return _Reader(cls)
+    def read(cls, commit: Commit | None = None) -> MLReader:
+        """The reader behind ``load``. It also sees a model that waits for this ``commit``."""
+        return _Reader(cls, commit)
 
     def _save_data(self, spark: SparkSession, folder: str) -> None:
         raise NotImplementedError
@@ -81,12 +86,12 @@ class BoostedModel(Model, BoostingParams, MLReadable, MLWritable):
 
 
 class _Writer(MLWriter):
-    def __init__(self, model: BoostedModel):
+    def __init__(self, model: BoostedModel, commit: Commit | None):
         super().__init__()
-        self._model = model
+        self._model, self._commit = model, commit
 
     def saveImpl(self, path: str) -> None:
-        model, versions = self._model, Versions(self.sparkSession, path)
+        model, versions = self._model, Versions(self.sparkSession, path, commit=self._commit)
         values = {param.name: value for param, value in model.extractParamMap().items()}
         with versions.adding() as version:
             model._save_data(self.sparkSession, version.path)
@@ -98,12 +103,12 @@ class _Writer(MLWriter):
 
 
 class _Reader(MLReader):
-    def __init__(self, kind: type[BoostedModel]):
+    def __init__(self, kind: type[BoostedModel], commit: Commit | None):
         super().__init__()
-        self._kind = kind
+        self._kind, self._commit = kind, commit
 
     def load(self, path: str) -> BoostedModel:
-        version = Versions(self.sparkSession, path).current()
+        version = Versions(self.sparkSession, path, commit=self._commit).current()
         model = self._kind._load_data(self.sparkSession, version.path)
         model._resetUid(version.notes.get("uid", model.uid))
         return model._set(**version.notes.get("params", {}))

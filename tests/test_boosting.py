@@ -1,6 +1,8 @@
 """Distributed boosting, on generated rows whose true structure is known."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -66,31 +68,48 @@ def assert_same_fit(actual, expected):
     assert actual.losses == {name: approx(curve) for name, curve in expected.losses.items()}
 
 
-def exhaustive_tree(features, residuals, depth, min_leaf_rows):
-    """The predictions of a regression tree that tries every threshold of every feature."""
-    sides = [column <= value for column in features for value in np.unique(column)]
-    sides = [left for left in sides if min_leaf_rows <= left.sum() <= len(left) - min_leaf_rows]
-    predictions = np.full(len(residuals), residuals.mean())
-    if depth and sides:
-        best = min(sides, key=lambda left: sum(residuals[s].var() * s.sum() for s in (left, ~left)))
-        for side in best, ~best:
-            own = features[:, side], residuals[side]
-            predictions[side] = exhaustive_tree(*own, depth - 1, min_leaf_rows)
-    return predictions
+def exhaustive_tree(features, residuals, settings):
+    """The predictions and the depth of a regression tree that is split one leaf at a time, after
+    trying every threshold of every feature in every leaf."""
 
+    def spread(rows):
+        return residuals[rows].var() * rows.sum()
 
-def test_without_overlap_it_is_textbook_boosting(spark):
+    def leaf(rows, depth):
+        lefts = [rows & (column <= value) for column in features for value in np.unique(column)]
+        options = [
+            (spread(rows) - spread(left) - spread(rows & ~left), left)
+            for left in lefts
+            if min(left.sum(), rows.sum() - left.sum()) >= settings.min_leaf_rows
+            and depth != settings.max_depth
+        ]
+        return *max(options, key=lambda option: option[0], default=(0, None)), rows, depth
+
+    leaves = [leaf(np.ones(len(residuals), bool), 0)]
+    while len(leaves) < settings.max_leaves and leaves[-1][0] > 0:
+        _, left, rows, depth = leaves.pop()
+        leaves += [leaf(left, depth + 1), leaf(rows & ~left, depth + 1)]
+        leaves.sort(key=lambda own: own[0])
+    predictions = sum(rows * residuals[rows].mean() for _, _, rows, _ in leaves)
+    return predictions, max(depth for *_, depth in leaves)
+
+
+@pytest.mark.parametrize(("max_depth", "max_leaves"), [(3, 31), (4, 9), (None, 31)])
+def test_without_overlap_it_is_textbook_boosting(spark, max_depth, max_leaves):
     draw = np.random.default_rng(5)
-    features = draw.integers(12, size=(2, 600))
-    y = np.sin(features[0]) + features[0] * features[1] / 50 + draw.standard_normal(600) / 5
-    table = pa.table({"kind": ["a"] * 600, "x": features[0], "z": features[1], "y": y})
-    found = fit(spark.createDataFrame(table), Settings(rounds=6, max_depth=3, overlap=False))
+    features = draw.integers(24, size=(2, 2000))
+    y = np.sin(features[0]) + features[0] * features[1] / 200 + draw.standard_normal(2000) / 5
+    table = pa.table({"kind": ["a"] * 2000, "x": features[0], "z": features[1], "y": y})
+    settings = Settings(rounds=6, max_depth=max_depth, max_leaves=max_leaves, overlap=False)
+    found = fit(spark.createDataFrame(table), settings)
 
     residuals = y - y.mean()
     expected = [np.mean(residuals**2)]
     for _ in range(6):
-        residuals = residuals - 0.1 * exhaustive_tree(features, residuals, 3, min_leaf_rows=20)
+        predictions, depth = exhaustive_tree(features, residuals, settings)
+        residuals = residuals - 0.1 * predictions
         expected.append(np.mean(residuals**2))
+        assert depth == max_depth or depth > 5
     assert found.losses["mean"] == approx(expected)
 
 
@@ -134,13 +153,31 @@ def test_losing_the_cached_rows_changes_nothing(rows, plain_fit, monkeypatch):
 
     def tally_and_lose_cache(self, *arguments):
         total = tally(self, *arguments)
-        self._blocks.unpersist(blocking=True)
+        self._bins.unpersist(blocking=True)
+        self._residuals.unpersist(blocking=True)
         return total
 
     monkeypatch.setattr(TrainingSet, "tally", tally_and_lose_cache)
     assert_same_fit(fit(rows), plain_fit)
 
 
+def test_the_bins_are_checkpointed_once_and_later_only_residuals(rows, plain_fit, monkeypatch):
+    tally, sizes = TrainingSet.tally, {}
+
+    def tally_and_measure(self, *arguments):
+        total = tally(self, *arguments)
+        if folder := self._residuals.getCheckpointFile():
+            parts = Path(urlparse(folder).path).glob("part-*")
+            sizes[folder] = sum(part.stat().st_size for part in parts)
+            self._residuals.unpersist(blocking=True)
+        return total
+
+    monkeypatch.setattr(training_set, "_CACHINGS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(TrainingSet, "tally", tally_and_measure)
+    assert_same_fit(fit(rows), plain_fit)
+    assert list(sizes.values()) == approx([6000 * 2 * 8] * 2, rel=0.02)
+
+
 def test_tasks_that_fail_and_are_retried_change_nothing(rows, plain_fit, monkeypatch):
     tally_block = training_set.tally_block
 
@@ -162,6 +199,15 @@ def test_a_continued_run_equals_an_uninterrupted_one(rows, plain_fit, tmp_path):
     assert_same_fit(continued, plain_fit)
 
 
+def test_deep_overlapping_trees_are_continued_too(rows, tmp_path):
+    deep, options = Settings(rounds=12, max_depth=None), dict(progress_dir=str(tmp_path))
+    fit(rows, deep, stop_after=2, **options)
+    continued = fit(rows, deep, **options)
+    assert continued.resumed_after == 2
+    assert_same_fit(continued, fit(rows, deep))
+    assert {tree.n_leaves for tree in continued.ensembles.models["mean"].values()} == {1, 31}
+
+
 def test_progress_on_other_rows_or_settings_is_not_continued(rows, tmp_path):
     options = dict(progress_dir=str(tmp_path), stop_after=1)
     fit(rows, **options)
@@ -187,12 +233,13 @@ def test_bins_are_even_and_rare_values_keep_their_own(spark):
     assert len(sizes) <= 255 and sizes.max() < 1.2 * 20_000 / 255
 
 
-def test_stray_categories_share_a_bin_and_all_rows_are_fitted(rows):
+def test_stray_categories_share_a_bin_and_all_rows_are_fitted(rows, caplog):
     strays = rows.withColumn("kind", F.col("y").cast("string"))
     fitted = fit(rows.union(strays), Settings(rounds=3))
     vocabulary = fitted.ensembles.vocabulary("kind")
     assert fitted.n_rows == 12_000 and len(vocabulary) == 254 and set("01234") < set(vocabulary)
     assert fitted.ensembles.predict(strays).where("mean IS NULL").isEmpty()
+    assert f"{6000 - 249} rows have too rare a kind" in caplog.text
 
 
 def test_swapped_targets_and_finished_runs_are_fitted_anew(spark, tmp_path):
@@ -208,14 +255,14 @@ def test_swapped_targets_and_finished_runs_are_fitted_anew(spark, tmp_path):
 
 
 def test_stages_and_their_settings_survive_in_a_saved_pipeline(spark, small_dir, tmp_path):
-    regressor = QuantileRegressor(Settings(rounds=9, learning_rate=0.5), max_lag_gap=3)
+    regressor = QuantileRegressor(Settings(9, 0.5, max_depth=None, max_leaves=6), max_lag_gap=3)
     Pipeline(stages=[regressor]).save(str(tmp_path / "unfitted"))
     pipeline = Pipeline.load(str(tmp_path / "unfitted"))
     fitted = pipeline.fit(training_features(spark, small_dir), {regressor.rounds: 2})
     fitted.save(str(tmp_path / "fitted"))
     loaded = PipelineModel.load(str(tmp_path / "fitted"))
     (stage,) = loaded.stages
-    assert (stage.settings, stage.max_lag_gap) == (Settings(rounds=2, learning_rate=0.5), 3)
+    assert (stage.settings, stage.max_lag_gap) == (replace(regressor.settings, rounds=2), 3)
     rows = next_period_features(spark, small_dir)
     assert_same_rows(rows_of(loaded.transform(rows)), rows_of(fitted.transform(rows)))
 
