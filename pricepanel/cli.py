@@ -108,7 +108,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     model = QuantileModel.load(args.model) if args.model else None
     folders, names = _deliveries(args)
     settings = Settings(args.rounds)
-    edition = refresh(spark, folders, model, args.out, args.build_date, settings, names)
+    edition = refresh(spark, folders, model, args.out, args.build_date, settings, names, args.add)
     if edition is None:
         raise SystemExit("nothing was published: fewer than two periods were imported")
     return edition.manifest
@@ -134,7 +134,6 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     load = command("import", _import, "deliveries", "panel")
-    load.add_argument("--add", action="store_true", help="replace only what is delivered again")
     train = command("train", _train, "panel", "model")
     train_baseline = command("train-baseline", _train_baseline, "panel", "model")
     forecast = command("forecast", _forecast, "panel", "model", "edition")
@@ -152,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--build-date", type=date.fromisoformat, help="default: today")
     for own in load, update:
         own.add_argument("--names", nargs="+", help="a lasting name per delivery; default: folder")
+        own.add_argument("--add", action="store_true", help="replace only what is delivered again")
     return parser
 
 

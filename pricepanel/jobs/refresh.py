@@ -7,16 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.jobs.importing import import_deliveries
-from pricepanel.jobs.publishing import publish_forecast
+from pricepanel.jobs.publishing import draft_forecast
 from pricepanel.jobs.training import quantile_backtest, train_quantile_model
 from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import SETTINGS, QuantileModel
 from pricepanel.operators.calendar import TooFewPeriods
 from pricepanel.operators.features import training_features
 from pricepanel.runtime.session import side_by_side
-from pricepanel.runtime.workspace import materialize
+from pricepanel.runtime.workspace import materialize, temporary_tables
 from pricepanel.sources.edition import Edition
-from pricepanel.sources.stored import StoredTable
+from pricepanel.sources.stored import Commit, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -29,32 +29,41 @@ def refresh(
     build_date: date | None = None,
     settings: Settings = SETTINGS,
     names: Mapping[int, str] | None = None,
+    add: bool = False,
 ) -> Edition | None:
     """Import the deliveries and publish their forecast; without a ``model``, retrain first.
 
     ``folder`` receives ``panel`` and ``edition``, and after retraining also ``model`` and its
-    val and test ``metrics``. Every stage replaces its output whole, so a run that stopped
-    anywhere can simply be repeated. With fewer than two periods nothing is published.
-    For ``names``, and for what happens if no delivery is sound, see :func:`import_deliveries`.
+    val and test ``metrics``. They all go live together at the very end, so a run that stops
+    anywhere leaves them as they were, and can simply be repeated. With fewer than two periods
+    only the panel is stored. For ``names``, and for what happens if no delivery is sound, see
+    :func:`import_deliveries`; with ``add``, the deliveries are updates to the stored panel.
     """
-    panel = import_deliveries(spark, deliveries, f"{folder}/panel", names=names)
-    try:
-        calendar = panel.calendar().require_trend()
-    except TooFewPeriods as reason:
-        log.warning("nothing is published: %s", reason)
-        return None
-    quotes, snapshots = side_by_side(spark, panel.quotations.read, panel.zone_snapshots.read)
-    model = model or retrain(quotes, folder, settings)
-    return publish_forecast(quotes, snapshots, calendar, model, f"{folder}/edition", build_date)
-
-
-def retrain(quotes: DataFrame, folder: str, settings: Settings = SETTINGS) -> QuantileModel:
+    with Commit(spark, folder) as commit:
+        panel = import_deliveries(spark, deliveries, f"{folder}/panel", add, names, commit)
+        calendar, *tables = side_by_side(
+            spark, panel.calendar, panel.quotations.read, panel.zone_snapshots.read
+        )
+        try:
+            calendar.require_trend()
+        except TooFewPeriods as reason:
+            log.warning("nothing is published: %s", reason)
+            return None
+        model = model or retrain(tables[0], folder, settings, commit)
+        draft = draft_forecast(*tables, calendar, model, f"{folder}/edition", build_date)
+        return draft.publish(commit)
+
+
+def retrain(
+    quotes: DataFrame, folder: str, settings: Settings = SETTINGS, commit: Commit | None = None
+) -> QuantileModel:
     """Fit, save and measure new quantile models, and return the saved copy."""
-    spark = quotes.sparkSession
-    features = materialize(training_features(quotes))
-    train_quantile_model(features, f"{folder}/model", settings)
-    model = QuantileModel.load(f"{folder}/model")
-    metrics = StoredTable(spark, f"{folder}/metrics").replace(quantile_backtest(model, features))
+    metrics = StoredTable(quotes.sparkSession, f"{folder}/metrics", commit=commit)
+    with temporary_tables():
+        features = materialize(training_features(quotes))
+        train_quantile_model(features, f"{folder}/model", settings, commit)
+        model = QuantileModel.read(commit).load(f"{folder}/model")
+        metrics.replace(quantile_backtest(model, features))
     for split in metrics.read().collect():
         log.info("accuracy of the new models: %s", split.asDict())
     return model

@@ -16,6 +16,7 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.plans import forecasts
 from pricepanel.schema import APP_SELECTIONS
 from pricepanel.sources.edition import BrokenEdition, load_edition
+from pricepanel.sources.panel import Panel
 from pricepanel.sources.stored import StoredTable
 from tests.builders import (
     ZONE_HEADER,
@@ -75,6 +76,42 @@ def test_a_refresh_that_stops_leaves_the_earlier_edition_in_place(
     assert load_edition(spark, f"{out}/edition").manifest.first().last_period == "2021/1"
 
 
+def test_panel_model_and_edition_go_live_together(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+
+    def retrained(n_periods):
+        deliveries = deliver(tmp_path / "in", n_periods)
+        refresh(spark, deliveries, None, out, settings=Settings(rounds=n_periods))
+
+    def live():
+        return (
+            len(Panel(spark, f"{out}/panel").calendar().periods),
+            QuantileModel.load(f"{out}/model").settings.rounds,
+            load_edition(spark, f"{out}/edition").manifest.first().last_period,
+        )
+
+    def stop(*arguments):
+        raise RuntimeError("stopped")
+
+    retrained(4)
+    for step in "train_quantile_model", "draft_forecast":
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(f"pricepanel.jobs.refresh.{step}", stop)
+            retrained(5)
+        assert live() == (4, 4, "2021/2")
+    retrained(5)
+    assert live() == (5, 5, "2022/1")
+
+
+def test_a_refresh_can_add_one_semester_to_the_stored_panel(spark, model, tmp_path):
+    out, names = str(tmp_path / "out"), {1: "north"}
+    refresh(spark, deliver(tmp_path / "in", 2), model, out, names=names)
+    update = write_release(tmp_path / "update", "A_VALORI.csv", semester(2), quote_line())
+    edition = refresh(spark, {1: update}, model, out, names=names, add=True)
+    assert edition.manifest.first().last_period == "2021/1"
+    assert values(edition.directory, "zone_name") == ["OLD TOWN"]
+
+
 def test_an_edition_that_differs_from_its_manifest_is_refused(spark, model, tmp_path):
     edition = refresh(spark, deliver(tmp_path / "in", 2), model, str(tmp_path))
     (manifest,) = tmp_path.glob("edition/*/manifest.json")
