@@ -5,6 +5,9 @@ the stretches in doubt take a census of their tokens. For most, too few tokens h
 holder to leave any hope. The others meet those holders in growing waves, rarest token first. A
 token whose holders have all been met cannot be in a further source, and a stretch stops as soon as
 the rest could not make a passage. Tokens with the same holders are asked for once, as a *company*.
+
+The first wave also seeks sources that would lengthen a cut. Unless the search is exact, the later
+ones are for the passages that have no verified match yet, however many partners that takes.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.arrays import binary_cells, offsets_of, run_bounds
 from pricepanel.llm.census import Shared, take_census
 from pricepanel.llm.compact_windows import shingle_tokens
-from pricepanel.llm.passages import Passages, Stretch
+from pricepanel.llm.passages import Passages, Stretch, among
 from pricepanel.llm.shards import Batches, map_rows, rows_in, salted_join, settle
 
 _HOLDING = np.dtype([("key", "<i8"), ("owner", "<i8"), ("id", "<i8"), ("asks", "?")])
@@ -136,6 +139,8 @@ def _ask(passages: Passages, met: int, reach: int, row: tuple) -> Iterator[tuple
     facts = facts.take(facts["token"].argsort())
     facts = facts.take(facts["token"].searchsorted(tokens), mode="clip")
     holders = facts["holders"] * (facts["token"] == tokens)
+    if met and not passages.exact:
+        holders *= stretch.whole
     if (hopeful := stretch.hopeful(holders > met)).any():
         limit, left = max(met, 2), hopeful
         while limit < reach and left.any():
@@ -150,5 +155,7 @@ def _meet(passages: Passages, row: tuple) -> Iterator[tuple]:
     stretch = Stretch(passages, text, whole)
     for source in sources:
         other = shingle_tokens(source["stretch"], passages.shingle_words)
+        if not stretch.hopeful(among(stretch.tokens, other)).any():
+            continue
         for first, last, jaccard in stretch.cut_like(other):
             yield *place, start + first, start + last, source["owner"], source["digest"], jaccard

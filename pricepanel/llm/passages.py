@@ -20,7 +20,10 @@ class Passages:
     It has at least ``min_words``, and its set of shingles has at least ``similarity`` (Jaccard)
     with that of a passage in another document. It is looked at if ``votes`` of its ``hashes``
     min-hashes are shared, which by default misses one in a hundred of the shortest, least alike
-    ones. With ``exact`` all text is looked at, at the cost of a census of all its shingles.
+    ones. Sources are then sought until what is left of the text holds no such passage.
+
+    With ``exact``, all text is looked at, and every source is met that could lengthen a cut. That
+    costs a census of all shingles, and grows with the square of a group of near copies.
     """
 
     min_words: int = 50
@@ -48,6 +51,13 @@ def word_offsets(text: bytes) -> np.ndarray:
     return np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
 
 
+def among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which tokens the others have too."""
+    if not len(held := np.sort(others)):
+        return np.zeros(len(tokens), bool)
+    return held.take(held.searchsorted(tokens), mode="clip") == tokens
+
+
 class Stretch:
     """Some text that seeks sources. A token is *whole* as long as none of its words is cut.
 
@@ -79,11 +89,7 @@ class Stretch:
         """Cut what is like a part of ``other`` from some tokens, unless it is dealt with already.
         Gives the bytes and the similarity of each cut."""
         own, whole, passages = self.tokens[first:last], self.whole[first:last], self.passages
-        if not (len(other) and whole.any()):
-            return
-        held = np.sort(other)
-        shared = held.take(held.searchsorted(own), mode="clip") == own
-        if not (wanted := shared & whole).any():
+        if not whole.any() or not (wanted := whole & among(own, other)).any():
             return
         alike = similar_stretches(own, other, passages.width, passages.similarity, wanted)
         for start, stop, jaccard in alike:
@@ -95,16 +101,43 @@ class Stretch:
         """Which ``shared`` tokens lie in a part that they might make a passage still to cut.
 
         Such a part begins and ends with shared tokens, and they make up enough of it: its balance
-        is not negative. Repeats are counted in its favour, so no passage is ruled out.
+        is not negative. Where a run of them ends, the source goes on in its own way, and that adds
+        its :meth:`_departures` to the union; only its very last run is spared. All doubts, such as
+        repeats or a source that holds less, are counted in its favour, so no passage is ruled out.
         """
-        passages, places = self.passages, np.arange(len(shared))
-        balance = offsets_of(shared) - passages.similarity * offsets_of(shared | self._is_new)
-        best_ahead = np.maximum.accumulate(np.where(shared, balance[1:], -np.inf)[::-1])
+        if not self._balanced(shared, 0, 0).any():
+            return np.zeros_like(shared)
+        places, departures = np.arange(len(shared)), self._departures
+        least = np.minimum.accumulate(departures * shared - places) + places
+        ends_run = shared & ~np.append(shared[1:], True)
+        spared = self.passages.shingle_words - 1 - departures
+        return self._balanced(shared, least * ends_run, spared)
+
+    def _balanced(self, shared: np.ndarray, added, spared) -> np.ndarray:
+        """``added`` tokens join the union after each one, less those ``spared`` after the last."""
+        share, places = self.passages.similarity, np.arange(len(shared))
+        balance = offsets_of(shared) - share * offsets_of((shared | self._is_new) + added)
+        at_end = np.where(shared, balance[1:] + share * (added + spared), -np.inf)
+        best_ahead = np.maximum.accumulate(at_end[::-1])
         stops = len(shared) - best_ahead.searchsorted(balance[:-1] - _ROUNDING)
         wanted = offsets_of(shared & self.whole)
-        begins = shared & (stops - places >= passages.width) & (wanted[stops] > wanted[places])
+        begins = shared & (stops - places >= self.passages.width) & (wanted[stops] > wanted[places])
         return shared & (np.maximum.accumulate(stops * begins) > places)
 
     @cached_property
     def _is_new(self) -> np.ndarray:
         return previous_places(self.tokens) < 0
+
+    @cached_property
+    def _departures(self) -> np.ndarray:
+        """For each token, how many foreign ones must follow it in a text that goes on otherwise.
+
+        The following tokens begin with its last words. If those stand nowhere else in this text,
+        such a token cannot be one of its own.
+        """
+        departures = np.zeros(len(self.tokens), np.int64)
+        for n_words in range(1, self.passages.shingle_words):
+            phrases = shingle_tokens(self._text, n_words)
+            _, numbers, counts = np.unique(phrases, return_inverse=True, return_counts=True)
+            departures += counts[numbers[self.passages.shingle_words - n_words :]] == 1
+        return departures

@@ -37,15 +37,26 @@ def test_hundreds_of_unlike_variants_stay(spark):
     assert [row.text for row in rows] == [*unlike, template, "", "", ""]
 
 
-def test_screening_rules_out_no_passage():
-    rng, passages = random.Random(8), Passages(min_words=10, shingle_words=2, similarity=0.7)
-    for _ in range(500):
-        template = " ".join(rng.choices(prose(rng, rng.choice([3, 8, 200])).split(), k=40))
-        edits = [{i: rng.choice("xy") for i in rng.sample(range(40), 5)} for _ in range(3)]
-        own, other, third = (Stretch(passages, changed(template, new).encode()) for new in edits)
-        shared = np.isin(own.tokens, other.tokens)
-        hopeful = own.hopeful(shared | np.isin(own.tokens, third.tokens))
-        for start, stop, _ in similar_stretches(own.tokens, other.tokens, 9, 0.7):
+@pytest.mark.parametrize("shingle_words", [1, 2, 3, 5])
+def test_screening_rules_out_no_passage(shingle_words):
+    rng = random.Random(shingle_words)
+
+    def variant(words, vocabulary):
+        for _ in range(rng.randint(0, 3)):
+            i, j = sorted(rng.choices(range(len(words)), k=2))
+            new = rng.choices(vocabulary, k=rng.randint(0, 2))
+            edited_words = words[:i] + new + words[i + rng.randint(0, 2) :]
+            words = rng.choice([edited_words, words[:i] + words[j:] + words[i:j]])
+        return " ".join(words).encode()
+
+    for _ in range(1000):
+        passages = Passages(rng.randint(8, 30), shingle_words, rng.choice([0.5, 0.6, 0.7, 0.8]))
+        vocabulary = prose(rng, rng.choice([3, 8, 30, 200])).split()
+        template = rng.choices(vocabulary, k=50)
+        own, other, third = (Stretch(passages, variant(template, vocabulary)) for _ in range(3))
+        shared, rule = np.isin(own.tokens, other.tokens), (passages.width, passages.similarity)
+        hopeful = own.hopeful(shared) & own.hopeful(shared | np.isin(own.tokens, third.tokens))
+        for start, stop, _ in similar_stretches(own.tokens, other.tokens, *rule):
             assert (hopeful >= shared)[start:stop].all()
 
 
