@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.llm import queries
+from pricepanel.llm.alignment import align_tokenizers
 from pricepanel.llm.embedding_dedup import embedding_components
 from pricepanel.llm.language import LanguageIdentifier
 from pricepanel.llm.mixing import mix_sources, named_weights
@@ -14,8 +15,12 @@ from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.passage_dedup import remove_repeated_passages
 from pricepanel.llm.passages import Passages
 from pricepanel.llm.quality import QualityClassifier
+from pricepanel.llm.secret_labels import rule_findings, with_generated
+from pricepanel.llm.secret_scan import SecretScanner
 from pricepanel.llm.simhash import drop_near_duplicates
+from pricepanel.llm.spelling import letter_runs, spelling_variants
 from pricepanel.llm.suffix_dedup import without_repeats
+from pricepanel.llm.tokenizer_pair import TokenizerFiles
 from pricepanel.llm.top_k import quantised, top_k
 from pricepanel.llm.url_lists import judge_captures
 from pricepanel.runtime.files import Files, literal_path
@@ -60,13 +65,54 @@ def _dedup(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
 
 
 def _cut_repeats(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
-    """Cut every occurrence of each long string that occurs twice."""
-    return without_repeats(docs, args.min_bytes)
+    """Cut every occurrence, or all but the first, of each long string that occurs twice."""
+    options = {"min_words": args.min_words, "keep_first": args.keep_first}
+    return without_repeats(docs, args.min_bytes, **options)
 
 
 def _cut_passages(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Cut the passages that an earlier document holds, word for word or nearly."""
-    return remove_repeated_passages(docs, Passages(args.min_words, similarity=args.similarity))
+    passages = Passages(args.min_words, similarity=args.similarity, exact=args.exact)
+    return remove_repeated_passages(docs, passages)
+
+
+def _list_findings(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """List the strings that might be secrets, labelled by the rules, for people to correct."""
+    return rule_findings(docs)
+
+
+def _train_secrets(findings: DataFrame, args: argparse.Namespace) -> None:
+    """Learn to tell secrets from labelled findings, and from keys generated in their contexts."""
+    findings = findings if args.as_given else with_generated(findings)
+    scanner = SecretScanner.fit(findings, min_recall=args.min_recall, sample_rows=args.sample_rows)
+    scanner.save(findings.sparkSession, args.model)
+
+
+def _scan_secrets(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """List the kind, place and score of every secret, without the secret itself."""
+    scanner = SecretScanner.load(docs.sparkSession, args.model)
+    return scanner.scan(docs).select("doc_id", F.inline("secrets"))
+
+
+def _redact_secrets(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Put a mask in the place of every secret."""
+    return SecretScanner.load(docs.sparkSession, args.model).redact(docs, args.mask)
+
+
+def _group_spellings(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Tie each rare word to the far more frequent spelling that it stands for."""
+    limits = {name: getattr(args, name) for name in ("min_length", "min_count", "min_ratio")}
+    return spelling_variants(letter_runs(docs), **limits)
+
+
+def _align_tokens(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Cut each document into groups of two tokenizers' tokens that spell the same bytes."""
+    return align_tokenizers(docs, TokenizerFiles.read(args.a, args.b), keep_groups=True).groups()
+
+
+def _map_tokens(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """For each token of tokenizer B, find the token of A that most often ends where it does."""
+    return align_tokenizers(docs, TokenizerFiles.read(args.a, args.b)).token_map()
 
 
 def _group_vectors(vectors: DataFrame, args: argparse.Namespace) -> DataFrame:
@@ -132,9 +178,23 @@ def _parser() -> argparse.ArgumentParser:
     command("train-quality", _train_quality, "labels", "model", column="quality", sample_rows=5000)
     command("filter-quality", _filter_quality, "model", "out", min_score=queries.MIN_QUALITY)
     command("dedup", _dedup, "out", **queries.SIMHASH)
-    command("cut-repeats", _cut_repeats, "out", min_bytes=queries.MIN_REPEAT_BYTES)
+    repeats = command("cut-repeats", _cut_repeats, "out", min_bytes=queries.MIN_REPEAT_BYTES)
+    repeats.add_argument("--min-words", type=int, help="cut shorter repeats of so many words too")
+    repeats.add_argument("--keep-first", action="store_true", help="leave the earliest occurrence")
     passages = {"min_words": Passages.min_words, "similarity": Passages.similarity}
-    command("cut-passages", _cut_passages, "out", **passages)
+    command("cut-passages", _cut_passages, "out", **passages).add_argument(
+        "--exact", action="store_true", help="miss nothing, at a much higher cost"
+    )
+    command("list-findings", _list_findings, "out")
+    secrets = command("train-secrets", _train_secrets, "model", min_recall=0.99, sample_rows=20_000)
+    secrets.add_argument("--as-given", action="store_true", help="generate no findings")
+    command("scan-secrets", _scan_secrets, "model", "out")
+    command("redact-secrets", _redact_secrets, "model", "out", mask="[SECRET]")
+    command("group-spellings", _group_spellings, "out", min_length=6, min_count=5, min_ratio=5.0)
+    for name, job in ("align-tokens", _align_tokens), ("map-tokens", _map_tokens):
+        both = command(name, job, "out")
+        both.add_argument("--a", metavar="PATH", help="a byte-level tokenizer's .json file")
+        both.add_argument("--b", metavar="PATH", help="a SentencePiece .model file")
     command("group-vectors", _group_vectors, "out", min_cosine=queries.MIN_COSINE)
     search = command("search", _search, "queries", "out", k=20, scale=64.0)
     search.add_argument("--skip-own", action="store_true", help="pass over a query's own vec_id")
