@@ -51,8 +51,8 @@ def embedding_components(
     ones. ``component_id`` is the smallest id that links lead to, the vector's own included.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing. Rows that share an id count once, and rows without one are left out. Other columns
-    are ignored, and an empty table gives no rows.
+    nothing. Of rows that share an id, the one that sorts last by label and vector counts, and rows
+    without one are left out. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")

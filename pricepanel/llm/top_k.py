@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shards import Batches, map_shards, numbers, runs, settle, whole
 
-# A search starts on few rows, to have a threshold early, and then takes more and more at once.
-_FIRST_ROWS = 2048
+# A search starts on k rows, to have a threshold at once, and then takes more and more together.
 _GROWTH = 16
 _MIN_QUERIES_PER_TASK = 100
 
@@ -51,8 +50,8 @@ def top_k(
     the row of its own id.
 
     A row takes no part if its id, its map or a weight is null, or if its squared length reaches
-    2**63, where scores would overflow. Rows that share an id count once. Other columns are
-    ignored, and if either side is empty so is the result.
+    2**63, where scores would overflow. Of rows that share an id, the one that sorts first by terms
+    and weights counts. Other columns are ignored, and if either side is empty so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -132,7 +131,7 @@ class InvertedIndex:
         query.sort(key=lambda term: term[0])
         bounds = list(accumulate(bound for bound, _, _ in query))
         best_rows = best_scores = np.empty(0, np.int64)
-        start, stop = 0, max(_FIRST_ROWS, k)
+        start, stop = 0, k
         while start < self._size:
             threshold = int(best_scores[-1]) if start else -(2**63)
             non_essential = bisect_right(bounds, threshold)

@@ -40,9 +40,10 @@ def test_max_score_is_exact(density, low, high):
         assert (rows.tolist(), scores.tolist()) == (best.tolist(), (matrix @ query)[best].tolist())
 
 
-def test_a_weak_term_is_only_probed(monkeypatch):
+@pytest.mark.parametrize("n_rows", [200, 30_000])
+def test_a_weak_term_is_only_probed(monkeypatch, n_rows):
     rng = np.random.default_rng(1)
-    index = index_of(np.stack([rng.integers(1, 1000, 30_000), np.ones(30_000, int)], axis=1))
+    index = index_of(np.stack([rng.integers(1, 1000, n_rows), np.ones(n_rows, int)], axis=1))
     traversed, traverse = [], Postings.traverse
 
     def counted(postings, scores, *arguments):
@@ -51,7 +52,7 @@ def test_a_weak_term_is_only_probed(monkeypatch):
 
     monkeypatch.setattr(Postings, "traverse", counted)
     index.search([0, 1], [1, 1], 5)
-    assert sum(traversed) < 1.1 * 30_000
+    assert sum(traversed) < 1.1 * n_rows
 
 
 def test_shards_merge_to_the_exact_top(spark):
@@ -137,3 +138,24 @@ def test_odd_vectors_link_with_nothing(spark):
     found = sorted(embedding_components(table).collect())
     assert found == [(1, 1, 1, True), (2, 1, 1, False), *alone]
     assert embedding_components(table.where("false")).count() == 0
+
+
+def test_which_of_two_vectors_with_one_id_counts(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)]
+    table = small_frame(spark, rows, EMBEDDINGS)
+    assert [row.component_id for row in sorted(embedding_components(table).collect())] == [1, 1, 3]
+    weighted = table.select("vec_id", quantised(F.col("embedding"), 1)).toDF("id", "weights")
+    assert top_k(weighted, weighted.where("id = 1"), 1).collect() == [(1, 1, 3, 1)]
+
+
+def test_the_dedup_query_finds_near_copies_among_the_sample_vectors(spark, small_dir, tmp_path):
+    rows = sorted(queries.read(spark, small_dir, "embeddings").collect())
+    vectors, labels = unit(np.array([row.embedding for row in rows])), [row.label for row in rows]
+    noise = unit(np.random.default_rng(6).normal(size=vectors.shape))
+    vectors, labels = np.vstack([vectors, vectors + 0.39 * noise]), np.array(labels * 2)
+    table = small_frame(spark, zip(range(len(labels)), vectors.tolist(), labels), EMBEDDINGS)
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.near_duplicate_vectors(spark, str(tmp_path)).orderBy("vec_id").toPandas()
+    linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)
+    degrees = linked.sum(axis=1) - 1
+    assert (found.n_links <= degrees).all() and found.n_links.sum() >= 0.98 * degrees.sum() > 0
