@@ -71,7 +71,8 @@ class LanguageIdentifier:
 
         Every word of a text counts, and nothing is shuffled. A text that is null or has no
         letter is ``und`` with score 0, and a tie goes to the first language by name. Rows are
-        judged one by one, whatever their ids; columns named like the results are replaced.
+        judged one by one, whatever their ids. Columns named like the results are replaced, and an
+        empty table gives no rows.
         """
         rows = keyed_rows(docs, self._guess(docs).alias("guess"))
         return unwrapped(rows, lang_pred=F.col("guess.lang_pred"), score=F.col("guess.score"))

@@ -95,7 +95,8 @@ class QualityClassifier:
         """Add ``score``, the probability of label 1, in place of any column of that name.
 
         Every word of a text counts, and nothing is shuffled. A null or blank text is the zero
-        vector and gets the score of the bias. Rows are scored one by one, whatever their ids.
+        vector and gets the score of the bias. Rows are scored one by one, whatever their ids,
+        and an empty table gives none.
         """
         ship_library(docs.sparkSession)
         # The layers are linear, so each bucket's vector can go through the output layer first.

@@ -3,6 +3,7 @@
 import itertools
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from pricepanel.llm import queries
 from pricepanel.llm.crf import forward_backward
 from pricepanel.llm.language import LanguageIdentifier
-from pricepanel.llm.quality import QualityClassifier, feature_shares
+from pricepanel.llm.quality import QualityClassifier
 from pricepanel.llm.sampling import labelled_sample
 from pricepanel.runtime.session import small_frame
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, documents, prose
@@ -23,6 +24,65 @@ def identifier(spark):
     return LanguageIdentifier.fit(small_frame(spark, rows, DOCUMENTS), steps=60)
 
 
+def scrambled(value):
+    for shift, factor in (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_hash(text):
+    terms = (byte * pow(0x9E3779B97F4A7C15, i, 2**64) for i, byte in enumerate(text.encode()))
+    return scrambled(sum(terms) % 2**64)
+
+
+def plain_hashes(word, grams, affixes=()):
+    """The hashes of a word, its n-grams and its affixes, one character at a time."""
+    marked = f" {word} "
+    parts = [marked, *(marked[i : i + n] for n in grams for i in range(len(marked) - n + 1))]
+    ends = [end for n in affixes for end in (marked[: n + 1], marked[-n - 1 :])]
+    return [*map(plain_hash, parts), *(2**64 - 1 - plain_hash(end) for end in ends)]
+
+
+def plain_buckets(hashes, buckets):
+    return [(value >> 32) * buckets >> 32 for value in hashes]
+
+
+def plain_language(field, text):
+    """A text's language and score, by weighing every labelling of each line."""
+    shares, lexicon = np.zeros(len(field.languages)), field.lexicon.to_pylist()
+    for line in text.split("\n"):
+        scores = []
+        for word in filter(None, ("".join(filter(str.isalpha, w)) for w in line.lower().split())):
+            hashes, table = plain_hashes(word, (1, 2, 3), (2, 3, 4)), field.feature_weights
+            weights = table[:, plain_buckets(hashes, table.shape[1])]
+            listed = field.listed[lexicon.index(word) if word in lexicon else -1]
+            scores.append(weights.sum(axis=1, dtype=float) + listed @ field.lexicon_weights)
+        paths = np.array(list(itertools.product(range(len(shares)), repeat=len(scores))))
+        totals = np.array(scores)[np.arange(len(scores)), paths].sum(axis=1)
+        odds = np.exp(totals + field.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        np.add.at(shares, paths, odds[:, None] / odds.sum())
+    return field.languages[shares.argmax()], shares.max() / shares.sum()
+
+
+def test_languages_equal_weighing_all_labellings(spark, identifier):
+    rng, syllables = random.Random(5), " ".join(SYLLABLES.values()).split()
+
+    def line():
+        return " 7 ".join("".join(rng.choices(syllables, k=2)).title() + "," for _ in range(5))
+
+    texts = ["\n".join(line() for _ in range(3)) for _ in range(20)]
+    for row in identifier.identify(documents(spark, texts)).collect():
+        language, score = plain_language(identifier.field, row.text)
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(spark, identifier):
+    tables = ("feature_weights", "lexicon_weights", "transitions")
+    blank = replace(identifier.field, **{name: 0 * vars(identifier.field)[name] for name in tables})
+    row = LanguageIdentifier(blank).identify(documents(spark, ["жило ства"])).first()
+    assert (row.lang_pred, row.score) == ("aa", 0.333333)
+
+
 def test_forward_backward_equals_summing_over_all_paths():
     rng = np.random.default_rng(0)
     lengths, transitions = np.array([2, 5, 1, 3]), rng.normal(size=(3, 3))
@@ -85,8 +145,15 @@ def test_a_score_is_the_softmax_of_the_mean_vector(spark):
     rng = np.random.default_rng(0)
     model = QualityClassifier(*(rng.normal(size=shape) for shape in [(512, 4), (4, 2), 2]))
     texts = ["", "a", "Ölzäh zäh zäh!", prose(random.Random(0), 300, "cc")]
-    shares = feature_shares([text.encode() for text in texts], 512)
-    odds = np.exp([share @ model.vectors[ids] @ model.output + model.bias for ids, share in shares])
+
+    def mean_vector(text):
+        hashes, before = [], 0
+        for word in text.split():
+            own = plain_hashes(word, (2, 3, 4))
+            hashes, before = [*hashes, *own, scrambled((own[0] - before) % 2**64)], own[0]
+        return model.vectors[plain_buckets(hashes, 512)].sum(axis=0) / max(len(hashes), 1)
+
+    odds = np.exp([mean_vector(text) @ model.output + model.bias for text in texts])
     scores = [row.score for row in sorted(model.score(documents(spark, texts)).collect())]
     assert scores == pytest.approx(odds[:, 1] / odds.sum(axis=1), rel=1e-5)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel.llm import queries
 from pricepanel.llm.mixing import (
     COPIES_AT_ONCE,
     LANDING_UNITS,
@@ -94,3 +95,31 @@ def test_a_crowd_of_equal_rows_is_written_by_many_tasks(spark):
     placed = mixed.select("doc_id", F.spark_partition_id().alias("task")).collect()
     assert Counter(row.doc_id for row in placed) == {None: 2 * crowd, 1: 2}
     assert max(Counter(row.task for row in placed).values()) < 0.4 * len(placed)
+
+
+def plain_targets(sizes):
+    """Share 150% of the words by weight, and share again what exceeds twice a source's size."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = {name: (3, 1, 2)[i % 3] for i, name in enumerate(names)}, Counter()
+    excess = 1.5 * sum(sizes.values())
+    while excess > 1e-6:
+        for name, weight in weights.items():
+            targets[name] += excess * weight / sum(weights.values())
+        excess = 0
+        for name in [name for name in weights if targets[name] > 2 * sizes[name]]:
+            excess, targets[name] = excess + targets[name] - 2 * sizes[name], 2 * sizes[name]
+            del weights[name]
+    return targets
+
+
+def test_the_query_on_sample_documents(spark, medium_dir):
+    docs = sorted(queries.read(spark, medium_dir, "documents").collect())
+    words, sizes, taken = [len(row.text.encode().split()) for row in docs], Counter(), Counter()
+    for doc, size in zip(docs, words):
+        sizes[doc.source] += size
+    targets, rows = plain_targets(sizes), sorted(queries.source_mix(spark, medium_dir).collect())
+    for doc, size, row in zip(docs, words, rows, strict=True):
+        assert row[:4] == (doc.doc_id, size, sizes[doc.source], pytest.approx(targets[doc.source]))
+        assert row.taken in (0, size, 2 * size)
+        taken[doc.source] += row.taken
+    assert dict(taken) == pytest.approx(dict(targets), rel=0.01)

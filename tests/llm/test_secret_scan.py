@@ -130,7 +130,7 @@ def test_the_network_finds_keys_that_no_rule_knows_and_spares_look_alikes(spark,
     assert scanner.recall.min() >= 0.99 and scanner.precision.min() >= 0.97
 
 
-def test_reviewed_findings_teach_what_the_context_means(spark):
+def test_labelled_findings_teach_what_the_context_means(spark):
     rng = random.Random(4)
     leads = ["order no. ", "door code "]
     rows = [(leads[n % 2], str(rng.randrange(10**9, 10**10)), None, n % 2) for n in range(400)]

@@ -9,6 +9,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
+from pricepanel.llm import queries
 from pricepanel.llm.components import connected_components
 from pricepanel.llm.simhash import close_links, fingerprint, simhash_components
 from pricepanel.llm.vantage_tree import Metric, VantageTree
@@ -82,3 +83,13 @@ def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(2).sample(range(300), 300)
     links = small_frame(spark, zip(nodes, nodes[1:]), "node long, other long")
     assert sorted(connected_components(links).collect()) == [(node, 0) for node in range(1, 300)]
+
+
+def test_the_query_on_sample_documents(spark, small_dir):
+    docs = sorted(queries.read(spark, small_dir, "documents").collect())
+    prints = np.array([plain_fingerprint(row.text) for row in docs], np.uint64)
+    components = smallest_reachable(np.bitwise_count(prints[:, None] ^ prints) <= 3)
+    assert sorted(queries.near_duplicate_documents(spark, small_dir).collect()) == [
+        (row.doc_id, f"{own:016x}", docs[first].doc_id)
+        for row, own, first in zip(docs, prints, components)
+    ]
