@@ -4,7 +4,8 @@ A *window* is a string of ``min_bytes``. Equal windows must meet in one shard, s
 routed by its *anchor*: the shorter string inside it with the smallest hash. Consecutive windows
 with one anchor travel together as a *piece*. A piece whose anchor occurs nowhere else stays
 home, and pieces that are equal travel once. In a shard, neighbours in the suffix array with a
-common prefix of ``min_bytes`` are the repeated windows.
+common prefix of ``min_bytes`` are the repeated windows. Each anchor stands in the array as its
+hash, and a piece is left out if too little on either side of its anchor is like any other.
 
 An anchor inside much-used boilerplate gathers too many different pieces for one task. Those are
 cut again under longer anchors, at the last under whole windows, which leaves no such crowd.
@@ -50,12 +51,15 @@ from pricepanel.runtime.workspace import shared_folder
 
 # A text is part of the document that ``owner`` and ``digest`` name, from byte ``base`` on.
 _TEXT = ["owner", "digest", "base"]
-# ``high`` and ``low`` are the halves of a 128-bit hash of the piece's bytes.
-_CONTENT = ["anchor", "high", "low"]
+# ``high`` and ``low`` are the halves of a 128-bit hash of the piece's bytes, of which ``lead`` come
+# before the anchor.
+_CONTENT = ["anchor", "high", "low", "lead"]
 _PIECE = np.dtype(
-    [(name, "<i8") for name in (*_CONTENT, "owner", "digest")]
-    + [(name, "<i4") for name in ("base", "start", "stop")]
+    [(name, "<i8") for name in ("anchor", "high", "low", "owner", "digest")]
+    + [(name, "<i4") for name in ("base", "start", "stop", "lead")]
 )
+_HASH_BYTES = 8
+_SCREEN_STEPS = 8
 _RANGES = "owner long, digest long, start long, stop long"
 _BYTES_AT_ONCE = 2**16
 
@@ -137,14 +141,14 @@ def repeated_ranges(
         pieces = settle(with_repeated_key(texts, cut, _PIECE, 2 / (min_bytes - anchor_bytes + 2)))
         kinds = settle(_kinds_of(pieces, keep_first))
         found.append(_copied(pieces, kinds, keep_first))
-        places = kinds.where("contested").select("place.*", "anchor", "anchor_load")
-        contested = settle(_fetched(places, texts))
+        contested = settle(_fetched(settle(_contested(kinds)), texts))
         crowded = F.col("anchor_load") > max(shard_bytes, 4 * min_bytes)
         size, n_crowded = contested.agg(F.sum("size"), F.count_if(crowded)).first()
         shards = shard_count(docs, size or 0, shard_bytes)
         dealt = contested.where(~crowded).withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        search = partial(_search_shard, min_bytes, keep_first, storage)
-        found.append(settle(map_shards(dealt, search, _RANGES, shards=shards, order=_TEXT)))
+        search = partial(_search_shard, min_bytes, anchor_bytes, keep_first, storage)
+        searched = map_shards(dealt, search, _RANGES, shards=shards, order=["anchor", *_TEXT])
+        found.append(settle(searched))
         if not n_crowded:
             break
         texts = contested.where(crowded).select(*_TEXT, "text")
@@ -160,19 +164,24 @@ def shared_storage(spark: SparkSession) -> Storage:
 
 
 def _kinds_of(pieces: DataFrame, keep_first: bool) -> DataFrame:
-    """Each distinct piece, with its ``copies`` and the ``place`` of the earliest.
-
-    It is ``contested`` if its anchor has other pieces, and one of them is not yet known to go.
-    ``anchor_load`` is the size of all distinct pieces of the anchor.
-    """
-    kinds = pieces.groupBy(*_CONTENT).agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "start", "stop")).alias("place")
+    """Each distinct piece, its ``copies``, the ``place`` of the earliest, and whether it is still
+    ``open`` what goes of that one."""
+    return pieces.groupBy(*_CONTENT).agg(
+        F.count("*").alias("copies"),
+        F.min(F.struct(*_TEXT, "start", "stop")).alias("place"),
+        ((F.count("*") == 1) | F.lit(keep_first)).alias("open"),
     )
+
+
+def _contested(kinds: DataFrame) -> DataFrame:
+    """The distinct pieces of the anchors that have several, one of them open. ``anchor_load`` is
+    the size of them all."""
     anchors = kinds.groupBy("anchor").agg(
-        ((F.count("*") > 1) & ((F.min("copies") == 1) | F.lit(keep_first))).alias("contested"),
+        ((F.count("*") > 1) & F.bool_or("open")).alias("contested"),
         F.expr("sum(place.stop - place.start)").alias("anchor_load"),
     )
-    return lookup(kinds, anchors, ["anchor"])
+    places = lookup(kinds.select("place.*", "anchor", "lead", "open"), anchors, ["anchor"])
+    return places.where("contested").drop("contested")
 
 
 def _copied(pieces: DataFrame, kinds: DataFrame, keep_first: bool) -> DataFrame:
@@ -212,6 +221,7 @@ def _cut_pieces(width: int, anchor_bytes: int, batches: Batches) -> Iterator[np.
             pieces = np.empty(len(starts), _PIECE)
             pieces["anchor"] = _digests(data, anchors[starts], anchors[starts] + anchor_bytes)[0]
             pieces["high"], pieces["low"] = _digests(data, starts, stops)
+            pieces["lead"] = anchors[starts] - starts
             shifts = (skips - offsets[:-1])[part]
             pieces["start"], pieces["stop"] = starts + shifts, stops + shifts
             for name, values in names.items():
@@ -241,19 +251,28 @@ def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
 
 
-def _search_shard(width: int, keep_first: bool, storage: Storage, batches: Batches) -> Batches:
-    places = []
+def _search_shard(
+    width: int, anchor_bytes: int, keep_first: bool, storage: Storage, batches: Batches
+) -> Batches:
+    places, flanks = [], width - anchor_bytes
 
     def contents() -> Iterator[bytes]:
-        for batch in batches:
+        for batch in _whole_anchors(batches):
+            facts = (batch[name].to_pylist() for name in ("text", "lead", "anchor"))
+            texts = [
+                text[:lead] + np.int64(anchor).tobytes() + text[lead + anchor_bytes :]
+                for text, lead, anchor in zip(*facts)
+            ]
+            kept = _worth_sorting(batch, texts, flanks).nonzero()[0]
             # Taking copies the places, so that they do not keep the batch's bytes alive.
-            places.append(batch.select([*_TEXT, "size"]).take(np.arange(len(batch))))
-            yield b"".join(batch["text"].to_pylist())
+            places.append(batch.select([*_TEXT, "size"]).take(kept))
+            yield b"".join(texts[row] for row in kept)
 
-    data = storage.joined(contents())
+    if not len(data := storage.joined(contents())):
+        return
     pieces = whole(iter(places))
-    offsets = offsets_of(numbers(pieces, "size"))
-    starts, stops = repeated_windows(data, offsets, width, storage, keep_first)
+    offsets = offsets_of(numbers(pieces, "size") - anchor_bytes + _HASH_BYTES)
+    starts, stops = repeated_windows(data, offsets, flanks + _HASH_BYTES, storage, keep_first)
     piece = np.searchsorted(offsets, starts, side="right") - 1
     shifts = numbers(pieces, "base")[piece] - offsets[piece]
     found = pieces.select(["owner", "digest"]).take(piece)
@@ -262,6 +281,37 @@ def _search_shard(width: int, keep_first: bool, storage: Storage, batches: Batch
     )
 
 
+def _whole_anchors(batches: Batches) -> Batches:
+    """The same pieces, in batches that divide no anchor."""
+    waiting = []
+    for batch in batches:
+        if last := run_bounds(numbers(batch, "anchor"))[-2]:
+            yield whole([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    yield whole(waiting)
+
+
+def _worth_sorting(pieces: pa.RecordBatch, texts: list[bytes], flanks: int) -> np.ndarray:
+    """Which pieces may share ``flanks`` bytes around their anchor with others, an open one among
+    them. A few lengths on either side are tried, and the first that is unique bounds the match."""
+    offsets, step = offsets_of(list(map(len, texts))), flanks // _SCREEN_STEPS + 1
+    hashes = SpanHashes(np.frombuffer(b"".join(texts), np.uint8))
+    starts, stops = offsets[:-1, None], offsets[1:, None]
+    left = starts + numbers(pieces, "lead")[:, None]
+    right, lengths, reach = left + _HASH_BYTES, step * np.arange(1, _SCREEN_STEPS + 1), 0
+    for room, tried in (
+        (left - starts, hashes.between(np.maximum(left - lengths, starts), right)),
+        (stops - right, hashes.between(left, np.minimum(right + lengths, stops))),
+    ):
+        shared = lengths <= room
+        _, kinds, counts = np.unique(tried[shared], return_inverse=True, return_counts=True)
+        shared[shared.copy()] = counts[kinds] > 1
+        reach += np.minimum(step * (shared.sum(axis=1) + 1) - 1, room[:, 0])
+    anchors, possible = numbers(pieces, "anchor"), reach >= flanks
+    return possible & np.isin(anchors, anchors[possible & numbers(pieces, "open")])
+
+
 def repeated_windows(
     data: np.ndarray, offsets: np.ndarray, width: int, storage: Storage, keep_first: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
