@@ -23,6 +23,7 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _LOW_BITS = 2**32 - 1
 _CELLS_AT_ONCE = 2**18
 _ROUNDING = 1e-9
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 class Windows(NamedTuple):
@@ -40,10 +41,25 @@ class Windows(NamedTuple):
         )
 
 
-def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
-    """The hash of each run of ``shingle_words`` words, with A-Z in lower case."""
+def word_offsets(text: bytes) -> np.ndarray:
+    """The byte at which each word starts, followed by the length of the text."""
+    spaces = np.frombuffer((b" " + text).translate(_IS_SPACE), bool)
+    return np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hash of each word, with A-Z in lower case."""
     spellings = chain.from_iterable(lowered_words(text))
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+
+
+def shingle_tokens(text: bytes, shingle_words: int) -> np.ndarray:
+    """The :func:`shingles` of one text."""
+    return shingles(word_hashes(text), shingle_words)
+
+
+def shingles(words: np.ndarray, shingle_words: int) -> np.ndarray:
+    """From the hashes of words, that of each run of ``shingle_words`` of them."""
     count = max(len(words) - shingle_words + 1, 0)
     tokens = words[:count].copy()
     for skip in range(1, shingle_words):

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import offsets_of, run_bounds
 from pricepanel.llm.census import Shared, take_census
-from pricepanel.llm.compact_windows import compact_windows, covered, hashed, shingle_tokens
+from pricepanel.llm.compact_windows import (
+    compact_windows,
+    covered,
+    hashed,
+    shingle_tokens,
+    word_hashes,
+    word_offsets,
+)
 from pricepanel.llm.documents import (
     merged_spans,
     outside_spans,
@@ -50,7 +57,7 @@ _CANDIDATES = "owner long, start long, stop long, source long, source_start long
 _EXCERPTS = "source long, source_start long, source_stop long, source_digest long, tokens binary"
 # Candidates are widened to multiples of this, so that many documents ask for the same excerpt.
 _GRID = 32
-_TOKENS_AT_ONCE = 2**16
+_BYTES_AT_ONCE = 2**19
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
@@ -94,8 +101,8 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
         everything = texts.selectExpr("owner", "0L AS start", f"{2**31}L AS stop").distinct()
         candidates = candidates.where("source IS NOT NULL").unionByName(everything, True)
     findings = settle_step(lambda: _verified(candidates, texts, passages))
-    doubts = findings.where("source IS NULL").select("owner", "digest", "start", "stretch", "whole")
-    found = findings.where("source IS NOT NULL").drop("stretch", "whole")
+    doubts = findings.where("source IS NULL").drop("source", "source_digest", "similarity")
+    found = findings.where("source IS NOT NULL").drop("words", "offsets", "whole")
     return found.union(variant_passages(doubts, passages)).selectExpr(
         "struct(owner, digest) AS key", "start", "stop",
         "struct(source AS owner, source_digest AS digest) AS source", "similarity",
@@ -103,11 +110,9 @@ def repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataF
 
 
 def _windows(passages: Passages, batches: Batches) -> Iterator[np.ndarray]:
-    documents = (
-        (owner, shingle_tokens(text, passages.shingle_words)) for owner, _, text in rows_in(batches)
-    )
-    for block in portions(documents, _TOKENS_AT_ONCE, lambda document: len(document[1]) + 1):
-        owners, texts = zip(*block)
+    for block in portions(rows_in(batches), _BYTES_AT_ONCE, lambda row: len(row[-1]) + 1):
+        owners, _, texts = zip(*block)
+        texts = [shingle_tokens(text, passages.shingle_words) for text in texts]
         tokens, offsets = np.concatenate(texts), offsets_of([len(text) for text in texts])
         owners, trees = np.array(owners), []
         for function in range(passages.hashes):
@@ -200,7 +205,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, passages: Passages) -> Da
     offer = F.struct("source", "source_digest", "start", "stop", "tokens")
     offers = salted_join(candidates, excerpts, _EXCERPT, spread_by=["owner"]).groupBy("owner")
     offers = settle(offers.agg(F.sort_array(F.collect_list(offer)).alias("requests")))
-    schema = f"{FOUND}, stretch binary, whole binary"
+    schema = f"{FOUND}, words binary, offsets binary, whole binary"
     return map_rows(with_texts(offers), partial(_compare, passages), schema)
 
 
@@ -213,17 +218,20 @@ def _excerpts(passages: Passages, row: tuple) -> Iterator[tuple]:
 def _compare(passages: Passages, row: tuple) -> Iterator[tuple]:
     """A document's verified passages, and its stretches in doubt other than plain copies."""
     owner, digest, text, offers = row
-    document, doubts, copies = Stretch(passages, text), [], set()
+    document, offsets = Stretch(passages, word_hashes(text)), word_offsets(text)
+    doubts, copies = [], set()
     for source, source_digest, first, last, tokens in map(dict.values, offers):
         if source is None:
             doubts.append((first, min(last, len(document.tokens))))
             continue
         other = np.frombuffer(tokens, np.uint64)
-        for start, stop, jaccard in document.cut_like(other, first, last):
+        for *span, jaccard in document.cut_like(other, first, last):
             if np.array_equal(other, document.tokens[first:last]):
-                copies.add((start, stop))
-            yield owner, digest, start, stop, source, source_digest, jaccard, None, None
+                copies.add(tuple(span))
+            yield owner, digest, *offsets[span], source, source_digest, jaccard, None, None, None
     for first, last in doubts:
-        if last - first >= passages.width and (span := document.span(first, last)) not in copies:
-            whole = document.whole[first:last].tobytes()
-            yield owner, digest, *span, None, None, None, text[slice(*span)], whole
+        stop = last + passages.shingle_words - 1
+        if last - first >= passages.width and (first, stop) not in copies:
+            own = offsets[first : stop + 1].astype(np.int32)
+            facts = document.words[first:stop], own, document.whole[first:last]
+            yield owner, digest, own[0], own[-1], None, None, None, *(f.tobytes() for f in facts)

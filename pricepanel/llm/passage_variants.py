@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from pricepanel.llm.arrays import binary_cells, offsets_of, run_bounds
 from pricepanel.llm.census import Shared, take_census
-from pricepanel.llm.compact_windows import shingle_tokens
+from pricepanel.llm.compact_windows import shingles
+from pricepanel.llm.documents import split_off
 from pricepanel.llm.passages import Passages, Stretch, among
 from pricepanel.llm.shards import Batches, map_rows, rows_in, salted_join, settle
+from pricepanel.operators.joins import shuffle_width
 
 _HOLDING = np.dtype([("key", "<i8"), ("owner", "<i8"), ("id", "<i8"), ("asks", "?")])
 _KNOWN = np.dtype([("token", "<i8"), ("holders", "<i8"), ("company", "<i8")])
-_STRETCH = ["id", "owner", "digest", "start", "stretch", "whole"]
+_STRETCH = ["id", "owner", "digest", "offsets", "words", "whole"]
 _ASKING = (
-    "id long, owner long, digest long, start long, stretch binary, whole binary, known binary, "
+    "id long, owner long, digest long, offsets binary, words binary, whole binary, known binary, "
     "probes array<long>"
 )
 FOUND = (
@@ -42,17 +44,17 @@ _PARTNERS_AT_ONCE = 64
 def variant_passages(stretches: DataFrame, passages: Passages) -> DataFrame:
     """The passages, with the columns of ``FOUND``, that stretches share with earlier ones.
 
-    A stretch is the bytes ``stretch`` from ``start`` on in the row of ``owner`` and ``digest``,
-    and ``whole`` marks its tokens that are not cut yet.
+    A stretch is the bytes ``start`` to ``stop`` in the row of ``owner`` and ``digest``. It has the
+    hashes and the ``offsets`` of its ``words``, and ``whole`` marks the tokens not cut yet.
     """
     stretches = stretches.selectExpr(
-        "*", "xxhash64(owner, digest, start, stretch) AS id", "unhex(md5(stretch)) AS wording",
+        "*", "xxhash64(owner, digest, start, stop) AS id", "unhex(md5(words)) AS wording",
         "contains(whole, X'01') AS asks",
     )
     earliest = stretches.groupBy("wording").agg(F.min(F.struct("owner", "digest")).alias("first"))
     stretches = settle(salted_join(stretches, earliest, ["wording"], spread_by=["id"]))
     found = stretches.where("first.owner < owner AND asks").selectExpr(
-        "owner", "digest", "start", "start + length(stretch) AS stop", "first.owner AS source",
+        "owner", "digest", "start", "stop", "first.owner AS source",
         "first.digest AS source_digest", "1D AS similarity",
     )
     distinct = stretches.where("first.owner = owner")
@@ -80,13 +82,13 @@ def _census(stretches: DataFrame, passages: Passages) -> DataFrame:
     """
     n_tokens = stretches.agg(F.sum(F.length("whole"))).first()[0] or 0
     schema = "id long, owner long, known binary, companies array<struct<company: long, turn: long>>"
-    texts = stretches.select("owner", "id", "asks", "stretch")
+    texts = stretches.select("owner", "id", "asks", "words")
     return take_census(texts, partial(_holdings, passages), _HOLDING, n_tokens, _report, schema)
 
 
 def _holdings(passages: Passages, batches: Batches) -> Iterator[np.ndarray]:
-    for owner, number, asks, text in rows_in(batches):
-        tokens = np.sort(shingle_tokens(text, passages.shingle_words))
+    for owner, number, asks, words in rows_in(batches):
+        tokens = np.sort(shingles(np.frombuffer(words, np.uint64), passages.shingle_words))
         tokens = tokens[run_bounds(tokens)[:-1]]
         holdings = np.array([(0, owner, number, asks)], _HOLDING).repeat(len(tokens))
         holdings["key"] = tokens
@@ -121,20 +123,27 @@ def _meetings(asking: DataFrame, census: DataFrame, stretches: DataFrame, reach:
     members = census.selectExpr("id AS partner", "owner AS source", "inline(companies)")
     probes = asking.select("id", "owner", F.explode("probes").alias("company"))
     wave = salted_join(probes, members.where(f"turn < {reach}"), ["company"], spread_by=["id"])
-    pairs = settle(wave.where("source < owner").select("id", "partner").distinct())
-    texts = stretches.selectExpr("id AS partner", "struct(owner, digest, stretch) AS source")
-    portion = F.pmod("partner", F.lit(max(reach // _PARTNERS_AT_ONCE, 1)))
-    offered = salted_join(pairs, texts, ["partner"], spread_by=["id"]).groupBy("id", portion)
-    offered = offered.agg(F.sort_array(F.collect_list("source")).alias("sources"))
-    return asking.join(offered, "id").select(*_STRETCH, "sources")
+    portion = f"pmod(partner, {max(reach // _PARTNERS_AT_ONCE, 1)}) AS portion"
+    pairs = settle(wave.where("source < owner").selectExpr("id", "partner", portion).distinct())
+    sources = stretches.selectExpr("id AS partner", "struct(owner, digest, words) AS source")
+    sources, _ = split_off(sources, "partner", pairs.select("partner"))
+    own = asking.select("id", F.struct(*_STRETCH).alias("own"))
+    return (
+        salted_join(pairs, sources, ["partner"], spread_by=["id"])
+        .unionByName(pairs.drop("partner").distinct().join(own, "id"), allowMissingColumns=True)
+        .repartition(shuffle_width(pairs), "id", "portion")
+        .groupBy("id", "portion")
+        .agg(F.first("own", True).alias("own"), F.collect_list("source").alias("sources"))
+        .select("own.*", F.sort_array("sources"))
+    )
 
 
 def _ask(passages: Passages, met: int, reach: int, row: tuple) -> Iterator[tuple]:
     """A stretch that still has hope, now that it has met all companies of up to ``met``."""
-    *place, start, text, whole, known, cuts = row
-    stretch = Stretch(passages, text, whole)
-    for first, last in cuts or ():
-        stretch.cut(first - start, last - start)
+    *place, offsets, words, whole, known, cuts = row
+    stretch = Stretch(passages, words, whole)
+    for cut in cuts or ():
+        stretch.cut(*np.frombuffer(offsets, np.int32).searchsorted(cut))
     facts, tokens = np.frombuffer(known, _KNOWN), stretch.tokens.view(np.int64)
     facts = facts.take(facts["token"].argsort())
     facts = facts.take(facts["token"].searchsorted(tokens), mode="clip")
@@ -147,15 +156,15 @@ def _ask(passages: Passages, met: int, reach: int, row: tuple) -> Iterator[tuple
             limit *= 2
             left = stretch.hopeful(holders > limit)
         probes = facts["company"][hopeful & (holders <= limit) | left & stretch.whole]
-        yield *place, start, text, stretch.whole.tobytes(), known, np.unique(probes)
+        yield *place, offsets, words, stretch.whole.tobytes(), known, np.unique(probes)
 
 
 def _meet(passages: Passages, row: tuple) -> Iterator[tuple]:
-    *place, start, text, whole, sources = row
-    stretch = Stretch(passages, text, whole)
+    *place, offsets, words, whole, sources = row
+    stretch, offsets = Stretch(passages, words, whole), np.frombuffer(offsets, np.int32)
     for source in sources:
-        other = shingle_tokens(source["stretch"], passages.shingle_words)
-        if not stretch.hopeful(among(stretch.tokens, other)).any():
-            continue
-        for first, last, jaccard in stretch.cut_like(other):
-            yield *place, start + first, start + last, source["owner"], source["digest"], jaccard
+        other = shingles(np.frombuffer(source["words"], np.uint64), passages.shingle_words)
+        hopeful = stretch.hopeful(among(stretch.tokens, other)).nonzero()[0]
+        if len(hopeful):
+            for *span, jaccard in stretch.cut_like(other, hopeful[0], hopeful[-1] + 1):
+                yield *place, *offsets[span], source["owner"], source["digest"], jaccard

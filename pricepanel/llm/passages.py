@@ -7,10 +7,9 @@ from functools import cached_property
 import numpy as np
 
 from pricepanel.llm.arrays import offsets_of
-from pricepanel.llm.compact_windows import previous_places, shingle_tokens, similar_stretches
+from pricepanel.llm.compact_windows import previous_places, shingles, similar_stretches
 
 _ROUNDING = 1e-9
-_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -45,12 +44,6 @@ class Passages:
         return self.min_words - self.shingle_words + 1
 
 
-def word_offsets(text: bytes) -> np.ndarray:
-    """The byte at which each word starts, followed by the length of the text."""
-    spaces = np.frombuffer((b" " + text).translate(_IS_SPACE), bool)
-    return np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
-
-
 def among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Which tokens the others have too."""
     if not len(held := np.sort(others)):
@@ -59,41 +52,31 @@ def among(tokens: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 class Stretch:
-    """Some text that seeks sources. A token is *whole* as long as none of its words is cut.
+    """The hashed words of a text that seeks sources. A token is *whole* while no word of it is cut.
 
     A passage is dealt with once no token that it shares with its source is whole.
     """
 
-    def __init__(self, passages: Passages, text: bytes, whole: bytes | None = None):
-        self.passages, self._text = passages, text
-        self.tokens = shingle_tokens(text, passages.shingle_words)
+    def __init__(self, passages: Passages, words: np.ndarray | bytes, whole: bytes | None = None):
+        self.passages, self.words = passages, np.frombuffer(words, np.uint64)
+        self.tokens = shingles(self.words, passages.shingle_words)
         self.whole = np.frombuffer(bytearray(whole or b"\1" * len(self.tokens)), bool)
 
-    @cached_property
-    def offsets(self) -> np.ndarray:
-        """The text's :func:`word_offsets`."""
-        return word_offsets(self._text)
-
-    def span(self, start: int, stop: int) -> tuple[int, int]:
-        """The bytes of some tokens, which take the white space after them along."""
-        return int(self.offsets[start]), int(self.offsets[stop + self.passages.shingle_words - 1])
-
     def cut(self, start: int, stop: int) -> None:
-        """Note that a range of bytes, which overlaps this text, is cut."""
-        first, last = self.offsets.searchsorted([start, stop])
-        self.whole[max(first - self.passages.shingle_words + 1, 0) : last] = False
+        """Note that a range of words is cut."""
+        self.whole[max(start - self.passages.shingle_words + 1, 0) : stop] = False
 
     def cut_like(
         self, other: np.ndarray, first: int = 0, last: int | None = None
     ) -> Iterator[tuple[int, int, float]]:
         """Cut what is like a part of ``other`` from some tokens, unless it is dealt with already.
-        Gives the bytes and the similarity of each cut."""
+        Gives the range of words and the similarity of each cut."""
         own, whole, passages = self.tokens[first:last], self.whole[first:last], self.passages
         if not whole.any() or not (wanted := whole & among(own, other)).any():
             return
         alike = similar_stretches(own, other, passages.width, passages.similarity, wanted)
         for start, stop, jaccard in alike:
-            span = self.span(first + start, first + stop)
+            span = first + start, first + stop + passages.shingle_words - 1
             self.cut(*span)
             yield *span, jaccard
 
@@ -105,7 +88,7 @@ class Stretch:
         its :meth:`_departures` to the union; only its very last run is spared. All doubts, such as
         repeats or a source that holds less, are counted in its favour, so no passage is ruled out.
         """
-        if not self._balanced(shared, 0, 0).any():
+        if not (shared & self.whole).any() or not self._balanced(shared, 0, 0).any():
             return np.zeros_like(shared)
         places, departures = np.arange(len(shared)), self._departures
         least = np.minimum.accumulate(departures * shared - places) + places
@@ -137,7 +120,7 @@ class Stretch:
         """
         departures = np.zeros(len(self.tokens), np.int64)
         for n_words in range(1, self.passages.shingle_words):
-            phrases = shingle_tokens(self._text, n_words)
+            phrases = shingles(self.words, n_words)
             _, numbers, counts = np.unique(phrases, return_inverse=True, return_counts=True)
             departures += counts[numbers[self.passages.shingle_words - n_words :]] == 1
         return departures

@@ -7,9 +7,14 @@ import numpy as np
 import pytest
 
 from pricepanel.llm import census
-from pricepanel.llm.compact_windows import shingle_tokens, similar_stretches
+from pricepanel.llm.compact_windows import (
+    shingle_tokens,
+    similar_stretches,
+    word_hashes,
+    word_offsets,
+)
 from pricepanel.llm.passage_dedup import remove_repeated_passages
-from pricepanel.llm.passages import Passages, Stretch, word_offsets
+from pricepanel.llm.passages import Passages, Stretch
 from tests.llm.corpora import documents, edited, prose
 
 
@@ -47,7 +52,7 @@ def test_screening_rules_out_no_passage(shingle_words):
             new = rng.choices(vocabulary, k=rng.randint(0, 2))
             edited_words = words[:i] + new + words[i + rng.randint(0, 2) :]
             words = rng.choice([edited_words, words[:i] + words[j:] + words[i:j]])
-        return " ".join(words).encode()
+        return word_hashes(" ".join(words).encode())
 
     for _ in range(1000):
         passages = Passages(rng.randint(8, 30), shingle_words, rng.choice([0.5, 0.6, 0.7, 0.8]))
@@ -98,6 +103,6 @@ def test_long_repetitive_near_copies_are_compared_quickly():
     lines = [prose(rng, 10) for _ in range(10)]
     for order in lines * 200, rng.choices(lines, k=2000):
         first, second = (edited(rng, " ".join(order), 100).encode() for _ in range(2))
-        stretch, started = Stretch(Passages(), second), time.process_time()
+        stretch, started = Stretch(Passages(), word_hashes(second)), time.process_time()
         assert list(stretch.cut_like(shingle_tokens(first, 5)))
         assert stretch.whole.mean() < 0.01 and time.process_time() - started < 10
