@@ -19,8 +19,8 @@ from pricepanel.llm.arrays import binary_cells, joined_cells, mix, run_bounds
 from pricepanel.llm.shards import Batches, map_shards, numbers, portions, shard_count
 from pricepanel.llm.shipping import ship_library
 
-SHARD_RECORDS = 1_000_000
-PACK_RECORDS = 500_000
+SHARD_RECORDS = 500_000
+PACK_RECORDS = 250_000
 
 _CELLS = "shard long, home long, follows boolean, records binary"
 # A prime, so that homes spread evenly over any number of tasks.

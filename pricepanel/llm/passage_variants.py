@@ -23,7 +23,7 @@ from pricepanel.llm.census import Shared, take_census
 from pricepanel.llm.compact_windows import shingles
 from pricepanel.llm.documents import split_off
 from pricepanel.llm.passages import Passages, Stretch, among
-from pricepanel.llm.shards import Batches, map_rows, rows_in, salted_join, settle
+from pricepanel.llm.shards import Batches, map_rows, portions, rows_in, salted_join, settle
 from pricepanel.operators.joins import shuffle_width
 
 _HOLDING = np.dtype([("key", "<i8"), ("owner", "<i8"), ("id", "<i8"), ("asks", "?")])
@@ -39,6 +39,7 @@ FOUND = (
 )
 _FIRST_REACH, _WAVE_GROWTH = 16, 8
 _PARTNERS_AT_ONCE = 64
+_CELLS_AT_ONCE = 2**16
 
 
 def variant_passages(stretches: DataFrame, passages: Passages) -> DataFrame:
@@ -61,17 +62,17 @@ def variant_passages(stretches: DataFrame, passages: Passages) -> DataFrame:
     census = settle(_census(distinct, passages))
     known = census.where("length(known) > 0").select("id", "known")
     asking = distinct.where("asks").join(known, "id").withColumn("cuts", F.lit(None).cast("binary"))
-    met, reach = 0, _FIRST_REACH
+    reach = _FIRST_REACH
     while True:
-        ask = partial(_ask, passages, met, reach)
+        ask = partial(_ask, passages, reach)
         asking = settle(map_rows(asking.select(*_STRETCH, "known", "cuts"), ask, _ASKING))
         if asking.isEmpty():
             return found
         meetings = _meetings(asking, census, distinct, reach)
         news = settle(map_rows(meetings, partial(_meet, passages), f"id long, {FOUND}"))
         cuts = news.groupBy("id").agg(F.expr("collect_set(array(start, stop)) AS cuts"))
-        found, asking = found.union(news.drop("id")), asking.join(cuts, "id", "left")
-        met, reach = reach, reach * _WAVE_GROWTH
+        asking = asking.where("length(known) > 0").join(cuts, "id", "left")
+        found, reach = found.union(news.drop("id")), reach * _WAVE_GROWTH
 
 
 def _census(stretches: DataFrame, passages: Passages) -> DataFrame:
@@ -138,33 +139,51 @@ def _meetings(asking: DataFrame, census: DataFrame, stretches: DataFrame, reach:
     )
 
 
-def _ask(passages: Passages, met: int, reach: int, row: tuple) -> Iterator[tuple]:
-    """A stretch that still has hope, now that it has met all companies of up to ``met``."""
+def _ask(passages: Passages, reach: int, row: tuple) -> Iterator[tuple]:
+    """A stretch that still has hope, the companies to meet now, and the tokens left after them."""
     *place, offsets, words, whole, known, cuts = row
     stretch = Stretch(passages, words, whole)
     for cut in cuts or ():
         stretch.cut(*np.frombuffer(offsets, np.int32).searchsorted(cut))
-    facts, tokens = np.frombuffer(known, _KNOWN), stretch.tokens.view(np.int64)
-    facts = facts.take(facts["token"].argsort())
-    facts = facts.take(facts["token"].searchsorted(tokens), mode="clip")
-    holders = facts["holders"] * (facts["token"] == tokens)
-    if met and not passages.exact:
-        holders *= stretch.whole
-    if (hopeful := stretch.hopeful(holders > met)).any():
-        limit, left = max(met, 2), hopeful
-        while limit < reach and left.any():
-            limit *= 2
-            left = stretch.hopeful(holders > limit)
-        probes = facts["company"][hopeful & (holders <= limit) | left & stretch.whole]
-        yield *place, offsets, words, stretch.whole.tobytes(), known, np.unique(probes)
+    known, tokens = np.frombuffer(known, _KNOWN), stretch.tokens.view(np.int64)
+    known = known.take(known["token"].argsort())
+    facts = known.take(known["token"].searchsorted(tokens), mode="clip")
+    shared = facts["token"] == tokens
+    if reach > _FIRST_REACH and not passages.exact:
+        shared &= stretch.whole
+    if (shared & stretch.whole).any() and (hopeful := stretch.hopeful(shared)).any():
+        probes, left = _probes(stretch, facts, hopeful, reach)
+        yield *place, offsets, words, stretch.whole.tobytes(), facts[left].tobytes(), probes
+
+
+def _probes(stretch: Stretch, facts: np.ndarray, hopeful: np.ndarray, reach: int) -> tuple:
+    """Meet all holders of the rarest companies, as many as it takes to leave no hope. Where those
+    within ``reach`` are not enough, also meet some holders of the rarest one that remains."""
+    places = hopeful.nonzero()[0]
+    places = places[np.lexsort((facts["company"][places], facts["holders"][places]))]
+    bounds, ranks = run_bounds(facts["company"][places]), np.full(len(hopeful), -1)
+    ranks[places] = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    companies = facts[places[bounds[:-1]]]
+
+    n_within = int(np.count_nonzero(companies["holders"] <= reach))
+    counts = np.unique(np.minimum(2 ** np.arange(n_within.bit_length() + 1), n_within))
+    lefts = stretch.hopeful(ranks >= counts[:, None])
+    enough = np.append(lefts[:-1].any(axis=1), False).argmin()
+    waiting = np.flatnonzero(lefts[enough] & stretch.whole)
+    sections = run_bounds(waiting // stretch.passages.width)[:-1]
+    sampled = np.minimum.reduceat(ranks[waiting], sections)
+    return companies["company"][np.union1d(np.arange(counts[enough]), sampled)], lefts[enough]
 
 
 def _meet(passages: Passages, row: tuple) -> Iterator[tuple]:
     *place, offsets, words, whole, sources = row
     stretch, offsets = Stretch(passages, words, whole), np.frombuffer(offsets, np.int32)
-    for source in sources:
-        other = shingles(np.frombuffer(source["words"], np.uint64), passages.shingle_words)
-        hopeful = stretch.hopeful(among(stretch.tokens, other)).nonzero()[0]
-        if len(hopeful):
-            for *span, jaccard in stretch.cut_like(other, hopeful[0], hopeful[-1] + 1):
-                yield *place, *offsets[span], source["owner"], source["digest"], jaccard
+    for some in portions(sources, _CELLS_AT_ONCE, lambda _: len(stretch.tokens)):
+        texts = (np.frombuffer(source["words"], np.uint64) for source in some)
+        others = [shingles(text, passages.shingle_words) for text in texts]
+        hopes = stretch.hopeful(np.array([among(stretch.tokens, other) for other in others]))
+        for source, other, hopeful in zip(some, others, hopes):
+            if (hopeful & stretch.whole).any():
+                first, last = hopeful.nonzero()[0][[0, -1]]
+                for *span, jaccard in stretch.cut_like(other, first, last + 1):
+                    yield *place, *offsets[span], source["owner"], source["digest"], jaccard

@@ -9,7 +9,7 @@ import numpy as np
 from pricepanel.llm.arrays import offsets_of
 from pricepanel.llm.compact_windows import previous_places, shingles, similar_stretches
 
-_ROUNDING = 1e-9
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -87,25 +87,32 @@ class Stretch:
         is not negative. Where a run of them ends, the source goes on in its own way, and that adds
         its :meth:`_departures` to the union; only its very last run is spared. All doubts, such as
         repeats or a source that holds less, are counted in its favour, so no passage is ruled out.
+
+        ``shared`` may have a row for each of several sources.
         """
-        if not (shared & self.whole).any() or not self._balanced(shared, 0, 0).any():
-            return np.zeros_like(shared)
-        places, departures = np.arange(len(shared)), self._departures
-        least = np.minimum.accumulate(departures * shared - places) + places
-        ends_run = shared & ~np.append(shared[1:], True)
-        spared = self.passages.shingle_words - 1 - departures
-        return self._balanced(shared, least * ends_run, spared)
+        hopeful = np.zeros_like(np.atleast_2d(shared))
+        rows = self._balanced(np.atleast_2d(shared), 0, 0).any(axis=1)
+        if len(shared_rows := np.atleast_2d(shared)[rows]):
+            places, departures = np.arange(len(self.tokens)), self._departures
+            added = np.minimum.accumulate(departures * shared_rows - places, axis=1) + places
+            added[:, :-1] *= ~shared_rows[:, 1:]
+            spared = self.passages.shingle_words - 1 - departures
+            hopeful[rows] = self._balanced(shared_rows, added, spared)
+        return hopeful.reshape(shared.shape)
 
     def _balanced(self, shared: np.ndarray, added, spared) -> np.ndarray:
         """``added`` tokens join the union after each one, less those ``spared`` after the last."""
-        share, places = self.passages.similarity, np.arange(len(shared))
-        balance = offsets_of(shared) - share * offsets_of((shared | self._is_new) + added)
-        at_end = np.where(shared, balance[1:] + share * (added + spared), -np.inf)
-        best_ahead = np.maximum.accumulate(at_end[::-1])
-        stops = len(shared) - best_ahead.searchsorted(balance[:-1] - _ROUNDING)
-        wanted = offsets_of(shared & self.whole)
-        begins = shared & (stops - places >= self.passages.width) & (wanted[stops] > wanted[places])
-        return shared & (np.maximum.accumulate(stops * begins) > places)
+        passages, places, flat = self.passages, np.arange(shared.size), shared.ravel()
+        gains = shared - passages.similarity * ((shared | self._is_new) + added)
+        # Each row starts so far below the one before that no part can run on into it.
+        drop = 2 * (passages.shingle_words + 1) * (len(self.tokens) + 1)
+        balance = gains.cumsum(axis=1) - drop * np.arange(len(shared))[:, None]
+        at_end = np.where(shared, balance + passages.similarity * (added + spared), -np.inf)
+        best_ahead = np.maximum.accumulate(at_end.ravel()[::-1])
+        stops = shared.size - best_ahead.searchsorted((balance - gains).ravel() - _ROUNDING)
+        wanted = offsets_of((shared & self.whole).ravel())
+        begins = flat & (stops - places >= passages.width) & (wanted[stops] > wanted[:-1])
+        return (flat & (np.maximum.accumulate(stops * begins) > places)).reshape(shared.shape)
 
     @cached_property
     def _is_new(self) -> np.ndarray:

@@ -14,13 +14,14 @@ from pyspark.sql.types import StructType
 
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shipping import ship_library
-from pricepanel.operators.joins import hot_keys, lookup, shuffle_width
+from pricepanel.operators.joins import lookup, shuffle_width
 from pricepanel.runtime.workspace import materialize, temporary_tables
 
 Batches = Iterator[pa.RecordBatch]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_AT_ONCE = 512
+_MIN_HOT_ROWS = 64
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -47,8 +48,23 @@ def settle_step(step: Callable[[], DataFrame]) -> DataFrame:
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join stored ``facts`` to a ``table``, spreading those of the keys that prove hot."""
-    return lookup(facts, table, keys, spread_by=spread_by, hot=hot_keys(facts, keys))
+    """Left-join stored ``facts`` to a ``table``, with as many salts for each key as it needs.
+
+    A key is hot if it would half fill a partition. So the hot keys, which are broadcast, number
+    at most twice the partitions, and the copies made of their rows at most twice that.
+    """
+    portion = max(facts.count() // (2 * shuffle_width(facts)) + 1, _MIN_HOT_ROWS)
+    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count().where(f"count > {portion}")
+    hot = F.broadcast(counts.selectExpr("_key", f"ceil(count / {portion}) AS _salts"))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        keyed = rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
+        return keyed.select(*rows.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(spread, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def shard_count(rows: DataFrame, size: float, shard_size: int) -> int:
