@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
@@ -59,13 +59,19 @@ def import_deliveries(
     unless the territory's files would then make a sound delivery. With ``add``, the territories
     start with the files that the panel holds, and other periods are neither read nor rewritten.
     """
+    if not folders:
+        raise NothingToImport("nothing was imported: no delivery was given")
     panel, releases = Panel(spark, panel_dir, commit), Releases(spark, folders)
     extends = add and panel.exists()
     names = {key: str((names or {}).get(key, folder)) for key, folder in sorted(folders.items())}
-    files = file_periods(releases.files).join(_named(spark, names), "delivery_id")
-    held = extends and panel.files.exists()
-    accepted = _admit(files.unionByName(panel.files.read(), True) if held else files, names, panel)
-    files = computed_once(undisplaced(files.where(F.col("delivery_id").isin(accepted))))
+    files = file_periods(releases.files).withColumn("delivery", _looked_up("delivery_id", names))
+    known = files
+    if extends and panel.files.exists():
+        known = computed_once(files.unionByName(panel.files.read(), allowMissingColumns=True))
+    accepted = _admit(known, names, panel)
+    files = files.where(F.col("delivery_id").isin(accepted))
+    if len(set(map(names.get, accepted))) < len(accepted):
+        files = computed_once(undisplaced(files))
     src_row = F.col("line_id") + (panel.last_src_row() if extends else 0)
 
     def parsed(kind: str, schema: str) -> DataFrame:
@@ -80,8 +86,8 @@ def import_deliveries(
     return panel
 
 
-def _named(spark: SparkSession, names: Mapping[int, str]) -> DataFrame:
-    return small_frame(spark, names.items(), "delivery_id long, delivery string")
+def _looked_up(column: str, values: Mapping) -> Column:
+    return F.map_from_arrays(F.lit([*values]), F.lit([*values.values()]))[F.col(column)]
 
 
 def _admit(files: DataFrame, names: Mapping[int, str], panel: Panel) -> list[int]:
@@ -91,19 +97,20 @@ def _admit(files: DataFrame, names: Mapping[int, str], panel: Panel) -> list[int
     """
     spark, queues, verdicts, accepted = panel.spark, defaultdict(list), [], []
     for delivery_id, name in names.items():
-        queues[name].append((delivery_id, name))
+        queues[name].append((name, delivery_id))
     for turn in zip_longest(*queues.values()):
         offered = dict(filter(None, turn))
-        counted = F.isnull("delivery_id") | F.col("delivery_id").isin(*accepted, *offered)
-        resulting = undisplaced(files.where(counted)).drop("delivery_id")
-        # The outer join gives even an empty delivery its row in the report.
-        report = validate_deliveries(_named(spark, offered).join(resulting, "delivery", "left"))
+        counted = F.isnull("delivery_id") | F.col("delivery_id").isin(*accepted, *offered.values())
+        trials = undisplaced(files.where(counted & F.col("delivery").isin(*offered)))
+        trials = trials.withColumn("delivery_id", _looked_up("delivery", offered))
+        # A nameless file per folder gives even an empty delivery its row in the report.
+        placeholders = small_frame(spark, zip(offered.values()), "delivery_id long")
+        report = validate_deliveries(placeholders.unionByName(trials, True))
         verdicts += report.collect()
         accepted = [verdict.delivery_id for verdict in verdicts if verdict.status == "ok"]
-    if verdicts:
-        rows = sorted((*verdict, names[verdict.delivery_id]) for verdict in verdicts)
-        schema = report.schema.add("delivery", "string")
-        panel.deliveries.replace(small_frame(spark, rows, schema).coalesce(1))
+    rows = sorted((*verdict, names[verdict.delivery_id]) for verdict in verdicts)
+    reports = small_frame(spark, rows, report.schema.add("delivery", "string"))
+    panel.deliveries.replace(reports.coalesce(1))
     refused = {own.delivery_id: own.status for own in verdicts if own.status != "ok"}
     for delivery_id, status in refused.items():
         log.warning("refused delivery %s of %s: %s", delivery_id, names[delivery_id], status)

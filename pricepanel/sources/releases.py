@@ -10,8 +10,8 @@ the file in name order.
 """
 
 import re
-from collections.abc import Collection, Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from functools import reduce
 from itertools import islice
 from operator import or_
 from urllib.parse import unquote
@@ -36,6 +36,7 @@ _RELEASE_PATH = rf"(.*)/([^/]*(?:{'|'.join(map(re.escape, SUFFIXES.values()))}))
 _PARTS = "path string, file_id bigint, delivery_id bigint, file_name string"
 _BLOCK = ["path", "start"]
 _HEAD_LINES = 2
+_SMALL_FILE_BYTES = 2**20
 
 # No file is split, and none seems cheap enough to open for a task to get a second.
 _TASK_PER_FILE = {
@@ -53,23 +54,20 @@ class Releases:
 
     def __init__(self, spark: SparkSession, folders: Mapping[int, str]):
         self._spark, self._folders = spark, dict(folders)
-        session = session_with(spark, _TASK_PER_FILE)
-        text = _text(session, folders.values(), SUFFIXES)
-        self._parts = _parts(spark, folders, text.inputFiles())
-        alone = all(session.conf.get(key) == value for key, value in _TASK_PER_FILE.items())
-        firsts = handed_over(text, spark).where("start = 0").select("path", "place", "line_text")
-        firsts = firsts.mapInArrow(partial(_first_lines, alone), firsts.schema)
-        line = F.when(F.isnotnull("place"), F.struct("path", "place", "line_text"))
-        heads = self._parts.join(firsts, "path", "left").groupBy(*self._parts.columns[1:])
-        self.files = computed_once(
-            heads.agg(F.sort_array(F.collect_list(line))["line_text"].alias("head"))
-            .withColumns({"banner_line": F.get("head", 0), "header_line": F.get("head", 1)})
-            .drop("head")
-            .fillna("")
-        )
         # Both passes over a body must find the same blocks, even if executors come or go.
-        cores = str(spark.sparkContext.defaultParallelism)
-        self._body_session = session_with(spark, {"spark.sql.files.minPartitionNum": cores})
+        cores = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+        self._session = session_with(spark, cores)
+        text = _text(spark, folders.values(), SUFFIXES)
+        parts = _parts(spark, folders, text.inputFiles()).join(self._heads(text), "path", "left")
+        file = Window.partitionBy("file_id").orderBy("path", "place")
+        whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        banner, header = (F.nth_value("line_text", n, True).over(whole) for n in (1, 2))
+        parts = parts.withColumns(
+            {"banner_line": banner, "header_line": header, "before": F.lag("path").over(file)}
+        )
+        parts = parts.where("NOT before <=> path").withColumn("opens_file", F.isnull("before"))
+        self._parts = computed_once(parts.drop("place", "line_text", "before").fillna(""))
+        self.files = self._parts.where("opens_file").drop("path", "opens_file")
 
     def lines(
         self, kinds: Collection[str] = tuple(SUFFIXES), deliveries: Collection[int] | None = None
@@ -79,7 +77,7 @@ class Releases:
         No other file is opened. ``line_id`` is unique and rises with the order of the files.
         """
         folders = map(self._folders.get, self._folders if deliveries is None else deliveries)
-        text = handed_over(_text(self._body_session, folders, kinds), self._spark)
+        text = handed_over(_text(self._session, folders, kinds), self._spark)
         # The counter advances only where its branch is taken.
         filled = F.when(~is_blank_line("line_text"), F.monotonically_increasing_id())
         text = text.withColumn("filled", filled)
@@ -88,20 +86,29 @@ class Releases:
             f"file_id * {LINES_PER_FILE} + filled + shift AS line_id", "file_id", "line_text"
         )
 
+    def _heads(self, text: DataFrame) -> DataFrame:
+        """The first lines of every part. Small parts share tasks, which read them through."""
+        session = session_with(self._spark, _TASK_PER_FILE)
+        alone = all(session.conf.get(key) == value for key, value in _TASK_PER_FILE.items())
+        singly = handed_over(_text(session, self._folders.values(), SUFFIXES), self._spark)
+        is_small = F.col("size") <= _SMALL_FILE_BYTES
+        small = _first_lines(text.where(is_small), alone=False)
+        return small.union(_first_lines(singly.where(~is_small), alone=alone))
+
     def _blocks(self, text: DataFrame) -> DataFrame:
         """For each block, the ``shift`` from its counter to the numbers of its file's body."""
         counted = text.groupBy(*_BLOCK).agg(
             F.min("filled").alias("first_filled"), F.count("filled").alias("n_filled")
         )
         in_head = sum((~is_blank_line(line)).cast("int") for line in ("banner_line", "header_line"))
+        parts = self._parts.select("path", "file_id", in_head.alias("in_head"))
         so_far = F.sum("n_filled").over(Window.partitionBy("file_id").orderBy(*_BLOCK))
-        shift = so_far - F.col("n_filled") - in_head + 1 - F.col("first_filled")
-        located = counted.join(broadcast_if_small(self._parts.select("path", "file_id")), "path")
-        return located.join(self.files, "file_id").select(*_BLOCK, "file_id", shift.alias("shift"))
+        shift = so_far + F.expr("1 - n_filled - in_head - first_filled")
+        return counted.join(parts, "path").select(*_BLOCK, "file_id", shift.alias("shift"))
 
 
-def _text(session: SparkSession, folders, kinds: Collection[str]) -> DataFrame:
-    """The lines of some kinds of files, each with its block and a ``place`` that rises in it."""
+def _text(session: SparkSession, folders: Iterable[str], kinds: Collection[str]) -> DataFrame:
+    """The lines of some kinds of files, each with its block and the ``size`` of its part."""
     paths = sorted({literal_path(str(folder)) for folder in folders})
     path = F.col("_metadata.file_path")
     # A filter on the path alone lets Spark skip the other files without opening them.
@@ -111,19 +118,25 @@ def _text(session: SparkSession, folders, kinds: Collection[str]) -> DataFrame:
         F.replace(path, F.lit(":///"), F.lit(":/")).alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
         F.decode(F.col("value").cast("binary"), ENCODING).alias("line_text"),
-        F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_size").alias("size"),
     )
 
 
-def _first_lines(alone: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The head of each file. A task that has one file ``alone`` leaves the rest of it unread."""
-    path, missing = None, 0
-    for batch in islice(batches, _HEAD_LINES if alone else None):
-        start = 0
-        for own, count in map(dict.values, batch["path"].value_counts().to_pylist()):
-            missing = missing if own == path else _HEAD_LINES
-            yield batch.slice(start, min(missing, count))
-            path, missing, start = own, max(missing - count, 0), start + count
+def _first_lines(lines: DataFrame, *, alone: bool) -> DataFrame:
+    """The head of each part. A task that has a part ``alone`` leaves the rest of it unread."""
+
+    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, missing = None, 0
+        for batch in islice(batches, _HEAD_LINES if alone else None):
+            start = 0
+            for own, count in map(dict.values, batch["path"].value_counts().to_pylist()):
+                missing = missing if own == path else _HEAD_LINES
+                yield batch.slice(start, min(missing, count))
+                path, missing, start = own, max(missing - count, 0), start + count
+
+    lines = lines.where("start = 0").select("path", "line_text")
+    lines = lines.withColumn("place", F.monotonically_increasing_id())
+    return lines.mapInArrow(heads, lines.schema)
 
 
 def _parts(spark: SparkSession, folders: Mapping[int, str], paths: list[str]) -> DataFrame:
