@@ -19,8 +19,8 @@ from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shards import Batches, map_shards, shard_count
 from pricepanel.llm.shipping import ship_library
 
-SHARD_RECORDS = 1_000_000
-PACK_RECORDS = 500_000
+SHARD_RECORDS = 400_000
+PACK_RECORDS = 200_000
 
 
 def with_repeated_key(

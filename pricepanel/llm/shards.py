@@ -96,6 +96,8 @@ def map_shards(
     def each_shard(batches: Batches) -> Batches:
         for _, shard in runs(batches, *keys):
             yield from function(shard)
+        # The worker lives on, and Arrow would keep for it all that the largest shard took.
+        pa.default_memory_pool().release_unused()
 
     dealt = rows.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int"))
     return dealt.sortWithinPartitions(*keys, *order).mapInArrow(each_shard, schema)
