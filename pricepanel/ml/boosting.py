@@ -13,6 +13,7 @@ Nothing is sampled and there is no random step, so a fit needs no seed.
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -28,7 +29,7 @@ from pricepanel.ml.splitting import best_splits
 from pricepanel.ml.training_set import Round, TrainingSet, bin_edges, vocabularies
 from pricepanel.ml.trees import MAX_LEAVES, Binning, Tree
 from pricepanel.operators.ranking import exact_quantiles
-from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.session import in_background, side_by_side
 from pricepanel.runtime.workspace import is_plain_scan, materialize
 from pricepanel.sources.stored import StoredTable
 
@@ -110,13 +111,16 @@ def boost(
         progress, resumed_after = _start(rows, categories, numbers, losses, settings), None
 
     if run["n_rows"]:
-        with TrainingSet(rows, run["n_rows"], progress.binning, losses) as training_set:
+        with (
+            TrainingSet(rows, run["n_rows"], progress.binning, losses) as training_set,
+            in_background(spark) as meanwhile,
+        ):
             booster = _Booster(training_set, run["n_rows"], list(losses.values()), settings)
             while progress.round_no < last_round:
                 booster.advance(progress, min(progress.round_no + ROUNDS_PER_SAVE, last_round))
                 log.info("boosting round %d: losses %s", progress.round_no, progress.losses[-1])
                 if saved:
-                    progress.save(spark, saved, run)
+                    meanwhile(partial(progress.set_aside().save, spark, saved, run))
             booster.measure(progress)
 
     ensembles = Ensembles(categories, numbers, progress.by_model(progress.finished))

@@ -1,8 +1,9 @@
 """A Spark session suited to the jobs, and small helpers for working with one."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -75,6 +76,25 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
         return tuple(action.result() for action in running)
 
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Give a function that starts an action and returns while it runs.
+
+    It first waits for the action before, and raises its error; so does leaving the block.
+    """
+    running = []
+    with ThreadPoolExecutor(1) as pool:
+
+        def start(action: Callable[[], Any]) -> None:
+            if running:
+                running.pop().result()
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+
+        yield start
+        if running:
+            running.pop().result()
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

@@ -14,12 +14,14 @@ from pytest import approx
 
 from pricepanel.ml import training_set
 from pricepanel.ml.baseline import RangeModel, RangeRegressor
+from pricepanel.ml.blocks import Bundling
 from pricepanel.ml.boosting import Objective, Settings, boost
 from pricepanel.ml.losses import PinballLoss, SquaredLoss
 from pricepanel.ml.nodes import nodes_from_trees
+from pricepanel.ml.progress import Progress
 from pricepanel.ml.quantile import QuantileRegressor
 from pricepanel.ml.training_set import TrainingSet, bin_edges
-from pricepanel.ml.trees import MAX_LEAVES
+from pricepanel.ml.trees import MAX_LEAVES, Binning, Forest, Tree
 from pricepanel.operators import joins
 from pricepanel.plans.features import next_period_features, training_features
 from pricepanel.plans.inputs import quotations
@@ -208,6 +210,29 @@ def test_deep_overlapping_trees_are_continued_too(rows, tmp_path):
     assert {tree.n_leaves for tree in continued.ensembles.models["mean"].values()} == {1, 31}
 
 
+def test_a_failure_to_save_progress_ends_the_fit(rows, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(Progress, "save", fail)
+    with pytest.raises(OSError, match="the disk is full"):
+        fit(rows, progress_dir=str(tmp_path), stop_after=1)
+
+
+def test_bundled_features_give_the_same_leaves_and_sums():
+    draw, sizes = np.random.default_rng(3), {"a": 200, "b": 2, "c": 9, "d": 0, "e": 3, "f": 7}
+    binning = Binning({}, {name: list(range(size)) for name, size in sizes.items()})
+    plain = np.stack([draw.integers(span.start, span.stop, 999) for span in binning.spans.values()])
+    tree, bundling = Tree(binning), Bundling(binning)
+    for name in [*sizes] * 3:
+        tree.split(int(draw.integers(tree.n_leaves)), name, draw.random(sizes[name] + 2) < 0.5)
+    tree.values = list(range(tree.n_leaves))
+    forest, bins = Forest.of([tree]), bundling.bins(plain)
+    assert len(bins) == 3 and (bundling.forest(forest).predict(bins) == forest.predict(plain)).all()
+    counts = np.bincount(bins.ravel(), minlength=len(bundling.forest(forest).masks))
+    assert bundling.plain_sums(counts[None]).tolist() == [np.bincount(plain.ravel()).tolist()]
+
+
 def test_progress_on_other_rows_or_settings_is_not_continued(rows, tmp_path):
     options = dict(progress_dir=str(tmp_path), stop_after=1)
     fit(rows, **options)
