@@ -146,6 +146,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.col("secrets.score").alias("scores"),
     )
 
 

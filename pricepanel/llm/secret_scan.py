@@ -5,7 +5,7 @@ and its thresholds chosen, on *all* the findings that were held out. Tasks count
 so only a histogram is collected. A scan reads each text once and shuffles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -110,9 +110,10 @@ class SecretScanner:
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``secrets``: a ``kind``, code points ``start`` to ``stop``, and a ``score`` for each.
 
-        Every match of a rule is there, with score 1; for an assignment it is the value. The
-        network adds candidates of the kind ``model`` that these do not cover. They come by start,
-        and in a tie in the order of the rules, with the network last.
+        Every match of a rule is there; for an assignment it is the value. The network adds
+        candidates of the kind ``model`` that these do not cover, and gives all of them their
+        calibrated score. They come by start, and in a tie in the order of the rules, with the
+        network last.
 
         A null or empty text has none, and a very long one is scanned whole. Rows are scanned one
         by one, whatever their ids. A column named ``secrets`` is replaced, and an empty table
@@ -142,27 +143,26 @@ class SecretScanner:
 
         return find_secrets(text_bytes())
 
-    def _each_text(self, texts: pa.Array):
+    def _each_text(self, texts: pa.Array) -> Iterator[tuple[bytes, list[tuple]]]:
         for block in portions((text.as_py() for text in texts), _BYTES_AT_ONCE):
             yield from zip(block, self._find(block))
 
     def _find(self, texts: Sequence[bytes]) -> list[list[tuple]]:
         """For each text, the kind, byte range and score of its secrets, in order."""
-        found = [[(*match, 1.0) for match in rule_matches(text)] for text in texts]
         offsets = offsets_of([len(text) for text in texts])
-        ruled = np.zeros(offsets[-1], bool)
-        for offset, matches in zip(offsets, found):
-            for _, start, stop, _ in matches:
-                ruled[offset + start : offset + stop] = True
-
-        spans = candidates(texts)
-        ratings = self.network.log_odds([snippet(texts[row], *span) for row, *span in spans])
-        is_long = np.array([stop - start >= LONG_VALUE for _, start, stop in spans], np.intp)
-        scores = logistic(np.polyval(self.calibration, ratings)).round(4)
-        for number in np.flatnonzero(ratings >= self.thresholds[is_long]):
-            row, start, stop = spans[number]
-            if not ruled[offsets[row] + start : offsets[row] + stop].all():
-                found[row].append((NETWORK_KIND, start, stop, scores[number]))
+        ruled = np.split(np.zeros(offsets[-1], bool), offsets[1:-1])
+        spans = [(row, *match) for row, text in enumerate(texts) for match in rule_matches(text)]
+        for row, _, start, stop in spans:
+            ruled[row][start:stop] = True
+        spans += [(row, NETWORK_KIND, start, stop) for row, start, stop in candidates(texts)]
+        ratings = self.network.log_odds([snippet(texts[row], *span) for row, _, *span in spans])
+        scores = logistic(np.polyval(self.calibration, ratings)).round(4).tolist()
+
+        found = [[] for _ in texts]
+        for (row, kind, start, stop), rating, score in zip(spans, ratings, scores):
+            is_likely = rating >= self.thresholds[int(stop - start >= LONG_VALUE)]
+            if kind != NETWORK_KIND or (is_likely and not ruled[row][start:stop].all()):
+                found[row].append((kind, start, stop, score))
         return [sorted(own, key=lambda secret: secret[1]) for own in found]
 
 

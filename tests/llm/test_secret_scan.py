@@ -175,4 +175,5 @@ def test_the_query_on_sample_documents(spark, small_dir):
         counts = [sum(match[0] == kind for match in matches) for kind, *_ in PLAIN_RULES]
         assert row[:5] == (doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
         assert ",".join(span for span in row.spans.split(",") if "model" not in span) == listed
+        assert len(row.scores) >= len(matches) and all(0.5 < score <= 1 for score in row.scores)
     assert sum("model" in row.spans for row in rows) <= len(rows) / 100
