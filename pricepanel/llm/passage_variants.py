@@ -62,13 +62,14 @@ def variant_passages(stretches: DataFrame, passages: Passages) -> DataFrame:
     census = settle(_census(distinct, passages))
     known = census.where("length(known) > 0").select("id", "known")
     asking = distinct.where("asks").join(known, "id").withColumn("cuts", F.lit(None).cast("binary"))
+    members = settle(census.selectExpr("id AS partner", "owner AS source", "inline(companies)"))
     reach = _FIRST_REACH
     while True:
         ask = partial(_ask, passages, reach)
         asking = settle(map_rows(asking.select(*_STRETCH, "known", "cuts"), ask, _ASKING))
         if asking.isEmpty():
             return found
-        meetings = _meetings(asking, census, distinct, reach)
+        meetings = _meetings(asking, members, distinct, reach)
         news = settle(map_rows(meetings, partial(_meet, passages), f"id long, {FOUND}"))
         cuts = news.groupBy("id").agg(F.expr("collect_set(array(start, stop)) AS cuts"))
         asking = asking.where("length(known) > 0").join(cuts, "id", "left")
@@ -119,11 +120,11 @@ def _report(shared: Shared) -> Batches:
     )
 
 
-def _meetings(asking: DataFrame, census: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
+def _meetings(asking: DataFrame, members: DataFrame, stretches: DataFrame, reach: int) -> DataFrame:
     """Each stretch with the earlier ones whose turn has come, in portions of bounded size."""
-    members = census.selectExpr("id AS partner", "owner AS source", "inline(companies)")
     probes = asking.select("id", "owner", F.explode("probes").alias("company"))
-    wave = salted_join(probes, members.where(f"turn < {reach}"), ["company"], spread_by=["id"])
+    called = members.where(f"turn < {reach}").join(probes.select("company"), "company", "semi")
+    wave = salted_join(probes, called, ["company"], spread_by=["id"])
     portion = f"pmod(partner, {max(reach // _PARTNERS_AT_ONCE, 1)}) AS portion"
     pairs = settle(wave.where("source < owner").selectExpr("id", "partner", portion).distinct())
     sources = stretches.selectExpr("id AS partner", "struct(owner, digest, words) AS source")
@@ -151,9 +152,16 @@ def _ask(passages: Passages, reach: int, row: tuple) -> Iterator[tuple]:
     shared = facts["token"] == tokens
     if reach > _FIRST_REACH and not passages.exact:
         shared &= stretch.whole
-    if (shared & stretch.whole).any() and (hopeful := stretch.hopeful(shared)).any():
+    if not (shared & stretch.whole).any() or not (hopeful := stretch.hopeful(shared)).any():
+        return
+    # Nothing outside the hopeful part matters, and without it the bound is tighter.
+    first, last = hopeful.nonzero()[0][[0, -1]] + (0, 1)
+    stop, facts = last + passages.shingle_words - 1, facts[first:last]
+    stretch = Stretch(passages, stretch.words[first:stop], stretch.whole[first:last].tobytes())
+    if (hopeful := stretch.hopeful(hopeful[first:last])).any():
         probes, left = _probes(stretch, facts, hopeful, reach)
-        yield *place, offsets, words, stretch.whole.tobytes(), facts[left].tobytes(), probes
+        own = np.frombuffer(offsets, np.int32)[first : stop + 1], stretch.words, stretch.whole
+        yield *place, *(array.tobytes() for array in (*own, facts[left])), probes
 
 
 def _probes(stretch: Stretch, facts: np.ndarray, hopeful: np.ndarray, reach: int) -> tuple:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pricepanel.llm.arrays import run_bounds
 from pricepanel.llm.shipping import ship_library
-from pricepanel.operators.joins import lookup, shuffle_width
+from pricepanel.operators.joins import MAX_SALTS, lookup, shuffle_width
 from pricepanel.runtime.workspace import materialize, temporary_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -50,20 +50,16 @@ def salted_join(
 ) -> DataFrame:
     """Left-join stored ``facts`` to a ``table``, with as many salts for each key as it needs.
 
-    A key is hot if it would half fill a partition. So the hot keys, which are broadcast, number
-    at most twice the partitions, and the copies made of their rows at most twice that.
+    A key is hot if it would half fill a partition. So at most ``MAX_SALTS`` hot keys are
+    collected, and at most twice as many copies are made of their rows.
     """
-    portion = max(facts.count() // (2 * shuffle_width(facts)) + 1, _MIN_HOT_ROWS)
-    counts = facts.groupBy(F.xxhash64(*keys).alias("_key")).count().where(f"count > {portion}")
-    hot = F.broadcast(counts.selectExpr("_key", f"ceil(count / {portion}) AS _salts"))
-
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
-        keyed = rows.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return keyed.select(*rows.columns, salt.alias("_salt"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    portion = max(facts.count() // min(2 * shuffle_width(facts), MAX_SALTS) + 1, _MIN_HOT_ROWS)
+    digest = f"xxhash64({', '.join(keys)})"
+    hot = facts.groupBy(F.expr(digest)).count().where(F.col("count") > portion).collect()
+    needs = ", ".join(f"{key}L, {math.ceil(count / portion)}" for key, count in hot or [(0, 1)])
+    salts = F.expr(f"coalesce(map({needs})[{digest}], 1)")
+    spread = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(spread, copied, [*keys, "_salt"]).drop("_salt")
 
 

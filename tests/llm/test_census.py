@@ -1,16 +1,17 @@
-"""The census of keys, and the filter that lets documents bypass a join, against brute force."""
+"""The census of keys, and the helpers that keep joins light, against brute force."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel.llm import census, documents
 from pricepanel.llm.census import take_census
 from pricepanel.llm.documents import split_off
-from pricepanel.llm.shards import rows_in
+from pricepanel.llm.shards import rows_in, salted_join
 from pricepanel.runtime.session import small_frame
 
 
@@ -49,3 +50,13 @@ def test_no_wanted_row_is_split_off_however_small_the_filter(spark, monkeypatch,
     possible, others = ([row.id for row in part.collect()] for part in parts)
     assert sorted(possible + others) == list(range(10_000))
     assert set(range(0, 10_000, 50)) <= set(possible) and len(possible) <= most
+
+
+def test_a_salted_join_spreads_a_hot_key_and_the_nulls(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(6000).selectExpr("id", "array(id, 1L, NULL)[id % 3] AS key")
+    table = spark.range(6000).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(facts, table, ["key"], spread_by=["id"])
+    rows = sorted(joined.select("id", "value", F.spark_partition_id()).collect())
+    assert [row[:2] for row in rows] == [(n, (-n, -1, None)[n % 3]) for n in range(6000)]
+    assert max(Counter(row[2] for row in rows).values()) < 2000
