@@ -2,7 +2,8 @@
 
 Overwriting in place loses the old data when a job stops midway, shows readers half a table,
 and cannot be fed from the table it replaces. Here readers follow the newest complete version.
-Each output must have one writer at a time.
+An earlier version is brought back by a new one that only points at it. Each output must have one
+writer at a time.
 """
 
 import re
@@ -22,9 +23,18 @@ from pricepanel.runtime.session import small_frame
 
 _MARKER = "_COMPLETE.json"
 _PREPARED = "_PREPARED.json"
+_RESTORES = "_restores"
 _VERSION_NAME = re.compile(r"version=(\d+)")
 
 
+class Overtaken(RuntimeError):
+    """Someone else has changed an output in the meantime, so this change was not made."""
+
+
+class NothingToUndo(ValueError):
+    """The live version of an output did not come from a commit, or there is none."""
+
+
 class Version(NamedTuple):
     """One version's folder, and the notes kept in its marker."""
 
@@ -32,6 +42,11 @@ class Version(NamedTuple):
     path: str
     notes: dict[str, Any]
 
+    @property
+    def number(self) -> int:
+        """The version's place among those begun, from 1."""
+        return int(_VERSION_NAME.fullmatch(self.name)[1])
+
     def needs(self) -> set[str]:
         """The names of this version and of those whose folders it points at."""
         return {self.name, *(folder.partition("/")[0] for folder in self.notes.get("folders", []))}
@@ -43,23 +58,63 @@ class Commit:
     Outputs that are given this commit only mark their versions as *prepared*, and name its
     manifest in ``folder``. Readers count a prepared version once that manifest exists, so writing
     it switches them all. Until then only readers that are given the commit see the new versions.
+
+    A commit may stay open for hours. If someone else changed one of its outputs meanwhile, it
+    ends with :class:`Overtaken` and switches none.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.manifest = f"{folder}/commits/{uuid.uuid4().hex}.json"
-        self.prepared: list[Version] = []
-        self._folder, self._files = str(folder), Files(spark, str(folder))
+        self._spark, self._folder, self._files = spark, str(folder), Files(spark, str(folder))
+        self._live_before: dict[str, int | None] = {}
+        self._prepared: list[tuple[str, Version]] = []
+
+    def watch(self, root: str) -> None:
+        """Note which version of an output is live when this commit first meets it."""
+        if root not in self._live_before:
+            self._live_before[root] = Versions(self._spark, root).live_number()
+
+    def include(self, root: str, version: Version) -> None:
+        """Make a prepared version of a watched output part of this commit."""
+        self._prepared.append((root, version))
 
     def __enter__(self) -> "Commit":
         return self
 
     def __exit__(self, failure, *details) -> None:
-        if failure is None and self.prepared:
-            paths = [relpath(version.path, self._folder) for version in self.prepared]
-            self._files.write_json(self.manifest, paths)
-            # With a marker of its own, an output can be copied elsewhere without the manifest.
-            for version in self.prepared:
-                self._files.write_json(f"{version.path}/{_MARKER}", version.notes)
+        if failure is not None or not self._prepared:
+            return
+        switches = {}
+        for root, version in dict(self._prepared).items():
+            public, before = Versions(self._spark, root), self._live_before[root]
+            if public.live_number() != before or next(public.history(), 0) > version.number:
+                raise Overtaken(f"{root} has changed since this commit began; run it again")
+            switches[relpath(root, self._folder)] = {"before": before, "after": version.number}
+        self._files.write_json(self.manifest, switches)
+        # With a marker of its own, an output can be copied elsewhere without the manifest.
+        for _, version in self._prepared:
+            self._files.write_json(f"{version.path}/{_MARKER}", version.notes)
+
+
+def undo_commit(spark: SparkSession, folder: str, root: str) -> list[tuple[str, int, int | None]]:
+    """Take back the commit in ``folder`` that made the live version of the output ``root``.
+
+    All its outputs return together to the versions they had before, or to having none. Nothing is
+    copied or deleted, and a further call takes back the commit before. It is refused if one of the
+    outputs has changed since. Returns each output with its withdrawn and its restored version.
+    """
+    manifest = Versions(spark, root).live_commit()
+    if manifest is None:
+        raise NothingToUndo(f"no commit made the live version of {root}")
+    switches = Files(spark, str(folder)).read_json(f"{folder}/commits/{manifest}")
+    with Commit(spark, folder) as commit:
+        outputs = {name: Versions(spark, f"{folder}/{name}", commit=commit) for name in switches}
+        for name, versions in outputs.items():
+            if versions.live_number() != switches[name]["after"]:
+                raise Overtaken(f"{versions.root} has changed since; nothing was taken back")
+        for name, versions in outputs.items():
+            versions.restore(switches[name]["before"])
+    return [(name, switch["after"], switch["before"]) for name, switch in switches.items()]
 
 
 class Versions:
@@ -81,18 +136,41 @@ class Versions:
         self._commit = commit
         self._written: list[Version] = []
         self._needed: deque[set[str]] = deque(maxlen=keep_versions)
+        if commit:
+            commit.watch(self.root)
 
     def newest(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        for version in reversed(self.begun()):
-            if self.files.exists(marker := f"{version.path}/{_MARKER}"):
-                return version._replace(notes=self.files.read_json(marker))
-            if self.files.exists(marker := f"{version.path}/{_PREPARED}"):
-                manifest, notes = self.files.read_json(marker)
-                is_own = self._commit and basename(manifest) == basename(self._commit.manifest)
-                if is_own or self.files.exists(f"{version.path}/{manifest}"):
-                    return version._replace(notes=notes)
-        return None
+        """The live version, if there is one: the newest complete one, or that which it restores."""
+        return self._resolved(next(self._completed(), None))
+
+    def live_number(self) -> int | None:
+        """The number of the live version, if there is one."""
+        version = self.newest()
+        return version and version.number
+
+    def live_commit(self) -> str | None:
+        """The name of the manifest of the commit that made the live version, if one did."""
+        version = self.newest()
+        if version is None or not self.files.exists(marker := f"{version.path}/{_PREPARED}"):
+            return None
+        return basename(self.files.read_json(marker)[0])
+
+    def history(self) -> Iterator[int]:
+        """The numbers of the complete versions, newest first."""
+        return (version.number for version in self._completed())
+
+    def as_of(self, number: int) -> Version | None:
+        """What was live once the version of this number was complete, which it must be."""
+        version = self._with_notes(self._version(number))
+        if version is None:
+            raise FileNotFoundError(f"{self.root} has no complete version {number}")
+        return self._resolved(version)
+
+    def restore(self, number: int | None) -> None:
+        """Make an earlier version live again, or with ``None`` leave the output without one."""
+        earlier = None if number is None else self.as_of(number)
+        with self.adding() as version:
+            version.notes[_RESTORES] = earlier and earlier.number
 
     def begun(self) -> list[Version]:
         """All versions in order, complete or not, without their notes."""
@@ -135,7 +213,7 @@ class Versions:
         if self._commit:
             manifest = relpath(self._commit.manifest, version.path)
             self.files.write_json(f"{version.path}/{_PREPARED}", [manifest, version.notes])
-            self._commit.prepared.append(version)
+            self._commit.include(self.root, version)
             return
         self.files.write_json(f"{version.path}/{_MARKER}", version.notes)
         if self._needed.maxlen:
@@ -146,6 +224,26 @@ class Versions:
                 self.files.remove(unused.path)
                 self._written.remove(unused)
 
+    def _completed(self) -> Iterator[Version]:
+        return filter(None, map(self._with_notes, reversed(self.begun())))
+
+    def _with_notes(self, version: Version) -> Version | None:
+        """The version with its notes, unless it is incomplete."""
+        if self.files.exists(marker := f"{version.path}/{_MARKER}"):
+            return version._replace(notes=self.files.read_json(marker))
+        if self.files.exists(marker := f"{version.path}/{_PREPARED}"):
+            manifest, notes = self.files.read_json(marker)
+            is_own = self._commit and basename(manifest) == basename(self._commit.manifest)
+            if is_own or self.files.exists(f"{version.path}/{manifest}"):
+                return version._replace(notes=notes)
+        return None
+
+    def _resolved(self, version: Version | None) -> Version | None:
+        if version is None or _RESTORES not in version.notes:
+            return version
+        restored = version.notes[_RESTORES]
+        return None if restored is None else self.as_of(restored)
+
     def _version(self, number: int) -> Version:
         name = f"version={number}"
         return Version(name, f"{self.root}/{name}", {})
