@@ -4,6 +4,7 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.jobs.comparing import revised_quotations
 from pricepanel.jobs.importing import NothingToImport, import_deliveries, scan_releases
 from pricepanel.operators import deliveries, parsing
 from pricepanel.plans.inputs import archive, archived_names, delivery_folders, update_folders
@@ -82,15 +83,35 @@ def add_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     An update brings new or corrected semesters. It is refused whole if it would leave its
     territory with a gap, a semester twice or an unreadable banner.
     """
+    _, panel = _before_and_after_updates(spark, data_dir, out_dir)
+    if not panel.exists():
+        return small_frame(spark, [], f"delivery_id bigint, {SUMMARY}")
+    return _by_delivery_id(panel.summary("delivery"))
+
+
+def delivery_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every sale range that the territories' updates added, withdrew or repriced.
+
+    An update resends whole semesters without saying what is new in them, so the stored panel is
+    compared with its own state before the updates.
+    """
+    return _by_delivery_id(revised_quotations(*_before_and_after_updates(spark, data_dir, out_dir)))
+
+
+def _before_and_after_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None
+) -> tuple[Panel, Panel]:
     panel_dir = out_dir or new_folder(spark, "panel")
     with delivery_folders(spark, data_dir) as folders, suppress(NothingToImport):
         import_deliveries(spark, folders, panel_dir, names=archived_names(folders))
+    before = Panel(spark, panel_dir)
     with update_folders(spark, data_dir) as (folders, names), suppress(NothingToImport):
         import_deliveries(spark, folders, panel_dir, add=True, names=names)
-    if not (panel := Panel(spark, panel_dir)).exists():
-        return small_frame(spark, [], f"delivery_id bigint, {SUMMARY}")
-    summary = panel.summary("delivery")
-    return summary.selectExpr("bigint(delivery) AS delivery_id", *summary.columns[1:])
+    return before, Panel(spark, panel_dir)
+
+
+def _by_delivery_id(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("bigint(delivery) AS delivery_id", "* EXCEPT (delivery)")
 
 
 def _scanned(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

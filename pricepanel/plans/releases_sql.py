@@ -172,8 +172,9 @@ states AS (
         FROM states s JOIN offers o ON o.delivery_id = s.delivery_id AND o.step = s.step + 1))
 SELECT unnest([f.id FOR f IN arg_max(held, step)]) AS file_id FROM states GROUP BY delivery_id"""
 
-UPDATED_TERRITORIES = f"""
-WITH all_files AS (
+# Common table expressions that end in ``held_rows``, the rows of those files.
+_HELD_ROWS = f"""
+all_files AS (
     SELECT * REPLACE ('r' || file_id AS file_id) FROM release_files
     UNION ALL BY NAME SELECT * REPLACE ('u' || file_id AS file_id) FROM update_files),
 all_lines AS (
@@ -182,10 +183,34 @@ all_lines AS (
 held_rows AS MATERIALIZED (
     WITH release_files AS (FROM all_files), release_lines AS (FROM all_lines)
     SELECT s.*, delivery_id
-    FROM ({SCANNED_LINES}) s JOIN all_files USING (file_id) JOIN ({_HELD_FILES}) USING (file_id)),
+    FROM ({SCANNED_LINES}) s JOIN all_files USING (file_id) JOIN ({_HELD_FILES}) USING (file_id))"""
+
+UPDATED_TERRITORIES = f"""
+WITH {_HELD_ROWS},
 quotations AS (SELECT * FROM held_rows WHERE kind = 'quotes')
 SELECT delivery_id, period, count(*) FILTER (kind = 'quotes') AS n_quotes,
     count(*) FILTER (kind = 'zones') AS n_zones,
     count(*) FILTER (kind = 'quotes' AND {VALID}) AS n_valid,
     sum(sale_min) FILTER (kind = 'quotes') AS sum_sale_min, split
 FROM held_rows LEFT JOIN ({TEMPORAL_SPLIT}) USING (period) GROUP BY delivery_id, period, split"""
+
+REVISED_RANGES = f"""
+WITH {_HELD_ROWS},
+first_rows AS (
+    SELECT s.*, delivery_id FROM ({IMPORTED_LINES}) s JOIN release_files USING (file_id)),
+sides AS (
+    SELECT 'old' AS side, * EXCLUDE (file_id) FROM first_rows
+    UNION ALL BY NAME SELECT 'new' AS side, * EXCLUDE (file_id) FROM held_rows),
+ranges AS MATERIALIZED (
+    SELECT side, delivery_id, period, zone_id, coalesce(type_code, 'NA') AS type_code,
+        coalesce(cond, 'NA') AS cond, arg_max(sale_min, row_no) AS low,
+        arg_max(sale_max, row_no) AS high
+    FROM sides WHERE kind = 'quotes' AND zone_id IS NOT NULL AND {VALID} GROUP BY ALL)
+SELECT delivery_id, period, zone_id, type_code, cond,
+    CASE WHEN o.side IS NULL THEN 'added' WHEN n.side IS NULL THEN 'withdrawn'
+        ELSE 'repriced' END AS change,
+    o.low AS old_min, o.high AS old_max, n.low AS new_min, n.high AS new_max,
+    (n.low + n.high) / (o.low + o.high) - 1 AS relative_change
+FROM (FROM ranges WHERE side = 'old') o
+FULL JOIN (FROM ranges WHERE side = 'new') n USING (delivery_id, period, zone_id, type_code, cond)
+WHERE o.low IS DISTINCT FROM n.low OR o.high IS DISTINCT FROM n.high"""

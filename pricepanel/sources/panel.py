@@ -2,6 +2,7 @@
 
 A change writes new folders beside the old ones, and then one *manifest* that names the folders of
 every table. Readers follow the newest manifest, so they see all of a change or none of it.
+Earlier manifests stay, so an earlier state can be read, compared with a later one, or restored.
 """
 
 from collections.abc import Callable, Collection
@@ -15,19 +16,22 @@ from pyspark.sql import functions as F
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.operators.calendar import Calendar, period_counts, temporal_split
 from pricepanel.operators.joins import broadcast_if_small
-from pricepanel.runtime.session import side_by_side
-from pricepanel.sources.stored import Commit, StoredTable, Versions, read_folders
+from pricepanel.runtime.session import side_by_side, small_frame
+from pricepanel.sources.stored import Commit, Overtaken, StoredTable, Versions, read_folders
 
 SUMMARY = """
     period int, n_quotes bigint, n_zones bigint, n_valid bigint, sum_sale_min double,
     split string"""
+HISTORY = """
+    version int, restores int, n_periods int, first_period int, last_period int,
+    rewritten_periods array<int>"""
 
 # Each table, and the column that partitions it.
 _TABLES = {"quotations": "period", "zone_snapshots": "period", "splits": None, "files": None}
 _CLAIM = ["delivery", "period"]
 
 
-class PanelChanged(RuntimeError):
+class PanelChanged(Overtaken):
     """Someone else changed the panel since it was opened, so this change was not made."""
 
 
@@ -56,6 +60,14 @@ class PanelTable:
         names = {f"period={period}" for period in periods}
         return replace(self, folders=[own for own in self.folders if basename(own) in names])
 
+    def periods(self) -> list[int]:
+        """The periods that have rows, known from the manifest alone."""
+        return _periods_of(self.folders)
+
+    def periods_unlike(self, other: "PanelTable") -> list[int]:
+        """The periods that another state of this table keeps in other files. No others differ."""
+        return _periods_of(set(self.folders) ^ set(other.folders))
+
     def rewritten(self, rows: DataFrame, periods: Collection[int] | None = None) -> "PanelTable":
         """The table with ``rows`` in the place of those of some ``periods``, or of all."""
         versions = Versions(self.spark, self.root)
@@ -65,12 +77,17 @@ class PanelTable:
         return replace(self, schema=rows.schema.jsonValue(), folders=kept + written)
 
 
+def _periods_of(folders: Collection[str]) -> list[int]:
+    return sorted({int(basename(folder).removeprefix("period=")) for folder in folders})
+
+
 class Panel:
     """The tables under one folder, as they were when it was opened or last changed through it.
 
     Partitioning by period lets forecasting skip old history. ``files`` lists the release files
     whose rows are stored, and ``deliveries`` reports on the last import, also a refused one.
-    With a ``commit``, changes go live only together with that commit's other outputs.
+    With a ``commit``, changes go live only together with that commit's other outputs. With a
+    ``version`` from :meth:`history`, the panel shows that state instead of the live one.
     """
 
     quotations: PanelTable
@@ -78,14 +95,17 @@ class Panel:
     splits: PanelTable
     files: PanelTable
 
-    def __init__(self, spark: SparkSession, folder: str, commit: Commit | None = None):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        commit: Commit | None = None,
+        version: int | None = None,
+    ):
+        self.spark, self._folder = spark, folder
         self.deliveries = StoredTable(spark, f"{folder}/deliveries")
         self._manifests = Versions(spark, f"{folder}/manifest", commit=commit)
-        self._manifest = self._manifests.newest()
-        for name, partition_by in _TABLES.items():
-            listed = self._manifest.notes[name] if self._manifest else {}
-            setattr(self, name, PanelTable(spark, f"{folder}/{name}", partition_by, **listed))
+        self._open(version)
 
     def exists(self) -> bool:
         """Whether quotations have been stored."""
@@ -171,8 +191,51 @@ class Panel:
             "period", "n_rows", "sum_sale_min", "split_before", "split AS split_after"
         )
 
+    def versions(self) -> list[int]:
+        """The numbers of all states that were ever live, oldest first."""
+        return sorted(self._manifests.history())
+
+    def as_of(self, version: int) -> "Panel":
+        """The panel as it was once that version had gone live."""
+        return Panel(self.spark, self._folder, version=version)
+
+    def history(self) -> DataFrame:
+        """Each state with its quoted periods, those in which either table was rewritten or
+        dropped since the state before, and the version that it ``restores``, if any."""
+        rows, folders = [], set()
+        for version in self.versions():
+            state, earlier = self.as_of(version), folders
+            folders = {
+                f"{name}/{folder}"
+                for name in ("quotations", "zone_snapshots")
+                for folder in getattr(state, name).folders
+            }
+            origin, periods = state._manifest and state._manifest.number, state.quotations.periods()
+            span = len(periods), min(periods, default=None), max(periods, default=None)
+            restores = None if origin == version else origin
+            rows.append((version, restores, *span, _periods_of(folders ^ earlier)))
+        return small_frame(self.spark, rows, HISTORY)
+
+    def restore(self, version: int) -> None:
+        """Make an earlier state live again, all its tables at once and without copying a row.
+
+        It is refused if some of that state's folders have been cleaned up.
+        """
+        earlier = self.as_of(version)
+        for table in (getattr(earlier, name) for name in _TABLES):
+            for path in (f"{table.root}/{folder}" for folder in table.folders):
+                if not self._manifests.files.exists(path):
+                    raise FileNotFoundError(f"version {version} cannot be restored without {path}")
+        self._require_unchanged()
+        self._manifests.restore(version)
+        self._open(version)
+
     def superseded(self) -> list[str]:
-        """The paths of the tables' versions that the manifest takes nothing from."""
+        """The paths of the tables' versions that the live manifest takes nothing from.
+
+        Removing them gives up the earlier states.
+        """
+        self._require_unchanged()
         unused = []
         for table in (getattr(self, name) for name in _TABLES):
             used = {folder.partition("/")[0] for folder in table.folders}
@@ -180,6 +243,18 @@ class Panel:
             unused += [version.path for version in versions if version.name not in used]
         return unused
 
+    def _open(self, version: int | None) -> None:
+        manifests = self._manifests
+        self._manifest = manifests.newest() if version is None else manifests.as_of(version)
+        for name, partition_by in _TABLES.items():
+            listed = self._manifest.notes[name] if self._manifest else {}
+            table = PanelTable(self.spark, f"{self._folder}/{name}", partition_by, **listed)
+            setattr(self, name, table)
+
+    def _require_unchanged(self) -> None:
+        if self._manifests.newest() != self._manifest:
+            raise PanelChanged(f"{self._manifests.root} has changed; open the panel again")
+
     def _labels(self) -> DataFrame:
         """The label table, which has one row per period."""
         return F.broadcast(self.splits.read().select("period", "split"))
@@ -205,8 +280,7 @@ class Panel:
         tables = {name: getattr(self, name) for name in _TABLES}
         for written in side_by_side(self.spark, *writers):
             tables.update(written)
-        if self._manifests.newest() != self._manifest:
-            raise PanelChanged(f"{self._manifests.root} has changed; open the panel again")
+        self._require_unchanged()
         with self._manifests.adding() as manifest:
             for name, table in tables.items():
                 manifest.notes[name] = {"schema": table.schema, "folders": list(table.folders)}

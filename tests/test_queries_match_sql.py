@@ -36,6 +36,7 @@ SQL = {
     releases.release_parse_audit: releases_sql.PARSE_AUDIT,
     releases.import_releases: releases_sql.IMPORT_SUMMARY,
     releases.add_delivery: releases_sql.UPDATED_TERRITORIES,
+    releases.delivery_revisions: releases_sql.REVISED_RANGES,
     quotations.temporal_split: quotations_sql.TEMPORAL_SPLIT,
     quotations.forecast_calendar: quotations_sql.FORECAST_CALENDAR,
     quotations.valid_quotes: quotations_sql.VALID_QUOTES,
