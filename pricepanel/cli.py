@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepanel.jobs import training
+from pricepanel.jobs.acceptance import Limits, Rejected
 from pricepanel.jobs.cataloguing import publish_catalog
+from pricepanel.jobs.comparing import revised_quotations, revised_zones
 from pricepanel.jobs.importing import NothingToImport, import_deliveries
 from pricepanel.jobs.publishing import draft_forecast, publish_forecast
-from pricepanel.jobs.refresh import refresh
+from pricepanel.jobs.refresh import refresh, roll_back
 from pricepanel.ml import baseline, quantile
 from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import QuantileModel
@@ -25,6 +27,7 @@ from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import APP_SELECTIONS, VALUATION_REQUESTS
 from pricepanel.sources.edition import empty_edition, live_or_empty, load_edition
 from pricepanel.sources.panel import Panel
+from pricepanel.sources.stored import NothingToUndo, Overtaken
 
 _OPTIONS = {
     "deliveries": dict(nargs="+", help="folders of release files; later ones win over earlier"),
@@ -43,6 +46,30 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return import_deliveries(spark, folders, args.panel, args.add, names).summary()
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the panel's states, and the periods that each one rewrote."""
+    return Panel(spark, args.panel).history()
+
+
+def _revisions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write what has changed in the panel since an earlier state into a new Parquet folder."""
+    panel = Panel(spark, args.panel)
+    earlier = panel.versions()[:-1]
+    if args.since is None and not earlier:
+        raise SystemExit("the panel has no earlier state")
+    compare = revised_zones if args.zones else revised_quotations
+    since = earlier[-1] if args.since is None else args.since
+    compare(panel.as_of(since), panel).write.parquet(args.out)
+    return spark.read.parquet(args.out).groupBy("delivery", "period", "change").count()
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make an earlier state of the panel live again."""
+    panel = Panel(spark, args.panel)
+    panel.restore(args.version)
+    return panel.history()
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit and save the quantile models, and measure them on val and test."""
     features = materialize(training_features(Panel(spark, args.panel).quotations.read()))
@@ -108,12 +135,20 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     model = QuantileModel.load(args.model) if args.model else None
     folders, names = _deliveries(args)
     settings = Settings(args.rounds)
-    edition = refresh(spark, folders, model, args.out, args.build_date, settings, names, args.add)
+    limits = Limits(args.max_vanished, args.max_moved, args.max_error_ratio)
+    edition = refresh(
+        spark, folders, model, args.out, args.build_date, settings, names, args.add, limits
+    )
     if edition is None:
         raise SystemExit("nothing was published: fewer than two periods were imported")
     return edition.manifest
 
 
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take back the last refresh: its panel, model and edition together."""
+    return roll_back(spark, args.out)
+
+
 def _deliveries(args: argparse.Namespace) -> tuple[dict[int, str], dict[int, str]]:
     if args.names and len(args.names) != len(args.deliveries):
         raise SystemExit("give one name for each delivery")
@@ -134,6 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     load = command("import", _import, "deliveries", "panel")
+    command("history", _history, "panel")
+    revisions = command("revisions", _revisions, "panel", "out")
+    revisions.add_argument("--since", type=int, help="a version; default: the one before the last")
+    revisions.add_argument("--zones", action="store_true", help="compare zones, not quotations")
+    restore = command("restore", _restore, "panel")
+    restore.add_argument("--version", type=int, required=True, help="as listed by history")
     train = command("train", _train, "panel", "model")
     train_baseline = command("train-baseline", _train_baseline, "panel", "model")
     forecast = command("forecast", _forecast, "panel", "model", "edition")
@@ -145,6 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     command("look-up", _look_up, "edition", "selections", "out")
     update = command("refresh", _refresh, "deliveries", "out")
     update.add_argument("--model", **_OPTIONS["model"])
+    update.add_argument("--max-vanished", type=float, help="share of live series that may vanish")
+    update.add_argument("--max-moved", type=float, help="share that may move by over 10%%")
+    update.add_argument("--max-error-ratio", type=float, help="of the new model to the live one")
+    command("roll-back", _roll_back, "out")
     for own, kind in (train, quantile), (update, quantile), (train_baseline, baseline):
         own.add_argument("--rounds", type=int, default=kind.SETTINGS.rounds, help="trees per model")
     for own in forecast, update:
@@ -163,7 +208,7 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     try:
         return args.job(spark, args)
-    except NothingToImport as reason:
+    except (FileNotFoundError, NothingToImport, NothingToUndo, Overtaken, Rejected) as reason:
         raise SystemExit(str(reason)) from reason
 
 

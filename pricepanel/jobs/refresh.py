@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricepanel.jobs.acceptance import NO_LIMITS, Limits
 from pricepanel.jobs.importing import import_deliveries
 from pricepanel.jobs.publishing import draft_forecast
 from pricepanel.jobs.training import quantile_backtest, train_quantile_model
@@ -13,10 +14,10 @@ from pricepanel.ml.boosting import Settings
 from pricepanel.ml.quantile import SETTINGS, QuantileModel
 from pricepanel.operators.calendar import TooFewPeriods
 from pricepanel.operators.features import training_features
-from pricepanel.runtime.session import side_by_side
+from pricepanel.runtime.session import side_by_side, small_frame
 from pricepanel.runtime.workspace import materialize, temporary_tables
-from pricepanel.sources.edition import Edition
-from pricepanel.sources.stored import Commit, StoredTable
+from pricepanel.sources.edition import Edition, live_or_empty
+from pricepanel.sources.stored import Commit, StoredTable, Versions, undo_commit
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ def refresh(
     settings: Settings = SETTINGS,
     names: Mapping[int, str] | None = None,
     add: bool = False,
+    limits: Limits = NO_LIMITS,
 ) -> Edition | None:
     """Import the deliveries and publish their forecast; without a ``model``, retrain first.
 
@@ -38,6 +40,9 @@ def refresh(
     anywhere leaves them as they were, and can simply be repeated. With fewer than two periods
     only the panel is stored. For ``names``, and for what happens if no delivery is sound, see
     :func:`import_deliveries`; with ``add``, the deliveries are updates to the stored panel.
+
+    A model or edition beyond the ``limits`` stops the run in the same way, and so does another
+    writer's change to one of the outputs. :func:`roll_back` takes back a run that went live.
     """
     with Commit(spark, folder) as commit:
         panel = import_deliveries(spark, deliveries, f"{folder}/panel", add, names, commit)
@@ -49,21 +54,37 @@ def refresh(
         except TooFewPeriods as reason:
             log.warning("nothing is published: %s", reason)
             return None
-        model = model or retrain(tables[0], folder, settings, commit)
+        model = model or retrain(tables[0], folder, settings, commit, limits)
         draft = draft_forecast(*tables, calendar, model, f"{folder}/edition", build_date)
+        live = live_or_empty(spark, f"{folder}/edition")
+        limits.accept_edition(live.estimates, draft.edition.estimates)
         return draft.publish(commit)
 
 
+def roll_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Return panel, model, metrics and edition together to where the last refresh found them.
+
+    Each call goes one refresh further back. It is refused if one of that refresh's outputs has
+    been changed on its own since. The result names each output's withdrawn and restored version.
+    """
+    switches = undo_commit(spark, folder, f"{folder}/panel/manifest")
+    return small_frame(spark, switches, "output string, withdrawn int, restored int")
+
+
 def retrain(
-    quotes: DataFrame, folder: str, settings: Settings = SETTINGS, commit: Commit | None = None
+    quotes: DataFrame, folder: str, settings: Settings, commit: Commit, limits: Limits = NO_LIMITS
 ) -> QuantileModel:
-    """Fit, save and measure new quantile models, and return the saved copy."""
-    metrics = StoredTable(quotes.sparkSession, f"{folder}/metrics", commit=commit)
+    """Fit and measure new quantile models, save them for the ``commit``, and return that copy."""
+    spark = quotes.sparkSession
+    metrics = StoredTable(spark, f"{folder}/metrics", commit=commit)
     with temporary_tables():
         features = materialize(training_features(quotes))
         train_quantile_model(features, f"{folder}/model", settings, commit)
         model = QuantileModel.read(commit).load(f"{folder}/model")
         metrics.replace(quantile_backtest(model, features))
+        if limits.max_error_ratio and Versions(spark, f"{folder}/model").newest():
+            live = QuantileModel.load(f"{folder}/model")
+            limits.accept_model(quantile_backtest(live, features), metrics.read())
     for split in metrics.read().collect():
         log.info("accuracy of the new models: %s", split.asDict())
     return model
