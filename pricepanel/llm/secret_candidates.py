@@ -2,7 +2,8 @@
 
 A *token* is a run of letters, digits and ``+/_-``, with other symbols allowed between two of these
 and ``=`` as padding at the end. It is a *candidate* if it has 8 characters and is no plain word,
-or if it has 16. A plain word has only letters, and no capital after a small one.
+or if it has 16. A plain word has only letters, and no capital after a small one. The password in
+an address of the form ``scheme://user:password@host`` is a candidate whatever it looks like.
 """
 
 import re
@@ -41,6 +42,8 @@ RULES = {
     "hex": Rule(re.compile(rb"([0-9a-f][0-9a-f]{23,})"), 24),
 }
 
+_LOGIN = re.compile(rb"://[\w.%+-]*:([!#-.0-?A-~]+)@")
+
 
 def _among(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode())).astype(np.uint8)
@@ -70,15 +73,20 @@ def candidates(texts: Sequence[bytes]) -> list[tuple[int, int, int]]:
     classes = np.frombuffer(data.translate(_CLASSES), np.uint8)
     inside = (classes & _CORE).view(bool)
     inside[1:-1] |= (classes[1:-1] == _INNER) & inside[:-2] & inside[2:]
+    passwords = [match.span(1) for match in _LOGIN.finditer(data)]
+    for start, stop in passwords:
+        inside[start:stop], inside[stop] = True, False
     starts, stops = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
-    long_enough = stops - starts >= MIN_LENGTH
-    starts, stops = starts[long_enough], stops[long_enough]
+    is_password = np.zeros(len(starts), bool)
+    is_password[starts.searchsorted([start for start, _ in passwords])] = True
+    long_enough = (stops - starts >= MIN_LENGTH) | is_password
+    starts, stops, is_password = starts[long_enough], stops[long_enough], is_password[long_enough]
 
     is_odd = inside & (classes < _SMALL)
     is_odd[1:] |= (classes[1:] == _CORE | _CAPITAL) & (classes[:-1] == _CORE | _SMALL)
     odd = is_odd.nonzero()[0]
     is_word = odd.searchsorted(stops) == odd.searchsorted(starts)
-    chosen = ~is_word | (stops - starts >= MIN_WORD_LENGTH)
+    chosen = is_password | ~is_word | (stops - starts >= MIN_WORD_LENGTH)
     starts, stops = starts[chosen], stops[chosen]
 
     padded = stops

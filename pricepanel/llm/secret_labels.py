@@ -20,12 +20,15 @@ from pricepanel.llm.secret_candidates import candidates, rule_matches, snippet
 from pricepanel.llm.shards import Batches, portions, settle
 from pricepanel.llm.shipping import ship_library
 
+Finding = tuple[str, str, str, int]
+
 _FINDINGS = pa.schema(
     {"doc_id": pa.int64()}
     | dict.fromkeys(["before", "value", "after"], pa.string())
     | {"label": pa.int32()}
 )
 _BYTES_AT_ONCE = 2**20
+_LOGIN_SHARE = 0.6
 
 _BASE62 = string.ascii_letters + string.digits
 # The alphabets of machine-made keys, and the prefixes that well-known services put before theirs.
@@ -37,6 +40,17 @@ _PREFIXES = ["ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "npm_", "hf_"
 # What stands around a value in settings and requests: telling words first, then neutral ones.
 _TELLING = [("Bearer ", "\n"), ('pwd = "', '"'), ("auth: ", "\n"), ("password is ", " ")]
 _NEUTRAL = [('name = "', '"'), ("id: ", "\n"), ('"value": "', '",'), ("(", ")"), ("=", "&")]
+# What stands around a password that a person chose, and around a user name that reads like one.
+_PASSWORD_CUES = [
+    ("password is ", " "), ("Password is ", "."), ('pwd = "', '"'), ("pwd=", ";"), ("Pwd=", ";"),
+    ("pass: ", "\n"), ("_PASS=", "\n"), ("passphrase: ", "\n"), ("--password ", " "),
+]
+_USER_CUES = [
+    ("name is ", " "), ("user: ", "\n"), ("uid=", ";"), ("_USER=", "\n"), ("--user ", " "),
+]
+# Schemes of addresses that carry a login, and what manuals write in the place of its password.
+_SCHEMES = ["https", "ftp", "postgres", "mysql", "mongodb", "redis", "amqp"]
+_PLACEHOLDERS = ["${%s}", "$%s", "<%s>", "{%s}", "{{%s}}", "[%s]"]
 
 
 def rule_findings(docs: DataFrame) -> DataFrame:
@@ -47,8 +61,12 @@ def rule_findings(docs: DataFrame) -> DataFrame:
 
 
 def with_generated(findings: DataFrame, spare: int = 500) -> DataFrame:
-    """Add two generated findings in the context of each distinct false alarm, and of ``spare``
-    blank ones: a random key, and a harmless look-alike such as a path, date or identifier."""
+    """Add generated findings in the context of each distinct false alarm, and of ``spare`` blank
+    ones: a random key, and a harmless look-alike such as a path, date or identifier.
+
+    Some contexts also get a password that only the words around it give away, in a setting or
+    inside an address, together with the user names, hosts and placeholders that resemble it.
+    """
     ship_library(findings.sparkSession)
     findings = settle(findings.select(*_FINDINGS.names[1:]))
     blank = findings.sparkSession.range(spare, numPartitions=1).selectExpr("''", "string(id)", "''")
@@ -79,13 +97,54 @@ def _generate(batches: Batches) -> Batches:
         yield pa.record_batch(list(zip(*findings)), _FINDINGS.remove(0))
 
 
-def _generated(before: str, value: str, after: str) -> Iterator[tuple[str, str, str, int]]:
+def _generated(before: str, value: str, after: str) -> Iterator[Finding]:
     draw = random.Random(before + value + after)
     opening, closing = draw.choice([*_TELLING, *_NEUTRAL, *[("", "")] * 9])
     shortest = 10 if (opening, closing) in _TELLING else 16
     yield before + opening, _key(draw, shortest), closing + after, 1
     words = [word for word in before.lower().split() if word.isascii() and word.isalpha()]
     yield before + opening, _look_alike(draw, words), closing + after, 0
+    if draw.random() < _LOGIN_SHARE:
+        for opening, made, closing, label in draw.choice([_in_setting, _in_address])(draw, words):
+            yield before + opening, made, closing + after, label
+
+
+def _in_setting(draw: random.Random, words: list[str]) -> Iterator[Finding]:
+    for label, cues in enumerate([[*_USER_CUES, *_NEUTRAL, *[("", "")] * 5], _PASSWORD_CUES]):
+        opening, closing = draw.choice(cues)
+        yield opening, _chosen_password(draw, words), closing, label
+
+
+def _in_address(draw: random.Random, words: list[str]) -> Iterator[Finding]:
+    user, name, *parts = (_word(draw, words) for _ in range(draw.randint(4, 5)))
+    scheme, host = draw.choice(_SCHEMES), ".".join(parts) + draw.choice(["", f"/{name}"])
+    password = draw.choice([_key(draw, 8).replace("/", "-"), _chosen_password(draw, words), name])
+    placeholder = draw.choice(_PLACEHOLDERS) % draw.choice(["password", name.upper()])
+    login = f"{scheme}://{user}:"
+    yield login, password, f"@{host}", 1
+    harmless = [
+        (login, draw.choice([placeholder, placeholder, "*" * len(name)]), f"@{host}"),
+        (f"{login}{password}@", host, ""),
+        (f"{scheme}:", f"//{user}", f":{password}@"),
+    ]
+    yield from ((*finding, 0) for finding in harmless)
+
+
+def _chosen_password(draw: random.Random, words: list[str]) -> str:
+    """A word or two as people dress them up: capitals, digits for letters, a number at the end."""
+    in_case = draw.choice([str.lower, str.title])
+    stem = "".join(in_case(_word(draw, words)) for _ in range(draw.randint(1, 2)))
+    if draw.random() < 0.3:
+        stem = stem.translate(str.maketrans("aeio", "4310"))
+    number = draw.choice([draw.randrange(1000), draw.randrange(1950, 2030)])
+    return f"{stem}{draw.choice(['', '', '', *'!#_'])}{number}"
+
+
+def _word(draw: random.Random, words: list[str]) -> str:
+    if words and draw.random() < 0.5:
+        return draw.choice(words)
+    sounds = ("bcdfghjklmnpqrstvwxz", "aeiouy", ["", "", *"cdglmnrst"]) * draw.randint(1, 3)
+    return "".join(map(draw.choice, sounds))
 
 
 def _key(draw: random.Random, shortest: int) -> str:
@@ -100,21 +159,15 @@ def _key(draw: random.Random, shortest: int) -> str:
 
 
 def _look_alike(draw: random.Random, words: list[str]) -> str:
-    def word() -> str:
-        if words and draw.random() < 0.5:
-            return draw.choice(words)
-        sounds = ("bcdfghjklmnpqrstvwxz", "aeiouy", ["", "", *"cdglmnrst"]) * draw.randint(1, 3)
-        return "".join(map(draw.choice, sounds))
-
     def digits(separator: str, *lengths: int) -> str:
         return separator.join("".join(draw.choices(string.digits, k=n)) for n in lengths)
 
-    some = [word() for _ in range(draw.randint(2, 5))]
+    some = [_word(draw, words) for _ in range(draw.randint(2, 5))]
     in_case = draw.choice([str.lower, str.upper, str.title])
     shapes = [
         lambda: some[0] + "".join(map(str.title, some[1:])),
         lambda: in_case(draw.choice(["", *"_-./"]).join(some)),
-        lambda: f"{'/' * draw.randrange(3)}{'/'.join(some)}/{digits('', 4)}.{word()}",
+        lambda: f"{'/' * draw.randrange(3)}{'/'.join(some)}/{digits('', 4)}.{some[-1]}",
         lambda: f"{some[0]}{digits('', draw.randrange(4))}@{some[1]}.com",
         lambda: f"{some[0]}-{digits('.', 1, 2, 1)}",
         lambda: digits("-", 4, 2, 2) + draw.choice(["", f"T{digits('', 2)}"]),

@@ -91,6 +91,12 @@ def test_candidates_are_whole_tokens_other_than_plain_words():
     assert found == [b"end.here1", b"aGVsbG8x==", b"camelCase", b"ab" * 8]
 
 
+def test_the_password_of_an_address_is_a_candidate_of_its_own():
+    texts = [b"ftp://bob:abc@files.example.org", b"redis://:p&ss:(1)@db", b"http://host:80/a@b"]
+    found = [texts[row][start:stop] for row, start, stop in candidates(texts)]
+    assert found == [b"abc", b"files.example.org", b"p&ss:(1)"]
+
+
 def test_calibration_recovers_the_true_odds_and_thresholds_keep_their_recall():
     ratings = np.linspace(-8, 8, 161)
     secret = 1e5 * logistic(0.5 * ratings - 1)
@@ -130,6 +136,25 @@ def test_the_network_finds_keys_that_no_rule_knows_and_spares_look_alikes(spark,
     assert scanner.recall.min() >= 0.99 and scanner.precision.min() >= 0.97
 
 
+def test_passwords_that_people_choose_are_found_by_their_context(spark, scanner):
+    rng = random.Random(6)
+    stems = "Summer dragon Monkey sunshine Liverpool tr0ub4dor BlueHorse welcome".split()
+    passwords = [f"{stem}{number}" for stem in stems for number in (77, 123, 1987, 2024)]
+
+    def share_found(*forms):
+        cases = [(form, password) for form in forms for password in passwords]
+        texts = [f"{prose(rng, 6)} {form % password} {prose(rng, 6)}" for form, password in cases]
+        found = scanned(spark, scanner, texts)
+        values = [[text[one.start : one.stop] for one in own] for text, own in zip(texts, found)]
+        return np.mean([own == [password] for own, (_, password) in zip(values, cases)])
+
+    assert share_found("my password is %s", "SMTP_PASS=%s", "login --password %s") >= 0.9
+    assert share_found("sftp://deployer:%s@files.example.org/in", "smtp://me:%s@mail:25") >= 0.9
+    assert share_found("follow %s", "the album %s", "SMTP_USER=%s") <= 0.05
+    manuals = [f"postgres://app:{blank}@db.example.org" for blank in ("${DB_PASS}", "<password>")]
+    assert scanned(spark, scanner, manuals) == [[], []]
+
+
 def test_labelled_findings_teach_what_the_context_means(spark):
     rng = random.Random(4)
     leads = ["order no. ", "door code "]
