@@ -15,6 +15,7 @@ from pricepanel.llm.packing import pack_documents
 from pricepanel.llm.passage_dedup import remove_repeated_passages
 from pricepanel.llm.passages import Passages
 from pricepanel.llm.quality import QualityClassifier
+from pricepanel.llm.respelling import respell
 from pricepanel.llm.secret_labels import rule_findings, with_generated
 from pricepanel.llm.secret_scan import SecretScanner
 from pricepanel.llm.simhash import drop_near_duplicates
@@ -105,6 +106,11 @@ def _group_spellings(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     return spelling_variants(letter_runs(docs), **limits)
 
 
+def _respell(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Replace each word of a table of spellings by its root."""
+    return respell(docs, _read(docs.sparkSession, args.spellings))
+
+
 def _align_tokens(docs: DataFrame, args: argparse.Namespace) -> DataFrame:
     """Cut each document into groups of two tokenizers' tokens that spell the same bytes."""
     return align_tokenizers(docs, TokenizerFiles.read(args.a, args.b), keep_groups=True).groups()
@@ -191,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command("scan-secrets", _scan_secrets, "model", "out")
     command("redact-secrets", _redact_secrets, "model", "out", mask="[SECRET]")
     command("group-spellings", _group_spellings, "out", min_length=6, min_count=5, min_ratio=5.0)
+    command("respell", _respell, "spellings", "out")
     for name, job in ("align-tokens", _align_tokens), ("map-tokens", _map_tokens):
         both = command(name, job, "out")
         both.add_argument("--a", metavar="PATH", help="a byte-level tokenizer's .json file")

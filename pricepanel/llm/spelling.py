@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.llm.frequency_trie import FrequencyTrie, Words, shards_reached
@@ -34,10 +34,14 @@ def letter_runs(docs: DataFrame, pattern: str = LATIN_RUN) -> DataFrame:
     Repeated rows and rows without an id count like any other. Other columns are ignored.
     """
     found = F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word")
-    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word")).otherwise(
-        F.translate("word", _CAPITALS, _CAPITALS.lower())
+    return docs.select("doc_id", found).withColumn("word", lowered("word"))
+
+
+def lowered(column: str) -> Column:
+    """The named column with A-Z in lower case, and all other letters as they are."""
+    return F.when(F.octet_length(column) == F.length(column), F.lower(column)).otherwise(
+        F.translate(column, _CAPITALS, _CAPITALS.lower())
     )
-    return docs.select("doc_id", found).withColumn("word", lowered)
 
 
 def spelling_variants(
