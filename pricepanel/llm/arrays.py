@@ -64,12 +64,45 @@ def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     choose the same place wherever they stand.
     """
     smallest = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
+    return (_sliding_minima(smallest, width) & _POSITION_BITS).view(np.int64)
+
+
+class Minimizers:
+    """Finds in every ``width`` consecutive bytes the string of ``length`` with the smallest hash.
+
+    The hash only has to choose the same place in equal windows, so it shares 32 bits with the
+    position, and its powers are worked out once for all arrays of up to ``max_size``.
+    """
+
+    def __init__(self, width: int, length: int, max_size: int):
+        self._choices, self._length = width - length + 1, length
+        kind = np.uint32 if max_size < 2**18 else np.uint64
+        self._powers, self._inverse_powers = (
+            np.full(max_size, base, np.uint64).cumprod().astype(kind)
+            for base in (_BASE, _INVERSE_BASE)
+        )
+        self._inverse_powers *= self._powers[0]
+        self._positions = np.arange(max_size, dtype=kind)
+        self._position_bits = kind(2 ** max_size.bit_length() - 1)
+
+    def of(self, symbols: np.ndarray) -> np.ndarray:
+        """Where each window's string starts. The leftmost wins a tie."""
+        sums = np.zeros(len(symbols) + 1, self._powers.dtype)
+        np.cumsum(self._powers[: len(symbols)] * symbols, dtype=sums.dtype, out=sums[1:])
+        smallest = sums[self._length :] - sums[: -self._length]
+        smallest *= self._inverse_powers[: len(smallest)]
+        smallest &= ~self._position_bits
+        smallest |= self._positions[: len(smallest)]
+        return _sliding_minima(smallest, self._choices) & self._position_bits
+
+
+def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        smallest = np.minimum(smallest[:-step], smallest[step:])
+        values = np.minimum(values[:-step], values[step:])
         covered += step
-    return (smallest & _POSITION_BITS).view(np.int64)
+    return values
 
 
 class SpanHashes:

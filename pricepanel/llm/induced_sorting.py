@@ -5,6 +5,8 @@ on disk as by Bingmann, Fischer and Osipov (2013). A suffix is *small* if it sor
 next one, else *large*, and a *star* if it is small after a large one. Given the stars in order,
 one ascending sweep places the large suffixes and one descending sweep the small ones. The stars
 are put in order by the same sweeps and a recursion on a text of at most half the length.
+Once that text fits in memory it is sorted by prefix doubling: its alphabet is so large that a sweep
+would advance by only a few suffixes at a time.
 
 Every array as long as the text lives in a :class:`Storage` and is handled in blocks. Queues are
 written and read in order; symbols are looked up through the operating system's page cache.
@@ -18,6 +20,8 @@ from pricepanel.llm.external import Storage, SuffixQueue
 # The first tuple of a priority has no predecessor there; its prefix is worked out when popped.
 _UNKNOWN = -1
 _LONG_RUN = 4
+# Two ranks and a position must fit into one long.
+_MAX_DOUBLED = 2**21
 
 
 def sort_suffixes(data: np.ndarray, storage: Storage) -> tuple[np.ndarray, np.ndarray]:
@@ -51,10 +55,12 @@ class _Level:
     def sorted(self) -> tuple[np.ndarray, np.ndarray]:
         """All suffixes in order, and their common prefixes."""
         order, names, n_names = self._name_stars()
-        if n_names < len(names):
-            order, shared_names = _Level(names, n_names, self.storage).sorted()
-        else:
+        if n_names == len(names):
             shared_names = self._array(len(names))
+        elif len(names) < min(self.storage.memory_items, _MAX_DOUBLED):
+            order, shared_names = _sorted_by_doubling(names, n_names)
+        else:
+            order, shared_names = _Level(names, n_names, self.storage).sorted()
         queue = self._sweep_twice(order, self._star_prefixes(order, shared_names))
         # The last sweep descends, so its prefixes are those with the next larger suffix.
         prefixes = self._array(self.size)
@@ -246,6 +252,27 @@ class _History:
         return shared + 1
 
 
+def _sorted_by_doubling(names: np.ndarray, n_names: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes and common prefixes of a text that repeats a name and ends in its only 0.
+
+    Stretches of 2, 4, 8 and more names are ranked by their halves (Manber and Myers, 1993).
+    """
+    ranks, reach = [names], 1
+    while n_names < len(names):
+        halves = ranks[-1].astype(np.int64) * n_names
+        halves[:-reach] += ranks[-1][reach:]
+        order = _stable_order(halves)
+        sizes = np.diff(run_bounds(halves.take(order)))
+        n_names, reach = len(sizes), 2 * reach
+        ranks.append(np.empty_like(names))
+        ranks[-1][order] = np.arange(n_names, dtype=names.dtype).repeat(sizes)
+    shared = np.zeros(len(names), np.int64)
+    for power, rank in reversed(list(enumerate(ranks[:-1]))):
+        agree = rank.take(order[1:] + shared[1:]) == rank.take(order[:-1] + shared[1:])
+        shared[1:] += agree * (1 << power)
+    return order, shared
+
+
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """A stable argsort: by radix for short values, and else as one sort of value and place."""
     if values.dtype == np.uint16:

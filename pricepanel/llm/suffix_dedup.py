@@ -5,7 +5,7 @@ routed by its *anchor*: the shorter string inside it with the smallest hash. Con
 with one anchor travel together as a *piece*. A piece whose anchor occurs nowhere else stays
 home, and pieces that are equal travel once. In a shard, neighbours in the suffix array with a
 common prefix of ``min_bytes`` are the repeated windows. Each anchor stands in the array as its
-hash, and a piece is left out if too little on either side of its anchor is like any other.
+hash, and a piece is trimmed to the windows that some one other piece nearly has as well.
 
 An anchor inside much-used boilerplate gathers too many different pieces for one task. Those are
 cut again under longer anchors, at the last under whole windows, which leaves no such crowd.
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepanel.llm.arrays import SpanHashes, offsets_of, run_bounds, window_minima
+from pricepanel.llm.arrays import Minimizers, SpanHashes, offsets_of, run_bounds
 from pricepanel.llm.documents import (
     WORD_PATTERN,
     merged_spans,
@@ -59,7 +59,7 @@ _PIECE = np.dtype(
     + [(name, "<i4") for name in ("base", "start", "stop", "lead")]
 )
 _HASH_BYTES = 8
-_SCREEN_STEPS = 8
+_SCREEN_STEPS = 32
 _RANGES = "owner long, digest long, start long, stop long"
 _BYTES_AT_ONCE = 2**16
 
@@ -207,21 +207,23 @@ def _fetched(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(width: int, anchor_bytes: int, batches: Batches) -> Iterator[np.ndarray]:
+    minimizers = Minimizers(width, anchor_bytes, 2 * _BYTES_AT_ONCE + width)
     for batch in batches:
         names = {name: numbers(batch, name) for name in _TEXT}
         for rows, skips, parts in _overlapping_parts(batch["text"], width):
             data, offsets = b"".join(parts), offsets_of([len(part) for part in parts])
-            hashes = SpanHashes(np.frombuffer(data, np.uint8)).of_width(anchor_bytes)
-            anchors = window_minima(hashes, width - anchor_bytes + 1)
-            bounds = np.union1d(run_bounds(anchors), [offsets[:-1], offsets[1:] - width + 1])
+            chosen = minimizers.of(np.frombuffer(data, np.uint8))
+            bounds = np.concatenate([run_bounds(chosen), offsets[:-1], offsets[1:] - width + 1])
+            bounds.sort()
+            bounds = bounds[run_bounds(bounds)[:-1]]
             part = np.searchsorted(offsets, bounds[:-1], side="right") - 1
             inside = bounds[:-1] + width <= offsets[part + 1]
             starts, stops, part = bounds[:-1][inside], bounds[1:][inside] + width - 1, part[inside]
 
-            pieces = np.empty(len(starts), _PIECE)
-            pieces["anchor"] = _digests(data, anchors[starts], anchors[starts] + anchor_bytes)[0]
+            pieces, anchors = np.empty(len(starts), _PIECE), chosen[starts].astype(np.int64)
+            pieces["anchor"] = _digests(data, anchors, anchors + anchor_bytes)[0]
             pieces["high"], pieces["low"] = _digests(data, starts, stops)
-            pieces["lead"] = anchors[starts] - starts
+            pieces["lead"] = anchors - starts
             shifts = (skips - offsets[:-1])[part]
             pieces["start"], pieces["stop"] = starts + shifts, stops + shifts
             for name, values in names.items():
@@ -247,8 +249,9 @@ def _overlapping_parts(texts: pa.Array, width: int) -> Iterator[tuple]:
 
 
 def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    spans = map(data.__getitem__, map(slice, starts.tolist(), stops.tolist()))
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spans)), "<i8").reshape(-1, 2).T
+    digest, spans = xxhash.xxh3_128_digest, zip(starts.tolist(), stops.tolist())
+    digests = b"".join([digest(data[start:stop]) for start, stop in spans])
+    return np.frombuffer(digests, "<i8").reshape(-1, 2).T
 
 
 def _search_shard(
@@ -263,15 +266,18 @@ def _search_shard(
                 text[:lead] + np.int64(anchor).tobytes() + text[lead + anchor_bytes :]
                 for text, lead, anchor in zip(*facts)
             ]
-            kept = _worth_sorting(batch, texts, flanks).nonzero()[0]
+            kept, starts, stops = _worth_sorting(batch, texts, flanks)
             # Taking copies the places, so that they do not keep the batch's bytes alive.
-            places.append(batch.select([*_TEXT, "size"]).take(kept))
-            yield b"".join(texts[row] for row in kept)
+            place = {name: numbers(batch, name).take(kept) for name in _TEXT}
+            place.update(base=place["base"] + starts, size=stops - starts)
+            places.append(pa.record_batch(place))
+            parts = zip(kept.tolist(), starts.tolist(), stops.tolist())
+            yield b"".join(texts[row][start:stop] for row, start, stop in parts)
 
     if not len(data := storage.joined(contents())):
         return
     pieces = whole(iter(places))
-    offsets = offsets_of(numbers(pieces, "size") - anchor_bytes + _HASH_BYTES)
+    offsets = offsets_of(numbers(pieces, "size"))
     starts, stops = repeated_windows(data, offsets, flanks + _HASH_BYTES, storage, keep_first)
     piece = np.searchsorted(offsets, starts, side="right") - 1
     shifts = numbers(pieces, "base")[piece] - offsets[piece]
@@ -292,24 +298,31 @@ def _whole_anchors(batches: Batches) -> Batches:
     yield whole(waiting)
 
 
-def _worth_sorting(pieces: pa.RecordBatch, texts: list[bytes], flanks: int) -> np.ndarray:
-    """Which pieces may share ``flanks`` bytes around their anchor with others, an open one among
-    them. A few lengths on either side are tried, and the first that is unique bounds the match."""
+def _worth_sorting(pieces: pa.RecordBatch, texts: list[bytes], flanks: int) -> tuple:
+    """The pieces that may share ``flanks`` bytes around their anchor with others, an open one among
+    them, and the start and stop of the part of each that may.
+
+    A few neighbouring windows have a *core* in common, and none of them repeats unless that does.
+    A core spans both sides of the anchor: in a crowd, each side alone nearly always has an equal.
+    """
     offsets, step = offsets_of(list(map(len, texts))), flanks // _SCREEN_STEPS + 1
+    leads = numbers(pieces, "lead")
+    trails = np.diff(offsets) - leads - _HASH_BYTES
+    before = np.arange(0, flanks + 1, step)
+    after = np.maximum(flanks - before - step + 1, 0)
+    rows, cores = ((before <= leads[:, None]) & (after <= trails[:, None])).nonzero()
+    anchors = (offsets[:-1] + leads)[rows]
     hashes = SpanHashes(np.frombuffer(b"".join(texts), np.uint8))
-    starts, stops = offsets[:-1, None], offsets[1:, None]
-    left = starts + numbers(pieces, "lead")[:, None]
-    right, lengths, reach = left + _HASH_BYTES, step * np.arange(1, _SCREEN_STEPS + 1), 0
-    for room, tried in (
-        (left - starts, hashes.between(np.maximum(left - lengths, starts), right)),
-        (stops - right, hashes.between(left, np.minimum(right + lengths, stops))),
-    ):
-        shared = lengths <= room
-        _, kinds, counts = np.unique(tried[shared], return_inverse=True, return_counts=True)
-        shared[shared.copy()] = counts[kinds] > 1
-        reach += np.minimum(step * (shared.sum(axis=1) + 1) - 1, room[:, 0])
-    anchors, possible = numbers(pieces, "anchor"), reach >= flanks
-    return possible & np.isin(anchors, anchors[possible & numbers(pieces, "open")])
+    tried = hashes.between(anchors - before[cores], anchors + _HASH_BYTES + after[cores])
+    _, kinds, counts = np.unique(tried, return_inverse=True, return_counts=True)
+    n_open = np.bincount(kinds[numbers(pieces, "open")[rows]], minlength=len(counts))
+    shared = ((counts > 1) & (n_open > 0))[kinds]
+    rows, cores = rows[shared], cores[shared]
+    bounds = run_bounds(rows)
+    kept, first, last = rows[bounds[:-1]], cores[bounds[:-1]], cores[bounds[1:] - 1]
+    starts = np.maximum(leads[kept] - (flanks - after[last]), 0)
+    stops = leads[kept] + _HASH_BYTES + np.minimum(flanks - before[first], trails[kept])
+    return kept, starts, stops
 
 
 def repeated_windows(

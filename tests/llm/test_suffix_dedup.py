@@ -10,12 +10,14 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricepanel.llm import queries
-from pricepanel.llm.external import Storage
+from pricepanel.llm import queries, suffix_dedup
+from pricepanel.llm.arrays import Minimizers
+from pricepanel.llm.external import Storage, SuffixQueue
 from pricepanel.llm.induced_sorting import sort_suffixes
 from pricepanel.llm.suffix_dedup import remove_repeats, without_repeats
 from tests.llm.corpora import documents, edited, prose
@@ -63,6 +65,16 @@ def test_suffixes_and_prefixes(tmp_path_factory, unit, repeats, block_items):
     assert prefixes.tolist() == [len(os.path.commonprefix(two)) for two in neighbours]
 
 
+def test_a_shard_in_memory_is_sorted_alike_in_few_steps(monkeypatch):
+    rng, push, steps = random.Random(0), SuffixQueue.push, []
+    article = prose(rng, 3000)
+    data = np.frombuffer("".join(edited(rng, article, 30) for _ in range(4)).encode(), np.uint8)
+    expected = sort_suffixes(data, Storage(memory_items=0))
+    monkeypatch.setattr(SuffixQueue, "push", lambda *arguments: steps.append(push(*arguments)))
+    assert np.array_equal(sort_suffixes(data, Storage()), expected)
+    assert len(steps) < 500
+
+
 def test_a_shard_is_sorted_in_less_memory_than_its_text(tmp_path):
     data = prose(random.Random(0), 60_000).encode() * 3
     storage = Storage(str(tmp_path), memory_items=2048, block_items=4096)
@@ -107,6 +119,35 @@ def test_removal_equals_brute_force(spark, tmp_path, width, shard_bytes, keep_fi
         assert (row.n_removed, row.kept) == (removed.sum(), data[~removed].tobytes())
 
 
+@pytest.mark.parametrize("max_size", [3000, 2**18])
+def test_equal_windows_choose_the_same_anchor_wherever_they_stand(max_size):
+    data = np.frombuffer(prose(random.Random(1), 900).encode()[:3000], np.uint8)
+    minimizers = Minimizers(48, 15, max_size)
+    chosen = minimizers.of(data).astype(int)
+    assert (minimizers.of(data[77:]) + 77).tolist() == chosen[77:].tolist()
+    assert set(chosen - np.arange(len(data) - 47)) == set(range(34))
+    assert len(set(chosen)) < len(data) / 14
+
+
+def test_pieces_whose_sides_match_different_others_are_not_sorted(monkeypatch):
+    rng, search, sorted_bytes = random.Random(2), suffix_dedup.repeated_windows, []
+
+    def measured(data, *arguments):
+        sorted_bytes.append(len(data))
+        return search(data, *arguments)
+
+    sides = [rng.randbytes(80) for _ in range(12)]
+    texts = [left + b"-" * 62 + right for left in sides for right in sides]
+    texts.append(b"<" + texts[0][1:])
+    facts = dict(digest=0, base=0, anchor=7, lead=80, size=222, open=True)
+    rows = [dict(facts, owner=owner, text=text) for owner, text in enumerate(texts)]
+    monkeypatch.setattr(suffix_dedup, "repeated_windows", measured)
+    shard = [pa.RecordBatch.from_pylist(rows)]
+    (found,) = suffix_dedup._search_shard(200, 62, True, Storage(), shard)
+    assert found.to_pylist() == [dict(owner=144, digest=0, start=1, stop=222)]
+    assert sorted_bytes == [2 * (79 + 8 + 80)]
+
+
 def test_a_cut_character_goes_whole(spark):
     # "é" and "ĩ" end in the same byte, and "€" and "₤" begin with the same two.
     docs = documents(spark, ["aé shared words €b", "cĩ shared words ₤d", "é€"])
