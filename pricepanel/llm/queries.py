@@ -130,23 +130,31 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in each document: those of the rules, and those that a network adds which has
-    learnt from the rules' findings."""
+    learnt from the rules' findings. A rule's span is its whole match, an assignment's name too."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     scanner = SecretScanner.fit(with_generated(rule_findings(docs)))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def in_order(secrets: Column) -> Column:
+        def placed(secret: Column, place: Column) -> Column:
+            return F.struct(secret["match_start"].alias("start"), place, secret.alias("secret"))
+
+        return F.sort_array(F.transform(secrets, placed))["secret"]
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"]))
-        return F.array_join(spans, ",")
+        def span(secret: Column) -> Column:
+            return F.concat_ws(":", secret["kind"], secret["match_start"], secret["stop"])
+
+        return F.array_join(F.transform(in_order(secrets), span), ",")
 
     return scanner.scan(docs).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        F.col("secrets.score").alias("scores"),
+        in_order(F.col("secrets"))["score"].alias("scores"),
     )
 
 

@@ -58,13 +58,13 @@ _CLASSES = bytes(
 )
 
 
-def rule_matches(text: bytes) -> Iterator[tuple[str, int, int]]:
-    """The kind and byte range of each secret that a rule finds, rule by rule."""
+def rule_matches(text: bytes) -> Iterator[tuple[str, int, int, int]]:
+    """Rule by rule, each secret's kind and byte range, and where the whole match starts."""
     for kind, rule in RULES.items():
         if any(cue in text for cue in rule.cues):
             for match in rule.pattern.finditer(text):
                 if len(match[1]) >= rule.min_length:
-                    yield kind, *match.span(1)
+                    yield kind, *match.span(1), match.start()
 
 
 def candidates(texts: Sequence[bytes]) -> list[tuple[int, int, int]]:

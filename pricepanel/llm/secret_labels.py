@@ -82,7 +82,7 @@ def _label_candidates(batches: Batches) -> Batches:
         for row, start, stop in candidates(texts):
             if row not in marks:
                 marks[row] = bytearray(len(texts[row]))
-                for _, first, last in rule_matches(texts[row]):
+                for _, first, last, _ in rule_matches(texts[row]):
                     marks[row][first:last] = b"\1" * (last - first)
             parts = (part.decode(errors="ignore") for part in snippet(texts[row], start, stop))
             findings.append((ids[row], *parts, int(1 in marks[row][start:stop])))

@@ -38,6 +38,7 @@ LONG_VALUE = 20
 _SECRETS = pa.list_(
     pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "stop": pa.int64(), "score": pa.float64()}
+        | {"match_start": pa.int64()}
     )
 )
 _PARTS = ("before", "value", "after")
@@ -110,10 +111,11 @@ class SecretScanner:
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add ``secrets``: a ``kind``, code points ``start`` to ``stop``, and a ``score`` for each.
 
-        Every match of a rule is there; for an assignment it is the value. The network adds
-        candidates of the kind ``model`` that these do not cover, and gives all of them their
-        calibrated score. They come by start, and in a tie in the order of the rules, with the
-        network last.
+        Every match of a rule is there. For an assignment ``start`` is that of the value, and
+        ``match_start`` that of the name before it; for other kinds the two are equal. The network
+        adds candidates of the kind ``model`` that the values do not cover, and gives all of them
+        their calibrated score. They come by start, and in a tie in the order of the rules, with
+        the network last.
 
         A null or empty text has none, and a very long one is scanned whole. Rows are scanned one
         by one, whatever their ids. A column named ``secrets`` is replaced, and an empty table
@@ -148,21 +150,21 @@ class SecretScanner:
             yield from zip(block, self._find(block))
 
     def _find(self, texts: Sequence[bytes]) -> list[list[tuple]]:
-        """For each text, the kind, byte range and score of its secrets, in order."""
+        """For each text, the kind, byte range, score and match start of its secrets, in order."""
         offsets = offsets_of([len(text) for text in texts])
         ruled = np.split(np.zeros(offsets[-1], bool), offsets[1:-1])
         spans = [(row, *match) for row, text in enumerate(texts) for match in rule_matches(text)]
-        for row, _, start, stop in spans:
+        for row, _, start, stop, _ in spans:
             ruled[row][start:stop] = True
-        spans += [(row, NETWORK_KIND, start, stop) for row, start, stop in candidates(texts)]
-        ratings = self.network.log_odds([snippet(texts[row], *span) for row, _, *span in spans])
+        spans += [(row, NETWORK_KIND, start, stop, start) for row, start, stop in candidates(texts)]
+        ratings = self.network.log_odds([snippet(texts[row], *span) for row, _, *span, _ in spans])
         scores = logistic(np.polyval(self.calibration, ratings)).round(4).tolist()
 
         found = [[] for _ in texts]
-        for (row, kind, start, stop), rating, score in zip(spans, ratings, scores):
+        for (row, kind, start, stop, match_start), rating, score in zip(spans, ratings, scores):
             is_likely = rating >= self.thresholds[int(stop - start >= LONG_VALUE)]
             if kind != NETWORK_KIND or (is_likely and not ruled[row][start:stop].all()):
-                found[row].append((kind, start, stop, score))
+                found[row].append((kind, start, stop, score, match_start))
         return [sorted(own, key=lambda secret: secret[1]) for own in found]
 
 
@@ -258,16 +260,17 @@ def _in_code_points(text: bytes, secrets: list[tuple]) -> list[tuple]:
     if not secrets or text.isascii():
         return secrets
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
-    shifts = continuations.searchsorted([start for _, start, _, _ in secrets]).tolist()
+    # A match is all ASCII, so its positions shift alike.
+    shifts = continuations.searchsorted([start for _, start, *_ in secrets]).tolist()
     return [
-        (kind, start - shift, stop - shift, score)
-        for (kind, start, stop, score), shift in zip(secrets, shifts)
+        (kind, start - shift, stop - shift, score, match_start - shift)
+        for (kind, start, stop, score, match_start), shift in zip(secrets, shifts)
     ]
 
 
 def _masked(text: bytes, secrets: list[tuple], mask: bytes) -> str:
     kept, reach = [], 0
-    for _, start, stop, _ in secrets:
+    for _, start, stop, *_ in secrets:
         if start > reach or not kept:
             kept.append(text[reach:start])
         reach = max(reach, stop)

@@ -30,9 +30,9 @@ PLAIN_RULES = [
 SNIPPETS = [(b"key: ", b"x9Qz", b"\n"), (b"", b"a" * 12, b""), ("é ".encode(), b"7", b" and so")]
 
 
-def plain_matches(text):
+def plain_matches(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -195,10 +195,24 @@ def test_the_query_on_sample_documents(spark, small_dir):
     docs = sorted(queries.read(spark, small_dir, "documents").collect())
     rows = sorted(queries.document_secrets(spark, small_dir).collect())
     for doc, row in zip(docs, rows, strict=True):
-        matches = plain_matches(doc.text)
+        matches = plain_matches(doc.text, whole=True)
         listed = ",".join("{}:{}:{}".format(*match) for match in matches)
         counts = [sum(match[0] == kind for match in matches) for kind, *_ in PLAIN_RULES]
         assert row[:5] == (doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest())
         assert ",".join(span for span in row.spans.split(",") if "model" not in span) == listed
         assert len(row.scores) >= len(matches) and all(0.5 < score <= 1 for score in row.scores)
     assert sum("model" in row.spans for row in rows) <= len(rows) / 100
+
+
+def test_the_query_lists_whole_matches_in_code_points(spark, tmp_path):
+    expected = {
+        f"é😀 Token = '{'ab12' * 6}'": ((1, 0, 1), "assign:3:36,hex:12:36"),
+        f"secret=short API_KEY:AKIA{'A1' * 8}": ((1, 1, 0), "assign:13:41,access:21:41"),
+        f"{'f' * 23}apikey=hunter2": ((1, 0, 1), "hex:0:24,assign:23:37"),
+        None: ((0, 0, 0), ""),
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    for row, (counts, listed) in zip(rows, expected.values(), strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if "model" not in span) == listed
