@@ -1,5 +1,6 @@
 """Distributed boosting, on generated rows whose true structure is known."""
 
+import tracemalloc
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -14,7 +15,7 @@ from pytest import approx
 
 from pricepanel.ml import training_set
 from pricepanel.ml.baseline import RangeModel, RangeRegressor
-from pricepanel.ml.blocks import Bundling
+from pricepanel.ml.blocks import Bundling, tally_block
 from pricepanel.ml.boosting import Objective, Settings, boost
 from pricepanel.ml.losses import PinballLoss, SquaredLoss
 from pricepanel.ml.nodes import nodes_from_trees
@@ -233,6 +234,35 @@ def test_bundled_features_give_the_same_leaves_and_sums():
     assert bundling.plain_sums(counts[None]).tolist() == [np.bincount(plain.ravel()).tolist()]
 
 
+def test_a_pass_equals_plain_sums_and_needs_little_memory():
+    draw, n_rows = np.random.default_rng(4), 65_000
+    binning = Binning({}, {name: list(range(30)) for name in "abcdef"})
+    bins = np.stack([draw.integers(own.start, own.stop, n_rows) for own in binning.spans.values()])
+    trees = [Tree(binning) for _ in range(16)]
+    for tree, n_leaves in zip(trees, [*[31] * 12, 8, 4, 2, 1]):
+        while tree.n_leaves < n_leaves:
+            feature = binning.features[tree.n_leaves % 6]
+            tree.split(int(draw.integers(tree.n_leaves)), feature, draw.random(32) < 0.5)
+        tree.values = draw.normal(size=n_leaves)
+    forest, targets = Forest.of(trees), draw.normal(size=(1, n_rows))
+    asked = [list(range(28, 6, -1)), [5, 0, 2], [0, 1, 2, 3], [0, 1], [0]]
+    block = bins.astype(np.uint8), targets
+    tracemalloc.start()
+    tally = tally_block(block, [SquaredLoss()], tuple(forest), 10, True, [asked])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+
+    residuals = targets[0] - Forest.of(trees[:10]).predict(bins)
+    leaves, steps = np.concatenate(list(forest.leaves(bins))).T, np.rint(residuals / 1e-4)
+    members = [own == leaf for own, wanted in zip(leaves[11:], asked) for leaf in wanted]
+    for key, weights in ("counts", np.ones(n_rows)), ("gradients", steps):
+        sums = [np.bincount(bins.ravel(), np.tile(weights * rows, 6)) for rows in members]
+        assert tally[key].tolist() == np.stack(sums).tolist()
+    assert tally["losses"] == approx([np.sum(residuals**2)])
+    assert tally["leaves 0"][1] == approx(np.bincount(leaves[10], residuals, 31))
+    assert peak < 4 * 2**20
+
+
 def test_progress_on_other_rows_or_settings_is_not_continued(rows, tmp_path):
     options = dict(progress_dir=str(tmp_path), stop_after=1)
     fit(rows, **options)
