@@ -1,5 +1,6 @@
 """Distributed boosting, on generated rows whose true structure is known."""
 
+import pickle
 import tracemalloc
 from dataclasses import replace
 from pathlib import Path
@@ -8,7 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import TaskContext
+from pyspark import RDD, TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
@@ -151,6 +152,26 @@ def test_the_fit_does_not_depend_on_tasks_blocks_or_merging(rows, plain_fit, mon
     assert_same_fit(fit(rows.repartition(5, "x")), plain_fit)
 
 
+@pytest.fixture
+def collected_bytes(monkeypatch):
+    """Treat every fit as a large one, and note the size of what each pass collects."""
+    collect, sizes = RDD.collect, []
+
+    def measured(dataset):
+        found = collect(dataset)
+        sizes.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(training_set, "_MAX_ROWS_TO_COLLECT", 0)
+    monkeypatch.setattr(RDD, "collect", measured)
+    return sizes
+
+
+def test_a_large_fit_collects_splits_and_no_histograms(rows, plain_fit, collected_bytes):
+    assert_same_fit(fit(rows), plain_fit)
+    assert len(collected_bytes) > SETTINGS.rounds and max(collected_bytes) < 25_000
+
+
 def test_losing_the_cached_rows_changes_nothing(rows, plain_fit, monkeypatch):
     tally = TrainingSet.tally
 
