@@ -172,6 +172,13 @@ def test_a_large_fit_collects_splits_and_no_histograms(rows, plain_fit, collecte
     assert len(collected_bytes) > SETTINGS.rounds and max(collected_bytes) < 25_000
 
 
+def test_a_continued_large_fit_collects_as_little(rows, plain_fit, collected_bytes, tmp_path):
+    fit(rows, progress_dir=str(tmp_path), stop_after=1)
+    continued = fit(rows, progress_dir=str(tmp_path), stop_after=3)
+    assert continued.resumed_after == 1 and max(collected_bytes) < 25_000
+    assert continued.losses == {name: approx(own[:4]) for name, own in plain_fit.losses.items()}
+
+
 def test_losing_the_cached_rows_changes_nothing(rows, plain_fit, monkeypatch):
     tally = TrainingSet.tally
 
