@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 
 from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.deliveries import file_periods, undisplaced, validate_deliveries
-from pricepanel.operators.joins import computed_once
+from pricepanel.operators.joins import computed_once, split_by_filter
 from pricepanel.operators.parsing import ORIGIN_COLUMNS, parse_quotes, parse_zones
 from pricepanel.operators.quotes import keep_last_per_period, series_quotes
-from pricepanel.runtime.session import side_by_side, small_frame
+from pricepanel.runtime.session import (
+    handed_over,
+    in_small_splits,
+    session_with,
+    side_by_side,
+    small_frame,
+)
+from pricepanel.runtime.workspace import ScratchTable
 from pricepanel.schema import QUOTATIONS, SERIES, ZONE_SNAPSHOTS, column_names
 from pricepanel.sources.panel import Panel
 from pricepanel.sources.releases import LINES_PER_FILE, Releases
@@ -21,6 +28,7 @@ from pricepanel.sources.stored import Commit, StoredTable
 
 log = logging.getLogger(__name__)
 
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARSERS = {"quotes": parse_quotes, "zones": parse_zones}
 _HELD_FILE = ("delivery", "kind", "period", "file_name", "banner_line")
 
@@ -123,11 +131,24 @@ def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
     """Merge quotations into the table in ``folder``, which has one per series and period.
 
     The highest ``src_row`` wins and invalid rows are ignored, so merges can be repeated and
-    come in any order. Only the periods that ``quotes`` touches are read and rewritten.
+    come in any order. Only the periods that ``quotes`` touches are read and rewritten, and of
+    their rows only those that may have a rival are shuffled.
     """
-    table = StoredTable(quotes.sparkSession, folder, partition_by="period")
-    rows = series_quotes(quotes).select(*SERIES, "period", "src_row", "sale_min", "sale_max")
-    if table.notes():
-        periods = Calendar.of(rows).periods
-        rows = rows.unionByName(table.read().where(F.col("period").isin(*periods)))
-    return table.replace_partitions(keep_last_per_period(rows).hint("rebalance", "period"))
+    spark, key = quotes.sparkSession, (*SERIES, "period")
+    table = StoredTable(spark, folder, partition_by="period")
+    rows = series_quotes(quotes).select(*key, "src_row", "sale_min", "sale_max")
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return keep_last_per_period(rivals).hint("rebalance", "period")
+
+    if not table.notes():
+        # Nearly every row is a group of its own, so Spark's 64 MB a task would fill its memory.
+        small_tasks = {_TASK_BYTES_SETTING: spark.conf.get(_TASK_BYTES_SETTING, "16m")}
+        first_rows = handed_over(rows, session_with(spark, small_tasks))
+        return table.replace_partitions(winners(first_rows))
+    with ScratchTable(rows, spark) as arrivals:
+        stored = in_small_splits(spark, lambda own: StoredTable(own, folder).read())
+        touched = stored.where(F.col("period").isin(*Calendar.of(arrivals).periods))
+        digest = f"xxhash64({', '.join(key)})"
+        contested, kept = split_by_filter(touched, digest, arrivals.selectExpr(f"{digest} AS key"))
+        return table.replace_partitions(winners(arrivals.unionByName(contested)).unionByName(kept))

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepanel.operators.joins import lookup
+from pricepanel.operators.joins import lookup, split_by_filter
 
 MAX_FILTER_WORDS = 2**20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -65,25 +65,8 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def split_off(rows: DataFrame, owner: str, owners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``owner`` may be in the one column of ``owners``, and all the others.
-
-    Only the first part then has to cross a shuffle to meet its results. The test is a Bloom
-    filter of at most ``MAX_FILTER_WORDS`` longs; with more owners than bits, all rows may be.
-    """
-    n_owners = owners.count()
-    if n_owners > 64 * MAX_FILTER_WORDS:
-        return rows, rows.where("false")
-    n_words = min(n_owners // 2 + 1, MAX_FILTER_WORDS)
-
-    def place(column: str) -> list[str]:
-        draw = f"xxhash64(bigint({column}))"
-        return [f"pmod({draw} >> 6, {n_words}) AS _word", f"1L << int({draw} & 63) AS _bit"]
-
-    bits = owners.selectExpr(*place(owners.columns[0])).groupBy("_word")
-    bits = F.broadcast(bits.agg(F.bit_or("_bit").alias("_bits")))
-    tested = rows.selectExpr("*", *place(owner)).join(bits, "_word", "left")
-    is_set = F.expr("coalesce(_bits & _bit, 0) != 0")
-    return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))
+    """The rows of the documents that may be among ``owners``, and all the others."""
+    return split_by_filter(rows, owner, owners, MAX_FILTER_WORDS)
 
 
 def merged_spans(marks: DataFrame, *summaries: Column) -> DataFrame:

@@ -108,6 +108,30 @@ def lookup(
     return facts.join(table, ["_route", *keys], "left").drop("_route")
 
 
+def split_by_filter(
+    rows: DataFrame, owner: str, owners: DataFrame, max_words: int = 2**20
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``owner`` may be in the one column of ``owners``, and all the others.
+
+    Only the first part then has to cross a shuffle to meet its partners. The test is a Bloom
+    filter of at most ``max_words`` longs; with more owners than bits, all rows may be.
+    """
+    n_owners = owners.count()
+    if n_owners > 64 * max_words:
+        return rows, rows.where("false")
+    n_words = min(n_owners // 2 + 1, max_words)
+
+    def place(column: str) -> list[str]:
+        draw = f"xxhash64(bigint({column}))"
+        return [f"pmod({draw} >> 6, {n_words}) AS _word", f"1L << int({draw} & 63) AS _bit"]
+
+    bits = owners.selectExpr(*place(owners.columns[0])).groupBy("_word")
+    bits = F.broadcast(bits.agg(F.bit_or("_bit").alias("_bits")))
+    tested = rows.selectExpr("*", *place(owner)).join(bits, "_word", "left")
+    is_set = F.expr("coalesce(_bits & _bit, 0) != 0")
+    return tuple(tested.where(side).select(*rows.columns) for side in (is_set, ~is_set))
+
+
 def _routed(rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     salted = rows.withColumn("_route", F.expr(salt))
     return salted.withColumn("_route", F.xxhash64(*keys, "_route"))

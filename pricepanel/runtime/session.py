@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 # Lets training exempt the workers' imported libraries from garbage collection, for good.
 FREEZE_IMPORTS_SETTING = "spark.pricepanel.freezeWorkerImports"
 
+# Quotations take about 12 bytes a row in Parquet, and 15 times that while a task groups them.
+MAX_SPLIT_BYTES = 8 * 2**20
+
 # No result depends on these settings; they only save time and space.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,6 +69,24 @@ def handed_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What ``read`` reads from files, with about ``MAX_SPLIT_BYTES`` at most for each task.
+
+    Spark would let a task's share grow to 128 MB. A row group is never divided.
+    """
+    rows, settings = read(spark), spark._jsparkSession.sessionState().conf()
+    if settings.filesMaxPartitionBytes() <= MAX_SPLIT_BYTES:
+        return rows
+    if not rows.isStreaming:
+        if rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= MAX_SPLIT_BYTES:
+            return rows
+    limits = {
+        "spark.sql.files.maxPartitionBytes": str(MAX_SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": str(MAX_SPLIT_BYTES // 32),
+    }
+    return handed_over(read(session_with(spark, limits)), spark)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time and return their results in order.
 

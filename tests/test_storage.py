@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pricepanel.jobs import importing
 from pricepanel.jobs.importing import upsert_corrections
 from pricepanel.runtime.files import Files
 from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folder, temporary_tables
@@ -130,6 +131,22 @@ def test_corrections_give_the_same_table_in_any_order_and_twice(spark, tmp_path,
     assert values(table.read(), "period", "sale_min") == [(20201, 3), (20202, 2), (20211, 4)]
 
 
+def test_a_merge_shuffles_only_the_stored_rows_that_may_change(spark, tmp_path, monkeypatch):
+    zones = [quote(20201, 1.0, zone_id=f"Z{n}") for n in range(2000)]
+    upsert_corrections(quotes(spark, *zones), str(tmp_path))
+    keep_last, n_grouped = importing.keep_last_per_period, []
+
+    def counted(rows):
+        n_grouped.append(rows.count())
+        return keep_last(rows)
+
+    monkeypatch.setattr(importing, "keep_last_per_period", counted)
+    late = quote(20201, 2.0, src_row=5000), quote(20201, 3.0, zone_id="Z2", src_row=0)
+    merged = upsert_corrections(quotes(spark, *late), str(tmp_path)).read()
+    assert values(merged.where("sale_min != 1"), "zone_id", "sale_min") == [("Z1", 2.0)]
+    assert merged.count() == 2000 and sum(n_grouped) < 100
+
+
 def test_many_small_additions_cost_little_and_leave_little(spark, tmp_path, monkeypatch):
     written, complete = [], Versions.complete
 
