@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepanel.runtime.files import literal_path
+from pricepanel.runtime.session import in_small_splits
 from pricepanel.schema import INPUT_TABLES
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -10,7 +11,8 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    path = literal_path(f"{data_dir}/{name}.parquet")
+    return in_small_splits(spark, lambda own: own.read.schema(INPUT_TABLES[name]).parquet(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
