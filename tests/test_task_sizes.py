@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, rows_of
 N_FILES = 12
 QUERIES = [
     features.collapse_duplicates,
+    features.lag_features,
 ]
 
 
