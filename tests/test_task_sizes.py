@@ -2,7 +2,7 @@
 
 import pytest
 
-from pricepanel.plans import features
+from pricepanel.plans import features, steps
 from pricepanel.runtime import session
 from tests.builders import quote, quotes, semester
 from tests.comparison import assert_same_rows, rows_of
@@ -11,6 +11,7 @@ N_FILES = 12
 QUERIES = [
     features.collapse_duplicates,
     features.lag_features,
+    steps.momentum_and_gap,
 ]
 
 
