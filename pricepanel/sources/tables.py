@@ -19,5 +19,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files, in batches of bounded size."""
     # A stream takes a folder or a glob; only the glob also matches a table that is one file.
     pattern = f"{literal_path(str(data_dir))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(INPUT_TABLES[name])
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+
+    return in_small_splits(spark, read)

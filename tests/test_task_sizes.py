@@ -1,9 +1,11 @@
 """No task reads more than a bounded share of the quotations. All of them are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricepanel.plans import features, steps
 from pricepanel.runtime import session
+from pricepanel.sources import tables
 from tests.builders import quote, quotes, semester
 from tests.comparison import assert_same_rows, rows_of
 
@@ -47,3 +49,13 @@ def test_a_larger_table_is_read_by_more_tasks(spark, data_dir, monkeypatch, quer
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert widest_stage(spark, query.__name__) >= N_FILES
+
+
+def test_a_larger_batch_of_a_stream_is_read_by_more_tasks(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "MAX_SPLIT_BYTES", 6000, raising=False)
+    tasks, stream = [], tables.stream_table(spark, data_dir, "quotations")
+    writer = stream.writeStream.option("checkpointLocation", str(tmp_path)).foreachBatch(
+        lambda batch, _: tasks.extend(batch.select(F.spark_partition_id()).collect())
+    )
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(tasks) == 96 and len(set(tasks)) == N_FILES
