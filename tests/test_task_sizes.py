@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.plans import features, steps
+from pricepanel.plans import features, steps, valuation
 from pricepanel.runtime import session
 from pricepanel.sources import tables
 from tests.builders import quote, quotes, semester
@@ -14,6 +14,7 @@ QUERIES = [
     features.collapse_duplicates,
     features.lag_features,
     steps.momentum_and_gap,
+    valuation.recent_history,
 ]
 
 
