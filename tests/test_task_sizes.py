@@ -15,6 +15,7 @@ QUERIES = [
     features.lag_features,
     steps.momentum_and_gap,
     valuation.recent_history,
+    features.approx_change_quantiles,
 ]
 
 
