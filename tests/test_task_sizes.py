@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pricepanel.plans import features, steps, valuation
+from pricepanel.plans import features, forecasts, steps, valuation
 from pricepanel.runtime import session
 from pricepanel.sources import tables
 from tests.builders import quote, quotes, semester
@@ -16,6 +16,7 @@ QUERIES = [
     steps.momentum_and_gap,
     valuation.recent_history,
     features.approx_change_quantiles,
+    forecasts.constant_quantile_forecast,
 ]
 
 
