@@ -53,8 +53,11 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings, which so affect no other work."""
     session = spark.newSession()
-    changed = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (changed | dict(settings)).items():
+    # A builder that joined the session may have left settings there which ``conf.set`` refuses.
+    inherit = session._jsparkSession.sessionState().conf().setConfString
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        inherit(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

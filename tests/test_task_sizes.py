@@ -54,6 +54,15 @@ def test_a_larger_table_is_read_by_more_tasks(spark, data_dir, monkeypatch, quer
     assert widest_stage(spark, query.__name__) >= N_FILES
 
 
+def test_small_splits_work_in_a_session_that_was_given_another_shared_folder(
+    spark, data_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(session, "MAX_SPLIT_BYTES", 6000)
+    joined = spark.newSession()
+    joined._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path))
+    assert tables.read_table(joined, data_dir, "quotations").count() == 96
+
+
 def test_a_larger_batch_of_a_stream_is_read_by_more_tasks(spark, data_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(session, "MAX_SPLIT_BYTES", 6000, raising=False)
     tasks, stream = [], tables.stream_table(spark, data_dir, "quotations")
