@@ -2,9 +2,9 @@
 
 from pyspark import cloudpickle
 
-from pricepanel.ml import blocks, losses, outcomes, splitting, trees
+from pricepanel.ml import blocks, losses, outcomes, panels, splitting, trees
 
 # These modules run inside tasks. They travel with the tasks, so that executors need only
 # NumPy and Arrow and not this package.
-for _module in (blocks, losses, outcomes, splitting, trees):
+for _module in (blocks, losses, outcomes, panels, splitting, trees):
     cloudpickle.register_pickle_by_value(_module)

@@ -22,7 +22,8 @@ from pricepanel.schema import CATEGORIES
 BOUNDS = {"fitted_log_min": "sale_min", "fitted_log_max": "sale_max"}
 
 # The features besides the four categories.
-NUMBERS = ("te_town", "te_zone", "year", "semester")
+TIMES = ("year", "semester")
+NUMBERS = ("te_town", "te_zone", *TIMES)
 
 SETTINGS = Settings(rounds=400)
 
@@ -72,5 +73,6 @@ class RangeRegressor(BoostedEstimator):
         encoding = TargetEncoding.of(materialize(fit_target_encoding(train)))
         objectives = [Objective(name, f"ln({BOUNDS[name]})", SquaredLoss()) for name in BOUNDS]
         features = apply_target_encoding(train, encoding)
-        fit = boost(features, CATEGORIES, NUMBERS, objectives, self.settings, self.progress_dir)
+        options = self.settings, self.progress_dir
+        fit = boost(features, CATEGORIES, NUMBERS, objectives, *options, times=TIMES)
         return self._copyValues(RangeModel(fit.ensembles, encoding, training=fit))
