@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from pricepanel.functions.periods import next_period, period_label
 from pricepanel.functions.prices import is_valid_range
 from pricepanel.runtime.session import small_frame
+from pricepanel.runtime.workspace import for_use_beside
 from pricepanel.schema import MAX_LAG_GAP
 
 # A period is train, or else val, while the share of rows before it is under these limits.
@@ -151,7 +152,7 @@ def split_summary(labelled: DataFrame, lagged: DataFrame) -> DataFrame:
     """Per split of :func:`temporal_split`: its span, its share, and the rows models can use."""
     with_lag = lagged.groupBy("period").agg(F.count("*").alias("n_with_lag"))
     return (
-        labelled.join(with_lag, "period", "left")
+        labelled.join(for_use_beside(with_lag, labelled), "period", "left")
         .groupBy("split")
         .agg(
             F.min("period").alias("first_period"),

@@ -13,6 +13,7 @@ from pricepanel.functions.periods import period_semester
 from pricepanel.operators import joins
 from pricepanel.operators.calendar import SPLITS, Calendar, Timeline, attach_split, select_split
 from pricepanel.operators.quotes import by_series, log_measures, series_quotes
+from pricepanel.runtime.session import with_small_shuffles
 from pricepanel.schema import MAX_LAG_GAP, OBSERVATION
 
 LEVELS = ("log_min", "log_mid", "log_max")
@@ -23,7 +24,7 @@ HISTORY_FEATURES = (*LAGS, "delta1", "lag_gap", "delta_prov")
 def collapse_duplicates(quotes: DataFrame) -> DataFrame:
     """Average repeated quotations on the log scale, which gives one *observation* of each."""
     return (
-        log_measures(series_quotes(quotes))
+        with_small_shuffles(log_measures(series_quotes(quotes)))
         .groupBy(*OBSERVATION)
         .agg(F.count("*").alias("n_rows"), *(F.avg(level).alias(level) for level in LEVELS))
         .withColumn("log_width", F.expr("log_max - log_min"))

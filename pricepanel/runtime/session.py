@@ -1,5 +1,6 @@
 """A Spark session suited to the jobs, and small helpers for working with one."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -90,6 +91,31 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
     return handed_over(read(session_with(spark, limits)), spark)
 
 
+def with_small_shuffles(rows: DataFrame) -> DataFrame:
+    """The rows, such that a task after any later shuffle gets half a split's worth of them.
+
+    A session shuffles into a fixed number of partitions, which thus grow with the input. If that
+    number is too low for the size of their sources, the rows move to a copy of the session with a
+    higher one. So does everything derived from them, except as the right side of a join or union.
+    """
+    if rows.isStreaming:
+        return rows
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    known_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    width = math.ceil(2 * known_bytes / MAX_SPLIT_BYTES)
+    if width <= settings.numShufflePartitions():
+        return rows
+    merged = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    limits = {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        merged: rows.sparkSession.conf.get(merged, None) or str(2 * MAX_SPLIT_BYTES),
+    }
+    return handed_over(rows, session_with(rows.sparkSession, limits))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> tuple:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -53,6 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def for_use_beside(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows to be joined to ``other``. Those of another session are first computed in their own,
+    since the join would put them under settings that were not made for them."""
+    if rows.sparkSession is other.sparkSession or is_plain_scan(rows):
+        return rows
+    return materialize(rows)
+
+
 @contextmanager
 def temporary_tables(*, keep_last: bool = False) -> Iterator[None]:
     """On leaving the block, remove the tables that this thread materialized in it.
