@@ -31,8 +31,8 @@ from pricepanel.operators.serving import (
     trend_from_totals,
     trend_log_mid,
 )
-from pricepanel.runtime.session import side_by_side
-from pricepanel.runtime.workspace import materialize
+from pricepanel.runtime.session import side_by_side, with_small_shuffles
+from pricepanel.runtime.workspace import for_use_beside, materialize
 from pricepanel.schema import (
     DEFAULT_CONDITION,
     ESTIMATE_COLUMNS,
@@ -105,7 +105,7 @@ def recent_history(quotes: DataFrame, depth: int = HISTORY_DEPTH) -> DataFrame:
     as_stored = ("src_row", "period", "province", "band", "sale_min", "sale_max")
     newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("period"), F.desc("src_row"))
     return (
-        requestable_quotes(quotes)
+        with_small_shuffles(requestable_quotes(quotes))
         .withColumn("position", F.row_number().over(newest_first))
         .where(f"position <= {depth}")
         .select(*SERIES, "position", *as_stored)
@@ -251,8 +251,9 @@ def condition_fallback(questions: DataFrame, market: Market) -> DataFrame:
         .otherwise("ok")
     )
     resolved = resolve_type(resolve_zone(questions, market.zones), market.types)
+    histories = for_use_beside(market.histories, resolved)
     return (
-        lookup(resolved, market.histories, ["zone_id", "type_code"], spread_by=["question"])
+        lookup(resolved, histories, ["zone_id", "type_code"], spread_by=["question"])
         .withColumn("last", F.expr(last))
         .withColumn("prev", F.expr(quote("last.cond", 2)))
         .selectExpr(

@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from pricepanel.operators.features import collapse_duplicates
-from pricepanel.plans import features, steps
+from pricepanel.plans import features, steps, valuation
 from pricepanel.runtime import session
 from pricepanel.schema import VALUATION_REQUESTS
 from tests.builders import frame, quote, quotes, semester
@@ -16,6 +16,8 @@ QUERIES = [
     features.lag_features,
     features.split_summary,
     steps.momentum_and_gap,
+    valuation.recent_history,
+    valuation.condition_fallback,
 ]
 
 
