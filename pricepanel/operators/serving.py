@@ -13,6 +13,7 @@ from pricepanel.operators.calendar import Calendar
 from pricepanel.operators.features import fresh_rows
 from pricepanel.operators.joins import broadcast_if_small, lookup
 from pricepanel.operators.quotes import series_quotes
+from pricepanel.runtime.session import with_small_shuffles
 from pricepanel.schema import MAX_LAG_GAP, SERIES
 
 _DESCRIPTION = ("province", "band", "town", "zone_code", "type_name")
@@ -38,7 +39,7 @@ def last_two_quotes(
         f"max_by({quote}, if(age = {age}, src_row, NULL))" for age in range(1, max_lag_gap + 2)
     )
     return (
-        recent_quotes(quotes, calendar, max_lag_gap)
+        with_small_shuffles(recent_quotes(quotes, calendar, max_lag_gap))
         .withColumn("age", calendar.age("period"))
         .groupBy(*SERIES)
         .agg(F.expr(f"array_compact(array({slots})) AS quoted"))
