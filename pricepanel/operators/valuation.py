@@ -77,8 +77,9 @@ def quoted_places(quotes: DataFrame, *columns: str) -> DataFrame:
 def zone_lookup(quotes: DataFrame, *more: str) -> DataFrame:
     """For each town and zone code, the zone that was quoted under it most recently."""
     zone = ("zone_id", "province", "band", *more)
+    places = with_small_shuffles(quotes.select("town", "zone_code", "period", "src_row", *zone))
     return (
-        quoted_places(quotes, *zone)
+        quoted_places(places, *zone)
         .groupBy(*PLACE)
         .agg(latest(*zone).alias("last"))
         .selectExpr(*PLACE, "last.period AS zone_period", *(f"last.{column}" for column in zone))
@@ -214,6 +215,7 @@ def per_request(requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -
 def resolve_zone(questions: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_id``, ``province``, ``band`` and ``zone_period``, which is null if not found."""
     placed = questions.select("*", *(f"question.{key}" for key in PLACE))
+    zones = for_use_beside(zones, placed)
     return lookup(placed, zones, PLACE, spread_by=["question"]).drop(*PLACE)
 
 
