@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
+from pricepanel.operators.joins import shuffle_width
 from pricepanel.operators.quotes import fill_categories, valid_quotes
 from pricepanel.runtime.workspace import materialize
 from pricepanel.schema import CATEGORIES
@@ -11,6 +12,8 @@ from pricepanel.schema import CATEGORIES
 # A sketched quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 5000
 
+_SKETCH_TASKS_PER_CORE = 2
+
 # A distinct count uses 2**15 registers, for a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -38,7 +41,8 @@ def approx_change_quantiles(changes: DataFrame, quantiles: dict[str, float]) ->
     """One quantile of each named column, per province and, under a null province, overall."""
     sketches = (F.percentile_approx(c, q, QUANTILE_ACCURACY).alias(c) for c, q in quantiles.items())
     return (
-        changes.rollup("province")
+        _in_few_tasks(changes)
+        .rollup("province")
         .agg(F.count("*").alias("n"), *sketches)
         .unpivot(["province", "n"], list(quantiles), "model_name", "log_change")
         .select("model_name", "province", "n", "log_change")
@@ -95,3 +99,17 @@ def feature_drift(training: DataFrame, forecast: DataFrame) -> DataFrame:
             F.expr(f"count_if({outside}) AS n_outside"),
         )
     )
+
+
+def _in_few_tasks(changes: DataFrame) -> DataFrame:
+    """Deal widely shuffled rows to a number of tasks that does not grow with them.
+
+    One task merges all the sketches of a group, so its load grows with their number. A single
+    sketch stays small however many rows pass through it. Dealing by ranges gives each task few
+    provinces, and a large province many tasks.
+    """
+    tasks = _SKETCH_TASKS_PER_CORE * changes.sparkSession.sparkContext.defaultParallelism
+    if shuffle_width(changes) <= tasks:
+        return changes
+    placed = changes.withColumn("_source", F.spark_partition_id())
+    return placed.repartitionByRange(tasks, "province", "_source").drop("_source")

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from pricepanel.operators.features import collapse_duplicates
+from pricepanel.operators.profiles import approx_change_quantiles
 from pricepanel.plans import features, forecasts, steps, valuation
 from pricepanel.runtime import session
 from pricepanel.schema import VALUATION_REQUESTS
@@ -62,6 +63,25 @@ def test_a_larger_table_is_shuffled_to_more_tasks(spark, data_dir, configure, mo
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
 
 
+def test_the_sketches_to_be_merged_do_not_multiply_with_the_partitions(spark, configure):
+    cores, group = spark.sparkContext.defaultParallelism, uuid.uuid4().hex
+    configure({"spark.sql.shuffle.partitions": str(8 * cores)})
+    numbers = spark.range(0, 20_000, numPartitions=8 * cores)
+    changes = numbers.selectExpr("if(id % 2 = 0, 'AA', 'BB') AS province", "double(id) AS high")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        found = approx_change_quantiles(changes, {"high": 0.9}).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {row.province: row.n for row in found} == {"AA": 10_000, "BB": 10_000, None: 20_000}
+    assert [row.log_change for row in found] == pytest.approx([18_000] * 3, abs=20)
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    merge = max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+    assert 0 < store.lastStageAttempt(merge).shuffleReadRecords() <= 3 * 2 * cores
+
+
 def test_few_rows_and_rows_of_unknown_size_stay_in_their_session(spark):
     few = quotes(spark, quote(20201))
     for rows in few, spark.createDataFrame(few.rdd, few.schema):
