Shuffle prices less often in portfolio_value_history

Symptom: portfolio_value_history wrote and read 654 MB of shuffle for 78 MB of input.
Evidence: Prices were shuffled by period (101 MB), by series (83 MB) and into the join (69 MB), and then once more as 5.4 million partial sums (94 MB) for 0.7 million result rows.
Fix: Both groupings of the prices share one shuffle by zone, and prices travel as plain arrays until a portfolio's holdings lie together; hot zones are still reduced before the shuffle, and a very large portfolio can be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1571 s, shuffle 7.70 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.94 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 717 -> 436 MB; at 6 GB of input CPU 6515 -> 6215 s, shuffle 53.47 -> 34.90 GB, spill 1.32 -> 0.00 GB, read 10.35 -> 11.92 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 952 -> 369 MB; with hot keys, at 1 GB of input CPU 1770 -> 1548 s, shuffle 7.58 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.93 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 650 -> 436 MB.

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ from pricepanel.runtime.workspace import is_in_memory, materialize
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 MAX_SALTS = 1000
+KEY_BUCKETS = 2**14
+
+# A task that runs several aggregates and sorts holds its rows in each of them, so it gets about
+# a quarter of the quotations that ``with_small_shuffles`` allows a task for one such step.
+ROWS_PER_TASK = 80_000
 
 
 def try_broadcast(table: DataFrame) -> DataFrame | None:
@@ -67,6 +74,25 @@ def hot_keys_of_each(facts: DataFrame, key_sets: Sequence[Sequence[str]]) -> lis
     return [sorted(found) for found in digests.freqItems(digests.columns, share).first()]
 
 
+def partition_unless_hot(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows in one or two parts that share no key, ready for several grouping steps.
+
+    The first part is partitioned by ``keys``, so all steps that group by at least those take one
+    shuffle. Keys that would overfill a task form a second part. It is left where it lies, so that
+    its first aggregate reduces it before any shuffle. One pass counts the rows in buckets of keys;
+    unlike the sketch of :func:`hot_keys`, that can tell when no key is hot.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    fewest = min(shuffle_width(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    width = max(math.ceil(sum(sizes.values()) / ROWS_PER_TASK), fewest)
+    usual = median(sizes.get(number, 0) for number in range(KEY_BUCKETS))
+    hot = [number for number, size in sizes.items() if size - usual > ROWS_PER_TASK / 2]
+    if not hot:
+        return [rows.repartition(width, *keys)]
+    return [rows.where(~bucket.isin(hot)).repartition(width, *keys), rows.where(bucket.isin(hot))]
+
+
 def measured_lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]
 ) -> DataFrame:

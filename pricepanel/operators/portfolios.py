@@ -1,11 +1,13 @@
 """Reports over many valuations: by portfolio, over time, and against what was published."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricepanel.functions.prices import midpoint
 from pricepanel.operators.calendar import Calendar
-from pricepanel.operators.joins import hot_keys, lookup
+from pricepanel.operators.joins import hot_keys, lookup, partition_unless_hot
 from pricepanel.operators.quotes import requestable_quotes
 from pricepanel.operators.valuation import distinct_requests, pose_questions
 from pricepanel.runtime.workspace import materialize
@@ -48,20 +50,26 @@ def portfolio_holdings(resolved_requests: DataFrame) -> DataFrame:
 def carried_prices(
     quotes: DataFrame, calendar: Calendar, max_lag_gap: int = MAX_LAG_GAP
 ) -> DataFrame:
-    """Per series, an array of its ``prices``, each with the calendar steps over which it holds.
+    """Per series, its ``prices``, and the calendar ``steps`` and ``last_steps`` they hold between.
 
-    A price holds until the next one, or until it turns stale. The array has at most one entry
-    per period.
+    A price holds until the next one, or until it turns stale. The three arrays have at most one
+    entry per period, and take far less room in a shuffle than one array of structs.
     """
     ends = f"get(quoted, place + 1).step, quote.step + {max_lag_gap}, {len(calendar.periods)}"
     span = f"struct(quote.step, least({ends}) - 1 AS last_step, quote.price)"
-    return (
-        requestable_quotes(quotes)
-        .groupBy(*SERIES, calendar.index().alias("step"))
-        .agg(F.max_by(midpoint(), "src_row").alias("price"))
+    priced = requestable_quotes(quotes).select(
+        *SERIES, calendar.index().alias("step"), midpoint().alias("price"), "src_row"
+    )
+    parts = (
+        part.groupBy(*SERIES, "step")
+        .agg(F.max_by("price", "src_row").alias("price"))
         .groupBy(*SERIES)
         .agg(F.expr("sort_array(collect_list(struct(step, price))) AS quoted"))
-        .selectExpr(*SERIES, f"transform(quoted, (quote, place) -> {span}) AS prices")
+        .selectExpr(*SERIES, f"transform(quoted, (quote, place) -> {span}) AS spans")
+        for part in partition_unless_hot(priced, ["zone_id"])
+    )
+    return reduce(DataFrame.union, parts).selectExpr(
+        *SERIES, "spans.step AS steps", "spans.last_step AS last_steps", "spans.price AS prices"
     )
 
 
@@ -70,15 +78,20 @@ def portfolio_value_history(
 ) -> DataFrame:
     """Value each portfolio in every period at the :func:`carried_prices` of its holdings.
 
-    Holdings meet their series' prices as one array and fan out only after the join, straight
-    into the partial aggregate. Series that many portfolios hold are salted.
+    A holding stays one row until it lies beside the others of its portfolio. Only then does it
+    fan out, so the partial aggregate leaves about one row per portfolio and period. Series that
+    many portfolios hold are salted. Portfolios are gathered by a digest: the aggregate cannot
+    rely on that, which leaves adaptive execution free to split a very large one.
     """
     holdings = materialize(holdings)
     hot = hot_keys(holdings, SERIES)
     periods = F.lit(list(calendar.periods)).cast("array<int>")
+    spans = "inline(arrays_zip(steps, last_steps, prices)) AS (step, last_step, price)"
     return (
         lookup(holdings, prices, SERIES, spread_by=["portfolio_id"], hot=hot)
-        .selectExpr("portfolio_id", "n_properties", "area", "inline(prices)")
+        .withColumn("_route", F.xxhash64("portfolio_id"))
+        .hint("rebalance", "_route")
+        .selectExpr("portfolio_id", "n_properties", "area", spans)
         .withColumn("held", F.expr("explode(sequence(step, last_step))"))
         .groupBy("portfolio_id", F.get(periods, "held").alias("period"))
         .agg(

@@ -43,6 +43,22 @@ def quotes(spark, *rows):
     return frame(spark, [{"src_row": n, **row} for n, row in enumerate(rows, 1)], QUOTATIONS)
 
 
+def many_quotes(spark, n_zones, n_periods, n_repeats=0):
+    """One series per zone, quoted in every period, and further quotations of the first one."""
+    n_plain, step = n_zones * n_periods, f"id % {n_periods}"
+    return spark.range(0, n_plain + n_repeats, numPartitions=8).selectExpr(
+        "id AS src_row",
+        f"int((2020 + {step} div 2) * 10 + {step} % 2 + 1) AS period",
+        "'AA' AS province",
+        "'B' AS band",
+        f"concat('Z', if(id < {n_plain}, id div {n_periods}, 0)) AS zone_id",
+        "'20' AS type_code",
+        "'NORMALE' AS cond",
+        "double(100 + id % 7) AS sale_min",
+        "double(200 + id % 11) AS sale_max",
+    )
+
+
 def snapshot(period, **changes):
     return {**dated(period), **PLACE, "zone_name": "'CENTRE'", **changes}
 
