@@ -131,24 +131,42 @@ def upsert_corrections(quotes: DataFrame, folder: str) -> StoredTable:
     """Merge quotations into the table in ``folder``, which has one per series and period.
 
     The highest ``src_row`` wins and invalid rows are ignored, so merges can be repeated and
-    come in any order. Only the periods that ``quotes`` touches are read and rewritten, and of
-    their rows only those that may have a rival are shuffled.
+    come in any order. Only the periods that ``quotes`` touches are read, and of their rows only
+    those that may have a rival are shuffled. A period is rewritten only if an arrival wins in it;
+    a merge that changes nothing adds no version.
     """
     spark, key = quotes.sparkSession, (*SERIES, "period")
     table = StoredTable(spark, folder, partition_by="period")
     rows = series_quotes(quotes).select(*key, "src_row", "sale_min", "sale_max")
-
-    def winners(rivals: DataFrame) -> DataFrame:
-        return keep_last_per_period(rivals).hint("rebalance", "period")
-
     if not table.notes():
         # Nearly every row is a group of its own, so Spark's 64 MB a task would fill its memory.
         small_tasks = {_TASK_BYTES_SETTING: spark.conf.get(_TASK_BYTES_SETTING, "16m")}
         first_rows = handed_over(rows, session_with(spark, small_tasks))
-        return table.replace_partitions(winners(first_rows))
+        return table.replace_partitions(_by_period(keep_last_per_period(first_rows)))
     with ScratchTable(rows, spark) as arrivals:
         stored = in_small_splits(spark, lambda own: StoredTable(own, folder).read())
         touched = stored.where(F.col("period").isin(*Calendar.of(arrivals).periods))
         digest = f"xxhash64({', '.join(key)})"
         contested, kept = split_by_filter(touched, digest, arrivals.selectExpr(f"{digest} AS key"))
-        return table.replace_partitions(winners(arrivals.unionByName(contested)).unionByName(kept))
+        with ScratchTable(_winners(arrivals, contested), spark) as winners:
+            changed = Calendar.of(winners.where("is_new")).periods
+            if not changed:
+                return table
+            merged = _by_period(winners.drop("is_new")).unionByName(kept)
+            return table.replace_partitions(merged.where(F.col("period").isin(*changed)))
+
+
+def _winners(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key's row with the highest ``src_row``, and whether it ``is_new``. A tie is not."""
+
+    def ranked(rows: DataFrame, is_stored: bool) -> DataFrame:
+        rank = F.struct(F.col("src_row").alias("number"), F.lit(is_stored).alias("is_stored"))
+        return rows.withColumn("src_row", F.when(F.isnotnull("src_row"), rank))
+
+    last = keep_last_per_period(ranked(arrivals, False).unionByName(ranked(stored, True)))
+    is_new = F.expr("src_row.is_stored IS NOT TRUE")
+    return last.withColumns({"src_row": F.col("src_row.number"), "is_new": is_new})
+
+
+def _by_period(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "period")

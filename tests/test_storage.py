@@ -14,7 +14,8 @@ from pricepanel.runtime.workspace import ScratchTable, materialize, shared_folde
 from pricepanel.sources.growing import GrowingTable
 from pricepanel.sources.panel import Panel, PanelChanged, PanelTable
 from pricepanel.sources.stored import Commit, StoredTable, Versions
-from tests.builders import quote, quotes, semester, values
+from tests.builders import many_quotes, quote, quotes, semester, values
+from tests.work import counted_work
 
 
 def test_a_table_can_be_replaced_from_its_own_rows(spark, tmp_path):
@@ -147,6 +148,42 @@ def test_a_merge_shuffles_only_the_stored_rows_that_may_change(spark, tmp_path,
     assert merged.count() == 2000 and sum(n_grouped) < 100
 
 
+def test_a_repeated_merge_reads_the_table_once_and_rewrites_nothing(spark, tmp_path):
+    upsert_corrections(many_quotes(spark, n_zones=2000, n_periods=1), str(tmp_path))
+    late = quotes(spark, quote(20201, src_row=5000), quote(20201, zone_id="NEW", src_row=5001))
+    notes = upsert_corrections(late, str(tmp_path)).notes()
+    with counted_work(spark) as work:
+        table = upsert_corrections(late, str(tmp_path))
+    assert work.read < 2100 and work.written < 100
+    assert table.notes() == notes and table.read().count() == 2001
+
+
+def test_a_merge_rewrites_only_the_periods_in_which_an_arrival_wins(spark, tmp_path):
+    first = [quote(semester(step), 1.0, src_row=5) for step in range(3)]
+    upsert_corrections(quotes(spark, *first), str(tmp_path))
+    late = [quote(semester(step), 2.0, src_row=4 + step) for step in range(3)]
+    table = upsert_corrections(quotes(spark, *late), str(tmp_path))
+    assert values(table.read(), "sale_min", by=["period"]) == [1, 1, 2]
+    assert [path.name for path in tmp_path.glob("version=2/period=*")] == ["period=20211"]
+
+
+def test_a_merge_takes_null_keys_copies_and_empty_batches(spark, tmp_path):
+    batches = [
+        [],
+        [quote(20201, 1.0, cond=None), quote(20202, 1.0, src_row=None)],
+        [quote(20201, 2.0, cond="NA", src_row=7)] * 2 + [quote(20201, zone_id=None)],
+        [quote(20202, 3.0, src_row=-1), quote(20211, 4.0, src_row=None)],
+        [],
+    ]
+    for batch in batches:
+        table = upsert_corrections(quotes(spark, *batch), str(tmp_path))
+    assert values(table.read(), "period", "cond", "src_row", "sale_min") == [
+        (20201, "NA", 7, 2.0),
+        (20202, "NORMALE", -1, 3.0),
+        (20211, "NORMALE", None, None),
+    ]
+
+
 def test_many_small_additions_cost_little_and_leave_little(spark, tmp_path, monkeypatch):
     written, complete = [], Versions.complete
 
