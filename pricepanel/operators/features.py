Shuffle the quotations once for calibrate_interval

Symptom: calibrate_interval wrote 503 MB and read 707 MB of shuffle for 62 MB of input.
Evidence: Log prices, which compress badly, were shuffled once to average repeats (192 MB, read twice) and again for the lags (275 MB).
Fix: The evaluation queries shuffle the plain prices once, by zone, and take logs, averages and lags where the rows then lie; hot zones are still averaged before any shuffle, and the number of tasks follows the number of rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1085 -> 1186 s, shuffle 5.32 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.00 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 5129 -> 4965 s, shuffle 33.39 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.99 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 941 -> 1179 s, shuffle 5.32 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.00 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -5,6 +5,7 @@ period, province and band, so its window stays small however many raw rows it ha
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -97,17 +98,29 @@ def lagged_observations(
 
 
 def training_features(
-    quotes: DataFrame, splits: Sequence[str] = SPLITS, max_lag_gap: int = MAX_LAG_GAP
+    quotes: DataFrame,
+    splits: Sequence[str] = SPLITS,
+    max_lag_gap: int = MAX_LAG_GAP,
+    *,
+    by_zone: bool = False,
 ) -> DataFrame:
     """Targets, lags, momentum and province trend for the fresh observations of some splits.
 
     First and stale observations are dropped only at the end, so they still serve as history.
+
+    With ``by_zone``, one shuffle serves both the averaging and the lags, and it moves the prices
+    instead of their far bulkier logs. The province means are then summed in another order, which
+    can change their last bit.
     """
     timeline = Timeline.of(quotes)
+    parts = [quotes]
+    if by_zone:
+        parts = joins.partition_unless_hot(quotes.where("zone_id IS NOT NULL"), ["zone_id"])
     # The filter drops nothing. It stops the lags and the trend from being pruned to different
     # columns, so that both read one scan and one shuffle of the quotations.
-    observations = _history(quotes, timeline, splits).dropna(subset=LEVELS)
-    lagged = _fresh_lags(observations, timeline, splits, max_lag_gap)
+    histories = [_history(part, timeline, splits).dropna(subset=LEVELS) for part in parts]
+    lags = [_fresh_lags(history, timeline, splits, max_lag_gap) for history in histories]
+    observations, lagged = reduce(DataFrame.union, histories), reduce(DataFrame.union, lags)
     rows = attach_lagged_trend(lagged, province_trend(province_index(observations)), timeline)
     semester = period_semester("period").alias("semester")
     labelled = attach_split(rows, timeline)

@@ -75,7 +75,7 @@ def _model_and_features(
     return side_by_side(
         spark,
         lambda: stored_model(spark, data_dir),
-        lambda: training_features(quotations(spark, data_dir), splits),
+        lambda: training_features(quotations(spark, data_dir), splits, by_zone=True),
     )
 
 

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from pricepanel.operators import audits, encoding, features, serving
+from pricepanel.operators import audits, encoding, features, joins, serving
 from pricepanel.operators.calendar import Calendar, Timeline, TooFewPeriods
 from pricepanel.operators.quotes import valid_quotes
 from pricepanel.plans.inputs import quotations
 from pricepanel.schema import OBSERVATION
-from tests.builders import quote, quotes, semester, values
+from tests.builders import many_quotes, quote, quotes, semester, values
 from tests.comparison import assert_same_rows, rows_of
+from tests.work import counted_work
 
 
 def flat(step, price=100.0, **changes):
@@ -54,6 +55,42 @@ def test_repeats_are_averaged_on_the_log_scale(spark):
     assert values(collapsed, "n_rows", "log_mid") == [(2, approx(log(200)))]
 
 
+def test_averaging_and_lags_share_one_shuffle_whose_tasks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000, raising=False)
+    rows = many_quotes(spark, n_zones=1000, n_periods=20)
+    with counted_work(spark) as work:
+        assert len(rows_of(features.training_features(rows, by_zone=True))) == 19_000
+    assert work.shuffled < 23_000 and work.largest_task < 2000
+
+
+def test_a_much_repeated_series_is_averaged_before_the_shuffle(spark, monkeypatch):
+    rows = many_quotes(spark, n_zones=100, n_periods=20, n_repeats=8000)
+    expected = rows_of(features.training_features(rows))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1000, raising=False)
+    with counted_work(spark) as work:
+        assert_same_rows(rows_of(features.training_features(rows, by_zone=True)), expected)
+    assert work.shuffled < 3500 and work.largest_task < 1000
+
+
+@pytest.mark.parametrize("rows_per_task", [1000, 6], ids=["ordinary", "hot"])
+def test_features_of_null_keys_copies_and_no_rows(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows_per_task, raising=False)
+    unnamed, named = (dict.fromkeys(["type_code", "cond", "band"], name) for name in (None, "NA"))
+    rows = quotes(
+        spark,
+        flat(0, 100.0, **unnamed),
+        flat(0, 400.0, **named),
+        *[flat(1, 300.0, src_row=99, **unnamed)] * 2,
+        flat(1, None, **named),
+        *(flat(step, zone_id=None) for step in range(2)),
+        *background(2),
+    )
+    found = features.training_features(rows, by_zone=True)
+    expected = [("Z1", "NA", log(200), log(300)), ("OTHER", "NORMALE", log(100), log(100))]
+    assert_same_rows(rows_of(found.select("zone_id", "cond", "lag1_log_mid", "log_mid")), expected)
+    assert features.training_features(quotes(spark), by_zone=True).isEmpty()
+
+
 def test_stale_rows_are_dropped_but_still_serve_as_history(spark):
     own = [flat(0, 1.0), flat(1, 2.0), flat(5, 8.0), flat(10, 64.0), flat(11, 70.0)]
     rows = features.training_features(quotes(spark, *own, *background(12))).where("zone_id = 'Z1'")

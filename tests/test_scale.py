@@ -130,6 +130,13 @@ def test_lags_and_trend_share_one_scan_of_the_needed_columns(spark, small_dir, f
     assert "rent_min" not in plan and "town" not in plan
 
 
+def test_held_out_predictions_shuffle_the_quotations_once(spark, small_dir, final_plan):
+    plan = final_plan(evaluation.predict_quantiles(spark, small_dir))
+    shuffles = [line for line in plan.splitlines() if "- Exchange" in line and "zone_id" in line]
+    assert len(shuffles) == plan.count("FileScan") == 1
+    assert "rent_min" not in plan and "town" not in plan
+
+
 @pytest.mark.parametrize("query", [valuation.recent_history, evaluation.largest_misses])
 def test_top_rows_are_chosen_before_the_shuffle(spark, small_dir, final_plan, query):
     plan = final_plan(query(spark, small_dir))
